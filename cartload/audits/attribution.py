@@ -20,7 +20,10 @@ def attribute_key_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     per_value = (
         entries.where("entry.key != ''")
         .groupBy("order_id", F.col("entry.key").alias("attribute_key"))
-        .agg(F.count("*").alias("entries"), filled(F.max_by("entry.value", "position")).alias("value"))
+        .agg(
+            F.count("*").alias("entries"),
+            filled(F.max_by("entry.value", "position")).alias("value"),
+        )
         .groupBy("attribute_key", "value")
         .agg(F.count("*").alias("orders"), F.count_if(F.col("entries") > 1).alias("repeated"))
     )
@@ -46,13 +49,13 @@ def context_fallback_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     state = (
         F.when(F.isnotnull("context"), "valid")
-        .when(F.expr(flat_value("ctx")) != "", "broken")
+        .when(flat_value("ctx") != "", "broken")
         .otherwise("missing")
     )
     readings = (
         F.struct(
             F.lit(name).alias("attribute"),
-            filled(F.expr(flat_value(key))).alias("flat"),
+            filled(flat_value(key)).alias("flat"),
             filled(f"context.{path}").alias("embedded"),
         )
         for name, (key, path) in layout.items()

@@ -95,13 +95,14 @@ def missed_changes_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("day")
         .agg(F.collect_list(F.struct("cutoff", "as_of")).alias("windows"))
     )
+    covers = "run.cutoff <= updated_at AND updated_at <= run.as_of"
     dated = missed.withColumn("day", utc_day("updated_at"))
     return lookup(dated, windows_by_day, ["day"], "left").selectExpr(
         "order_id",
         "updated_at",
         "first_batch_id",
         "next_loaded_at",
-        "exists(windows, w -> updated_at >= w.cutoff AND updated_at <= w.as_of) IS TRUE AS in_window",
+        f"exists(windows, run -> {covers}) IS TRUE AS in_window",
     )
 
 
@@ -109,14 +110,14 @@ def order_number_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """The runs of order numbers that no delivery of either dialect holds."""
     feeds = Feeds(spark, input_dir)
     exported = feeds.parsed("bulk_orders", "number").where("has_number AND NOT has_parent")
-    numbers = feeds.read("paged_orders").select("order_number").union(exported.select(whole("number")))
+    listed = feeds.read("paged_orders").select("order_number")
+    numbers = listed.union(exported.select(whole("number")))
     return gaps(numbers, "order_number").selectExpr("*", "gap_end - gap_start + 1 AS missing")
 
 
 def broken_references_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each of the `LINKS` between feeds: how many ids it names, and how many never came."""
     feeds = Feeds(spark, input_dir)
-    responses = feeds.parsed("order_transactions", "id", "parent_id")
     variant_ids = F.expr(f"transform(variants, variant -> {read_as('variant.id', 'bigint')})")
     mentions = [
         _mentions(
@@ -128,9 +129,13 @@ def broken_references_audit(spark: SparkSession, input_dir: str) -> DataFrame:
             },
             delivers={"response_order": F.array("id")},
         ),
-        _mentions(feeds.read("paged_customers"), names={}, delivers={"order_customer": F.array("id")}),
         _mentions(
-            product_records(feeds.parsed("product_pages", "id", "updated_at", "variants.id")),
+            feeds.read("paged_customers"),
+            names={},
+            delivers={"order_customer": F.array("id")},
+        ),
+        _mentions(
+            product_records(feeds.spread("product_pages"), "variants.id"),
             names={},
             delivers={"line_product": F.array("product_id"), "line_variant": variant_ids},
         ),
@@ -140,7 +145,7 @@ def broken_references_audit(spark: SparkSession, input_dir: str) -> DataFrame:
             delivers={},
         ),
         _mentions(
-            transaction_records(responses),
+            transaction_records(feeds.spread("order_transactions"), "parent_id"),
             names={"transaction_parent": F.array(whole("parent_id"))},
             delivers={"transaction_parent": F.array("transaction_id")},
         ),

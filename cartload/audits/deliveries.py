@@ -4,8 +4,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartload.functions.documents import is_object, with_object
+from cartload.functions.documents import with_object
 from cartload.functions.values import NUMBER_PATTERN, cents, count_sum, instant, money_sum
 from cartload.schemas import struct_of
 from cartload.session import materialize, new_folder, table_path
@@ -138,12 +139,12 @@ def unreadable_amounts_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _records_as_maps(feeds: Feeds, name: str) -> DataFrame:
-    declared, rows = TEXT_FEEDS[name], feeds.read(name)
+    declared, rows = TEXT_FEEDS[name], feeds.spread(name)
     if declared.array:
         schema = struct_of(f"{declared.array} ARRAY<MAP<STRING, STRING>>")
         rows = with_object(rows, declared.column, schema, "response")
         record = F.explode(f"response.{declared.array}")
     else:
-        rows = rows.where(is_object(declared.column))
+        rows = with_object(rows, declared.column, StructType(), "object").dropna(subset="object")
         record = F.from_json(declared.column, "MAP<STRING, STRING>")
     return rows.select(F.lit(name).alias("feed"), "batch_id", record.alias("record"))

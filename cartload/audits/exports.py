@@ -44,7 +44,9 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def bulk_line_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def bulk_line_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Account for every line of each order export, and quarantine those that are not loaded."""
     feeds = Feeds(spark, input_dir)
     dropped_seq = F.when(~F.col("outcome").isin(*LOADED_OUTCOMES), F.col("seq"))
@@ -94,8 +96,9 @@ def dialect_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
             "batch_id", "order_id", F.struct("seq", *RECONCILED_FIELDS).alias(dialect)
         )
 
-    bulk = accounts(bulk_orders.orders(feeds.parsed("bulk_orders")), "bulk")
-    paged = accounts(paged_orders.orders(feeds.read("paged_orders")), "paged")
+    columns = ["order_id", *RECONCILED_FIELDS]
+    bulk = accounts(bulk_orders.orders(feeds.spread("bulk_orders"), columns), "bulk")
+    paged = accounts(paged_orders.orders(feeds.read("paged_orders"), columns), "paged")
     in_both = F.isnotnull("bulk") & F.isnotnull("paged")
     differing = F.when(in_both, differing_fields("bulk", "paged", RECONCILED_FIELDS))
     outcome = (

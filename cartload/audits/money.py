@@ -13,7 +13,7 @@ from cartload.tables.current import catalog_by_code, code_uses, latest_orders, l
 
 
 def order_total_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each order's lines add up to its subtotal, and that with tax and shipping to its total.
+    """Whether each order's lines add up to its subtotal, and with tax and shipping to its total.
 
     A gap is null where an amount is missing or unreadable, which makes the order `incomplete`
     unless the other gap already shows a `mismatch`.
@@ -106,7 +106,7 @@ def discount_rule_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
         feeds,
         created_at=instant("created_at"),
         customer_id="customer.id",
-        units=F.expr("aggregate(line_items.quantity, 0L, (units, more) -> units + coalesce(more, 0))"),
+        units=F.expr("aggregate(line_items.quantity, 0L, (sum, more) -> sum + coalesce(more, 0))"),
         purchase=exact("subtotal_price") + exact("total_discounts"),
     )
     uses = materialize(lookup(made.dropna(subset="created_at"), rules, ["code"]))

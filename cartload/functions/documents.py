@@ -15,17 +15,19 @@ _STRICT_SYNTAX = (
     "'columnNameOfCorruptRecord', '__error')"
 )
 
+_CONTENT = "get(frame.__texts, 0)"
+_IS_WHOLE = f"""(
+    frame.__error IS NULL AND size(frame.__texts) = 2
+    AND {_CONTENT} IS NOT NULL AND get(frame.__texts, 1).__end
+) IS TRUE"""
+
 # Everything up to the next number that stands outside a JSON string, and then that number.
 _NEXT_BARE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
-
-
-def is_object(text: str) -> Column:
-    """Whether the text is exactly one JSON object."""
-    frame = _parse_frame(text, StructType())
-    return F.expr(f"exists(array({frame}), frame -> {_is_whole('frame')})")
+_POSSIBLE_BARE_FRACTION = r":\s*+(?:-0|-?\d++[.eE])"
+_ESCAPED_LETTER = r"\\u00[4-7]"
 
 
 def with_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
@@ -34,52 +36,54 @@ def with_object(rows: DataFrame, text: str, schema: StructType, name: str) -> Da
     A clean text is parsed once. One with a field of an unexpected shape is read again as a
     variant, which nulls just that field.
     """
-    as_variant = F.try_variant_get(F.try_parse_json(text), "$", _marked(schema))
-    as_framed = F.expr("get(_frame.__texts, 0)")
-    document = F.when(F.expr(_is_whole("_frame")), as_framed).when(
-        is_object(text), F.coalesce(as_variant, as_framed)
-    )
+    as_variant = f"try_variant_get(try_parse_json({text}), '$', '{_marked(schema)}')"
+    document = f"""CASE
+        WHEN {_IS_WHOLE} THEN {_CONTENT}
+        WHEN {_is_object(text)} THEN coalesce({as_variant}, {_CONTENT})
+    END"""
     # Catalyst copies a plain column's expression into every filter that uses it. The output of
     # a generator is never copied, which keeps it to one parse per row.
-    return (
-        rows.withColumn("_frame", F.expr(_parse_frame(text, schema)))
-        .withColumn(name, F.explode(F.array(document)))
-        .drop("_frame")
-    )
+    parsed = f"explode(transform({_frames(text, schema)}, frame -> {document}))"
+    return rows.withColumn(name, F.expr(parsed))
+
 
+def may_escape_keys(text: str) -> Column:
+    """Whether the text might spell a letter of a key as an escape, where no search finds it."""
+    return F.col(text).contains("\\u00") & F.col(text).rlike(_ESCAPED_LETTER)
 
-def has_key(text: str, document: str, path: str) -> Column:
+
+def has_key(text: str, document: str, path: str, escaped: str) -> Column:
     """Whether the object parsed from `text` has the key at the dotted `path`, even holding null.
 
-    The first condition needs only the raw text, so a filter on this column skips the parse of
-    texts that cannot have the key. Keys are listed only for a text whose field came out null.
+    `escaped` is a column of `may_escape_keys`. The first condition needs only the raw text, so a
+    filter on the result skips the parse of texts that cannot have the key. Keys are listed only
+    for a text whose field came out null.
     """
     parent, _, key = path.rpartition(".")
     holder = f"get_json_object({text}, '$.{parent}')" if parent else text
-    may_have = rf"""(contains({text}, '"{key}"') OR contains({text}, r'\u00'))"""
+    may_have = f"""({escaped} OR contains({text}, '{key}"'))"""
     listed = f"array_contains(json_object_keys({holder}), '{key}') IS TRUE"
     return F.expr(
         f"{may_have} AND {document} IS NOT NULL AND ({document}.{path} IS NOT NULL OR {listed})"
     )
 
 
-def quote_numbers(text: Column | str) -> Column:
-    """JSON text with its bare numbers quoted, so that `1.10` is read as written and not as 1.1."""
-    return F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+def quote_numbers(text: Column) -> Column:
+    """JSON text in which a bare `1.10` is quoted, so that it is read as written and not as 1.1."""
+    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_POSSIBLE_BARE_FRACTION), quoted).otherwise(text)
 
 
 def _marked(schema: StructType) -> str:
     return StructType([*schema.fields, StructField("__end", BooleanType())]).simpleString()
 
 
-def _parse_frame(text: str, schema: StructType) -> str:
+def _frames(text: str, schema: StructType) -> str:
+    """SQL for an array of the one parsed frame, so that a lambda can give it a name."""
     framed = f"""concat('{{"__texts":[', {text}, ',{{"__end":true}}]}}')"""
     frame_schema = f"__texts array<{_marked(schema)}>, __error string"
-    return f"from_json({framed}, '{frame_schema}', {_STRICT_SYNTAX})"
+    return f"array(from_json({framed}, '{frame_schema}', {_STRICT_SYNTAX}))"
 
 
-def _is_whole(frame: str) -> str:
-    return (
-        f"({frame}.__error IS NULL AND size({frame}.__texts) = 2 "
-        f"AND get({frame}.__texts, 0) IS NOT NULL AND get({frame}.__texts, 1).__end) IS TRUE"
-    )
+def _is_object(text: str) -> str:
+    return f"exists({_frames(text, StructType())}, frame -> {_IS_WHOLE})"

@@ -9,7 +9,7 @@ def camel_case(column: str) -> str:
 
 def id_tail(path_id: str) -> str:
     """The plain id at the end of a path such as `gid://shop/Order/123`; null if it is empty."""
-    return f"substring_index(nullif({path_id}, ''), '/', -1)"
+    return f"if({path_id} != '', substring_index({path_id}, '/', -1), NULL)"
 
 
 def shop_amount(price_set: str) -> str:
@@ -24,4 +24,4 @@ def json_array(values: str) -> str:
 
 def first_filled(preferred: str, fallback: str) -> str:
     """The preferred text unless it is null or empty, else the fallback as it is."""
-    return f"coalesce(nullif({preferred}, ''), {fallback})"
+    return f"if({preferred} != '', {preferred}, {fallback})"

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
-_REPLACEMENT_CHARACTER = "\ufffd"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def filled(text: Column | str) -> Column:

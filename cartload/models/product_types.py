@@ -25,13 +25,14 @@ def product_type_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     common type.
     """
     product_type = filled(F.trim("product_type"))
+    split = F.when(product_type.isNull(), "unlabelled").otherwise(held_out("product_id"))
     title_words = F.transform(_words(F.col("title")), lambda word: F.concat(F.lit("title:"), word))
     body_words = _words(F.regexp_replace("body_html", r"<[^<>]*>|&#?\w+;", " "))
     products = materialize(
         latest_products(Feeds(spark, input_dir), "product_type", "title", "body_html").select(
             "product_id",
             product_type.alias("product_type"),
-            F.when(product_type.isNull(), "unlabelled").otherwise(held_out("product_id")).alias("split"),
+            split.alias("split"),
             F.concat(title_words, body_words).alias("words"),
         )
     )

@@ -1,16 +1,14 @@
 """Models that give the probability of an outcome: a refund, or a buyer's return."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.functions.text import label
 from cartload.functions.times import DAY_SECONDS, days_before, whole_seconds_between
-from cartload.functions.values import cents, instant, log_scaled
+from cartload.functions.values import cents, count_sum, instant, log_scaled
 from cartload.session import materialize
 from cartload.sources.feeds import Feeds
 from cartload.sources.runs import last_run_time
@@ -27,56 +25,59 @@ TRAIT_BUCKETS = 2**16
 # The ridge penalty, in training rows. A trait needs about this much evidence to have an effect.
 PRIOR_STRENGTH = 10.0
 
-# What is known about an order at checkout, as arrays of values.
-_CHECKOUT_TRAITS = {
-    "product": "line_items.product_id",
-    "family": "transform(line_items.sku, sku -> substring_index(sku, '-', 1))",
-    "vendor": "line_items.vendor",
-    "discount": "discount_applications.value_type",
-    "gateway": "payment_gateway_names",
-    "country": "array(shipping_address.country_code)",
-    "channel": "array(source_name)",
-    "discounted": "array(array_size(discount_applications) > 0)",
-    "guest": "array(customer.id IS NULL)",
-}
-
 
 def held_out(identifier: str) -> Column:
     """The `split` of a row by its id: one in five is kept out of training, to test on."""
     return F.when(F.col(identifier) % 5 == 0, "test").otherwise("train")
 
 
-def with_score(
-    rows: DataFrame, outcome: str, numbers: Sequence[str], traits: str | None = None
-) -> DataFrame:
-    """Add `score`: the probability of the boolean `outcome`, learned where `split` is `train`.
+def with_score(rows: DataFrame, outcome: str) -> DataFrame:
+    """Replace `features` by `score`, the probability of the boolean `outcome`.
 
-    Predictors are the non-null `numbers` and an array of text `traits`, hashed to a fixed width.
-    If training shows one outcome only, or none, every row gets the smoothed base rate.
+    It is learned from the rows whose `split` is `train`. If those show only one outcome, or none,
+    every row gets the smoothed base rate.
     """
     rows = materialize(rows)
+    columns = rows.drop("features").columns
     # A fitted model carries its training session to the executors, and Spark 4.1 cannot serialise
     # a session that has observed metrics. So training gets a session of its own.
     training = materialize(
-        rows.where("split = 'train'").withColumn("label", F.col(outcome).cast("double")),
+        rows.where("split = 'train'").select("features", F.col(outcome).cast("int").alias("label")),
         rows.sparkSession.newSession(),
     )
-    examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
+    examples, positives = training.agg(F.count("*"), count_sum("label")).first()
     if positives in (0, examples):
-        return rows.withColumn("score", F.lit((positives + 1) / (examples + 2)))
-
-    stages, inputs = [], list(numbers)
-    if traits:
-        hasher = HashingTF(inputCol=traits, numFeatures=TRAIT_BUCKETS, binary=True)
-        stages, inputs = [hasher], [*inputs, hasher.getOutputCol()]
-    stages += [
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LogisticRegression(
-            regParam=PRIOR_STRENGTH / examples, standardization=False, maxIter=50, tol=1e-4
-        ),
-    ]
+        return rows.select(*columns, F.lit((positives + 1) / (examples + 2)).alias("score"))
+    penalty = PRIOR_STRENGTH / examples
+    learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
     score = vector_to_array(F.col("probability"))[1].alias("score")
-    return Pipeline(stages=stages).fit(training).transform(rows).select(*rows.columns, score)
+    return learner.fit(training).transform(rows).select(*columns, score)
+
+
+def checkout_traits() -> Column:
+    """What is known about an order record at checkout, as an array of `name=value` texts."""
+
+    def at_least(amount: Column) -> Column:
+        return F.sequence(F.lit(0), F.floor(2 * log_scaled(amount)).cast("int"))
+
+    traits = {
+        "product": F.col("line_items.product_id"),
+        "family": F.transform("line_items.sku", lambda sku: F.substring_index(sku, "-", 1)),
+        "vendor": F.transform("line_items.vendor", label),
+        "discount": F.col("discount_applications.value_type"),
+        "discounted": F.array(F.array_size("discount_applications.value_type") > 0),
+        "gateway": F.col("payment_gateway_names"),
+        "country": F.array("shipping_address.country_code"),
+        "channel": F.array("source_name"),
+        "guest": F.array(F.isnull("customer.id")),
+        "value": at_least(cents("total_price")),
+        "lines": at_least(F.array_size("line_items.product_id")),
+    }
+
+    def named(name: str) -> Column:
+        return F.transform(traits[name], lambda value: F.concat(F.lit(f"{name}="), value))
+
+    return F.array_compact(F.flatten(F.array_compact(F.array(*map(named, traits)))))
 
 
 def refund_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -91,48 +92,40 @@ def refund_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:
         .when(created_at < days_before(now, TESTABLE_DAYS), "test")
         .when(created_at.isNotNull(), "open")
     )
-    traits = (
-        F.expr(f"transform({values}, value -> concat('{name}=', lower(trim(string(value)))))")
-        for name, values in _CHECKOUT_TRAITS.items()
-    )
-    orders = sales(
-        feeds,
-        split=split,
-        refunded=F.expr("(array_size(refunds.id) > 0) IS TRUE"),
-        value=log_scaled(cents("total_price")),
-        lines=log_scaled(F.array_size("line_items.product_id")),
-        traits=F.array_compact(F.flatten(F.array_compact(F.array(*traits)))),
+    refunded = F.expr("(array_size(refunds.id) > 0) IS TRUE")
+    orders = sales(feeds, split=split, refunded=refunded, traits=checkout_traits())
+    hasher = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS, binary=True
     )
-    scored = with_score(orders.dropna(subset="split"), "refunded", ["value", "lines"], "traits")
-    return scored.select("order_id", "split", "refunded", "score")
+    return with_score(hasher.transform(orders.dropna(subset="split")).drop("traits"), "refunded")
 
 
 def repeat_purchase_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each buyer's probability of ordering again within sixty days.
 
-    The clock is set back by that time: sales before the cut describe the buyer, and sales from
-    the cut on give the outcome.
+    The clock is set back by that time: sales before the cut tell how often, how lately, since
+    when and for how much the buyer has ordered, and sales from the cut on give the outcome.
     """
     feeds = Feeds(spark, input_dir)
     cut = days_before(last_run_time(feeds), REPEAT_HORIZON_DAYS)
     is_prior = F.col("created_at") < cut
     age = F.when(is_prior, whole_seconds_between("created_at", cut) / DAY_SECONDS)
-    predictors = {
-        "frequency": F.count(age),
-        "recent_frequency": F.count_if(age < REPEAT_HORIZON_DAYS),
-        "recency": F.min(age),
-        "tenure": F.max(age),
-        "order_value": F.avg(F.when(is_prior, F.col("total_price"))),
-    }
+    predictors = (
+        F.count(age),
+        F.count_if(age < REPEAT_HORIZON_DAYS),
+        F.min(age),
+        F.max(age),
+        F.avg(F.when(is_prior, F.col("total_price"))),
+    )
     buyers = (
         customer_sales(feeds, total_price=cents("total_price"))
         .groupBy("customer_id")
         .agg(
             F.count_if(is_prior).alias("prior_orders"),
             F.bool_or(~is_prior).alias("bought_again"),
-            *(log_scaled(value).alias(name) for name, value in predictors.items()),
+            array_to_vector(F.array(*map(log_scaled, predictors))).alias("features"),
         )
         .where("prior_orders > 0")
         .withColumn("split", held_out("customer_id"))
     )
-    return with_score(buyers, "bought_again", list(predictors)).drop(*predictors)
+    return with_score(buyers, "bought_again")

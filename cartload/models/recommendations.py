@@ -37,8 +37,9 @@ def product_recommendations(spark: SparkSession, input_dir: str, count: int = 5)
     singles, pairs = frequent_itemsets(history, min_baskets=2, max_size=2)
 
     lines = history.select("customer_id", F.explode("items").alias("product_id"))
-    reach = lines.groupBy("customer_id").agg((F.count_distinct("product_id") + count).alias("reach"))
-    owned = materialize(lookup(lines.distinct(), reach, ["customer_id"]))
+    purchases = lines.distinct()
+    reach = purchases.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
+    owned = materialize(lookup(purchases, reach, ["customer_id"]))
     popularity = lines.groupBy("product_id").agg((F.count("*") / history.count()).alias("score"))
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
@@ -48,8 +49,9 @@ def product_recommendations(spark: SparkSession, input_dir: str, count: int = 5)
         .groupBy(*_OWNERSHIP)
         .agg(F.max("score").alias("score"))
         .join(owned, _OWNERSHIP, "left_anti")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
+        .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
+        .select("customer_id", "position", "product_id", "score")
     )
 
 

@@ -37,5 +37,5 @@ def customer_segments(
         (value - mean) / spread for value, mean, spread in zip(scaled, means, spreads) if spread
     )
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
+    return learner.fit(points).transform(points).drop("features")

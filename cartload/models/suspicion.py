@@ -47,7 +47,9 @@ def suspicious_order_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     surprise = _surprise_by_signal(levels, list(signals))
     reasons = {signal: value >= -math.log(REASON_SHARE) for signal, value in surprise.items()}
     scored = levels.select(
-        *evidence, reduce(add, surprise.values()).alias("score"), names_where(reasons).alias("reasons")
+        *evidence,
+        reduce(add, surprise.values()).alias("score"),
+        names_where(reasons).alias("reasons"),
     )
     return with_positions(scored, [], [F.desc("score"), "order_id"]).selectExpr(
         "order_id", "preceding + 1 AS review_rank", "score", "reasons", *evidence[1:]

@@ -59,7 +59,8 @@ def _extend(occurrences: DataFrame, min_baskets: int, long_tail: int) -> DataFra
         tails.where(~is_long)
         .repartition(shuffle_partitions(tails.sparkSession), "basket", "prefix")
         .selectExpr("*", "posexplode(tail) AS (place, head)")
-        .selectExpr("basket", "prefix", "head", "explode(slice(tail, place + 2, size(tail))) AS item")
+        .withColumn("item", F.expr("explode(slice(tail, place + 2, size(tail)))"))
+        .drop("tail", "place")
     )
     if long_tails:
         proposed = _with_long_tails(proposed, tails.where(is_long), min_baskets)

@@ -36,9 +36,8 @@ def with_positions(
             F.sum("_size").over(of_key).alias("total"),
         )
     )
-    earlier = (
-        Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
+    earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
     placed = ranged.withColumn("preceding", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
     return lookup(placed, offsets, [*keys, "_range"]).selectExpr(
         *rows.columns, "_offset + preceding AS preceding", "total"
@@ -58,7 +57,7 @@ def value_at(value: str, position: Column) -> Column:
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` of each key's non-null values; for an even count, the middle two's mean."""
+    """The exact `median` of each key's non-null values: the mean of the middle one or two."""
     middle = (F.col("total") + 1) / 2
     median = (value_at(value, F.floor(middle)) + value_at(value, F.ceil(middle))) / 2
     return histogram(rows, keys, value).groupBy(*keys).agg(median.alias("median"))

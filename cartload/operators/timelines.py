@@ -23,23 +23,29 @@ def periods(versions: DataFrame, keys: Sequence[str], at: str, tracked: Sequence
     """
     state, snapshot = F.struct(*tracked), F.struct(at, *tracked)
 
-    def changed(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        differs = ~state.eqNullSafe(F.lag(state).over(window))
-        return rows.withColumn("_differs", differs).where("_differs")
+    def repeats(window: WindowSpec) -> Column:
+        return state.eqNullSafe(F.lag(state).over(window))
 
     in_day = Window.partitionBy(*keys, "_day").orderBy(at)
-    daily = changed(versions.withColumn("_day", utc_day(at)), in_day).withColumns(
-        {
-            "_place": F.row_number().over(in_day),
-            "previous": F.lag(snapshot).over(in_day),
-            "valid_to": F.lead(at).over(in_day),
-        }
+    daily = (
+        versions.withColumn("_day", utc_day(at))
+        .withColumn("_repeats", repeats(in_day))
+        .where("NOT _repeats")
+        .withColumns(
+            {
+                "_place": F.row_number().over(in_day),
+                "previous": F.lag(snapshot).over(in_day),
+                "valid_to": F.lead(at).over(in_day),
+            }
+        )
     )
     # A day's first row may only continue the day before. If it drops out, the second row takes
     # its place, so both are edges.
     opens_day = F.col("_place") <= 2
     across = _across_days(keys, opens_day | F.col("valid_to").isNull()).orderBy(at)
-    return changed(daily, across).select(
+    continues = (F.col("_place") == 1) & repeats(across)
+    starts = daily.withColumn("_repeats", continues).where("NOT _repeats")
+    return starts.select(
         *versions.columns,
         F.coalesce("valid_to", F.lead(at).over(across)).alias("valid_to"),
         F.when(opens_day, F.lag(snapshot).over(across))

@@ -43,8 +43,8 @@ def _solved(moves: DataFrame, states: pa.ChunkedArray) -> DataFrame:
     for origin, target, share in moves.collect():
         shares[place[origin], place[target]] = share
     visits = np.linalg.inv(np.eye(len(place)) - shares)
-    probability = (visits[0] / visits.diagonal())[1:]
-    return moves.sparkSession.createDataFrame(pa.table({"state": states, "probability": probability}))
+    solution = pa.table({"state": states, "probability": (visits[0] / visits.diagonal())[1:]})
+    return moves.sparkSession.createDataFrame(solution)
 
 
 def _walked(moves: DataFrame) -> DataFrame:
@@ -77,6 +77,7 @@ def _expected_visits(first_step: DataFrame, onward: DataFrame) -> DataFrame:
         stepped = tiled_join(position, onward, ["state"]).selectExpr(
             "home", "target AS state", "mass * share AS mass"
         )
-        position, moving = materialize_counting(stepped.groupBy("home", "state").agg(total), matters)
+        arrived = stepped.groupBy("home", "state").agg(total)
+        position, moving = materialize_counting(arrived, matters)
         positions.append(position)
     return reduce(DataFrame.union, positions).groupBy("home", "state").agg(total)

@@ -58,11 +58,11 @@ def customer_consent_history(
 def price_versions(feeds: Feeds) -> DataFrame:
     """Each variant's prices as of each `valid_from`, its own update time. The last copy wins."""
     variant_fields = ("id", "updated_at", "price", "compare_at_price")
-    pages = feeds.parsed(
-        "product_pages", "id", "updated_at", *(f"variants.{field}" for field in variant_fields)
+    products = product_records(
+        feeds.spread("product_pages"), *(f"variants.{field}" for field in variant_fields)
     )
     arrival = ["seq", "position", "variant_position"]
-    copies = unnest(product_records(pages), "variants", "variant", "variant_position").select(
+    copies = unnest(products, "variants", "variant", "variant_position").select(
         whole("variant.id").alias("variant_id"),
         instant("variant.updated_at").alias("valid_from"),
         "product_id",
@@ -98,7 +98,7 @@ def discount_catalog_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     feeds = Feeds(spark, input_dir)
     snapshots = complete_snapshots(feeds)
     definitions = (
-        discount_catalog(feeds.only(snapshots).parsed("bulk_discounts"))
+        discount_catalog(feeds.only(snapshots).spread("bulk_discounts"))
         .dropna(subset="discount_id")
         .selectExpr(
             "batch_id AS snapshot",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartload.plans.store import ALL_MODES, StoreLoad, run_modes_of
 from cartload.sinks.warehouse import Warehouse
-from cartload.sources.feeds import Feeds, batch_ids_of
+from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
 from cartload.sources.runs import BACKFILL, INCREMENTAL
 from cartload.tables.catalog import complete_snapshots
 
@@ -142,8 +142,15 @@ def _run_load(spark: SparkSession, input_dir: str, table: str, mode: str) -> Sto
 
 
 def _built(job: StoreLoad, output_dir: str | None) -> DataFrame:
-    job.run(Warehouse(job.feeds.spark, output_dir))
-    return job.built_rows(*job.tables)
+    """Run the load. Stored rows are read back; only refused or replaced ones are built again."""
+    (table,) = job.tables
+    warehouse = Warehouse(job.feeds.spark, output_dir)
+    job.run(warehouse)
+    stored_runs = warehouse.stored_runs(table) & job.run_modes.keys()
+    rows = warehouse.read(table).where(in_batches(stored_runs))
+    if other_runs := job.run_modes.keys() - stored_runs:
+        rows = rows.union(job.build(table, other_runs).drop("seq"))
+    return rows
 
 
 def _stored(job: StoreLoad, output_dir: str | None) -> DataFrame:

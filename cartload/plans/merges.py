@@ -52,7 +52,7 @@ def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
     """Upsert each transaction's last copy, and widen the span of runs that delivered it."""
     key, version = "transaction_id", ["seq", "position"]
     fields = [field for field in table_schema("transactions") if field.name != "order_name"]
-    records = transaction_records(feeds.parsed("order_transactions")).dropna(subset=key)
+    records = transaction_records(feeds.spread("order_transactions")).dropna(subset=key)
     copies = (
         conform(records, StructType(fields), TRANSACTION_SOURCES, keep=["position"])
         .selectExpr("*", "batch_id AS first_batch_id", "batch_id AS last_batch_id")
@@ -120,7 +120,7 @@ def _merge_children(
     written last: a merge that breaks off is then simply done again.
     """
     spark, key = feeds.spark, ["order_id"]
-    versions = order_versions(feeds).select(*key, *ORDER_VERSION)
+    versions = order_versions(feeds, columns=[])
     merged_versions = KeyedTable(spark, f"{path}_versions", versions.schema, key)
     table = KeyedTable(spark, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), key)
 

@@ -13,7 +13,12 @@ SELECT
     count(DISTINCT id) AS distinct_ids,
     count(DISTINCT batch_id) AS batches,
     max(batch_id) AS last_batch_id
-FROM (SELECT DISTINCT table_name FROM load_outcomes)
+FROM (
+    SELECT unnest([
+        'orders', 'line_items', 'discounts', 'refunds', 'customers', 'products', 'variants',
+        'transactions', 'discount_catalog', 'order_attributes'
+    ]) AS table_name
+)
 LEFT JOIN (SELECT * FROM built_row_ids JOIN surviving USING (table_name, feed, batch_id))
     USING (table_name)
 GROUP BY table_name

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cartload.functions.values import instant
-from cartload.sources.feeds import Feeds
+from cartload.sources.feeds import Feeds, parse_texts
 from cartload.sources.runs import BACKFILL, INCREMENTAL, MODES, in_window
 from cartload.tables import attributes, bulk_orders, paged_orders, products
 from cartload.tables.catalog import discount_catalog
@@ -22,9 +22,9 @@ REPLACED_TABLES = {
 
 @dataclass(frozen=True)
 class StageInput:
-    """What a stage builds from: its own feed's decoded `records`, and the runs that load them."""
+    """What a stage builds from: its own feed's `deliveries`, and the runs that load them."""
 
-    records: DataFrame
+    deliveries: DataFrame
     runs: DataFrame
     feeds: Feeds
     attribute_layout: attributes.Layout
@@ -41,35 +41,37 @@ class Stage:
 
 
 def _whole_export(build: Callable[[DataFrame], DataFrame]) -> Builder:
-    return lambda given: build(given.records)
+    return lambda given: build(given.deliveries)
 
 
 def _changed_orders(build: Callable[[DataFrame], DataFrame]) -> Builder:
-    return lambda given: build(paged_orders.selected_orders(given.records, given.runs)).drop(
-        "position"
-    )
+    def builder(given: StageInput) -> DataFrame:
+        return build(paged_orders.selected_orders(given.deliveries, given.runs)).drop("position")
+
+    return builder
 
 
 def _changed_products(build: Callable[[DataFrame], DataFrame]) -> Builder:
     def builder(given: StageInput) -> DataFrame:
-        records = products.product_records(given.records)
+        records = products.product_records(given.deliveries)
         return build(in_window(records, given.runs, records["updated_at"]))
 
     return builder
 
 
 def _customers(given: StageInput) -> DataFrame:
-    return customers(in_window(given.records, given.runs, instant("updated_at")))
+    return customers(in_window(given.deliveries, given.runs, instant("updated_at")))
 
 
 def _transactions(given: StageInput) -> DataFrame:
     listed = paged_orders.selected_orders(given.feeds.read("paged_orders"), given.runs)
-    return transactions(given.records, listed)
+    return transactions(given.deliveries, listed)
 
 
 def _order_attributes(given: StageInput) -> DataFrame:
-    lines = attributes.recently_changed(given.records, given.runs)
-    return attributes.order_attributes(lines, given.attribute_layout)
+    lines = parse_texts(given.deliveries, "bulk_attributes")
+    changed = attributes.recently_changed(lines, given.runs)
+    return attributes.order_attributes(changed, given.attribute_layout)
 
 
 STAGES = (

@@ -3,15 +3,14 @@
 A run goes through `STAGES` in order. A stage whose delivery holds malformed text writes nothing
 and ends that run; what earlier stages wrote stays, and later runs go ahead.
 
-However many runs are due, each feed is decoded once and each table written once: the job first
-finds the stage at which each run fails, and then gives every table the rows of the runs that
-reach it. Finished loads are recorded with the table, so the job can be started again at any time.
-It skips those loads and retries the ones that failed.
+However many runs are due, each table is written once: the job first finds the stage at which each
+run fails, and then gives every table the rows of the runs that reach it. Finished loads are
+recorded with the table, so the job can be started again at any time. It skips those loads and
+retries the ones that failed.
 """
 
 import logging
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.plans.stages import REPLACED_TABLES, STAGES, StageInput
+from cartload.plans.stages import REPLACED_TABLES, STAGES, Stage, StageInput
 from cartload.schemas import ID_COLUMNS, TABLES
 from cartload.session import in_parallel
 from cartload.sinks.warehouse import Load, Warehouse
-from cartload.sources.feeds import Feeds, batch_ids_of, collect_by_run, in_batches
+from cartload.sources.feeds import Feeds, batch_ids_of, collect_by_run, in_batches, malformed_texts
 from cartload.sources.runs import BACKFILL, INCREMENTAL, LOOKBACK_HOURS, MODES, read_runs
 from cartload.sources.schemas import TEXT_FEEDS
 from cartload.tables.attributes import ATTRIBUTE_LAYOUT, Layout
@@ -100,51 +99,47 @@ class StoreLoad:
         due = [table for table in self.tables if open_runs[table]][:max_tables]
         runs = set().union(*(open_runs[table] for table in due))
         depth = max((self._stage_of(table, run) + 1 for table in due for run in runs), default=0)
+        failures = self._failures(runs, depth)
 
-        with _decoded_once(self._inputs(runs, depth)) as inputs:
-            failures = self._failures(inputs)
+        def load(table: str) -> None:
+            reached = [run for run in open_runs[table] if self._reaches(table, run, failures)]
+            replaced = self.settings.replaced_tables
+            replacing = {run for run in reached if table in replaced[self.run_modes[run]]}
+            if reached:
+                warehouse.load(table, self.build(table, reached), reached, replacing)
 
-            def load(table: str) -> None:
-                reached = [run for run in open_runs[table] if self._reaches(table, run, failures)]
-                replaced = self.settings.replaced_tables
-                replacing = {run for run in reached if table in replaced[self.run_modes[run]]}
-                if reached:
-                    warehouse.load(table, self._build(table, inputs), reached, replacing)
-
-            in_parallel(self.feeds.spark, load, due)
+        in_parallel(self.feeds.spark, load, due)
         return self._report(warehouse, failures)
 
-    def built_rows(self, table: str) -> DataFrame:
-        """Every row that the runs build for a table, whether or not their load stores it."""
-        return self._build(table, self._inputs(self.run_modes, len(self.stages))).drop("seq")
-
-    def _inputs(self, runs: Collection[int], depth: int) -> dict[str, StageInput]:
-        inputs = {}
-        for stage in self.stages[:depth]:
-            feeds = self.feeds.only(run for run in runs if self.run_modes[run] in stage.modes)
-            read = feeds.parsed if stage.feed in TEXT_FEEDS else feeds.read
+    def build(self, table: str, runs: Collection[int]) -> DataFrame:
+        """The rows that one or more runs build for a table, whether or not they may be stored."""
+        parts = []
+        for position in sorted({self._stage_of(table, run) for run in runs}):
+            stage = self.stages[position]
+            feeds = self._deliveries(stage, runs)
             windows = read_runs(feeds, lookback_hours=self.settings.lookback_hours)
             layout = self.settings.attribute_layout
-            inputs[stage.feed] = StageInput(read(stage.feed), windows, feeds, layout)
-        return inputs
-
-    def _build(self, table: str, inputs: Mapping[str, StageInput]) -> DataFrame:
-        able = [stage for stage in self.stages if table in stage.builders and stage.feed in inputs]
-        busy = [stage for stage in able if inputs[stage.feed].feeds.batch_ids]
-        parts = [stage.builders[table](inputs[stage.feed]) for stage in busy or able]
+            given = StageInput(feeds.spread(stage.feed), windows, feeds, layout)
+            parts.append(stage.builders[table](given))
         return reduce(DataFrame.unionByName, parts)
 
-    def _failures(self, inputs: Mapping[str, StageInput]) -> dict[int, int]:
-        """For each failing run, the position of its first stage with a malformed text."""
-        checked = _text_records(inputs)
-        malformed = in_parallel(
-            self.feeds.spark, lambda texts: batch_ids_of(texts.where("malformed")), checked.values()
-        )
-        positions = {stage.feed: position for position, stage in enumerate(self.stages)}
+    def _deliveries(self, stage: Stage, runs: Iterable[int]) -> Feeds:
+        return self.feeds.only(run for run in runs if self.run_modes[run] in stage.modes)
+
+    def _failures(self, runs: Collection[int], depth: int) -> dict[int, int]:
+        """For each failing run, the first of the first `depth` stages that has a malformed text."""
+
+        def refused_runs(stage: Stage) -> list[int]:
+            feeds = self._deliveries(stage, runs)
+            if stage.feed not in TEXT_FEEDS or not feeds.batch_ids:
+                return []
+            return batch_ids_of(malformed_texts(feeds.spread(stage.feed), stage.feed))
+
         failures: dict[int, int] = {}
-        for feed, runs in zip(checked, malformed):
-            for run in runs:
-                failures.setdefault(run, positions[feed])
+        verdicts = in_parallel(self.feeds.spark, refused_runs, self.stages[:depth])
+        for position, refused in enumerate(verdicts):
+            for run in refused:
+                failures.setdefault(run, position)
         return failures
 
     def _stage_of(self, table: str, run: int) -> int:
@@ -251,22 +246,3 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(summary, TABLES))
-
-
-def _text_records(inputs: Mapping[str, StageInput]) -> dict[str, DataFrame]:
-    return {
-        feed: given.records
-        for feed, given in inputs.items()
-        if feed in TEXT_FEEDS and given.feeds.batch_ids
-    }
-
-
-@contextmanager
-def _decoded_once(inputs: dict[str, StageInput]) -> Iterator[dict[str, StageInput]]:
-    """Keep the decoded text feeds while they are checked, counted and written."""
-    cached = [records.persist() for records in _text_records(inputs).values()]
-    try:
-        yield inputs
-    finally:
-        for records in cached:
-            records.unpersist()

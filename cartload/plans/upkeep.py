@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.times import utc_month, utc_text
+from cartload.functions.values import instant
 from cartload.operators.joins import lookup
 from cartload.operators.versions import latest
 from cartload.plans.store import run_store
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
-from cartload.sources.feeds import Feeds, in_batches
+from cartload.sources.feeds import Feeds, in_batches, malformed_texts
 from cartload.sources.runs import BACKFILL, read_runs
 from cartload.tables import bulk_orders
 from cartload.tables.paged_orders import selected_orders
-from cartload.tables.transactions import transactions
+from cartload.tables.transactions import requested_transactions
 
 
 def compact_orders(table: Table) -> DataFrame:
@@ -56,10 +57,10 @@ def refund_lines_with_products(spark: SparkSession, input_dir: str) -> DataFrame
     """
     feeds = Feeds(spark, input_dir)
     key, product = ["batch_id", "order_id", "line_item_id"], ["product_id", "variant_id", "sku"]
-    export = feeds.parsed("bulk_orders")
-    items = bulk_orders.line_items(export, repeat_with_order=False).select(*key, *product, "seq")
+    export = feeds.spread("bulk_orders")
+    items = bulk_orders.line_items(export, [*key, *product], repeat_with_order=False)
     known = latest(items.dropna(subset=key), key, ["seq"])
-    refunds = bulk_orders.refunds(feeds.parsed("bulk_refunds")).drop("seq")
+    refunds = bulk_orders.refunds(feeds.spread("bulk_refunds")).drop("seq")
     return lookup(refunds.drop(*product), known, key, "left").selectExpr(
         *refunds.columns, "seq IS NOT NULL AS matched"
     )
@@ -86,11 +87,12 @@ def transactions_high_water_mark(
     warehouse = Warehouse(spark, output_dir)
     runs = read_runs(feeds).where(~in_batches(warehouse.finished_loads("transactions")))
     listed = selected_orders(feeds.read("paged_orders"), runs)
-    refused = feeds.parsed("order_transactions", "id").where("malformed").select("batch_id")
+    responses = feeds.spread("order_transactions")
+    refused = malformed_texts(responses, "order_transactions").select("batch_id")
     loads = (
-        transactions(feeds.parsed("order_transactions"), listed)
+        requested_transactions(responses, listed, "created_at")
         .groupBy("batch_id")
-        .agg(F.count("*").alias("rows_total"), F.max("created_at").alias("latest"))
+        .agg(F.count("*").alias("rows_total"), F.max(instant("created_at")).alias("latest"))
         .join(refused.distinct(), "batch_id", "left_anti")
     )
     # One row per run from here on. The stored table comes first, under a null batch_id.

@@ -107,7 +107,7 @@ def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     cohort_size = F.first("customers").over(
         Window.partitionBy("cohort_month").orderBy("months_since")
     )
-    months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")
+    months_since = F.months_between("month", "cohort_month").cast("int")
     return (
         activity.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_since.alias("months_since"))

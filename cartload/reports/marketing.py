@@ -25,7 +25,7 @@ AUDIENCE_TILE_ROWS = 64
 
 
 def attributed_sales(feeds: Feeds, *attributes: str, **columns: Column | str) -> DataFrame:
-    """Sales with the given order columns and attribution, which is null for an order without any."""
+    """Sales with the given order columns and attribution, which is null if an order has none."""
     orders = sales(feeds, **columns).withColumn("order_id", F.col("order_id").cast("string"))
     return orders.join(latest_attributes(feeds, *attributes), "order_id", "left")
 
@@ -88,7 +88,8 @@ def channel_removal_effects(spark: SparkSession, input_dir: str) -> DataFrame:
 def experiment_order_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders, visitors and the mean, exact median and spread of order value per site experiment."""
     experiment, visitor = "edge_delivery_experiment_id", "edge_delivery_visitor_id"
-    orders = attributed_sales(Feeds(spark, input_dir), experiment, visitor, value=number("total_price"))
+    feeds = Feeds(spark, input_dir)
+    orders = attributed_sales(feeds, experiment, visitor, value=number("total_price"))
     enrolled = materialize(
         orders.select(
             F.col(experiment).alias("experiment_id"), filled(visitor).alias("visitor"), "value"

@@ -175,8 +175,9 @@ def product_pairs(stored_baskets: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The product pairs that share at least two sales, with confidence and lift for cross-selling."""
-    return product_pairs(baskets(sales(Feeds(spark, input_dir), product_ids="line_items.product_id")))
+    """The product pairs that share at least two sales, with confidence and lift."""
+    orders = sales(Feeds(spark, input_dir), product_ids="line_items.product_id")
+    return product_pairs(baskets(orders))
 
 
 def frequent_bundles(

@@ -28,7 +28,7 @@ def monthly_net_sales_by_vendor(spark: SparkSession, input_dir: str) -> DataFram
     or price are left out, and refunds are not subtracted.
     """
     feeds = Feeds(spark, input_dir)
-    columns = ["created_at", "vendor", "quantity", "price", "total_discount"]
+    columns = ["vendor", "quantity", "price", "total_discount"]
     lines = line_items_of(current_sales(feeds, "created_at"), feeds, columns)
     price, discount = F.col("price").try_cast(MONEY), F.col("total_discount").try_cast(MONEY)
     return (
@@ -51,7 +51,8 @@ def daily_sales_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
         subtotal_price="subtotal_price",
         refunds=element_fields("refunds", "created_at", "refund_line_items"),
     )
-    sale = "named_struct('booked_at', created_at, 'is_sale', true, 'amounts', array(subtotal_price))"
+    sale = """named_struct(
+        'booked_at', created_at, 'is_sale', true, 'amounts', array(subtotal_price))"""
     returns = """transform(coalesce(refunds, array()), refund -> named_struct(
         'booked_at', refund.created_at, 'is_sale', false,
         'amounts', refund.refund_line_items.subtotal))"""

@@ -1,5 +1,6 @@
 """The ten warehouse tables: their columns, in order, and their types."""
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql.types import StructType
@@ -107,6 +108,8 @@ def struct_of(columns: str) -> StructType:
     return StructType.fromDDL(columns)
 
 
-def table_schema(table: str) -> StructType:
-    """The schema in which a warehouse table is built and stored."""
-    return struct_of(f"{TABLE_COLUMNS[table]}, {LINEAGE_COLUMNS}")
+def table_schema(table: str, columns: Collection[str] | None = None) -> StructType:
+    """The schema in which a table is built and stored; with `columns`, those and the lineage."""
+    fields = struct_of(TABLE_COLUMNS[table]).fields
+    chosen = [field for field in fields if columns is None or field.name in columns]
+    return StructType([*chosen, *struct_of(LINEAGE_COLUMNS)])

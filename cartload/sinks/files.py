@@ -22,6 +22,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def extent(self, path: str) -> tuple[int, int]:
+        """The number of files at or under a path, and their bytes."""
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The last path, in name order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

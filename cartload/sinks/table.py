@@ -13,7 +13,7 @@ appear together. Superseded folders stay for running readers; `obsolete_folders`
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +36,14 @@ class Commit:
         return sum(self.folder_rows.values())
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet part of the table."""
+
+    folder: str
+    rows: int
+
+
 class Table:
     """A table at `path` with a fixed schema and one writer at a time."""
 
@@ -51,32 +59,45 @@ class Table:
 
     def read(self) -> DataFrame:
         """The committed rows; a table that was never written is empty."""
-        folders = [self._folder(name) for name in self.last_commit().folder_rows]
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return self._read(self.last_commit().folder_rows)
 
-    def append(self, rows: DataFrame, progress: Mapping | None = None) -> int:
-        """Add rows, repeats included, and return their number."""
-        before = self.last_commit()
-        written = self._write(rows)
-        self._commit(before, {**before.folder_rows, **written}, progress)
-        return sum(written.values())
+    def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
+        """Add rows, repeats included."""
+        self.commit([self.write_draft(rows)], progress)
 
     def replace(
         self, rows: DataFrame, progress: Mapping | None = None, partition_by: Sequence[str] = ()
-    ) -> int:
-        """Make `rows`, which may be read from this table, its whole content.
+    ) -> None:
+        """Make `rows`, which may be read from this table, its whole content."""
+        self.commit([self.write_draft(rows, partition_by)], progress, replace=True)
+
+    def write_draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+        """Write the schema's columns of `rows`, counting them on the way.
 
         The `partition_by` columns only arrange the files and must not be part of the schema.
         """
-        before = self.last_commit()
-        written = self._write(rows, partition_by)
-        self._commit(before, written, progress)
-        return sum(written.values())
+        name = uuid.uuid4().hex
+        observation = Observation()
+        counted = rows.selectExpr(*self.schema.names, *partition_by).observe(
+            observation, F.count("*").alias("rows")
+        )
+        counted.write.partitionBy(*partition_by).parquet(self._folder(name))
+        return Draft(name, observation.get["rows"])
 
-    def record(self, progress: Mapping) -> None:
-        """Save the writer's progress without changing any row."""
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return self._read([draft.folder])
+
+    def commit(
+        self, drafts: Iterable[Draft], progress: Mapping | None = None, replace: bool = False
+    ) -> None:
+        """Publish drafts, beside or instead of the table's rows, together with the progress."""
         before = self.last_commit()
-        self._commit(before, before.folder_rows, progress)
+        folder_rows = {} if replace else dict(before.folder_rows)
+        folder_rows.update({draft.folder: draft.rows for draft in drafts if draft.rows})
+        if folder_rows != before.folder_rows or progress:
+            after = Commit(before.version + 1, folder_rows, {**before.progress, **(progress or {})})
+            path = f"{self.path}/commits/{after.version:010d}.json"
+            self._files.publish_text(path, json.dumps(asdict(after)))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or broken-off writes, for a retention job to remove."""
@@ -87,24 +108,9 @@ class Table:
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, int]:
-        name = uuid.uuid4().hex
-        observation = Observation()
-        counted = rows.selectExpr(*self.schema.names, *partition_by).observe(
-            observation, F.count("*").alias("rows")
-        )
-        counted.write.partitionBy(*partition_by).parquet(self._folder(name))
-        count = observation.get["rows"]
-        return {name: count} if count else {}
-
-    def _commit(
-        self, before: Commit, folder_rows: dict[str, int], progress: Mapping | None
-    ) -> None:
-        if folder_rows == before.folder_rows and not progress:
-            return
-        commit = Commit(before.version + 1, folder_rows, {**before.progress, **(progress or {})})
-        path = f"{self.path}/commits/{commit.version:010d}.json"
-        self._files.publish_text(path, json.dumps(asdict(commit)))
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        folders = map(self._folder, names)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The ten warehouse tables in one folder, each with a lasting record of its finished loads."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,57 +45,56 @@ class Warehouse:
         recorded = self.table(name).last_commit().progress.get("loads", {})
         return {int(batch_id): Load(**load) for batch_id, load in recorded.items()}
 
+    def stored_runs(self, name: str) -> set[int]:
+        """The finished runs whose rows, if they had any, are still in the table."""
+        finished = self.finished_loads(name)
+        return finished.keys() - _superseded(finished, finished)
+
     def load(
         self, name: str, rows: DataFrame, runs: Collection[int], replacing: Collection[int]
     ) -> None:
         """Store the `rows` of unfinished `runs` as if the runs were loaded one after another.
 
         A run in `replacing` replaces the rows of all earlier runs and any other run appends; a
-        run without rows leaves the table as it is. All of it takes one write and one commit,
-        and rows that a later run replaces are counted but never written. Runs may also come
-        late, after a repair: they never displace a newer run's rows.
+        run without rows leaves the table as it is. All of it takes one commit, and rows that a
+        later run replaces are counted but never written. Runs may also come late, after a
+        repair: they never displace a newer run's rows.
         """
-        table = self.table(name)
-        finished = self.finished_loads(name)
-        counts = collect_by_run(rows.where(in_batches(runs)).groupBy("batch_id").count())
-        loads = _outcomes(table, finished, {run: counts.get(run, 0) for run in runs}, replacing)
-        progress = {"loads": {run: asdict(load) for run, load in {**finished, **loads}.items()}}
-
-        written = [run for run, load in loads.items() if load.status == WRITTEN]
-        base = _last_replacement(loads)
-        if base is not None:
-            kept = rows.where(in_batches(run for run in written if run >= base))
-            newer = table.read().where(F.col("batch_id") > base)
-            table.replace(newer.unionByName(kept.selectExpr(*newer.columns)), progress)
-        elif written:
-            table.append(rows.where(in_batches(written)), progress)
-        else:
-            table.record(progress)
-
-
-def _outcomes(
-    table: Table,
-    finished: Mapping[int, Load],
-    counts: Mapping[int, int],
-    replacing: Collection[int],
-) -> dict[int, Load]:
-    stored_base = _last_replacement(finished)
-    total = table.last_commit().rows
-    loads = {}
-    for run, count in sorted(counts.items()):
-        if not count:
-            loads[run] = Load(EMPTY, 0, total)
-        elif stored_base is not None and run < stored_base:
-            loads[run] = Load(SUPERSEDED, 0, total)
-        elif run in replacing:
-            is_late = any(other > run for other in finished)
-            total = count + (table.read().where(F.col("batch_id") > run).count() if is_late else 0)
-            loads[run] = Load(WRITTEN, count, total, replaced=True)
-        else:
-            total += count
-            loads[run] = Load(WRITTEN, count, total)
-    return loads
-
-
-def _last_replacement(loads: Mapping[int, Load]) -> int | None:
-    return max((run for run, load in loads.items() if load.replaced), default=None)
+        table, finished = self.table(name), self.finished_loads(name)
+        superseded = _superseded(runs, finished)
+        live = sorted(set(runs) - superseded)
+
+        # Only where one of these runs may replace another must rows be counted before the write.
+        contested = [run for run in live if replacing and run <= max(replacing)]
+        counts = _rows_by_run(rows.where(in_batches(contested))) if len(contested) > 1 else {}
+        if bases := counts.keys() & set(replacing):
+            live = [run for run in live if run >= max(bases)]
+        drafts = [table.write_draft(rows.where(in_batches(live)))]
+        if len(live) == 1:
+            counts[live[0]] = drafts[0].rows
+        elif not counts.keys() >= set(live):
+            counts.update(_rows_by_run(table.read_draft(drafts[0])))
+
+        base = max((run for run in replacing if counts.get(run)), default=None)
+        if base is not None and any(run > base for run in finished):
+            drafts.append(table.write_draft(table.read().where(F.col("batch_id") > base)))
+
+        total = table.last_commit().rows
+        for run in sorted(runs):
+            count = counts.get(run, 0)
+            replaced = count > 0 and run in replacing
+            total = count + (sum(draft.rows for draft in drafts[1:]) if replaced else total)
+            status = SUPERSEDED if run in superseded else WRITTEN if count else EMPTY
+            finished[run] = Load(status, count, total, replaced)
+        progress = {"loads": {run: asdict(load) for run, load in finished.items()}}
+        table.commit(drafts, progress, replace=base is not None)
+
+
+def _superseded(runs: Iterable[int], finished: Mapping[int, Load]) -> set[int]:
+    """Those of the runs that come before the last one that replaced the table."""
+    base = max((run for run, load in finished.items() if load.replaced), default=None)
+    return set() if base is None else {run for run in runs if run < base}
+
+
+def _rows_by_run(rows: DataFrame) -> dict[int, int]:
+    return collect_by_run(rows.groupBy("batch_id").count())

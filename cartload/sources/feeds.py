@@ -7,13 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from cartload.functions.documents import has_key, with_object
+from cartload.functions.documents import has_key, may_escape_keys, with_object
 from cartload.schemas import struct_of
+from cartload.sinks.files import Files
 from cartload.sources.schemas import FEED_SCHEMAS, TEXT_FEEDS
 
 # Jobs keep a few values per run in memory. This many runs are 27 years of ten runs a day.
 MAX_RUNS = 100_000
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_TINY_BYTES = 200 * 2**10
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -26,13 +30,29 @@ class Feeds:
     def only(self, batch_ids: Iterable[int]) -> "Feeds":
         return replace(self, batch_ids=tuple(batch_ids))
 
+    def path(self, feed: str) -> str:
+        """A Parquet file, a folder of them, or a folder of `batch_id=<run>` folders."""
+        return f"{self.folder}/{feed}.parquet"
+
     def read(self, feed: str) -> DataFrame:
-        rows = self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(f"{self.folder}/{feed}.parquet")
+        rows = self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(self.path(feed))
         return rows if self.batch_ids is None else rows.where(in_batches(self.batch_ids))
 
+    def spread(self, feed: str) -> DataFrame:
+        """Like `read`, for work that costs far more per row than the scan, such as parsing.
+
+        A Parquet row group is read by one task. A feed with too few of them to occupy half of
+        the cores is dealt out to all cores first; a larger one is never shuffled for this.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        rows = self.read(feed)
+        files, size = Files(self.spark, self.folder).extent(self.path(feed))
+        row_groups = max(files, size // _ROW_GROUP_BYTES)
+        return rows.repartition(cores) if size > _TINY_BYTES and 2 * row_groups < cores else rows
+
     def parsed(self, feed: str, *fields: str) -> DataFrame:
         """A text feed with its JSON decoded; see `parse_texts`."""
-        return parse_texts(self.read(feed), feed, *fields)
+        return parse_texts(self.spread(feed), feed, *fields)
 
 
 def parse_texts(rows: DataFrame, feed: str, *fields: str) -> DataFrame:
@@ -49,9 +69,11 @@ def parse_texts(rows: DataFrame, feed: str, *fields: str) -> DataFrame:
         prefix = f"{declared.array}." if declared.array else ""
         paths = [*(prefix + field for field in fields), *declared.key_flags.values()]
         schema = _narrowed(schema, [path.split(".") for path in paths])
-    flags = {flag: has_key(text, "_record", key) for flag, key in declared.key_flags.items()}
+    flags = {
+        flag: has_key(text, "_record", key, "_escaped") for flag, key in declared.key_flags.items()
+    }
     return (
-        with_object(rows, text, schema, "_record")
+        with_object(rows.withColumn("_escaped", may_escape_keys(text)), text, schema, "_record")
         .withColumns(flags)
         .selectExpr(
             *(column for column in rows.columns if column != text),
@@ -63,6 +85,13 @@ def parse_texts(rows: DataFrame, feed: str, *fields: str) -> DataFrame:
     )
 
 
+def malformed_texts(rows: DataFrame, feed: str) -> DataFrame:
+    """The rows of a text feed that are neither empty nor one JSON object. Nothing is decoded."""
+    text = TEXT_FEEDS[feed].column
+    checked = with_object(rows.where(F.col(text) != ""), text, StructType(), "_object")
+    return checked.where("_object IS NULL").drop("_object")
+
+
 def in_batches(batch_ids: Iterable[int]) -> Column:
     """A filter on `batch_id` that reaches the Parquet scan."""
     listed = ", ".join(str(int(batch_id)) for batch_id in sorted(batch_ids))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.documents import with_object
+from cartload.operators.nesting import unnest
 from cartload.schemas import struct_of
 from cartload.sources.feeds import Feeds
-from cartload.sources.schemas import ORDER_RECORD, TEXT_FEEDS
+from cartload.sources.schemas import PAGED_FEEDS, TEXT_FEEDS
 
 
 def land_texts(feeds: Feeds, folder: str, names: Iterable[str] = tuple(TEXT_FEEDS)) -> None:
@@ -19,9 +20,9 @@ def land_texts(feeds: Feeds, folder: str, names: Iterable[str] = tuple(TEXT_FEED
     several lines comes back as it was.
     """
     texts = (
-        feeds.read(name).select(
-            F.lit(name).alias("feed"), "batch_id", "seq", F.col(TEXT_FEEDS[name].column).alias("text")
-        )
+        feeds.read(name)
+        .withColumnRenamed(TEXT_FEEDS[name].column, "text")
+        .select(F.lit(name).alias("feed"), "batch_id", "seq", "text")
         for name in names
     )
     reduce(DataFrame.union, texts).write.partitionBy("feed", "batch_id").json(folder)
@@ -33,27 +34,23 @@ def read_landed_texts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).json(folder, mode="FAILFAST")
 
 
-def read_pages(
-    spark: SparkSession, folder: str, key: str, record: str, page_per_file: bool = False
-) -> DataFrame:
-    """The records of pages `{key: [record, ...]}` in `<folder>/batch_id=<run>/`, with `batch_id`.
+def page_records(texts: DataFrame, feed: str) -> DataFrame:
+    """Replace each page of a paged feed, the text `value` from `file`, by its records.
 
-    Files hold one page per line or, with `page_per_file`, one page over any number of lines. A
-    page with an empty array or without the key gives nothing. A malformed page fails the read,
+    A page with an empty array or without the key gives nothing. A malformed page fails the read,
     because a listing with a hole in it would pass for a complete one.
     """
-    texts = spark.read.schema("value STRING, batch_id BIGINT").text(folder, wholetext=page_per_file)
-    pages = with_object(
-        texts.where("value != ''").select("*", "_metadata.file_path"),
-        "value",
-        struct_of(f"{key} ARRAY<STRUCT<{record}>>"),
-        "page",
-    )
-    refusal = F.raise_error(F.concat(F.lit("Malformed page in "), "file_path"))
+    key, record = PAGED_FEEDS[feed]
+    schema = struct_of(f"{key} ARRAY<STRUCT<{record}>>")
+    pages = with_object(texts.where("value != ''"), "value", schema, "page")
+    refusal = F.raise_error(F.concat(F.lit("Malformed page in "), "file"))
     records = F.when(F.isnull("page"), refusal).otherwise(F.col(f"page.{key}"))
-    return pages.select("batch_id", F.inline(records))
+    listed = pages.withColumn("records", records).drop("value", "page")
+    return unnest(listed, "records", "record").select("*", "record.*").drop("record")
 
 
-def read_order_pages(spark: SparkSession, folder: str, page_per_file: bool = False) -> DataFrame:
-    """The order records of paged responses, with the full nested schema."""
-    return read_pages(spark, folder, "orders", ORDER_RECORD, page_per_file)
+def read_pages(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The records in `<folder>/batch_id=<run>/`, whose files hold one JSON page per line."""
+    texts = spark.read.schema("value STRING, batch_id BIGINT").text(folder)
+    located = texts.withColumn("file", F.col("_metadata.file_path"))
+    return page_records(located, feed).drop("file", "position")

@@ -12,7 +12,7 @@ _DELIVERY = "seq BIGINT, batch_id BIGINT"
 _PLACE = """address1 STRING, city STRING, province STRING, province_code STRING, country STRING,
     country_code STRING, zip STRING"""
 
-ORDER_RECORD = f"""
+_ORDER_RECORD = f"""
     id BIGINT, name STRING, order_number BIGINT, confirmation_number STRING, created_at STRING,
     updated_at STRING, processed_at STRING, cancelled_at STRING, closed_at STRING,
     financial_status STRING, fulfillment_status STRING, cancel_reason STRING, currency STRING,
@@ -51,7 +51,7 @@ _CUSTOMER_RECORD = f"""
 
 FEED_SCHEMAS = {
     "load_runs": "batch_id BIGINT, run_mode STRING, as_of TIMESTAMP",
-    "paged_orders": f"{_DELIVERY}, {ORDER_RECORD}",
+    "paged_orders": f"{_DELIVERY}, {_ORDER_RECORD}",
     "paged_customers": f"{_DELIVERY}, {_CUSTOMER_RECORD}",
     "product_pages": f"{_DELIVERY}, body STRING",
     "order_transactions": f"{_DELIVERY}, request_order_id BIGINT, body STRING",
@@ -61,6 +61,12 @@ FEED_SCHEMAS = {
     "bulk_attributes": f"{_DELIVERY}, line STRING",
 }
 
+# The feeds that are stored decoded: the key of the array in their pages, and its records.
+PAGED_FEEDS = {
+    "paged_orders": ("orders", _ORDER_RECORD),
+    "paged_customers": ("customers", _CUSTOMER_RECORD),
+}
+
 _PRICE_SET = "STRUCT<shopMoney STRUCT<amount STRING>>"
 
 _BULK_ADDRESS = """firstName STRING, lastName STRING, address1 STRING, city STRING,

@@ -21,13 +21,19 @@ def upsert_customers(records: DataFrame, output_dir: str) -> StreamJob:
     current = latest(customers(records), ["customer_id"], RECORD_VERSION).drop("seq")
     path = f"{output_dir}/current_customers"
     table = KeyedTable(records.sparkSession, path, current.schema, ["customer_id"])
-    return StreamJob(current, lambda rows, _epoch: table.put(rows), table.read, f"{path}_checkpoint")
+
+    def apply(increment: DataFrame, _epoch: int) -> None:
+        table.put(increment)
+
+    return StreamJob(current, apply, table.read, f"{path}_checkpoint")
 
 
 def campaign_orders(export: DataFrame, output_dir: str) -> StreamJob:
-    """Daily orders and visitors per last-touch source and campaign. A correction moves its order."""
-    lines = parse_texts(export, "bulk_attributes").where(f"{attributes.IS_ORDER} AND id IS NOT NULL")
-    versions = attributes.with_attributes(lines, ["lt_source", "lt_campaign", "visitor_id"]).select(
+    """Daily orders and visitors per last-touch source and campaign, following corrections."""
+    lines = parse_texts(export, "bulk_attributes")
+    orders = lines.where(f"{attributes.IS_ORDER} AND id IS NOT NULL")
+    decoded = attributes.with_attributes(orders, ["lt_source", "lt_campaign", "visitor_id"])
+    versions = decoded.select(
         F.expr(attributes.ORDER_ID).alias("order_id"),
         "seq",
         utc_day(instant("createdAt")).alias("day"),

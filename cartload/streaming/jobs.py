@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from cartload.schemas import struct_of
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.table import Table
 from cartload.sources.schemas import FEED_SCHEMAS
@@ -19,11 +21,13 @@ from cartload.sources.schemas import FEED_SCHEMAS
 def read_feed_stream(
     spark: SparkSession, folder: str, feed: str, files_per_increment: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a feed that appear anywhere under `folder`, as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    """The Parquet files that appear in a feed's folder or its `batch_id=` folders, as a stream."""
+    # Spark puts a column that comes from folder names last, and a stream's order must not change.
+    fields = sorted(struct_of(FEED_SCHEMAS[feed]), key=lambda field: field.name == "batch_id")
+    reader = spark.readStream.schema(StructType(fields))
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 @dataclass(frozen=True)

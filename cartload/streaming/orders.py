@@ -62,7 +62,9 @@ def rows_per_order(warehouse: Warehouse) -> DataFrame:
         )
         for table in _ROW_COUNTS
     )
-    counts = (F.count_if(F.col("table") == table).alias(name) for table, name in _ROW_COUNTS.items())
+    counts = (
+        F.count_if(F.col("table") == table).alias(name) for table, name in _ROW_COUNTS.items()
+    )
     return (
         reduce(DataFrame.union, stored)
         .groupBy("batch_id", "order_id")

@@ -8,7 +8,7 @@ from cartload.operators.joins import lookup
 from cartload.session import materialize
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.table import Table
-from cartload.sources.feeds import Feeds, batch_ids_of, in_batches, parse_texts
+from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
 from cartload.streaming.jobs import StreamJob, append_once, first_seen
 from cartload.tables.current import latest_orders
 from cartload.tables.transactions import IS_FAILURE, transaction_records
@@ -17,16 +17,19 @@ BURST_GAP_SECONDS = 600
 MIN_BURST_FAILURES = 3
 
 
-def pair_orders_with_payments(records: DataFrame, responses: DataFrame, output_dir: str) -> StreamJob:
+def pair_orders_with_payments(
+    records: DataFrame, responses: DataFrame, output_dir: str
+) -> StreamJob:
     """Append each distinct pair of an order record and a transaction fetched for it in its run.
 
     Either side may come first, by any amount of time. Both wait in a table rather than in a
     streaming join's state, where all rows of a busy order would meet in one task.
     """
     key = ["batch_id", "order_id"]
-    orders = records.selectExpr("batch_id", "id AS order_id", "struct(name AS order_name) AS listed")
-    parsed = parse_texts(responses, "order_transactions", "id", "kind", "status", "amount")
-    payments = transaction_records(parsed).select(
+    orders = records.selectExpr(
+        "batch_id", "id AS order_id", "struct(name AS order_name) AS listed"
+    )
+    payments = transaction_records(responses, "kind", "status", "amount").select(
         "batch_id",
         F.col("request_order_id").alias("order_id"),
         F.struct("transaction_id", "kind", "status", cents("amount").alias("amount")).alias("paid"),
@@ -56,9 +59,8 @@ def failed_payment_bursts(responses: DataFrame, output_dir: str, feeds: Feeds) -
     Addresses are those of the latest order records in `feeds` when the job is built. A late
     failure can join two bursts, so each address that an increment touches is worked out again.
     """
-    parsed = parse_texts(responses, "order_transactions", "id", "status", "created_at")
     failures = (
-        transaction_records(parsed)
+        transaction_records(responses, "status", "created_at")
         .where(IS_FAILURE)
         .select(
             F.col("request_order_id").alias("order_id"),

@@ -69,7 +69,7 @@ def order_attributes(lines: DataFrame, layout: Layout = ATTRIBUTE_LAYOUT) -> Dat
     """One `order_attributes` row per order line of the parsed export, without a shuffle."""
     widened = with_attributes(lines.where(IS_ORDER), layout, layout)
     return conform(
-        widened.withColumn("raw_attributes", _bag_as_json()),
+        widened.withColumn("raw_attributes", F.when(F.size("_bag") > 0, F.to_json("_bag"))),
         table_schema("order_attributes"),
         {"order_id": ORDER_ID, "order_name": "name", "created_at": "createdAt"},
     )
@@ -79,15 +79,19 @@ def with_attributes(
     orders: DataFrame, columns: Iterable[str], layout: Layout = ATTRIBUTE_LAYOUT
 ) -> DataFrame:
     """Add the named attribution columns, decoded from `customAttributes`."""
-    wanted = {column: layout[column] for column in columns}
-    values = {
-        column: first_filled(flat_value(key), f"context.{path}") if path else flat_value(key)
-        for column, (key, path) in wanted.items()
-    }
-    paths = [path for _, path in wanted.values() if path]
-    return with_context(orders, paths, layout["ctx"].key).selectExpr(
-        "*", *(f"{value} AS {column}" for column, value in values.items())
-    )
+    paths = {column: layout[column].context_path for column in columns}
+    merged = [column for column, path in paths.items() if path]
+    bags = with_context(orders, [paths[column] for column in merged], layout["ctx"].key)
+    values = {column: flat_value(layout[column].key) for column in paths}
+    if merged:
+        # One loop over two arrays. A condition per column would make the generated method too
+        # long for the JVM to compile.
+        embedded = ", ".join(f"context.{paths[column]}" for column in merged)
+        chosen = f"zip_with(_flat, array({embedded}), (a, b) -> {first_filled('a', 'b')})"
+        bags = bags.withColumn("_flat", F.array(*map(values.get, merged)))
+        bags = bags.withColumn("_chosen", F.expr(chosen))
+        values.update({column: F.expr(f"_chosen[{place}]") for place, column in enumerate(merged)})
+    return bags.withColumns(values)
 
 
 def with_context(orders: DataFrame, paths: Sequence[str], context_key: str = "ctx") -> DataFrame:
@@ -96,31 +100,28 @@ def with_context(orders: DataFrame, paths: Sequence[str], context_key: str = "ct
     The context is null unless its text is one complete JSON object. Numbers stay as written,
     because analytics ids such as `1608610563.10` only look like numbers.
     """
-    bags = orders.selectExpr(
-        "*",
-        "reverse(customAttributes.key) AS _keys_backwards",
-        "reverse(customAttributes.value) AS _values_backwards",
-    )
+    bags = orders.withColumn("_bag", _bag())
     if not paths:
         return bags
-    texts = bags.withColumn("_context_text", quote_numbers(F.expr(flat_value(context_key))))
+    texts = bags.withColumn("_context_text", quote_numbers(flat_value(context_key)))
     return with_object(texts, "_context_text", _context_schema(paths), "context")
 
 
-def flat_value(key: str) -> str:
-    """SQL for the value of the bag's last entry with that key, after `with_context`."""
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return _last_value(f"'{escaped}'")
+def flat_value(key: str) -> Column:
+    """The value of the bag's last entry with that key, after `with_context`."""
+    return F.col("_bag")[key]
 
 
-def _last_value(key: str) -> str:
-    return f"get(_values_backwards, int(array_position(_keys_backwards, {key})) - 1)"
+def _bag() -> Column:
+    """The entries as a map, in order of first appearance. Most bags need no cleaning for that."""
+    entries = F.col("customAttributes")
+    keys = F.array_except(entries["key"], F.array(F.lit(""), F.lit(None)))
 
+    def last_entry(key: Column) -> Column:
+        return F.element_at(entries, -F.array_position(F.reverse(entries["key"]), key).cast("int"))
 
-def _bag_as_json() -> Column:
-    keys = "array_except(customAttributes.key, array('', NULL))"
-    bag = f"map_from_entries(transform({keys}, key -> struct(key, {_last_value('key')})))"
-    return F.nullif(F.to_json(F.expr(bag)), F.lit("{}"))
+    is_clean = F.size(keys) == F.size(entries)
+    return F.map_from_entries(F.when(is_clean, entries).otherwise(F.transform(keys, last_entry)))
 
 
 def _context_schema(paths: Sequence[str]) -> StructType:

@@ -3,16 +3,23 @@
 A bulk export is JSON Lines in which every child is a line of its own that points at its parent.
 Lines carry no type, so their kind follows from the keys they have, even keys that hold null.
 Children are joined to parents within one delivery, and the order of lines never matters.
+Each kind is decoded on its own, with just the fields that the wanted `columns` need.
 """
 
+import re
+from collections.abc import Callable, Collection, Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cartload.functions.fields import camel_case, first_filled, id_tail, json_array, shop_amount
 from cartload.functions.values import read_as
 from cartload.operators.conform import conform
 from cartload.operators.joins import lookup
 from cartload.operators.versions import latest
-from cartload.schemas import table_schema
+from cartload.schemas import struct_of, table_schema
+from cartload.sources.feeds import parse_texts
+from cartload.sources.schemas import TEXT_FEEDS
 
 IS_ORDER = "has_number AND NOT has_parent"
 IS_LINE_ITEM = "has_parent AND has_quantity AND has_title"
@@ -89,36 +96,47 @@ _REFUND_SOURCES = {
 }
 
 
-def orders(lines: DataFrame) -> DataFrame:
-    """One `orders` row per order line of the parsed order export, repeats included."""
-    return conform(lines.where(IS_ORDER), table_schema("orders"), _ORDER_SOURCES, _order_field)
+def orders(export: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """One `orders` row per order line of the order export, repeats included."""
+    schema = table_schema("orders", columns)
+    lines = _decoded(export, schema, _ORDER_SOURCES, _order_field).where(IS_ORDER)
+    return conform(lines, schema, _ORDER_SOURCES, _order_field)
 
 
-def line_items(lines: DataFrame, repeat_with_order: bool = True) -> DataFrame:
-    """The `line_items` rows of the parsed order export. Items without an order vanish.
+def line_items(
+    export: DataFrame, columns: Collection[str] | None = None, repeat_with_order: bool = True
+) -> DataFrame:
+    """The `line_items` rows of the order export. Items without an order vanish.
 
     An order line that comes twice gives its items twice, unless `repeat_with_order` is false.
     """
-    items = _with_order(lines, IS_LINE_ITEM, repeat_with_order)
-    return conform(items, table_schema("line_items"), _LINE_ITEM_SOURCES, camel_case)
+    schema = table_schema("line_items", columns)
+    lines = _decoded(export, schema, _LINE_ITEM_SOURCES, camel_case).where(IS_LINE_ITEM)
+    items = _with_order(lines, export, repeat_with_order)
+    return conform(items, schema, _LINE_ITEM_SOURCES, camel_case)
 
 
-def discounts(lines: DataFrame, repeat_with_order: bool = True) -> DataFrame:
-    """The `discounts` rows of the parsed order export, joined to orders as line items are.
+def discounts(
+    export: DataFrame, columns: Collection[str] | None = None, repeat_with_order: bool = True
+) -> DataFrame:
+    """The `discounts` rows of the order export, joined to orders as line items are.
 
     A discount is a percentage as soon as its value has that key, and a fixed amount otherwise.
     """
-    applied = _with_order(lines, IS_DISCOUNT, repeat_with_order)
-    return conform(applied, table_schema("discounts"), _DISCOUNT_SOURCES, camel_case)
+    schema = table_schema("discounts", columns)
+    lines = _decoded(export, schema, _DISCOUNT_SOURCES, camel_case).where(IS_DISCOUNT)
+    applied = _with_order(lines, export, repeat_with_order)
+    return conform(applied, schema, _DISCOUNT_SOURCES, camel_case)
 
 
-def refunds(lines: DataFrame) -> DataFrame:
-    """One `refunds` row per refund line of the parsed three-level refund export.
+def refunds(export: DataFrame) -> DataFrame:
+    """One `refunds` row per refund line of the three-level refund export.
 
     A line's level follows from its parent: orders have none, refunds hang on an order and refund
     lines on a refund. Of a repeated order or refund the last to arrive counts.
     """
-    children = lines.where("has_parent AND __parentId IS NOT NULL")
+    children = parse_texts(export, "bulk_refunds").where("has_parent AND __parentId IS NOT NULL")
+    lines = parse_texts(export, "bulk_refunds", "id", "name")
     order_lines = lines.where("__parentId IS NULL AND id IS NOT NULL").selectExpr(
         "batch_id", "id AS __parentId", "name AS order_name", "seq"
     )
@@ -142,8 +160,21 @@ def _order_field(column: str) -> str:
     return camel_case(column)
 
 
-def _with_order(lines: DataFrame, kind: str, repeat_with_order: bool) -> DataFrame:
-    children = lines.where(kind)
+def _decoded(
+    export: DataFrame,
+    schema: StructType,
+    sources: Mapping[str, str | None],
+    default: Callable[[str], str],
+) -> DataFrame:
+    """The order export with the fields that the sources of the schema's columns mention."""
+    expressions = " ".join(sources.get(name, default(name)) or "" for name in schema.names)
+    mentioned = {"id", *re.findall(r"(?<![\w.])\w+", expressions)}
+    declared = struct_of(TEXT_FEEDS["bulk_orders"].schema).names
+    return parse_texts(export, "bulk_orders", *(name for name in declared if name in mentioned))
+
+
+def _with_order(children: DataFrame, export: DataFrame, repeat_with_order: bool) -> DataFrame:
+    lines = parse_texts(export, "bulk_orders", "id", "name", "createdAt", "updatedAt")
     parents = lines.where(f"{IS_ORDER} AND id IS NOT NULL").selectExpr(
         "batch_id",
         "id AS __parentId",

@@ -12,7 +12,7 @@ from cartload.functions.values import number, whole
 from cartload.operators.conform import conform
 from cartload.operators.joins import lookup
 from cartload.schemas import table_schema
-from cartload.sources.feeds import Feeds, collect_by_run
+from cartload.sources.feeds import Feeds, collect_by_run, parse_texts
 
 IS_DEFINITION = "well_formed AND NOT has_parent"
 
@@ -55,14 +55,15 @@ def discount_rules() -> dict[str, Column]:
     }
 
 
-def discount_catalog(lines: DataFrame) -> DataFrame:
-    """One `discount_catalog` row per definition line of the parsed export.
+def discount_catalog(export: DataFrame) -> DataFrame:
+    """One `discount_catalog` row per definition line of the discount export.
 
     Only a discount's first code is kept, so `times_used` counts that code alone. It is the first
     inline code or, without any, the first code line of the delivery to arrive.
     """
     code_lines = (
-        lines.where("has_parent AND __parentId IS NOT NULL")
+        parse_texts(export, "bulk_discounts", "code", "asyncUsageCount")
+        .where("has_parent AND __parentId IS NOT NULL")
         .groupBy("batch_id", F.col("__parentId").alias("id"))
         .agg(F.expr("min_by(struct(code, asyncUsageCount), seq) AS code_line"))
     )
@@ -71,7 +72,8 @@ def discount_catalog(lines: DataFrame) -> DataFrame:
         F.col("code_line")
     )
     rules = discount_rules()
-    definitions = lookup(lines.where(IS_DEFINITION), code_lines, ["batch_id", "id"], "left")
+    lines = parse_texts(export, "bulk_discounts", "id", "discount").where(IS_DEFINITION)
+    definitions = lookup(lines, code_lines, ["batch_id", "id"], "left")
     return conform(
         definitions.withColumns({**rules, "first_code": first_code}),
         table_schema("discount_catalog"),

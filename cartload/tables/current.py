@@ -74,7 +74,7 @@ def latest_customers(feeds: Feeds, **columns: Column | str) -> DataFrame:
 
 def latest_products(feeds: Feeds, *fields: str) -> DataFrame:
     """Each product's latest record: `product_id` and the given fields, as text."""
-    records = product_records(feeds.parsed("product_pages", "id", "updated_at", *fields))
+    records = product_records(feeds.spread("product_pages"), *fields)
     version = [*RECORD_VERSION, "position"]
     known = records.where("product_id IS NOT NULL").drop("batch_id")
     return latest(known, ["product_id"], version).drop(*version)
@@ -82,7 +82,7 @@ def latest_products(feeds: Feeds, *fields: str) -> DataFrame:
 
 def latest_transactions(feeds: Feeds, *fields: str) -> DataFrame:
     """Each transaction's last copy: `transaction_id`, `request_order_id` and the given fields."""
-    records = transaction_records(feeds.parsed("order_transactions", "id", *fields))
+    records = transaction_records(feeds.spread("order_transactions"), *fields)
     known = records.where("transaction_id IS NOT NULL").drop("batch_id")
     return latest(known, ["transaction_id"], ["seq", "position"]).drop("seq", "position")
 
@@ -104,7 +104,7 @@ def latest_attributes(feeds: Feeds, *columns: str) -> DataFrame:
 def catalog_by_code(feeds: Feeds, *columns: str) -> DataFrame:
     """The newest complete catalog with one row per normalised `code`: the last to arrive."""
     newest = feeds.only(complete_snapshots(feeds)[-1:])
-    rules = discount_catalog(newest.parsed("bulk_discounts"))
+    rules = discount_catalog(newest.spread("bulk_discounts"))
     coded = rules.select(discount_code("code").alias("code"), "seq", *columns)
     return latest(coded.where("code IS NOT NULL"), ["code"], ["seq"]).drop("seq")
 

@@ -21,38 +21,38 @@ ORDER_VERSION = ["updated_at", "batch_id", "paged_seq", "seq"]
 _CHILD_OF_VERSION = ["order_id", "batch_id", "paged_seq"]
 
 
-def order_versions(feeds: Feeds) -> DataFrame:
-    """Every `orders` row that a backfill or an incremental run builds, with `paged_seq`."""
-    bulk = bulk_orders.orders(feeds.parsed("bulk_orders"))
-    paged = paged_orders.orders(_changed_records(feeds))
+def order_versions(feeds: Feeds, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every `orders` row that any load builds: its id, its version and the `columns`, or all."""
+    wanted = None if columns is None else ["order_id", "updated_at", *columns]
+    bulk = bulk_orders.orders(feeds.spread("bulk_orders"), wanted)
+    paged = paged_orders.orders(_changed_records(feeds), wanted)
     return _both_dialects(bulk, paged).where("order_id IS NOT NULL")
 
 
 def current_sales(feeds: Feeds, *columns: str) -> DataFrame:
     """The current version of each order, with the given columns, unless test or cancelled."""
-    versions = order_versions(feeds).selectExpr(
-        "order_id", *ORDER_VERSION, *columns, "test IS NOT TRUE AND cancelled_at IS NULL AS _sale"
-    )
-    return latest(versions, ["order_id"], ORDER_VERSION).where("_sale").drop("_sale")
+    versions = order_versions(feeds, ["test", "cancelled_at", *columns])
+    current = latest(versions, ["order_id"], ORDER_VERSION)
+    return current.where("test IS NOT TRUE AND cancelled_at IS NULL").drop("test", "cancelled_at")
 
 
-def line_items_of(versions: DataFrame, feeds: Feeds, columns: Sequence[str] = ("*",)) -> DataFrame:
+def line_items_of(
+    versions: DataFrame, feeds: Feeds, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The line items of the given order versions, once per id. Of repeats the last one wins.
 
-    `columns` may name line item columns and whatever `versions` carries besides its version.
+    They have their ids, the `columns` or all, and whatever else `versions` carries.
     """
-    bulk = bulk_orders.line_items(feeds.parsed("bulk_orders"), repeat_with_order=False)
-    paged = paged_orders.line_items(_changed_records(feeds))
-    items = _children_of(versions, bulk, paged).where("line_item_id IS NOT NULL")
     key = ["order_id", "line_item_id"]
-    if "*" not in columns:
-        items = items.select(*key, "position", *columns)
-    return latest(items, key, ["position"])
+    wanted = None if columns is None else [*key, *columns]
+    bulk = bulk_orders.line_items(feeds.spread("bulk_orders"), wanted, repeat_with_order=False)
+    paged = paged_orders.line_items(_changed_records(feeds), wanted)
+    return latest(_children_of(versions, bulk, paged).dropna(subset=key), key, ["position"])
 
 
 def discounts_of(versions: DataFrame, feeds: Feeds) -> DataFrame:
     """The discounts of the given order versions. Equal ones stay; rows that landed twice don't."""
-    bulk = bulk_orders.discounts(feeds.parsed("bulk_orders"), repeat_with_order=False)
+    bulk = bulk_orders.discounts(feeds.spread("bulk_orders"), repeat_with_order=False)
     paged = paged_orders.discounts(_changed_records(feeds))
     return latest(_children_of(versions, bulk, paged), ["order_id", "position"], ["seq"])
 

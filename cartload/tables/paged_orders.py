@@ -4,7 +4,10 @@ A paged record carries its children as arrays, so none of these builders shuffle
 gives all its children again. Child rows also carry their array `position`.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cartload.functions.fields import json_array
 from cartload.functions.values import instant
@@ -50,25 +53,26 @@ def selected_orders(records: DataFrame, runs: DataFrame) -> DataFrame:
     return in_window(records, runs, instant("updated_at"))
 
 
-def orders(records: DataFrame) -> DataFrame:
+def orders(records: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """One `orders` row per record. Tags stay the comma-separated text that they came as."""
-    return conform(records, table_schema("orders"), _ORDER_SOURCES, _order_field)
+    return conform(records, table_schema("orders", columns), _ORDER_SOURCES, _order_field)
 
 
-def line_items(records: DataFrame) -> DataFrame:
+def line_items(records: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     sources = {**_PARENT_SOURCES, "line_item_id": "child.id"}
-    return _children(records, "line_items", "line_items", sources)
+    return _children(records, "line_items", table_schema("line_items", columns), sources)
 
 
 def discounts(records: DataFrame) -> DataFrame:
     sources = {**_PARENT_SOURCES, "discount_type": "child.type"}
-    return _children(records, "discount_applications", "discounts", sources)
+    return _children(records, "discount_applications", table_schema("discounts"), sources)
 
 
 def refunds(records: DataFrame) -> DataFrame:
     """One `refunds` row per refund line; a refund without lines leaves no row."""
     per_refund = unnest(records, "refunds", "refund", "refund_position")
-    return _children(per_refund, "refund.refund_line_items", "refunds", _REFUND_SOURCES)
+    lines = "refund.refund_line_items"
+    return _children(per_refund, lines, table_schema("refunds"), _REFUND_SOURCES)
 
 
 BUILDERS = {"orders": orders, "line_items": line_items, "discounts": discounts, "refunds": refunds}
@@ -79,6 +83,8 @@ def _order_field(column: str) -> str:
     return f"{address}_address.{field}" if address in ("billing", "shipping") else column
 
 
-def _children(records: DataFrame, array: str, table: str, sources: dict[str, str]) -> DataFrame:
+def _children(
+    records: DataFrame, array: str, schema: StructType, sources: dict[str, str]
+) -> DataFrame:
     children = unnest(records.withColumn("order_created_at", instant("created_at")), array, "child")
-    return conform(children, table_schema(table), sources, "child.{}".format, keep=["position"])
+    return conform(children, schema, sources, "child.{}".format, keep=["position"])

@@ -6,11 +6,13 @@ from cartload.functions.values import instant, read_as, whole
 from cartload.operators.conform import conform
 from cartload.operators.nesting import unnest
 from cartload.schemas import table_schema
+from cartload.sources.feeds import parse_texts
 
 
-def product_records(pages: DataFrame) -> DataFrame:
-    """One row per product on the parsed pages, with `product_id` and `updated_at` typed."""
-    records = unnest(pages, "products", "product")
+def product_records(pages: DataFrame, *fields: str) -> DataFrame:
+    """One row per product on the pages: `product_id`, `updated_at` and the `fields`, or all."""
+    wanted = ("id", "updated_at", *fields) if fields else ()
+    records = unnest(parse_texts(pages, "product_pages", *wanted), "products", "product")
     return (
         records.select("seq", "batch_id", "position", "product.*")
         .withColumns({"product_id": whole("id"), "updated_at": instant("updated_at")})

@@ -8,6 +8,7 @@ from cartload.operators.joins import lookup
 from cartload.operators.nesting import unnest
 from cartload.operators.versions import latest
 from cartload.schemas import table_schema
+from cartload.sources.feeds import parse_texts
 
 IS_ATTEMPT = "kind IN ('sale', 'authorization')"
 IS_FAILURE = "status IN ('failure', 'error')"
@@ -25,20 +26,36 @@ TRANSACTION_SOURCES = {
 _REQUEST = ["batch_id", "request_order_id"]
 
 
-def transaction_records(responses: DataFrame) -> DataFrame:
-    """One row per transaction in the parsed responses, with `transaction_id` typed."""
-    records = unnest(responses, "transactions", "element").select("*", "element.*")
-    return records.withColumn("transaction_id", whole("id")).drop(
-        "id", "element", "well_formed", "malformed"
-    )
+def transaction_records(responses: DataFrame, *fields: str) -> DataFrame:
+    """One row per transaction in the responses: `transaction_id` and the `fields`, or all."""
+    return _elements(_decoded(responses, fields))
 
 
-def transactions(responses: DataFrame, order_records: DataFrame) -> DataFrame:
-    """The `transactions` rows of each order record: all in its run's last response for it.
+def requested_transactions(
+    responses: DataFrame, order_records: DataFrame, *fields: str
+) -> DataFrame:
+    """For each order record, all transactions in its run's last response, with its `order_name`.
 
     A repeated order record repeats its transactions, and a response nobody asked for is ignored.
     """
-    readable = responses.where("well_formed").select(*_REQUEST, "seq", "transactions")
+    readable = _decoded(responses, fields).where("well_formed")
+    last = latest(readable.select(*_REQUEST, "seq", "transactions"), _REQUEST, ["seq"])
     requests = order_records.selectExpr("batch_id", "id AS request_order_id", "name AS order_name")
-    answered = lookup(requests, latest(readable, _REQUEST, ["seq"]), _REQUEST)
-    return conform(transaction_records(answered), table_schema("transactions"), TRANSACTION_SOURCES)
+    return _elements(lookup(requests, last, _REQUEST))
+
+
+def transactions(responses: DataFrame, order_records: DataFrame) -> DataFrame:
+    """The `transactions` rows of the given order records, however old the transactions are."""
+    records = requested_transactions(responses, order_records)
+    return conform(records, table_schema("transactions"), TRANSACTION_SOURCES)
+
+
+def _decoded(responses: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    return parse_texts(responses, "order_transactions", *(("id", *fields) if fields else ()))
+
+
+def _elements(decoded: DataFrame) -> DataFrame:
+    records = unnest(decoded, "transactions", "element").select("*", "element.*")
+    return records.withColumn("transaction_id", whole("id")).drop(
+        "id", "element", "well_formed", "malformed"
+    )
