@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartload.functions.times import utc_day, utc_text
+from cartload.functions.times import HOUR_SECONDS, utc_day, utc_text
 from cartload.functions.values import count_sum, instant, read_as, whole
 from cartload.operators.joins import lookup
 from cartload.operators.ordering import gaps
@@ -15,6 +15,8 @@ from cartload.sources.runs import INCREMENTAL, read_runs
 from cartload.tables.products import product_records
 from cartload.tables.transactions import transaction_records
 
+CANDIDATE_LOOKBACK_HOURS = (12, 24, 36, 48, 72, 96, 168, 336)
+
 LINKS = ("order_customer", "line_product", "line_variant", "response_order", "transaction_parent")
 
 
@@ -67,6 +69,32 @@ def lookback_window_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def lookback_window_tuning(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each candidate length of the daily window would have made of the same deliveries.
+
+    `versions_lost` counts the order versions that daily runs delivered but none would have kept,
+    and `rows_loaded` shows the price of losing fewer. Nothing is known of what no run fetched.
+    """
+    feeds = Feeds(spark, input_dir)
+    age = F.unix_seconds("as_of") - F.unix_seconds("updated_at")
+    kept = (F.count_if(age <= hours * HOUR_SECONDS) for hours in CANDIDATE_LOOKBACK_HOURS)
+    per_window = F.arrays_zip(F.lit(list(CANDIDATE_LOOKBACK_HOURS)), F.array(*kept))
+    return (
+        _order_changes(feeds)
+        .dropna(subset="updated_at")
+        .join(read_runs(feeds, INCREMENTAL), "batch_id")
+        .groupBy("order_id", "updated_at")
+        .agg(per_window.alias("windows"))
+        .selectExpr("inline(windows) AS (lookback_hours, copies)")
+        .groupBy("lookback_hours")
+        .agg(
+            F.sum("copies").alias("rows_loaded"),
+            F.count_if(F.col("copies") > 0).alias("versions_loaded"),
+            F.count_if(F.col("copies") == 0).alias("versions_lost"),
+        )
+    )
+
+
 def missed_changes_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order versions since the first run that no daily run loaded, as after a long outage.
 

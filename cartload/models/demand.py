@@ -1,8 +1,8 @@
 """Weekly demand per product, forecast by exponential smoothing that is tuned on the past.
 
 Most products sell too rarely to fit a model of their own, so all share two settings: how fast old
-weeks are forgotten, and how much demand grows beyond the smoothed level. Both are chosen by least
-squares on rehearsals, in which the same forecast is made at earlier weeks whose outcome is known.
+weeks are forgotten, and how much demand grows beyond the smoothed level. Both are learned from
+rehearsals, in which the same forecast is made at earlier weeks whose outcome is known.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,7 +61,10 @@ def _level(week: Column, weight: float) -> Column:
 
 
 def _tuned(history: DataFrame) -> tuple[float, float]:
-    """The smoothing weight and growth factor with the least squared error in the rehearsals."""
+    """The smoothing weight with the least squared error in the rehearsals, and its growth factor.
+
+    Growth is the ratio of all outcomes to all levels, which no single best seller's luck decides.
+    """
     week = F.col("week") + F.col("rehearsal")
     outcome = count_sum(F.when(week.between(0, TEST_WEEKS - 1), F.col("units"))) / TEST_WEEKS
     trials = (
@@ -73,11 +76,15 @@ def _tuned(history: DataFrame) -> tuple[float, float]:
         .groupBy("product_id", "rehearsal")
         .agg(outcome.alias("outcome"), F.array(*trials).alias("trials"))
         .select("outcome", F.inline("trials"))
+        .dropna()
         .groupBy("weight")
-        .agg(F.expr("sum(level * outcome) AS agreement"), F.expr("sum(level * level) AS energy"))
-        .where("agreement > 0 AND energy > 0")
-        .selectExpr("weight", "agreement / energy AS growth", "agreement * growth AS explained")
-        .orderBy(F.desc("explained"), "weight")
+        .agg(
+            F.expr("try_divide(sum(outcome), sum(level)) AS growth"),
+            F.expr("sum(level * level) AS energy"),
+            F.expr("sum(level * outcome) AS agreement"),
+        )
+        .where("growth > 0")
+        .orderBy(F.expr("growth * growth * energy - 2 * growth * agreement"), "weight")
         .first()
     )
     return (best.weight, best.growth) if best else (max(SMOOTHING_WEIGHTS), 1.0)

@@ -1,5 +1,7 @@
 """Models that give the probability of an outcome: a refund, or a buyer's return."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,7 +22,8 @@ TESTABLE_DAYS = 30
 
 REPEAT_HORIZON_DAYS = 60
 
-TRAIT_BUCKETS = 2**16
+TRAIT_BUCKETS = 2**14
+MAX_PASSES = 20
 
 # The ridge penalty, in training rows. A trait needs about this much evidence to have an effect.
 PRIOR_STRENGTH = 10.0
@@ -39,45 +42,47 @@ def with_score(rows: DataFrame, outcome: str) -> DataFrame:
     """
     rows = materialize(rows)
     columns = rows.drop("features").columns
-    # A fitted model carries its training session to the executors, and Spark 4.1 cannot serialise
-    # a session that has observed metrics. So training gets a session of its own.
-    training = materialize(
-        rows.where("split = 'train'").select("features", F.col(outcome).cast("int").alias("label")),
-        rows.sparkSession.newSession(),
-    )
+    training = rows.where("split = 'train'").withColumn("label", F.col(outcome).cast("int"))
     examples, positives = training.agg(F.count("*"), count_sum("label")).first()
     if positives in (0, examples):
         return rows.select(*columns, F.lit((positives + 1) / (examples + 2)).alias("score"))
     penalty = PRIOR_STRENGTH / examples
-    learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_PASSES)
     score = vector_to_array(F.col("probability"))[1].alias("score")
     return learner.fit(training).transform(rows).select(*columns, score)
 
 
-def checkout_traits() -> Column:
-    """What is known about an order record at checkout, as an array of `name=value` texts."""
+def checkout_facts() -> dict[str, Column]:
+    """What is known about an order record at checkout, each fact as an array of values.
+
+    An amount lists every step that it reaches, so that its effect can grow with it.
+    """
 
-    def at_least(amount: Column) -> Column:
+    def steps(amount: Column) -> Column:
         return F.sequence(F.lit(0), F.floor(2 * log_scaled(amount)).cast("int"))
 
-    traits = {
-        "product": F.col("line_items.product_id"),
+    return {
         "family": F.transform("line_items.sku", lambda sku: F.substring_index(sku, "-", 1)),
-        "vendor": F.transform("line_items.vendor", label),
+        "vendor": F.col("line_items.vendor"),
         "discount": F.col("discount_applications.value_type"),
         "discounted": F.array(F.array_size("discount_applications.value_type") > 0),
         "gateway": F.col("payment_gateway_names"),
         "country": F.array("shipping_address.country_code"),
         "channel": F.array("source_name"),
         "guest": F.array(F.isnull("customer.id")),
-        "value": at_least(cents("total_price")),
-        "lines": at_least(F.array_size("line_items.product_id")),
+        "value": steps(cents("total_price")),
+        "lines": steps(F.array_size("line_items.sku")),
     }
 
-    def named(name: str) -> Column:
-        return F.transform(traits[name], lambda value: F.concat(F.lit(f"{name}="), value))
 
-    return F.array_compact(F.flatten(F.array_compact(F.array(*map(named, traits)))))
+def _traits(facts: Iterable[str]) -> Column:
+    """The values of several array columns as one array of `name=value` texts."""
+
+    def named(fact: str) -> Column:
+        values = F.col(fact).cast("array<string>")
+        return F.transform(values, lambda value: F.concat(F.lit(f"{fact}="), label(value)))
+
+    return F.array_compact(F.flatten(F.array_compact(F.array(*map(named, facts)))))
 
 
 def refund_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -93,11 +98,13 @@ def refund_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:
         .when(created_at.isNotNull(), "open")
     )
     refunded = F.expr("(array_size(refunds.id) > 0) IS TRUE")
-    orders = sales(feeds, split=split, refunded=refunded, traits=checkout_traits())
+    facts = checkout_facts()
+    orders = sales(feeds, split=split, refunded=refunded, **facts).dropna(subset="split")
     hasher = HashingTF(
         inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS, binary=True
     )
-    return with_score(hasher.transform(orders.dropna(subset="split")).drop("traits"), "refunded")
+    encoded = hasher.transform(orders.withColumn("traits", _traits(facts)))
+    return with_score(encoded.drop("traits", *facts), "refunded")
 
 
 def repeat_purchase_model(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Connected components and tree roots, each in a number of passes logarithmic in the graph's depth.
+"""Connected components and tree roots, in few passes however long the paths are.
 
 Every pass is stored in the shared folder, so a lost executor costs one pass at most.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
-from cartload.session import materialize, materialize_counting
+from cartload.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,14 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = edges.selectExpr(
             "stack(2, high, 1, low, 0) AS (node, points_down)", "low AS component"
         )
-        nodes, unsettled = materialize_counting(
+        nodes = materialize(
             ends.groupBy("node").agg(
                 F.min("component").alias("component"),
                 F.expr("sum(points_down) > 0 AND count(*) > 1 AS unsettled"),
-            ),
-            F.col("unsettled"),
+            )
         )
-        if not unsettled:
+        if nodes.where("unsettled").isEmpty():
             return nodes.select("node", "component")
         edges = materialize(_small_star(_large_star(edges, nodes)))
 
@@ -65,9 +64,10 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     walk of the node that it has reached, which doubles its length.
     """
     is_open = F.col("_next").isNotNull()
-    walks, still_open = materialize_counting(
-        nodes.selectExpr(node, "struct(*) AS root", "0L AS depth", f"{parent} AS _next"), is_open
+    walks = materialize(
+        nodes.selectExpr(node, "struct(*) AS root", "0L AS depth", f"{parent} AS _next")
     )
+    still_open = walks.where(is_open).count()
     ended: list[DataFrame] = []
     while still_open:
         onward = reduce(DataFrame.union, ended, walks).selectExpr(
@@ -80,8 +80,8 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             "_onward._next AS _next",
         )
         ended.append(walks.where(~is_open))
-        open_before = still_open
-        walks, still_open = materialize_counting(extended, is_open)
+        walks = materialize(extended)
+        open_before, still_open = still_open, walks.where(is_open).count()
         # The shortest open walk that can end does so in every pass, so only cycles are left.
         if still_open == open_before:
             break

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup, tiled_join
-from cartload.session import materialize, materialize_counting, shuffle_partitions
+from cartload.session import materialize, shuffle_partitions
 
 # The longest tail that is combined within a single row.
 LONG_TAIL = 256
@@ -49,11 +49,10 @@ def frequent_itemsets(
 def _extend(occurrences: DataFrame, min_baskets: int, long_tail: int) -> DataFrame:
     """From the occurrences of frequent sets, all occurrences of the next size's candidates."""
     is_long = F.size("tail") > long_tail
-    tails, long_tails = materialize_counting(
+    tails = materialize(
         occurrences.groupBy("basket", "prefix")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .where(F.size("tail") > 1),
-        is_long,
+        .where(F.size("tail") > 1)
     )
     proposed = (
         tails.where(~is_long)
@@ -62,7 +61,7 @@ def _extend(occurrences: DataFrame, min_baskets: int, long_tail: int) -> DataFra
         .withColumn("item", F.expr("explode(slice(tail, place + 2, size(tail)))"))
         .drop("tail", "place")
     )
-    if long_tails:
+    if not tails.where(is_long).isEmpty():
         proposed = _with_long_tails(proposed, tails.where(is_long), min_baskets)
     return proposed.selectExpr("basket", "array_append(prefix, head) AS prefix", "item")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup, tiled_join
-from cartload.session import materialize, materialize_counting, shuffle_partitions
+from cartload.session import materialize, shuffle_partitions
 
 HASHES_PER_BAND = 8
 
@@ -78,14 +78,14 @@ def _candidates(texts: DataFrame, threshold: float, crowded_bucket: int) -> Data
     )
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     is_crowded = F.col("size") > crowded_bucket
-    shared, crowded = materialize_counting(lookup(banded, sizes, ["bucket"]), is_crowded)
+    shared = materialize(lookup(banded, sizes, ["bucket"]))
 
     def sides(rows: DataFrame, *keys: str) -> list[DataFrame]:
         return [rows.selectExpr(*keys, f"id AS id_{side}") for side in "ab"]
 
     left, right = sides(shared.where(~is_crowded), "bucket")
     pairs = left.join(right, "bucket").select("id_a", "id_b")
-    if crowded:
+    if not shared.where(is_crowded).isEmpty():
         split = materialize(_split_by_rare_trigrams(shared.where(is_crowded), texts, threshold))
         keys = ["bucket", "trigram"]
         pairs = pairs.union(tiled_join(*sides(split, *keys), keys).select("id_a", "id_b"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup, tiled_join
-from cartload.session import materialize, materialize_counting
+from cartload.session import materialize
 
 # A chain of up to this many states is solved as one dense matrix, of 8 MB at most.
 MAX_DENSE_STATES = 1_000
@@ -56,10 +56,11 @@ def _walked(moves: DataFrame) -> DataFrame:
     visits = _expected_visits(from_start, onward).selectExpr("state", "mass AS visits")
 
     # A walk can only return through states that have both a predecessor and a successor.
-    circling = onward.join(onward.selectExpr("target AS state"), "state", "left_semi").join(
-        onward.selectExpr("state AS target"), "target", "left_semi"
+    entered = onward.selectExpr("target AS state").distinct()
+    left = onward.selectExpr("state AS target").distinct()
+    circling = materialize(
+        lookup(lookup(onward, entered, ["state"], "left_semi"), left, ["target"], "left_semi")
     )
-    circling = materialize(circling)
     from_home = circling.selectExpr("state AS home", "target AS state", "share AS mass")
     returns = _expected_visits(from_home, circling).where("home = state")
     return visits.join(returns, "state", "left").selectExpr(
@@ -69,15 +70,11 @@ def _walked(moves: DataFrame) -> DataFrame:
 
 def _expected_visits(first_step: DataFrame, onward: DataFrame) -> DataFrame:
     """The probability `mass` that walks from each `home` bring to each `state`, over all steps."""
-    matters = F.col("mass") > NEGLIGIBLE
     total = F.sum("mass").alias("mass")
-    position, moving = materialize_counting(first_step, matters)
-    positions = [position]
-    while moving:
-        stepped = tiled_join(position, onward, ["state"]).selectExpr(
+    positions = [materialize(first_step)]
+    while not positions[-1].where(F.col("mass") > NEGLIGIBLE).isEmpty():
+        stepped = tiled_join(positions[-1], onward, ["state"]).selectExpr(
             "home", "target AS state", "mass * share AS mass"
         )
-        arrived = stepped.groupBy("home", "state").agg(total)
-        position, moving = materialize_counting(arrived, matters)
-        positions.append(position)
+        positions.append(materialize(stepped.groupBy("home", "state").agg(total)))
     return reduce(DataFrame.union, positions).groupBy("home", "state").agg(total)

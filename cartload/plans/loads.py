@@ -12,6 +12,7 @@ from cartload.plans.store import ALL_MODES, StoreLoad, run_modes_of
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
 from cartload.sources.runs import BACKFILL, INCREMENTAL
+from cartload.tables.bulk_orders import IS_ORDER
 from cartload.tables.catalog import complete_snapshots
 
 
@@ -125,7 +126,8 @@ def orders_union_dialects(
     """
     feeds = Feeds(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
-    _export_load(spark, input_dir, "orders", "bulk_orders").run(warehouse)
+    base = feeds.complete_exports("bulk_orders", IS_ORDER)[-1:]
+    StoreLoad(feeds, dict.fromkeys(base, BACKFILL), ["orders"]).run(warehouse)
     StoreLoad(feeds, run_modes_of(feeds, INCREMENTAL), ["orders"]).run(warehouse)
     return warehouse.read("orders")
 

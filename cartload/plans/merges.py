@@ -1,26 +1,29 @@
-"""Tables with one current row per order, line item or payment, kept by merging deliveries in.
+"""Tables with one current row per order, product or payment, kept by merging deliveries in.
 
 A merge writes only what changed. Deliveries may be merged in any order and any number of times.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.operators.conform import conform
-from cartload.operators.versions import newer_than
+from cartload.operators.joins import lookup
+from cartload.operators.versions import latest, newer_than
 from cartload.schemas import TABLE_COLUMNS, struct_of, table_schema
-from cartload.session import materialize, table_path
+from cartload.session import materialized, table_path
 from cartload.sinks.keyed import KeyedTable
 from cartload.sources.feeds import Feeds, batch_ids_of
+from cartload.tables import products
 from cartload.tables.order_versions import (
     ORDER_VERSION,
     discounts_of,
     line_items_of,
     order_versions,
+    refunds_of,
 )
 from cartload.tables.transactions import TRANSACTION_SOURCES, transaction_records
 
@@ -28,24 +31,48 @@ from cartload.tables.transactions import TRANSACTION_SOURCES, transaction_record
 DELIVERIES_PER_MERGE = 64
 
 _ORDER_FEEDS = ("bulk_orders", "paged_orders")
+_PRODUCT_VERSION = ["updated_at", "seq", "position"]
 
 
 def merge_orders(feeds: Feeds, path: str) -> KeyedTable:
     """Upsert the deliveries' order versions; a version never replaces a newer one."""
-    versions = order_versions(feeds)
-    table = KeyedTable(feeds.spark, path, versions.schema, ["order_id"])
-    table.put(newer_than(versions, table.read(), table.keys, ORDER_VERSION))
-    return table
+    return _merge_versions(order_versions(feeds), path, "order_id", ORDER_VERSION)
 
 
 def merge_line_items(feeds: Feeds, path: str) -> KeyedTable:
     """Give each order that has a newer version exactly that version's line items."""
-    return _merge_children(feeds, path, "line_items", line_items_of)
+    return _merge_order_children(feeds, path, "line_items", line_items_of)
 
 
 def merge_discounts(feeds: Feeds, path: str) -> KeyedTable:
     """Give each order that has a newer version exactly that version's discounts."""
-    return _merge_children(feeds, path, "discounts", discounts_of)
+    return _merge_order_children(feeds, path, "discounts", discounts_of)
+
+
+def merge_refunds(feeds: Feeds, path: str) -> KeyedTable:
+    """Give each order that has a newer version exactly that version's refund lines."""
+    return _merge_order_children(feeds, path, "refunds", refunds_of)
+
+
+def merge_products(feeds: Feeds, path: str) -> KeyedTable:
+    """Upsert the deliveries' product versions, inside their run's window or not."""
+    records = products.product_records(feeds.spread("product_pages"))
+    versions = products.products(records).dropna(subset="product_id")
+    return _merge_versions(versions, path, "product_id", _PRODUCT_VERSION)
+
+
+def merge_variants(feeds: Feeds, path: str) -> KeyedTable:
+    """Give each product that has a newer version exactly that version's variants, once per id."""
+    pages, key = feeds.spread("product_pages"), ["product_id", "variant_id"]
+    records = products.product_records(pages, "id").dropna(subset="product_id")
+    versions = records.selectExpr("string(product_id) AS product_id", *_PRODUCT_VERSION)
+
+    def variants_of(winners: DataFrame) -> DataFrame:
+        listed = products.variants(products.product_records(pages, "variants")).dropna(subset=key)
+        current = lookup(listed, winners.select("seq", "position"), ["seq", "position"])
+        return latest(current, key, ["variant_position"])
+
+    return _merge_children(versions, path, "product_id", _PRODUCT_VERSION, "variants", variants_of)
 
 
 def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
@@ -69,11 +96,8 @@ def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
         )
         return merged.select(key, "last_copy.*", "first_batch_id", "last_batch_id")
 
-    changes = combined(copies)
-    if table.last_commit().rows:
-        changes = materialize(changes)
-        changes = combined(changes.unionByName(table.read().join(changes, key, "left_semi")))
-    table.put(changes)
+    with materialized(feeds.spark, combined(copies)) as changes:
+        table.put(combined(changes.unionByName(table.read().join(changes, key, "left_semi"))))
     return table
 
 
@@ -102,6 +126,31 @@ def discounts_current_merge(
     return _catch_up(merge_discounts, Feeds(spark, input_dir), _ORDER_FEEDS, path)
 
 
+def refunds_current_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The refund lines of each order's current version, so that no refund is counted twice."""
+    path = table_path(spark, output_dir, "current_refunds")
+    return _catch_up(merge_refunds, Feeds(spark, input_dir), _ORDER_FEEDS, path)
+
+
+def products_current_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One current row per product, safe to join to, where `products` keeps every version."""
+    path = table_path(spark, output_dir, "current_products")
+    merged = _catch_up(merge_products, Feeds(spark, input_dir), ["product_pages"], path)
+    return merged.drop("seq", "position")
+
+
+def variants_current_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The variants of each product's current version; those it no longer lists disappear."""
+    path = table_path(spark, output_dir, "current_variants")
+    return _catch_up(merge_variants, Feeds(spark, input_dir), ["product_pages"], path)
+
+
 def transactions_current_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,25 +160,41 @@ def transactions_current_merge(
     return merged.drop("seq", "position")
 
 
+def _merge_versions(versions: DataFrame, path: str, key: str, order: Sequence[str]) -> KeyedTable:
+    table = KeyedTable(versions.sparkSession, path, versions.schema, [key])
+    table.put(newer_than(versions, table.read(), [key], order))
+    return table
+
+
 def _merge_children(
-    feeds: Feeds, path: str, name: str, children_of: Callable[[DataFrame, Feeds], DataFrame]
+    versions: DataFrame,
+    path: str,
+    key: str,
+    order: Sequence[str],
+    name: str,
+    children_of: Callable[[DataFrame], DataFrame],
 ) -> KeyedTable:
-    """Replace the children of every order that has a newer version than the one merged before.
+    """Replace the children of every parent that has a newer version than the one merged before.
 
-    An order may have no children, so the merged versions are kept in a table of their own. It is
+    A parent may have no children, so the merged versions are kept in a table of their own. It is
     written last: a merge that breaks off is then simply done again.
     """
-    spark, key = feeds.spark, ["order_id"]
-    versions = order_versions(feeds, columns=[])
-    merged_versions = KeyedTable(spark, f"{path}_versions", versions.schema, key)
-    table = KeyedTable(spark, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), key)
-
-    winners = materialize(newer_than(versions, merged_versions.read(), key, ORDER_VERSION))
-    table.put(children_of(winners, feeds), cleared=winners)
-    merged_versions.put(winners)
+    spark = versions.sparkSession
+    merged_versions = KeyedTable(spark, f"{path}_versions", versions.schema, [key])
+    table = KeyedTable(spark, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), [key])
+    with materialized(spark, newer_than(versions, merged_versions.read(), [key], order)) as winners:
+        table.put(children_of(winners), cleared=winners)
+        merged_versions.put(winners)
     return table
 
 
+def _merge_order_children(
+    feeds: Feeds, path: str, name: str, children_of: Callable[[DataFrame, Feeds], DataFrame]
+) -> KeyedTable:
+    versions, children = order_versions(feeds, columns=[]), partial(children_of, feeds=feeds)
+    return _merge_children(versions, path, "order_id", ORDER_VERSION, name, children)
+
+
 def _catch_up(
     merge: Callable[[Feeds, str], KeyedTable], feeds: Feeds, sources: Sequence[str], path: str
 ) -> DataFrame:

@@ -1,16 +1,4 @@
--- uses: product_records, run_windows
-SELECT
-    product_id::VARCHAR AS product_id,
-    product->>'title' AS title,
-    product->>'handle' AS handle,
-    product->>'product_type' AS product_type,
-    product->>'vendor' AS vendor,
-    product->>'status' AS status,
-    product->>'tags' AS tags,
-    timezone('UTC', try_cast(product->>'created_at' AS TIMESTAMPTZ)) AS created_at,
-    updated_at,
-    timezone('UTC', try_cast(product->>'published_at' AS TIMESTAMPTZ)) AS published_at,
-    product->>'body_html' AS body_html,
-    batch_id
-FROM product_records JOIN run_windows USING (batch_id)
+-- uses: product_rows, run_windows
+SELECT product_rows.* EXCLUDE (seq, place)
+FROM product_rows JOIN run_windows USING (batch_id)
 WHERE run_mode = 'backfill' OR updated_at >= cutoff

@@ -45,10 +45,7 @@ def _whole_export(build: Callable[[DataFrame], DataFrame]) -> Builder:
 
 
 def _changed_orders(build: Callable[[DataFrame], DataFrame]) -> Builder:
-    def builder(given: StageInput) -> DataFrame:
-        return build(paged_orders.selected_orders(given.deliveries, given.runs)).drop("position")
-
-    return builder
+    return lambda given: build(paged_orders.selected_orders(given.deliveries, given.runs))
 
 
 def _changed_products(build: Callable[[DataFrame], DataFrame]) -> Builder:

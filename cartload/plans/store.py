@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.plans.stages import REPLACED_TABLES, STAGES, Stage, StageInput
-from cartload.schemas import ID_COLUMNS, TABLES
+from cartload.schemas import ID_COLUMNS, TABLES, table_schema
 from cartload.session import in_parallel
 from cartload.sinks.warehouse import Load, Warehouse
 from cartload.sources.feeds import Feeds, batch_ids_of, collect_by_run, in_batches, malformed_texts
@@ -120,8 +120,8 @@ class StoreLoad:
             windows = read_runs(feeds, lookback_hours=self.settings.lookback_hours)
             layout = self.settings.attribute_layout
             given = StageInput(feeds.spread(stage.feed), windows, feeds, layout)
-            parts.append(stage.builders[table](given))
-        return reduce(DataFrame.unionByName, parts)
+            parts.append(stage.builders[table](given).selectExpr(*table_schema(table).names))
+        return reduce(DataFrame.union, parts)
 
     def _deliveries(self, stage: Stage, runs: Iterable[int]) -> Feeds:
         return self.feeds.only(run for run in runs if self.run_modes[run] in stage.modes)

@@ -2,13 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cartload.sinks.files import Files
 
@@ -64,24 +64,31 @@ def table_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or new_folder(spark, 'warehouse')}/{name}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into the shared folder and continue from there, in `spark` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder and continue from there.
 
     The result survives the loss of any executor, and its true size is known when Spark chooses
     join strategies. The files are removed when the application ends.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     Files(spark, folder).remove_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize `rows` and, in the same pass, count those that meet `condition`."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
-    return stored, observation.get["rows"]
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block, as a long-running job needs it.
+
+    The rows are read back in `spark`, so they may come from a stream's private session.
+    """
+    folder = new_folder(spark, "step")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Files(spark, folder).remove(folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

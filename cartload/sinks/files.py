@@ -58,6 +58,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder that this application created."""
+        self._system.delete(self._path(own_folder), True)
+
     def remove_on_exit(self, own_folder: str) -> None:
         """Have a folder that this application created removed when the application ends."""
         self._system.deleteOnExit(self._path(own_folder))

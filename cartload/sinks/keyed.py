@@ -9,7 +9,9 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from cartload.operators.joins import lookup
 from cartload.sinks.table import Commit, Table
 
-_BOOKKEEPING = [StructField("_change", LongType()), StructField("_cleared", BooleanType())]
+# A table is compacted after at least, and at most, this many changes.
+MIN_CHANGES = 3
+MAX_CHANGES = 64
 
 
 class KeyedTable:
@@ -17,21 +19,15 @@ class KeyedTable:
 
     Changes are appended under a rising number, and a read keeps each key's newest change. The
     table is rewritten, with every row as change 0, once the appended changes outgrow the rest or
-    lie in more than `max_changes` folders. Null is a key like any other.
+    become too many. Null is a key like any other.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        max_changes: int = 64,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.keys = list(keys)
         self.columns = schema.names
-        self._max_changes = max_changes
-        self._log = Table(spark, path, StructType([*schema.fields, *_BOOKKEEPING]))
+        change = StructField("_change", LongType(), metadata={"keys": self.keys})
+        cleared = StructField("_cleared", BooleanType())
+        self._log = Table(spark, path, StructType([*schema.fields, change, cleared]))
 
     def last_commit(self) -> Commit:
         return self._log.last_commit()
@@ -39,7 +35,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         log = self._log.read()
         rows = log.where("NOT _cleared")
-        if len(self.last_commit().folder_rows) > 1:
+        if len(self.last_commit().writes) > 1:
             changes = log.where("_change > 0").groupBy(*self.keys)
             newest = changes.agg(F.max("_change").alias("_newest"))
             rows = lookup(rows, newest, self.keys, "left").where("_change = coalesce(_newest, 0)")
@@ -50,7 +46,7 @@ class KeyedTable:
     ) -> None:
         """Replace the stored rows of every key in `rows` or `cleared` by those in `rows`."""
         commit = self.last_commit()
-        if not commit.folder_rows:
+        if not commit.writes:
             self._log.replace(_as_change(rows, 0), progress)
             return
         change = _as_change(rows, commit.version)
@@ -58,15 +54,29 @@ class KeyedTable:
             markers = _as_change(cleared.select(*self.keys), commit.version, cleared=True)
             change = change.unionByName(markers, allowMissingColumns=True)
         self._log.append(change, progress)
-
-        settled, *appended = self.last_commit().folder_rows.values()
-        if len(appended) > self._max_changes or (len(appended) > 2 and sum(appended) > settled):
+        if self._needs_compaction():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table without superseded rows, so that reads are plain scans again."""
         self._log.replace(_as_change(self.read(), 0))
 
+    def _needs_compaction(self) -> bool:
+        settled, *changes = map(self._log.bytes_of, self.last_commit().writes)
+        return len(changes) >= (MIN_CHANGES if sum(changes) > settled else MAX_CHANGES)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored, keyed or not."""
+    stored = Table(spark, path, StructType()).last_commit().schema
+    if stored is None:
+        raise FileNotFoundError(f"No table at {path}")
+    schema = StructType.fromJson(stored)
+    if "_change" not in schema.names:
+        return Table(spark, path, schema).read()
+    *columns, change, _ = schema.fields
+    return KeyedTable(spark, path, StructType(columns), change.metadata["keys"]).read()
+
 
 def _as_change(rows: DataFrame, number: int, cleared: bool = False) -> DataFrame:
     return rows.withColumns({"_change": F.lit(number).cast("long"), "_cleared": F.lit(cleared)})

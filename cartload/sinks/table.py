@@ -2,7 +2,7 @@
 
 Spark's own overwrite deletes the old files before the new ones exist, and a repeated append
 doubles its rows. Here every write goes to a folder of its own, and then one small commit file
-names the folders that make up the table:
+names the schema and the folders that make up the table:
 
     <table>/data/<write>/part-*.parquet
     <table>/commits/0000000007.json
@@ -13,11 +13,10 @@ appear together. Superseded folders stay for running readers; `obsolete_folders`
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartload.sinks.files import Files
@@ -28,20 +27,9 @@ class Commit:
     """One state of a table. Version 0 is the table that was never written."""
 
     version: int = 0
-    folder_rows: dict[str, int] = field(default_factory=dict)
+    writes: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
-
-    @property
-    def rows(self) -> int:
-        return sum(self.folder_rows.values())
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of the table."""
-
-    folder: str
-    rows: int
+    schema: dict | None = None
 
 
 class Table:
@@ -57,60 +45,57 @@ class Table:
         path = self._files.last_match(f"{self.path}/commits/*.json")
         return Commit(**json.loads(self._files.read_text(path))) if path else Commit()
 
-    def read(self) -> DataFrame:
-        """The committed rows; a table that was never written is empty."""
-        return self._read(self.last_commit().folder_rows)
+    def read(self, writes: Sequence[str] | None = None) -> DataFrame:
+        """The committed rows, or those of some writes. A table that was never written is empty."""
+        folders = map(self._folder, self.last_commit().writes if writes is None else writes)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add rows, repeats included."""
-        self.commit([self.write_draft(rows)], progress)
+        self.commit([self.write(rows)], progress)
 
     def replace(
         self, rows: DataFrame, progress: Mapping | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Make `rows`, which may be read from this table, its whole content."""
-        self.commit([self.write_draft(rows, partition_by)], progress, replace=True)
+        self.commit([self.write(rows, partition_by)], progress, replace=True)
 
-    def write_draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
-        """Write the schema's columns of `rows`, counting them on the way.
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write the schema's columns of `rows` without publishing them; return the write's name.
 
         The `partition_by` columns only arrange the files and must not be part of the schema.
         """
         name = uuid.uuid4().hex
-        observation = Observation()
-        counted = rows.selectExpr(*self.schema.names, *partition_by).observe(
-            observation, F.count("*").alias("rows")
-        )
-        counted.write.partitionBy(*partition_by).parquet(self._folder(name))
-        return Draft(name, observation.get["rows"])
-
-    def read_draft(self, draft: Draft) -> DataFrame:
-        return self._read([draft.folder])
+        writer = rows.selectExpr(*self.schema.names, *partition_by).write
+        writer.partitionBy(*partition_by).parquet(self._folder(name))
+        return name
 
     def commit(
-        self, drafts: Iterable[Draft], progress: Mapping | None = None, replace: bool = False
+        self, writes: Sequence[str], progress: Mapping | None = None, replace: bool = False
     ) -> None:
-        """Publish drafts, beside or instead of the table's rows, together with the progress."""
+        """Publish writes, beside or instead of the table's rows, together with the progress."""
         before = self.last_commit()
-        folder_rows = {} if replace else dict(before.folder_rows)
-        folder_rows.update({draft.folder: draft.rows for draft in drafts if draft.rows})
-        if folder_rows != before.folder_rows or progress:
-            after = Commit(before.version + 1, folder_rows, {**before.progress, **(progress or {})})
-            path = f"{self.path}/commits/{after.version:010d}.json"
-            self._files.publish_text(path, json.dumps(asdict(after)))
+        after = Commit(
+            before.version + 1,
+            [*writes] if replace else [*before.writes, *writes],
+            {**before.progress, **(progress or {})},
+            self.schema.jsonValue(),
+        )
+        path = f"{self.path}/commits/{after.version:010d}.json"
+        self._files.publish_text(path, json.dumps(asdict(after)))
+
+    def bytes_of(self, write: str) -> int:
+        _, size = self._files.extent(self._folder(write))
+        return size
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or broken-off writes, for a retention job to remove."""
-        live = self.last_commit().folder_rows
+        live = self.last_commit().writes
         names = self._files.names(f"{self.path}/data")
         return [self._folder(name) for name in names if name not in live]
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
-
-    def _read(self, names: Iterable[str]) -> DataFrame:
-        folders = map(self._folder, names)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+    def _folder(self, write: str) -> str:
+        return f"{self.path}/data/{write}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

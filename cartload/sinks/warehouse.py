@@ -62,32 +62,41 @@ class Warehouse:
         """
         table, finished = self.table(name), self.finished_loads(name)
         superseded = _superseded(runs, finished)
-        live = sorted(set(runs) - superseded)
-
-        # Only where one of these runs may replace another must rows be counted before the write.
-        contested = [run for run in live if replacing and run <= max(replacing)]
-        counts = _rows_by_run(rows.where(in_batches(contested))) if len(contested) > 1 else {}
-        if bases := counts.keys() & set(replacing):
-            live = [run for run in live if run >= max(bases)]
-        drafts = [table.write_draft(rows.where(in_batches(live)))]
-        if len(live) == 1:
-            counts[live[0]] = drafts[0].rows
-        elif not counts.keys() >= set(live):
-            counts.update(_rows_by_run(table.read_draft(drafts[0])))
-
-        base = max((run for run in replacing if counts.get(run)), default=None)
+        writes, counts = _write_survivors(table, rows, set(runs) - superseded, replacing)
+
+        base = max((run for run in replacing if run in counts), default=None)
+        newer_rows = 0
         if base is not None and any(run > base for run in finished):
-            drafts.append(table.write_draft(table.read().where(F.col("batch_id") > base)))
+            writes.append(table.write(table.read().where(F.col("batch_id") > base)))
+            newer_rows = table.read(writes[-1:]).count()
 
-        total = table.last_commit().rows
+        total = table.read().count() if table.last_commit().writes else 0
         for run in sorted(runs):
             count = counts.get(run, 0)
             replaced = count > 0 and run in replacing
-            total = count + (sum(draft.rows for draft in drafts[1:]) if replaced else total)
+            total = count + (newer_rows if replaced else total)
             status = SUPERSEDED if run in superseded else WRITTEN if count else EMPTY
             finished[run] = Load(status, count, total, replaced)
         progress = {"loads": {run: asdict(load) for run, load in finished.items()}}
-        table.commit(drafts, progress, replace=base is not None)
+        table.commit(writes, progress, replace=base is not None)
+
+
+def _write_survivors(
+    table: Table, rows: DataFrame, runs: Collection[int], replacing: Collection[int]
+) -> tuple[list[str], dict[int, int]]:
+    """Write the rows that no later run replaces.
+
+    Returns the write, unless it is empty, and the number of rows of each run that has any.
+    """
+    # Only where one of the runs may replace another must rows be counted before the write.
+    contested = [run for run in runs if replacing and run <= max(replacing)]
+    counts = _rows_by_run(rows.where(in_batches(contested))) if len(contested) > 1 else {}
+    if bases := counts.keys() & set(replacing):
+        runs = [run for run in runs if run >= max(bases)]
+    write = table.write(rows.where(in_batches(runs)))
+    if not counts.keys() >= set(runs):
+        counts.update(_rows_by_run(table.read([write])))
+    return [write] if counts else [], counts
 
 
 def _superseded(runs: Iterable[int], finished: Mapping[int, Load]) -> set[int]:

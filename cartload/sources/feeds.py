@@ -50,6 +50,12 @@ class Feeds:
         row_groups = max(files, size // _ROW_GROUP_BYTES)
         return rows.repartition(cores) if size > _TINY_BYTES and 2 * row_groups < cores else rows
 
+    def complete_exports(self, feed: str, is_row: str) -> list[int]:
+        """The runs whose export has no malformed line and one that meets `is_row`, ascending."""
+        complete = F.expr(f"bool_or({is_row}) AND NOT bool_or(malformed)")
+        verdicts = collect_by_run(self.parsed(feed, "id").groupBy("batch_id").agg(complete))
+        return [batch_id for batch_id, is_complete in verdicts.items() if is_complete]
+
     def parsed(self, feed: str, *fields: str) -> DataFrame:
         """A text feed with its JSON decoded; see `parse_texts`."""
         return parse_texts(self.spread(feed), feed, *fields)

@@ -75,6 +75,11 @@ def is_applied(table: Table | KeyedTable, epoch: int) -> bool:
 
 
 def append_once(table: Table, rows: DataFrame, epoch: int) -> None:
-    """Append an increment's rows unless an earlier attempt did."""
-    if not is_applied(table, epoch):
+    """Append an increment's rows unless an earlier attempt did.
+
+    They are computed in either case, because that is what saves the stream's state.
+    """
+    if is_applied(table, epoch):
+        rows.write.format("noop").mode("append").save()
+    else:
         table.append(rows, {"epoch": epoch})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartload.functions.times import utc_hour, whole_seconds_between
 from cartload.functions.values import cents, count_sum, instant, money_sum, whole
 from cartload.operators.timelines import periods
-from cartload.session import in_parallel, materialize
+from cartload.session import in_parallel, materialized
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
@@ -89,7 +89,7 @@ def new_refund_lines(records: DataFrame, output_dir: str) -> StreamJob:
     table = Table(records.sparkSession, f"{output_dir}/refund_lines", lines.schema)
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        append_once(table, materialize(increment, table.spark), epoch)
+        append_once(table, increment, epoch)
 
     return StreamJob(first_seen(lines), apply, table.read, f"{table.path}_checkpoint")
 
@@ -162,9 +162,11 @@ def reassemble_bulk_orders(export: DataFrame, output_dir: str) -> StreamJob:
     table = KeyedTable(spark, path, lines.drop("seq").schema, key)
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        arrived = materialize(increment, spark).drop("seq")
-        if not is_applied(table, epoch):
-            parts = arrived.unionByName(table.read().join(arrived, key, "left_semi"))
+        with materialized(spark, increment.drop("seq")) as arrived:
+            if is_applied(table, epoch):
+                return
+            so_far = table.read().join(arrived.select(*key).distinct(), key, "left_semi")
+            parts = arrived.unionByName(so_far)
             totals = (count_sum(count).alias(count) for count in counts)
             merged = parts.groupBy(*key).agg(F.max("order_line").alias("order_line"), *totals)
             table.put(merged, progress={"epoch": epoch})

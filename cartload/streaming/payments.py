@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartload.functions.values import cents, instant
 from cartload.operators.joins import lookup
-from cartload.session import materialize
+from cartload.session import materialize, materialized
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.table import Table
 from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
@@ -45,10 +45,10 @@ def pair_orders_with_payments(
     pairs = Table(spark, path, paired(waiting.read(), waiting.read()).schema)
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        new = materialize(increment, spark)
-        earlier = waiting.read().where(in_batches(batch_ids_of(new)))
-        append_once(pairs, paired(new, earlier.union(new)).union(paired(earlier, new)), epoch)
-        append_once(waiting, new, epoch)
+        with materialized(spark, increment) as new:
+            earlier = waiting.read().where(in_batches(batch_ids_of(new)))
+            append_once(pairs, paired(new, earlier.union(new)).union(paired(earlier, new)), epoch)
+            append_once(waiting, new, epoch)
 
     return StreamJob(first_seen(sides), apply, pairs.read, f"{path}_checkpoint")
 
@@ -76,10 +76,11 @@ def failed_payment_bursts(responses: DataFrame, output_dir: str, feeds: Feeds) -
     table = KeyedTable(spark, path, bursts(log.read()).schema, ["client_ip"])
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        new = materialize(increment, spark).join(addresses, "order_id")
-        append_once(log, new, epoch)
-        touched = new.select("client_ip").distinct()
-        table.put(bursts(lookup(log.read(), touched, ["client_ip"], "left_semi")))
+        with materialized(spark, increment) as new:
+            located = lookup(new, addresses, ["order_id"])
+            append_once(log, located, epoch)
+            touched = located.select("client_ip").distinct()
+            table.put(bursts(lookup(log.read(), touched, ["client_ip"], "left_semi")))
 
     return StreamJob(first_seen(failures), apply, table.read, f"{path}_checkpoint")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cartload.operators.joins import lookup
 from cartload.operators.versions import newer_than
-from cartload.session import materialize
+from cartload.session import materialized
 from cartload.sinks.keyed import KeyedTable
 from cartload.streaming.jobs import StreamJob
 
@@ -34,15 +34,16 @@ def rollup_job(
 
     def apply(increment: DataFrame, _epoch: int) -> None:
         stored = facts.read()
-        changes = materialize(newer_than(increment, stored, key, version), spark)
-        touched = changes.select(*group)
-        if not set(group) <= set(key):
-            touched = touched.union(lookup(stored, changes, key, "left_semi").select(*group))
-        touched = touched.distinct()
-        unchanged = lookup(lookup(stored, touched, group, "left_semi"), changes, key, "left_anti")
-        # The facts go last. Until they are written, a repeated increment finds the same changes
-        # and writes the same summary; afterwards it finds none.
-        summary.put(summarize(unchanged.unionByName(changes)), cleared=touched)
-        facts.put(changes)
+        with materialized(spark, newer_than(increment, stored, key, version)) as changes:
+            moved = changes
+            if not set(group) <= set(key):
+                moved = changes.unionByName(lookup(stored, changes, key, "left_semi"))
+            touched = moved.select(*group).distinct()
+            in_touched = lookup(stored, touched, group, "left_semi")
+            current = lookup(in_touched, changes, key, "left_anti").unionByName(changes)
+            # The facts go last. Until they are written, a repeated increment finds the same
+            # changes and writes the same summary; afterwards it finds none.
+            summary.put(summarize(current), cleared=touched)
+            facts.put(changes)
 
     return StreamJob(versions, apply, summary.read, f"{path}_checkpoint")

@@ -12,7 +12,7 @@ from cartload.functions.values import number, whole
 from cartload.operators.conform import conform
 from cartload.operators.joins import lookup
 from cartload.schemas import table_schema
-from cartload.sources.feeds import Feeds, collect_by_run, parse_texts
+from cartload.sources.feeds import Feeds, parse_texts
 
 IS_DEFINITION = "well_formed AND NOT has_parent"
 
@@ -84,9 +84,4 @@ def discount_catalog(export: DataFrame) -> DataFrame:
 
 def complete_snapshots(feeds: Feeds) -> list[int]:
     """The runs whose discount export has a definition and no malformed line, ascending."""
-    verdicts = (
-        feeds.parsed("bulk_discounts", "id")
-        .groupBy("batch_id")
-        .agg(F.expr(f"bool_or({IS_DEFINITION}) AND NOT bool_or(malformed)"))
-    )
-    return [batch_id for batch_id, complete in collect_by_run(verdicts).items() if complete]
+    return feeds.complete_exports("bulk_discounts", IS_DEFINITION)

@@ -57,6 +57,19 @@ def discounts_of(versions: DataFrame, feeds: Feeds) -> DataFrame:
     return latest(_children_of(versions, bulk, paged), ["order_id", "position"], ["seq"])
 
 
+def refunds_of(versions: DataFrame, feeds: Feeds) -> DataFrame:
+    """The refund lines of the given order versions; a bulk version's are in its run's own export.
+
+    A line that a refund lists more than once under one id counts once.
+    """
+    bulk = bulk_orders.refunds(feeds.spread("bulk_refunds"))
+    lines = _children_of(versions, bulk, paged_orders.refunds(_changed_records(feeds)))
+    place = ["refund_position", "position"]
+    unnamed = F.when(F.isnull("refund_line_item_id"), F.struct(*place))
+    key = ["order_id", "refund_id", "refund_line_item_id", "unnamed"]
+    return latest(lines.withColumn("unnamed", unnamed), key, place)
+
+
 def _changed_records(feeds: Feeds) -> DataFrame:
     return paged_orders.selected_orders(feeds.read("paged_orders"), read_runs(feeds, INCREMENTAL))
 

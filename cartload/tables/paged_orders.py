@@ -87,4 +87,5 @@ def _children(
     records: DataFrame, array: str, schema: StructType, sources: dict[str, str]
 ) -> DataFrame:
     children = unnest(records.withColumn("order_created_at", instant("created_at")), array, "child")
-    return conform(children, schema, sources, "child.{}".format, keep=["position"])
+    positions = [column for column in children.columns if column.endswith("position")]
+    return conform(children, schema, sources, "child.{}".format, keep=positions)

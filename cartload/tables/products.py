@@ -22,7 +22,7 @@ def product_records(pages: DataFrame, *fields: str) -> DataFrame:
 
 def products(records: DataFrame) -> DataFrame:
     """One `products` row per product record; tags and HTML stay as they came."""
-    return conform(records, table_schema("products"))
+    return conform(records, table_schema("products"), keep=["position"])
 
 
 def variants(records: DataFrame) -> DataFrame:
@@ -32,4 +32,5 @@ def variants(records: DataFrame) -> DataFrame:
         table_schema("variants"),
         {"variant_id": read_as("variant.id", "bigint"), "product_id": "product_id"},
         "variant.{}".format,
+        keep=["position", "variant_position"],
     )

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from cartload.audits.deliveries import landed_files_validation, order_delivery_totals
 from cartload.audits.exports import bulk_line_audit
 from cartload.cli import main
+from cartload.sinks.keyed import read_table
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
 from cartload.sources.landing import land_texts, read_landed_texts, read_pages
@@ -34,7 +35,7 @@ def json_lines(*documents: dict) -> str:
 
 
 def stored(spark, folder: Path, table: str):
-    return spark.read.parquet(f"{folder}/{table}/data/*")
+    return read_table(spark, f"{folder}/{table}")
 
 
 @pytest.fixture

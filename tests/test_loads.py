@@ -144,6 +144,9 @@ def test_a_crash_before_a_commit_loses_and_doubles_nothing(spark, stores, tmp_pa
         (merges.merge_orders, "orders_current_merge"),
         (merges.merge_line_items, "line_items_current_merge"),
         (merges.merge_discounts, "discounts_current_merge"),
+        (merges.merge_refunds, "refunds_current_merge"),
+        (merges.merge_products, "products_current_merge"),
+        (merges.merge_variants, "variants_current_merge"),
         (merges.merge_transactions, "transactions_current_merge"),
     ],
 )

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cartload.schemas import struct_of
-from cartload.session import materialize, shared_folder
+from cartload.session import materialize, materialized, shared_folder
 from cartload.sinks.files import Files
-from cartload.sinks.keyed import KeyedTable
+from cartload.sinks.keyed import KeyedTable, read_table
 from cartload.sinks.table import Table
 from tests.support import rows_of
 
@@ -30,7 +30,6 @@ def test_append_keeps_repeats_and_drops_unknown_columns(spark, table):
     for _ in range(2):
         table.append(spark.range(2).selectExpr("'x' AS unknown", "id"))
     assert rows_of(table.read()) == [(0,), (0,), (1,), (1,)]
-    assert table.last_commit().rows == 4
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
@@ -46,7 +45,7 @@ def test_a_write_that_breaks_off_changes_nothing(spark, table):
     failing = spark.range(0, 8, 1, 4).selectExpr("if(id = 7, raise_error('lost'), id) AS id")
     with pytest.raises(PySparkException):
         table.replace(failing, {"step": 2})
-    table.write_draft(spark.range(5))
+    table.write(spark.range(5))
     assert rows_of(table.read()) == [(0,)]
     assert table.last_commit().progress == {"step": 1}
 
@@ -68,12 +67,12 @@ def test_keyed_table_replaces_and_clears_whole_keys(spark, tmp_path):
     table.put(frame(("a", 3), (None, 2)), cleared=frame(("a", 0), ("b", 0), ("c", 0)))
     table.put(frame(("b", 4)))
     expected = [(None, 2), ("a", 3), ("b", 4), ("kept", 1), ("kept", 1)]
-    assert rows_of(table.read()) == expected
-    assert len(table.last_commit().folder_rows) == 3
+    assert rows_of(table.read()) == rows_of(read_table(spark, str(tmp_path))) == expected
+    assert len(table.last_commit().writes) == 3
 
     table.put(frame(("a", 3), ("b", 4)))
     assert rows_of(table.read()) == expected
-    assert list(table.last_commit().folder_rows.values()) == [len(expected)]
+    assert len(table.last_commit().writes) == 1
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -81,6 +80,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(path.startswith(folder) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_leaves_no_intermediate_result_behind(spark):
+    with materialized(spark, spark.range(3)) as rows:
+        files = rows.inputFiles()
+        assert rows.count() == 3
+    assert not any(map(Files(spark, files[0]).exists, files))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
