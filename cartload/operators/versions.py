@@ -20,10 +20,18 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
 
 
 def newer_than(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
+    incoming: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    replaced: Sequence[str] = (),
 ) -> DataFrame:
-    """Per key, the latest incoming row if it is new or beats the key's one stored row."""
-    stamp = f"struct({', '.join(version)})"
-    held = stored.selectExpr(*keys, f"{stamp} AS _held")
+    """Per key, the latest incoming row if it is new or beats the key's one stored row.
+
+    If columns are named in `replaced`, a struct of that name has their values in the stored row.
+    """
+    stamp = F.struct(*version)
+    former = [F.struct(*replaced).alias("replaced")] if replaced else []
+    held = stored.select(*keys, stamp.alias("_held"), *former)
     compared = lookup(latest(incoming, keys, version), held, keys, "left")
-    return compared.where(f"_held IS NULL OR {stamp} > _held").drop("_held")
+    return compared.where(F.isnull("_held") | (stamp > F.col("_held"))).drop("_held")

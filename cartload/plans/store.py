@@ -118,8 +118,8 @@ class StoreLoad:
             stage = self.stages[position]
             feeds = self._deliveries(stage, runs)
             windows = read_runs(feeds, lookback_hours=self.settings.lookback_hours)
-            layout = self.settings.attribute_layout
-            given = StageInput(feeds.spread(stage.feed), windows, feeds, layout)
+            read = feeds.spread if stage.feed in TEXT_FEEDS else feeds.read
+            given = StageInput(read(stage.feed), windows, feeds, self.settings.attribute_layout)
             parts.append(stage.builders[table](given).selectExpr(*table_schema(table).names))
         return reduce(DataFrame.union, parts)
 
@@ -237,7 +237,7 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """Per stored table: its rows, distinct ids, the runs that have rows in it and the last one."""
 
     def summary(table: str) -> DataFrame:
-        return warehouse.table(table).read().agg(
+        return warehouse.read(table).agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("rows_total"),
             F.count_distinct(ID_COLUMNS[table]).alias("distinct_ids"),

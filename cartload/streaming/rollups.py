@@ -8,6 +8,7 @@ increment moves a record into or out of.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
 from cartload.operators.versions import newer_than
@@ -32,18 +33,21 @@ def rollup_job(
     facts = KeyedTable(spark, f"{path}_facts", versions.schema, key)
     summary = KeyedTable(spark, path, summarize(facts.read()).schema, group)
 
+    def refresh(changes: DataFrame) -> None:
+        moves = changes.select(F.inline(F.array_compact(F.array(F.struct(*group), "replaced"))))
+        touched = moves.distinct()
+        in_touched = lookup(facts.read(), touched, group, "left_semi")
+        winners = changes.drop("replaced")
+        current = lookup(in_touched, winners, key, "left_anti").unionByName(winners)
+        # The facts go last. Until they are written, a repeated increment finds the same changes
+        # and writes the same summary; afterwards it finds none.
+        summary.put(summarize(current), cleared=touched)
+        facts.put(winners)
+
     def apply(increment: DataFrame, _epoch: int) -> None:
-        stored = facts.read()
-        with materialized(spark, newer_than(increment, stored, key, version)) as changes:
-            moved = changes
-            if not set(group) <= set(key):
-                moved = changes.unionByName(lookup(stored, changes, key, "left_semi"))
-            touched = moved.select(*group).distinct()
-            in_touched = lookup(stored, touched, group, "left_semi")
-            current = lookup(in_touched, changes, key, "left_anti").unionByName(changes)
-            # The facts go last. Until they are written, a repeated increment finds the same
-            # changes and writes the same summary; afterwards it finds none.
-            summary.put(summarize(current), cleared=touched)
-            facts.put(changes)
+        # Narrowed like this, the facts are only scanned and not shuffled for a small increment.
+        held = lookup(facts.read(), increment.select(*key).distinct(), key, "left_semi")
+        with materialized(spark, newer_than(increment, held, key, version, group)) as changes:
+            refresh(changes)
 
     return StreamJob(versions, apply, summary.read, f"{path}_checkpoint")
