@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from cartload.jobs import STREAM_JOBS, batch_jobs, stream_job, takes
 from cartload.plans.store import ALL_MODES, LoadSettings, run_store
 from cartload.schemas import TABLES
 from cartload.session import build_session
+from cartload.sinks.keyed import read_table
 from cartload.sinks.table import store
 from cartload.sources.feeds import Feeds
 from cartload.sources.ingest import ingest_run
@@ -69,6 +70,13 @@ def _stream(options: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def _export(options: argparse.Namespace) -> None:
+    """Write a stored table's current rows through any Spark data source."""
+    writer = read_table(build_session(), options.table).write.format(options.format)
+    settings = dict(option.split("=", 1) for option in options.option)
+    writer.options(**settings).mode("append" if options.append else "errorifexists").save()
+
+
 def _jobs(_options: argparse.Namespace) -> None:
     """List the jobs."""
     for command, jobs in (("run", batch_jobs()), ("stream", STREAM_JOBS)):
@@ -80,10 +88,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartload")
     subparsers = parser.add_subparsers(required=True)
 
-    def add(command) -> argparse.ArgumentParser:
+    def add(command: Callable[[argparse.Namespace], int | None]) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        if command is not _jobs:
+        if command not in (_export, _jobs):
             subparser.add_argument("--input", required=True, help="folder of the feeds")
         return subparser
 
@@ -111,5 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="interval between increments, such as '5 minutes'")
     stream.add_argument("--files-per-increment", type=int)
 
+    export = add(_export)
+    export.add_argument("table", help="folder of the table")
+    export.add_argument("--format", required=True, help="csv, json, orc, jdbc or a connector")
+    export.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
+    export.add_argument("--append", action="store_true", help="add to a target that exists")
+
     add(_jobs)
     return parser

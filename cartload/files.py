@@ -1,4 +1,4 @@
-"""Small metadata files on whichever file system Spark is configured to reach."""
+"""Folders and small metadata files on whichever file system Spark is configured to reach."""
 
 import uuid
 

@@ -33,9 +33,7 @@ def suspicious_order_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     signals = {
         "high_value": _level(F.col("total_price")),
         "deep_discount": F.floor(10 * F.col("discount_share")),
-        "address_mismatch": F.when(_addresses_differ("country_code"), 2)
-        .when(_addresses_differ("zip"), 1)
-        .otherwise(0),
+        "address_mismatch": F.expr("if(other_country, 2, if(other_zip, 1, 0))"),
         "shared_network_address": _level(F.col("buyers_at_address") - 1),
         "failed_payments": _level(F.col("failed_attempts")),
         "many_cards": _level(F.col("cards") - 1),
@@ -59,21 +57,19 @@ def suspicious_order_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def _order_facts(feeds: Feeds) -> DataFrame:
     discounts = cents("total_discounts")
     discount_share = F.try_divide(discounts, discounts + cents("subtotal_price"))
-    orders = sales(
-        feeds,
-        total_price=cents("total_price"),
-        discount_share=F.least(F.greatest(discount_share, F.lit(0)), F.lit(1)),
-        client_ip=filled("browser_ip"),
-        **{
-            f"{address}_{field}": label(f"{address}_address.{field}")
-            for address in ("billing", "shipping")
-            for field in ("country_code", "zip")
-        },
+    orders = materialize(
+        sales(
+            feeds,
+            total_price=cents("total_price"),
+            discount_share=F.least(F.greatest(discount_share, F.lit(0)), F.lit(1)),
+            other_country=_addresses_differ("country_code"),
+            other_zip=_addresses_differ("zip"),
+            client_ip=filled("browser_ip"),
+            buyer=F.coalesce(F.col("customer.id").cast("string"), label("contact_email")),
+        )
     )
-    buyer = F.coalesce(F.col("customer.id").cast("string"), label("contact_email"))
     addresses = (
-        sales(feeds, client_ip=filled("browser_ip"), buyer=buyer)
-        .dropna(subset="client_ip")
+        orders.dropna(subset="client_ip")
         .groupBy("client_ip")
         .agg(F.count_distinct("buyer").alias("buyers_at_address"))
     )
@@ -97,7 +93,7 @@ def _level(amount: Column) -> Column:
 
 
 def _addresses_differ(field: str) -> Column:
-    return F.col(f"billing_{field}") != F.col(f"shipping_{field}")
+    return label(f"billing_address.{field}") != label(f"shipping_address.{field}")
 
 
 def _surprise_by_signal(levels: DataFrame, signals: list[str]) -> dict[str, Column]:

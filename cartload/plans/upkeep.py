@@ -26,7 +26,7 @@ def compact_orders(table: Table) -> DataFrame:
     before = table.read()
     month = utc_month("created_at").alias("order_month")
     versions = latest(before, ["order_id", "updated_at"], ["seq"]).select("*", month)
-    table.replace(versions.hint("rebalance", "order_month"), partition_by=["order_month"])
+    table.replace(versions, partition_by=["order_month"])
 
     old = before.select(month, F.lit(False).alias("kept"), F.lit(None).alias("order_id"))
     new = table.read().select(month, F.lit(True).alias("kept"), "order_id")

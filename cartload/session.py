@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cartload.sinks.files import Files
+from cartload.files import Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

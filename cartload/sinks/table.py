@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartload.sinks.files import Files
+from cartload.files import Files
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,17 @@ class Commit:
 
 
 class Table:
-    """A table at `path` with a fixed schema and one writer at a time."""
+    """A table at `path` with a fixed schema and one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    A `sparse` table gets few rows out of much input. Its writes are shuffled into files of a good
+    size, where each task would otherwise leave a tiny one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, sparse: bool = False):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
+        self._sparse = sparse
         self._files = Files(spark, path)
 
     def last_commit(self) -> Commit:
@@ -66,8 +71,10 @@ class Table:
         The `partition_by` columns only arrange the files and must not be part of the schema.
         """
         name = uuid.uuid4().hex
-        writer = rows.selectExpr(*self.schema.names, *partition_by).write
-        writer.partitionBy(*partition_by).parquet(self._folder(name))
+        rows = rows.selectExpr(*self.schema.names, *partition_by)
+        if self._sparse or partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(self._folder(name))
         return name
 
     def commit(

@@ -15,6 +15,9 @@ WRITTEN = "written"
 EMPTY = "empty"
 SUPERSEDED = "superseded"
 
+# Most orders have no row in these tables.
+_SPARSE = ("discounts", "refunds")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -34,7 +37,7 @@ class Warehouse:
         self.folder = folder or new_folder(spark, "warehouse")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", table_schema(name))
+        return Table(self.spark, f"{self.folder}/{name}", table_schema(name), name in _SPARSE)
 
     def read(self, name: str) -> DataFrame:
         """A table's columns and the `batch_id` of the run that loaded each row."""

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from cartload.files import Files
 from cartload.functions.documents import has_key, may_escape_keys, with_object
 from cartload.schemas import struct_of
-from cartload.sinks.files import Files
 from cartload.sources.schemas import FEED_SCHEMAS, TEXT_FEEDS
 
 # Jobs keep a few values per run in memory. This many runs are 27 years of ten runs a day.

@@ -8,8 +8,8 @@ names, and hold:
 - for `order_transactions`, one response per line, with the order that was asked for added as its
   first key: `{"request_order_id": 1, "transactions": [...]}`.
 
-Each delivery appears in its feed whole or not at all, and the run is recorded last, so no load
-sees it before it is complete. Ingesting a run again only adds what is still missing.
+All deliveries are written aside first and then moved into place, the record of the run last, so no
+load sees a run before it is complete. Ingesting a run again only adds what is still missing.
 """
 
 from datetime import datetime
@@ -17,11 +17,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.files import Files
 from cartload.operators.joins import lookup
 from cartload.operators.ordering import with_positions
 from cartload.schemas import struct_of
 from cartload.session import in_parallel, materialize, new_folder
-from cartload.sinks.files import Files
 from cartload.sources.feeds import Feeds
 from cartload.sources.landing import page_records
 from cartload.sources.runs import MODES
@@ -49,10 +49,7 @@ def ingest_run(feeds: Feeds, run_dir: str, batch_id: int, mode: str, as_of: date
     for feed in FEED_SCHEMAS:
         files.make_folder(feeds.path(feed))
 
-    def deliver(feed: str) -> None:
-        target = f"{feeds.path(feed)}/batch_id={batch_id}"
-        if files.exists(target):
-            return
+    def write_draft(feed: str) -> str:
         if feed == "load_runs":
             rows = spark.range(1).select(F.lit(mode).alias("run_mode"), F.lit(as_of).alias("as_of"))
         else:
@@ -60,10 +57,12 @@ def ingest_run(feeds: Feeds, run_dir: str, batch_id: int, mode: str, as_of: date
         columns = [name for name in struct_of(FEED_SCHEMAS[feed]).names if name != "batch_id"]
         draft = new_folder(spark, f"_{feed}", feeds.folder)
         rows.select(*columns).write.parquet(draft)
-        files.move(draft, target)
+        return draft
 
-    in_parallel(spark, deliver, fetched)
-    deliver("load_runs")
+    targets = {feed: f"{feeds.path(feed)}/batch_id={batch_id}" for feed in (*fetched, "load_runs")}
+    missing = [feed for feed, target in targets.items() if not files.exists(target)]
+    for feed, draft in zip(missing, in_parallel(spark, write_draft, missing)):
+        files.move(draft, targets[feed])
 
 
 def _read_raw(feeds: Feeds, folder: str, feed: str) -> DataFrame:

@@ -31,8 +31,8 @@ _ROW_COUNTS = {
 def append_orders(records: DataFrame, output_dir: str, feeds: Feeds) -> StreamJob:
     """The incremental order load as a stream: append each increment to the four order tables.
 
-    The runs and their windows are read from `feeds` anew for every increment. Repeats in the
-    input stay, and a restart adds none.
+    The runs and their windows are read from `feeds` anew for every increment, and records of a
+    run that is not recorded by then are dropped. Repeats in the input stay; a restart adds none.
     """
     warehouse = Warehouse(records.sparkSession, output_dir)
 

@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartload.functions.text import filled
 from cartload.functions.values import cents, instant
 from cartload.operators.joins import lookup
-from cartload.session import materialize, materialized
+from cartload.operators.versions import latest
+from cartload.schemas import struct_of
+from cartload.session import materialized
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.table import Table
 from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
 from cartload.streaming.jobs import StreamJob, append_once, first_seen
-from cartload.tables.current import latest_orders
+from cartload.tables.current import RECORD_VERSION, record_versions
 from cartload.tables.transactions import IS_FAILURE, transaction_records
 
 BURST_GAP_SECONDS = 600
 MIN_BURST_FAILURES = 3
 
+_LOCATED_FAILURE = """order_id BIGINT, transaction_id BIGINT, failed_at TIMESTAMP,
+    client_ip STRING, has_order BOOLEAN"""
+
 
 def pair_orders_with_payments(
     records: DataFrame, responses: DataFrame, output_dir: str
@@ -56,8 +62,9 @@ def pair_orders_with_payments(
 def failed_payment_bursts(responses: DataFrame, output_dir: str, feeds: Feeds) -> StreamJob:
     """Bursts of failed payments from one network address, the sign of card testing.
 
-    Addresses are those of the latest order records in `feeds` when the job is built. A late
-    failure can join two bursts, so each address that an increment touches is worked out again.
+    A failure's address is that of its order's latest record in `feeds`; if the order has not come
+    yet, every further increment looks again. A late failure can join two bursts, so each address
+    that an increment touches is worked out anew.
     """
     failures = (
         transaction_records(responses, "status", "created_at")
@@ -69,18 +76,21 @@ def failed_payment_bursts(responses: DataFrame, output_dir: str, feeds: Feeds) -
         )
         .dropna(subset="failed_at")
     )
-    addresses = materialize(latest_orders(feeds, client_ip="browser_ip").where("client_ip != ''"))
-
     spark, path = responses.sparkSession, f"{output_dir}/failed_payment_bursts"
-    log = Table(spark, f"{path}_failures", failures.join(addresses, "order_id").schema)
+    log = KeyedTable(spark, f"{path}_failures", struct_of(_LOCATED_FAILURE), failures.columns)
     table = KeyedTable(spark, path, bursts(log.read()).schema, ["client_ip"])
 
-    def apply(increment: DataFrame, epoch: int) -> None:
-        with materialized(spark, increment) as new:
-            located = lookup(new, addresses, ["order_id"])
-            append_once(log, located, epoch)
-            touched = located.select("client_ip").distinct()
-            table.put(bursts(lookup(log.read(), touched, ["client_ip"], "left_semi")))
+    def apply(increment: DataFrame, _epoch: int) -> None:
+        logged = log.read()
+        waiting = logged.where("NOT has_order").select(*log.keys)
+        with (
+            materialized(spark, increment.union(waiting)) as unplaced,
+            materialized(spark, _located(unplaced.distinct(), feeds)) as located,
+        ):
+            touched = located.select("client_ip").dropna().distinct()
+            affected = lookup(logged.union(located), touched, ["client_ip"], "left_semi")
+            table.put(bursts(affected.distinct()))
+            log.put(located)
 
     return StreamJob(first_seen(failures), apply, table.read, f"{path}_checkpoint")
 
@@ -114,3 +124,13 @@ def bursts(failures: DataFrame) -> DataFrame:
         .where(F.col("failures") >= MIN_BURST_FAILURES)
         .drop("burst")
     )
+
+
+def _located(failures: DataFrame, feeds: Feeds) -> DataFrame:
+    records = feeds.read("paged_orders")
+    versions = record_versions(records, "order_id", client_ip=filled("browser_ip"))
+    wanted = lookup(versions, failures.select("order_id").distinct(), ["order_id"], "left_semi")
+    orders = latest(wanted, ["order_id"], RECORD_VERSION)
+    return lookup(failures, orders, ["order_id"], "left").selectExpr(
+        *failures.columns, "client_ip", "seq IS NOT NULL AS has_order"
+    )

@@ -11,6 +11,7 @@ from cartload.audits.deliveries import landed_files_validation, order_delivery_t
 from cartload.audits.exports import bulk_line_audit
 from cartload.cli import main
 from cartload.sinks.keyed import read_table
+from cartload.sinks.table import store
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
 from cartload.sources.landing import land_texts, read_landed_texts, read_pages
@@ -115,6 +116,19 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, cartloa
     assert rows_of(numbered, "seq", "line") == list(enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("data_format", ["json", "orc", "csv"])
+def test_export_writes_current_rows_and_replaces_nothing(spark, tmp_path, data_format):
+    table, target = str(tmp_path / "table"), tmp_path / "exported"
+    for rows in (5, 2):
+        store(spark.range(rows), table)
+    command = ["export", table, f"--format={data_format}", f"--option=path={target}"]
+    main(command)
+    exported = spark.read.load(str(target), data_format, "id BIGINT")
+    assert rows_of(exported) == [(0,), (1,)]
+    with pytest.raises(PySparkException, match="already exists"):
+        main(command)
+
+
 def test_every_job_is_listed(capsys):
     main(["jobs"])
     listing = capsys.readouterr().out

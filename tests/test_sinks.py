@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from cartload.files import Files
 from cartload.schemas import struct_of
 from cartload.session import materialize, materialized, shared_folder
-from cartload.sinks.files import Files
 from cartload.sinks.keyed import KeyedTable, read_table
 from cartload.sinks.table import Table
 from tests.support import rows_of

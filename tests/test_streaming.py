@@ -141,7 +141,7 @@ def test_orders_and_payments_pair_whichever_comes_first(inbox):
     assert deliver(3, 1, 3) == [(1, 7), (2, 7), (3, 7)]
 
 
-def test_a_late_failure_joins_two_bursts(inbox):
+def test_failures_wait_for_their_order_and_a_late_one_joins_two_bursts(inbox):
     def deliver(*clocks: str, **arrivals) -> list[tuple]:
         failures = [{"id": 1, "status": "failure", "created_at": time(clock)} for clock in clocks]
         arrivals["order_transactions"] = texts(1, {"transactions": failures}, request_order_id=1)
@@ -149,7 +149,8 @@ def test_a_late_failure_joins_two_bursts(inbox):
 
     early, late = ("10:00:00", "10:10:00", "10:20:00"), ("10:30:01", "10:31:00", "10:32:00")
     orders = [{"id": 1, "browser_ip": "192.0.2.1"}]
-    assert deliver(*early, *late, "12:00:00", paged_orders=orders) == [(3,), (3,)]
+    assert deliver(*early) == []
+    assert deliver(*late, "12:00:00", paged_orders=orders) == [(3,), (3,)]
     assert deliver(*early, "10:25:00") == [(7,)]
 
 
