@@ -91,6 +91,15 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         Files(spark, folder).remove(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. What is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to spread work over when it grows much larger than its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

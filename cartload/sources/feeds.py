@@ -39,7 +39,7 @@ class Feeds:
         return rows if self.batch_ids is None else rows.where(in_batches(self.batch_ids))
 
     def spread(self, feed: str) -> DataFrame:
-        """Like `read`, for work that costs far more per row than the scan, such as parsing.
+        """Like `read`, for work that costs far more than the scan: parsing, or writing wide rows.
 
         A Parquet row group is read by one task. A feed with too few of them to occupy half of
         the cores is dealt out to all cores first; a larger one is never shuffled for this.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartload.functions.times import utc_hour, whole_seconds_between
 from cartload.functions.values import cents, count_sum, instant, money_sum, whole
 from cartload.operators.timelines import periods
-from cartload.session import in_parallel, materialized
+from cartload.session import cached, in_parallel, materialized
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
@@ -37,15 +37,12 @@ def append_orders(records: DataFrame, output_dir: str, feeds: Feeds) -> StreamJo
     warehouse = Warehouse(records.sparkSession, output_dir)
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        changed = selected_orders(increment, read_runs(feeds, INCREMENTAL)).persist()
+        with cached(selected_orders(increment, read_runs(feeds, INCREMENTAL))) as changed:
 
-        def append(table: str) -> None:
-            append_once(warehouse.table(table), BUILDERS[table](changed), epoch)
+            def append(table: str) -> None:
+                append_once(warehouse.table(table), BUILDERS[table](changed), epoch)
 
-        try:
             in_parallel(warehouse.spark, append, BUILDERS)
-        finally:
-            changed.unpersist()
 
     checkpoint = f"{output_dir}/orders_checkpoint"
     return StreamJob(records, apply, lambda: rows_per_order(warehouse), checkpoint)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
 from cartload.operators.versions import newer_than
-from cartload.session import materialized
+from cartload.session import cached, materialized
 from cartload.sinks.keyed import KeyedTable
 from cartload.streaming.jobs import StreamJob
 
@@ -45,9 +45,10 @@ def rollup_job(
         facts.put(winners)
 
     def apply(increment: DataFrame, _epoch: int) -> None:
-        # Narrowed like this, the facts are only scanned and not shuffled for a small increment.
-        held = lookup(facts.read(), increment.select(*key).distinct(), key, "left_semi")
-        with materialized(spark, newer_than(increment, held, key, version, group)) as changes:
-            refresh(changes)
+        with cached(increment) as arrived:
+            # Narrowed like this, the facts are only scanned and not shuffled for a small increment.
+            held = lookup(facts.read(), arrived.select(*key).distinct(), key, "left_semi")
+            with materialized(spark, newer_than(arrived, held, key, version, group)) as changes:
+                refresh(changes)
 
     return StreamJob(versions, apply, summary.read, f"{path}_checkpoint")

@@ -1,5 +1,7 @@
 """Every job that has a SQL definition gives the same rows as DuckDB does for that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartload.jobs import batch_jobs
@@ -8,11 +10,28 @@ from tests.support import DEFINITIONS, assert_matches_sql
 JOBS = batch_jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, stores):
+    """The selected comparisons, run a few at a time, since one alone leaves most cores idle."""
+
+    def compare(name: str, store: str) -> None:
+        folder = stores[store]
+        assert_matches_sql(JOBS[name](spark, folder), folder, DEFINITIONS.statement(name))
+
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["store"])
+        for test in request.session.items
+        if test.function is test_job_matches_its_definition
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("store", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
-def test_job_matches_its_definition(spark, stores, name, store):
-    folder = stores[store]
-    assert_matches_sql(JOBS[name](spark, folder), folder, DEFINITIONS.statement(name))
+def test_job_matches_its_definition(comparisons, name, store):
+    comparisons[name, store].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINITIONS])
