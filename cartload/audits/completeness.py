@@ -54,6 +54,7 @@ def lookback_window_audit(spark: SparkSession, input_dir: str) -> DataFrame:
             records("is_kept AND first_run < batch_id").alias("seen_before"),
         )
     )
+    # This window is over the runs alone.
     previous_start = F.lag(F.unix_seconds("as_of")).over(Window.orderBy("batch_id"))
     return (
         read_runs(feeds)
@@ -144,7 +145,7 @@ def order_number_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def broken_references_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For each of the `LINKS` between feeds: how many ids it names, and how many never came."""
+    """For each kind of link between feeds: how many ids it names, and how many never came."""
     feeds = Feeds(spark, input_dir)
     variant_ids = F.expr(f"transform(variants, variant -> {read_as('variant.id', 'bigint')})")
     mentions = [

@@ -29,7 +29,7 @@ _OWNERSHIP = ["customer_id", "product_id"]
 
 
 def product_recommendations(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
-    """For each buyer, the `count` best products that others have bought and they have not."""
+    """For each buyer, the few best products that others have bought and they have not."""
     feeds = Feeds(spark, input_dir)
     cut = days_before(last_run_time(feeds), HOLDOUT_DAYS)
     orders = customer_sales(feeds, product_ids="line_items.product_id")

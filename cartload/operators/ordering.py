@@ -25,6 +25,7 @@ def with_positions(
     """
     weight = F.lit(1) if copies is None else copies
     ranged = _in_ranges(rows, [*keys, *order])
+    # This window sees one row per range.
     of_key = Window.partitionBy(*keys)
     offsets = (
         ranged.groupBy(*keys, "_range")

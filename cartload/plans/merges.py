@@ -1,6 +1,7 @@
 """Tables with one current row per order, product or payment, kept by merging deliveries in.
 
-A merge writes only what changed. Deliveries may be merged in any order and any number of times.
+A merge writes only what changed. Deliveries may be merged in any order and any number of times;
+the `*_current_merge` jobs merge those that their table has not had yet, and return the table.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,8 +16,9 @@ from cartload.operators.joins import lookup
 from cartload.operators.versions import latest, newer_than
 from cartload.schemas import TABLE_COLUMNS, struct_of, table_schema
 from cartload.session import materialized, table_path
-from cartload.sinks.keyed import KeyedTable
-from cartload.sources.feeds import Feeds, batch_ids_of
+from cartload.sinks.keyed import KeyedTable, read_table
+from cartload.sinks.table import last_commit
+from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
 from cartload.tables import products
 from cartload.tables.order_versions import (
     ORDER_VERSION,
@@ -198,9 +200,13 @@ def _merge_order_children(
 def _catch_up(
     merge: Callable[[Feeds, str], KeyedTable], feeds: Feeds, sources: Sequence[str], path: str
 ) -> DataFrame:
+    merged = last_commit(feeds.spark, path).progress.get("merged", [])
     delivered = reduce(DataFrame.union, (feeds.read(feed).select("batch_id") for feed in sources))
-    batch_ids = batch_ids_of(delivered)
-    table = merge(feeds.only(batch_ids[:DELIVERIES_PER_MERGE]), path)
-    for start in range(DELIVERIES_PER_MERGE, len(batch_ids), DELIVERIES_PER_MERGE):
-        merge(feeds.only(batch_ids[start : start + DELIVERIES_PER_MERGE]), path)
-    return table.read()
+    due = batch_ids_of(delivered.where(~in_batches(merged)))
+    steps = [due[at : at + DELIVERIES_PER_MERGE] for at in range(0, len(due), DELIVERIES_PER_MERGE)]
+    if not merged and not steps:
+        return merge(feeds.only([]), path).read()
+    for step in steps:
+        merged = merged + step
+        merge(feeds.only(step), path).record({"merged": merged})
+    return read_table(feeds.spark, path)

@@ -135,7 +135,7 @@ def inventory_days_of_cover(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_best_selling_skus(
     spark: SparkSession, input_dir: str, min_share: float = 0.005
 ) -> DataFrame:
-    """The SKUs that make up at least `min_share` of all units sold.
+    """The SKUs that make up a large share of all units sold, by default half a percent or more.
 
     Each task adds up its own units per SKU, so the shuffle follows the size of the catalog. That
     is cheap enough to give exact counts where an estimate would do.

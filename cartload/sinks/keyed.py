@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from cartload.operators.joins import lookup
-from cartload.sinks.table import Commit, Table
+from cartload.sinks.table import Commit, Table, last_commit
 
 # A table is compacted after at least, and at most, this many changes.
 MIN_CHANGES = 3
@@ -57,6 +57,10 @@ class KeyedTable:
         if self._needs_compaction():
             self.compact()
 
+    def record(self, progress: Mapping) -> None:
+        """Save the writer's progress without changing any row."""
+        self._log.commit([], progress)
+
     def compact(self) -> None:
         """Rewrite the table without superseded rows, so that reads are plain scans again."""
         self._log.replace(_as_change(self.read(), 0))
@@ -68,7 +72,7 @@ class KeyedTable:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has stored, keyed or not."""
-    stored = Table(spark, path, StructType()).last_commit().schema
+    stored = last_commit(spark, path).schema
     if stored is None:
         raise FileNotFoundError(f"No table at {path}")
     schema = StructType.fromJson(stored)

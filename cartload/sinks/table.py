@@ -32,6 +32,12 @@ class Commit:
     schema: dict | None = None
 
 
+def last_commit(spark: SparkSession, table_path: str) -> Commit:
+    files = Files(spark, table_path)
+    path = files.last_match(f"{table_path}/commits/*.json")
+    return Commit(**json.loads(files.read_text(path))) if path else Commit()
+
+
 class Table:
     """A table at `path` with a fixed schema and one writer at a time.
 
@@ -47,8 +53,7 @@ class Table:
         self._files = Files(spark, path)
 
     def last_commit(self) -> Commit:
-        path = self._files.last_match(f"{self.path}/commits/*.json")
-        return Commit(**json.loads(self._files.read_text(path))) if path else Commit()
+        return last_commit(self.spark, self.path)
 
     def read(self, writes: Sequence[str] | None = None) -> DataFrame:
         """The committed rows, or those of some writes. A table that was never written is empty."""

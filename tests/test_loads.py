@@ -159,6 +159,19 @@ def test_deliveries_merge_in_any_order_and_twice(spark, stores, tmp_path, merge,
     assert_matches_sql(merged, feeds.folder, DEFINITIONS.statement(definition))
 
 
+def test_a_merge_job_takes_only_new_deliveries(spark, make_store, tmp_path):
+    def titles(*pages: dict) -> list[tuple]:
+        folder = make_store(product_pages=pages)
+        return rows_of(merges.products_current_merge(spark, folder, str(tmp_path)), "title")
+
+    first, second = (texts(n, {"products": [{"id": 1, "title": f"v{n}"}]}) for n in (1, 2))
+    assert titles(*first) == [("v1",)]
+    assert titles(*first, *second) == [("v2",)]
+    finished = commits(tmp_path)
+    assert titles(*first, *second) == [("v2",)]
+    assert commits(tmp_path) == finished
+
+
 def test_a_new_version_deletes_lines_even_after_a_crash(spark, make_store, tmp_path, crash_once):
     def version(batch_id: int, *line_ids: int) -> dict:
         lines = [{"id": line_id} for line_id in line_ids]
