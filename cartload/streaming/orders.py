@@ -14,6 +14,7 @@ from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, parse_texts
 from cartload.sources.runs import INCREMENTAL, read_runs
+from cartload.streaming.holding import of_recorded_runs
 from cartload.streaming.jobs import StreamJob, append_once, first_seen, is_applied
 from cartload.streaming.rollups import rollup_job
 from cartload.tables.bulk_orders import IS_DISCOUNT, IS_LINE_ITEM, IS_ORDER
@@ -31,13 +32,18 @@ _ROW_COUNTS = {
 def append_orders(records: DataFrame, output_dir: str, feeds: Feeds) -> StreamJob:
     """The incremental order load as a stream: append each increment to the four order tables.
 
-    The runs and their windows are read from `feeds` anew for every increment, and records of a
-    run that is not recorded by then are dropped. Repeats in the input stay; a restart adds none.
+    The runs and their windows are read from `feeds` anew for every increment. Records of a run
+    that is not recorded by then wait, and join the first increment after it is. Repeats in the
+    input stay; a restart adds none.
     """
     warehouse = Warehouse(records.sparkSession, output_dir)
+    held = Table(warehouse.spark, f"{output_dir}/orders_held", records.schema)
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        with cached(selected_orders(increment, read_runs(feeds, INCREMENTAL))) as changed:
+        with cached(increment) as arrived:
+            runs = read_runs(feeds)
+            ready = of_recorded_runs(arrived, epoch, runs, held)
+            changed = selected_orders(ready, runs.where(F.col("run_mode") == INCREMENTAL))
 
             def append(table: str) -> None:
                 append_once(warehouse.table(table), BUILDERS[table](changed), epoch)

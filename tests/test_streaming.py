@@ -57,6 +57,24 @@ def test_orders_are_appended_for_runs_that_are_recorded_later(inbox):
     assert found == [(1, 2, 4, 0), (2, 1, 2, 0)]
 
 
+def test_orders_that_come_before_their_run_wait_for_it_even_across_a_crash(inbox, crash_once):
+    def deliver(*delivered: int, recorded: tuple[int, ...] = ()) -> list[tuple]:
+        record = {"id": 1, "updated_at": time("10:00:00"), "line_items": [{"id": 1}]}
+        return inbox.result(
+            "append_orders",
+            *("batch_id", "order_rows", "line_item_rows"),
+            load_runs=[run(batch_id, "incremental", "2024-03-02") for batch_id in recorded],
+            paged_orders=[{**record, "batch_id": batch_id} for batch_id in delivered],
+        )
+
+    assert deliver(1, 2) == []
+    crash_once("line_items")
+    with pytest.raises(StreamingQueryException):
+        deliver(2, 3, recorded=(1,))
+    assert deliver(4, recorded=(2, 3)) == [(1, 1, 1), (2, 2, 2), (3, 1, 1)]
+    assert deliver(1, recorded=(4,)) == [(1, 2, 2), (2, 2, 2), (3, 1, 1), (4, 1, 1)]
+
+
 def test_a_late_customer_version_replaces_nothing(inbox):
     def deliver(email: str, updated_at: str | None) -> list[tuple]:
         record = {"id": 1, "email": email, "updated_at": updated_at}
