@@ -44,16 +44,16 @@ def with_object(rows: DataFrame, text: str, schema: StructType, name: str) -> Da
     # Catalyst copies a plain column's expression into every filter that uses it. The output of
     # a generator is never copied, which keeps it to one parse per row.
     parsed = f"explode(transform({_frames(text, schema)}, frame -> {document}))"
-    return rows.withColumn(name, F.expr(parsed))
+    return rows.selectExpr("*", f"{parsed} AS {name}")
 
 
-def may_escape_keys(text: str) -> Column:
-    """Whether the text might spell a letter of a key as an escape, where no search finds it."""
-    return F.col(text).contains("\\u00") & F.col(text).rlike(_ESCAPED_LETTER)
+def may_escape_keys(text: str) -> str:
+    """SQL for whether the text might spell a key's letter as an escape, which no search finds."""
+    return rf"contains({text}, r'\u00') AND {text} RLIKE r'{_ESCAPED_LETTER}'"
 
 
-def has_key(text: str, document: str, path: str, escaped: str) -> Column:
-    """Whether the object parsed from `text` has the key at the dotted `path`, even holding null.
+def has_key(text: str, document: str, path: str, escaped: str) -> str:
+    """SQL for whether the object parsed from `text` has the key at a dotted `path`, even as null.
 
     `escaped` is a column of `may_escape_keys`. The first condition needs only the raw text, so a
     filter on the result skips the parse of texts that cannot have the key. Keys are listed only
@@ -63,9 +63,7 @@ def has_key(text: str, document: str, path: str, escaped: str) -> Column:
     holder = f"get_json_object({text}, '$.{parent}')" if parent else text
     may_have = f"""({escaped} OR contains({text}, '{key}"'))"""
     listed = f"array_contains(json_object_keys({holder}), '{key}') IS TRUE"
-    return F.expr(
-        f"{may_have} AND {document} IS NOT NULL AND ({document}.{path} IS NOT NULL OR {listed})"
-    )
+    return f"{may_have} AND {document} IS NOT NULL AND ({document}.{path} IS NOT NULL OR {listed})"
 
 
 def quote_numbers(text: Column) -> Column:

@@ -25,3 +25,9 @@ def json_array(values: str) -> str:
 def first_filled(preferred: str, fallback: str) -> str:
     """The preferred text unless it is null or empty, else the fallback as it is."""
     return f"if({preferred} != '', {preferred}, {fallback})"
+
+
+def text_literal(text: str) -> str:
+    """Any text, such as a key from a settings file, as a SQL constant."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

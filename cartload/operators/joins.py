@@ -22,11 +22,13 @@ def lookup(
     Null matches null; filter the dimension where it must not. Adaptive execution splits a skewed
     join partition only if both sides come straight from a shuffle, and a dimension that was just
     aggregated on the join keys does not. Null-safe keys hash differently from plain ones, which
-    gives each side a shuffle of its own and so keeps the split possible.
+    gives each side a shuffle of its own and so keeps the split possible. Only `batch_id`, which
+    is never null, is compared plainly, so that a filter on runs reaches the scans of both sides.
     """
     renamed = dimension.withColumnsRenamed({key: f"_key_{key}" for key in keys})
-    same_keys = F.expr(" AND ".join(f"{key} <=> _key_{key}" for key in keys))
-    return rows.join(renamed, same_keys, how).drop(*(f"_key_{key}" for key in keys))
+    matches = (f"{key} {'=' if key == 'batch_id' else '<=>'} _key_{key}" for key in keys)
+    joined = rows.join(renamed, F.expr(" AND ".join(matches)), how)
+    return joined.drop(*(f"_key_{key}" for key in keys))
 
 
 def tiled_join(

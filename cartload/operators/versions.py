@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.operators.joins import lookup
-
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the `version` columns, null being lowest.
@@ -26,12 +24,13 @@ def newer_than(
     version: Sequence[str],
     replaced: Sequence[str] = (),
 ) -> DataFrame:
-    """Per key, the latest incoming row if it is new or beats the key's one stored row.
+    """Per non-null key, the latest incoming row if it is new or beats the key's one stored row.
 
     If columns are named in `replaced`, a struct of that name has their values in the stored row.
+    Neither side of the join repeats a key, so it reuses the shuffle that picked the latest rows.
     """
-    stamp = F.struct(*version)
-    former = [F.struct(*replaced).alias("replaced")] if replaced else []
-    held = stored.select(*keys, stamp.alias("_held"), *former)
-    compared = lookup(latest(incoming, keys, version), held, keys, "left")
-    return compared.where(F.isnull("_held") | (stamp > F.col("_held"))).drop("_held")
+    stamp = f"struct({', '.join(version)})"
+    former = [f"struct({', '.join(replaced)}) AS replaced"] if replaced else []
+    held = stored.selectExpr(*keys, f"{stamp} AS _held", *former)
+    compared = latest(incoming, keys, version).join(held, list(keys), "left")
+    return compared.where(f"_held IS NULL OR {stamp} > _held").drop("_held")

@@ -9,53 +9,52 @@ not, so that one can see what the table is missing. Otherwise it is the stored t
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.plans.store import ALL_MODES, StoreLoad, run_modes_of
-from cartload.sinks.warehouse import Warehouse
+from cartload.sinks.warehouse import SUPERSEDED, WRITTEN, Warehouse
 from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
 from cartload.sources.runs import BACKFILL, INCREMENTAL
-from cartload.tables.bulk_orders import IS_ORDER
-from cartload.tables.catalog import complete_snapshots
+from cartload.tables.catalog import newest_snapshot
 
 
 def orders_backfill_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace `orders` with the newest complete bulk export; return the rows of every export."""
-    return _built(_export_load(spark, input_dir, "orders", "bulk_orders"), output_dir)
+    return _replaced(_export_load(spark, input_dir, "orders", "bulk_orders"), output_dir)
 
 
 def line_items_backfill_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace `line_items` from the newest complete bulk export; return every export's rows."""
-    return _built(_export_load(spark, input_dir, "line_items", "bulk_orders"), output_dir)
+    return _replaced(_export_load(spark, input_dir, "line_items", "bulk_orders"), output_dir)
 
 
 def discounts_backfill_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace `discounts` from the newest complete bulk export; return every export's rows."""
-    return _built(_export_load(spark, input_dir, "discounts", "bulk_orders"), output_dir)
+    return _replaced(_export_load(spark, input_dir, "discounts", "bulk_orders"), output_dir)
 
 
 def refunds_backfill_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace `refunds` from the newest complete refund export; return every export's rows."""
-    return _built(_export_load(spark, input_dir, "refunds", "bulk_refunds"), output_dir)
+    return _replaced(_export_load(spark, input_dir, "refunds", "bulk_refunds"), output_dir)
 
 
 def transactions_backfill_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace `transactions` with the payments of all listed orders; return every backfill's."""
-    return _built(_run_load(spark, input_dir, "transactions", BACKFILL), output_dir)
+    return _replaced(_run_load(spark, input_dir, "transactions", BACKFILL), output_dir)
 
 
 def transactions_incremental_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append all payments of recently changed orders to `transactions`; return every run's."""
-    return _built(_run_load(spark, input_dir, "transactions", INCREMENTAL), output_dir)
+    return _appended(_run_load(spark, input_dir, "transactions", INCREMENTAL), output_dir)
 
 
 def discount_catalog_load(
@@ -63,7 +62,7 @@ def discount_catalog_load(
 ) -> DataFrame:
     """Replace `discount_catalog` with the newest complete snapshot, and return the table."""
     feeds = Feeds(spark, input_dir)
-    newest = dict.fromkeys(complete_snapshots(feeds)[-1:], BACKFILL)
+    newest = dict.fromkeys(newest_snapshot(feeds), BACKFILL)
     return _stored(StoreLoad(feeds, newest, ["discount_catalog"]), output_dir)
 
 
@@ -102,19 +101,19 @@ def customers_load(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def products_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the products of backfills and daily runs to `products`; return every run's rows."""
-    return _built(_run_load(spark, input_dir, "products", ALL_MODES), output_dir)
+    return _appended(_run_load(spark, input_dir, "products", ALL_MODES), output_dir)
 
 
 def variants_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the variants of each loaded product to `variants`; return every run's rows."""
-    return _built(_run_load(spark, input_dir, "variants", ALL_MODES), output_dir)
+    return _appended(_run_load(spark, input_dir, "variants", ALL_MODES), output_dir)
 
 
 def order_attributes_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append recently changed orders' attribution to `order_attributes`; return every run's."""
-    return _built(_run_load(spark, input_dir, "order_attributes", ALL_MODES), output_dir)
+    return _appended(_run_load(spark, input_dir, "order_attributes", ALL_MODES), output_dir)
 
 
 def orders_union_dialects(
@@ -124,11 +123,9 @@ def orders_union_dialects(
 
     The dialects are not reconciled: bulk rows keep their upper-case statuses and JSON tags.
     """
-    feeds = Feeds(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
-    base = feeds.complete_exports("bulk_orders", IS_ORDER)[-1:]
-    StoreLoad(feeds, dict.fromkeys(base, BACKFILL), ["orders"]).run(warehouse)
-    StoreLoad(feeds, run_modes_of(feeds, INCREMENTAL), ["orders"]).run(warehouse)
+    _load_newest(_export_load(spark, input_dir, "orders", "bulk_orders"), warehouse)
+    _run_load(spark, input_dir, "orders", INCREMENTAL).run(warehouse)
     return warehouse.read("orders")
 
 
@@ -143,11 +140,29 @@ def _run_load(spark: SparkSession, input_dir: str, table: str, mode: str) -> Sto
     return StoreLoad(feeds, run_modes_of(feeds, mode), [table])
 
 
-def _built(job: StoreLoad, output_dir: str | None) -> DataFrame:
-    """Run the load. Stored rows are read back; only refused or replaced ones are built again."""
-    (table,) = job.tables
+def _load_newest(backfills: StoreLoad, warehouse: Warehouse) -> None:
+    """Load the last backfill alone. The earlier ones are read only if it is refused or empty."""
+    newest = dict.fromkeys(list(backfills.run_modes)[-1:], BACKFILL)
+    report = StoreLoad(backfills.feeds, newest, backfills.tables).run(warehouse)
+    if not any(load.status in (WRITTEN, SUPERSEDED) for load in report.loads.values()):
+        backfills.run(warehouse)
+
+
+def _replaced(backfills: StoreLoad, output_dir: str | None) -> DataFrame:
+    warehouse = Warehouse(backfills.feeds.spark, output_dir)
+    _load_newest(backfills, warehouse)
+    return _rows_of_all_runs(backfills, warehouse)
+
+
+def _appended(job: StoreLoad, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(job.feeds.spark, output_dir)
     job.run(warehouse)
+    return _rows_of_all_runs(job, warehouse)
+
+
+def _rows_of_all_runs(job: StoreLoad, warehouse: Warehouse) -> DataFrame:
+    """Stored rows are read back; only refused or replaced ones are built from their deliveries."""
+    (table,) = job.tables
     stored_runs = warehouse.stored_runs(table) & job.run_modes.keys()
     rows = warehouse.read(table).where(in_batches(stored_runs))
     if other_runs := job.run_modes.keys() - stored_runs:

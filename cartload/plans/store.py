@@ -92,14 +92,12 @@ class StoreLoad:
 
     def run(self, warehouse: Warehouse, max_tables: int | None = None) -> LoadReport:
         """Finish the open loads; with `max_tables`, stop after writing that many tables."""
-        open_runs = {
-            table: self.run_modes.keys() - warehouse.finished_loads(table).keys()
-            for table in self.tables
-        }
+        finished = {table: warehouse.finished_loads(table).keys() for table in self.tables}
+        open_runs = {table: self.run_modes.keys() - finished[table] for table in self.tables}
         due = [table for table in self.tables if open_runs[table]][:max_tables]
         runs = set().union(*(open_runs[table] for table in due))
         depth = max((self._stage_of(table, run) + 1 for table in due for run in runs), default=0)
-        failures = self._failures(runs, depth)
+        failures = self._failures(runs, depth, finished)
 
         def load(table: str) -> None:
             reached = [run for run in open_runs[table] if self._reaches(table, run, failures)]
@@ -126,11 +124,17 @@ class StoreLoad:
     def _deliveries(self, stage: Stage, runs: Iterable[int]) -> Feeds:
         return self.feeds.only(run for run in runs if self.run_modes[run] in stage.modes)
 
-    def _failures(self, runs: Collection[int], depth: int) -> dict[int, int]:
-        """For each failing run, the first of the first `depth` stages that has a malformed text."""
+    def _failures(
+        self, runs: set[int], depth: int, finished: Mapping[str, Collection[int]]
+    ) -> dict[int, int]:
+        """For each failing run, the first of the first `depth` stages that has a malformed text.
+
+        A delivery that a table has `finished` loading was checked then, and is not read again.
+        """
 
         def refused_runs(stage: Stage) -> list[int]:
-            feeds = self._deliveries(stage, runs)
+            unchecked = runs.difference(*(finished.get(table, ()) for table in stage.builders))
+            feeds = self._deliveries(stage, unchecked)
             if stage.feed not in TEXT_FEEDS or not feeds.batch_ids:
                 return []
             return batch_ids_of(malformed_texts(feeds.spread(stage.feed), stage.feed))

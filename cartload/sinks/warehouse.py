@@ -89,17 +89,28 @@ def _write_survivors(
 ) -> tuple[list[str], dict[int, int]]:
     """Write the rows that no later run replaces.
 
-    Returns the write, unless it is empty, and the number of rows of each run that has any.
+    Returns the writes that are not empty, and the number of rows of each run that has any. The
+    runs before the last replacing one are only counted, unless that one turns out to be empty.
     """
-    # Only where one of the runs may replace another must rows be counted before the write.
-    contested = [run for run in runs if replacing and run <= max(replacing)]
-    counts = _rows_by_run(rows.where(in_batches(contested))) if len(contested) > 1 else {}
-    if bases := counts.keys() & set(replacing):
-        runs = [run for run in runs if run >= max(bases)]
-    write = table.write(rows.where(in_batches(runs)))
-    if not counts.keys() >= set(runs):
-        counts.update(_rows_by_run(table.read([write])))
-    return [write] if counts else [], counts
+    writes = []
+
+    def write(kept: Collection[int]) -> dict[int, int]:
+        name = table.write(rows.where(in_batches(kept)))
+        written = _rows_by_run(table.read([name]))
+        writes.extend([name] if written else [])
+        return written
+
+    def since_last_replacement(among: Collection[int]) -> set[int]:
+        base = max((run for run in among if run in replacing), default=None)
+        return {run for run in among if base is None or run >= base}
+
+    expected = since_last_replacement(runs)
+    counts = write(expected) if expected else {}
+    if earlier := set(runs) - expected:
+        counts |= _rows_by_run(rows.where(in_batches(earlier)))
+    if spared := since_last_replacement(counts) - expected:
+        write(spared)
+    return writes, counts
 
 
 def _superseded(runs: Iterable[int], finished: Mapping[int, Load]) -> set[int]:

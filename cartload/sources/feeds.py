@@ -15,6 +15,7 @@ from cartload.sources.schemas import FEED_SCHEMAS, TEXT_FEEDS
 # Jobs keep a few values per run in memory. This many runs are 27 years of ten runs a day.
 MAX_RUNS = 100_000
 
+_FIRST_LOOK_EXPORTS = 3
 _ROW_GROUP_BYTES = 128 * 2**20
 _TINY_BYTES = 200 * 2**10
 
@@ -56,6 +57,16 @@ class Feeds:
         verdicts = collect_by_run(self.parsed(feed, "id").groupBy("batch_id").agg(complete))
         return [batch_id for batch_id, is_complete in verdicts.items() if is_complete]
 
+    def newest_complete_export(self, feed: str, is_row: str) -> list[int]:
+        """The last of `complete_exports`, if any, without parsing the feed's whole history."""
+        delivered = batch_ids_of(self.read(feed))
+        count = _FIRST_LOOK_EXPORTS
+        while delivered:
+            if complete := self.only(delivered[-count:]).complete_exports(feed, is_row):
+                return complete[-1:]
+            delivered, count = delivered[:-count], 4 * count
+        return []
+
     def parsed(self, feed: str, *fields: str) -> DataFrame:
         """A text feed with its JSON decoded; see `parse_texts`."""
         return parse_texts(self.spread(feed), feed, *fields)
@@ -75,19 +86,14 @@ def parse_texts(rows: DataFrame, feed: str, *fields: str) -> DataFrame:
         prefix = f"{declared.array}." if declared.array else ""
         paths = [*(prefix + field for field in fields), *declared.key_flags.values()]
         schema = _narrowed(schema, [path.split(".") for path in paths])
-    flags = {
-        flag: has_key(text, "_record", key, "_escaped") for flag, key in declared.key_flags.items()
-    }
-    return (
-        with_object(rows.withColumn("_escaped", may_escape_keys(text)), text, schema, "_record")
-        .withColumns(flags)
-        .selectExpr(
-            *(column for column in rows.columns if column != text),
-            "_record IS NOT NULL AS well_formed",
-            f"_record IS NULL AND coalesce({text}, '') != '' AS malformed",
-            *flags,
-            *(f"_record.{name}" for name in schema.names),
-        )
+    flags = declared.key_flags.items()
+    marked = rows.selectExpr("*", f"{may_escape_keys(text)} AS _escaped")
+    return with_object(marked, text, schema, "_record").selectExpr(
+        *(column for column in rows.columns if column != text),
+        "_record IS NOT NULL AS well_formed",
+        f"_record IS NULL AND coalesce({text}, '') != '' AS malformed",
+        *(f"{has_key(text, '_record', key, '_escaped')} AS {flag}" for flag, key in flags),
+        *(f"_record.{name}" for name in schema.names),
     )
 
 

@@ -14,8 +14,9 @@ from cartload.sources.schemas import PAGED_FEEDS, TEXT_FEEDS
 
 
 def land_texts(feeds: Feeds, folder: str, names: Iterable[str] = tuple(TEXT_FEEDS)) -> None:
-    """Write the text feeds to the new `<folder>/feed=<feed>/batch_id=<run>/`, without a shuffle.
+    """Write the text feeds to the new `<folder>/feed=<feed>/batch_id=<run>/`.
 
+    A small delivery becomes one file and a large one is split, wherever in the feed its rows lie.
     Each text is wrapped in a JSON line with its `seq`, so that one that is null, empty or spans
     several lines comes back as it was.
     """
@@ -25,7 +26,8 @@ def land_texts(feeds: Feeds, folder: str, names: Iterable[str] = tuple(TEXT_FEED
         .select(F.lit(name).alias("feed"), "batch_id", "seq", "text")
         for name in names
     )
-    reduce(DataFrame.union, texts).write.partitionBy("feed", "batch_id").json(folder)
+    by_delivery = reduce(DataFrame.union, texts).hint("rebalance", "feed", "batch_id")
+    by_delivery.write.partitionBy("feed", "batch_id").json(folder)
 
 
 def read_landed_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,12 @@ of a repeated key wins even if it is null, and a broken context just supplies no
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cartload.functions.documents import quote_numbers, with_object
-from cartload.functions.fields import first_filled
+from cartload.functions.fields import first_filled, text_literal
 from cartload.functions.values import instant
 from cartload.operators.conform import conform
 from cartload.schemas import table_schema
@@ -86,12 +86,12 @@ def with_attributes(
     if merged:
         # One loop over two arrays. A condition per column would make the generated method too
         # long for the JVM to compile.
+        flat = ", ".join(values[column] for column in merged)
         embedded = ", ".join(f"context.{paths[column]}" for column in merged)
-        chosen = f"zip_with(_flat, array({embedded}), (a, b) -> {first_filled('a', 'b')})"
-        bags = bags.withColumn("_flat", F.array(*map(values.get, merged)))
-        bags = bags.withColumn("_chosen", F.expr(chosen))
-        values.update({column: F.expr(f"_chosen[{place}]") for place, column in enumerate(merged)})
-    return bags.withColumns(values)
+        chosen = f"zip_with(array({flat}), array({embedded}), (a, b) -> {first_filled('a', 'b')})"
+        bags = bags.selectExpr("*", f"{chosen} AS _chosen")
+        values.update({column: f"_chosen[{place}]" for place, column in enumerate(merged)})
+    return bags.selectExpr("*", *(f"{value} AS {column}" for column, value in values.items()))
 
 
 def with_context(orders: DataFrame, paths: Sequence[str], context_key: str = "ctx") -> DataFrame:
@@ -100,28 +100,25 @@ def with_context(orders: DataFrame, paths: Sequence[str], context_key: str = "ct
     The context is null unless its text is one complete JSON object. Numbers stay as written,
     because analytics ids such as `1608610563.10` only look like numbers.
     """
-    bags = orders.withColumn("_bag", _bag())
+    bags = orders.selectExpr("*", f"{_bag()} AS _bag")
     if not paths:
         return bags
-    texts = bags.withColumn("_context_text", quote_numbers(flat_value(context_key)))
+    texts = bags.withColumn("_context_text", quote_numbers(F.expr(flat_value(context_key))))
     return with_object(texts, "_context_text", _context_schema(paths), "context")
 
 
-def flat_value(key: str) -> Column:
-    """The value of the bag's last entry with that key, after `with_context`."""
-    return F.col("_bag")[key]
+def flat_value(key: str) -> str:
+    """SQL for the value of the bag's last entry with that key, after `with_context`."""
+    return f"_bag[{text_literal(key)}]"
 
 
-def _bag() -> Column:
-    """The entries as a map, in order of first appearance. Most bags need no cleaning for that."""
-    entries = F.col("customAttributes")
-    keys = F.array_except(entries["key"], F.array(F.lit(""), F.lit(None)))
-
-    def last_entry(key: Column) -> Column:
-        return F.element_at(entries, -F.array_position(F.reverse(entries["key"]), key).cast("int"))
-
-    is_clean = F.size(keys) == F.size(entries)
-    return F.map_from_entries(F.when(is_clean, entries).otherwise(F.transform(keys, last_entry)))
+def _bag() -> str:
+    """SQL for the entries as a map, in order of first appearance. Most bags need no cleaning."""
+    keys = "array_except(customAttributes.key, array('', NULL))"
+    from_end = "int(array_position(reverse(customAttributes.key), wanted))"
+    last_entries = f"transform({keys}, wanted -> element_at(customAttributes, -{from_end}))"
+    is_clean = f"size({keys}) = size(customAttributes)"
+    return f"map_from_entries(if({is_clean}, customAttributes, {last_entries}))"
 
 
 def _context_schema(paths: Sequence[str]) -> StructType:

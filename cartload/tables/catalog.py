@@ -85,3 +85,8 @@ def discount_catalog(export: DataFrame) -> DataFrame:
 def complete_snapshots(feeds: Feeds) -> list[int]:
     """The runs whose discount export has a definition and no malformed line, ascending."""
     return feeds.complete_exports("bulk_discounts", IS_DEFINITION)
+
+
+def newest_snapshot(feeds: Feeds) -> list[int]:
+    """The last of `complete_snapshots`, if there is one."""
+    return feeds.newest_complete_export("bulk_discounts", IS_DEFINITION)

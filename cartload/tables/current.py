@@ -14,7 +14,7 @@ from cartload.functions.values import instant
 from cartload.operators.versions import latest
 from cartload.sources.feeds import Feeds
 from cartload.tables import attributes
-from cartload.tables.catalog import complete_snapshots, discount_catalog
+from cartload.tables.catalog import discount_catalog, newest_snapshot
 from cartload.tables.products import product_records
 from cartload.tables.transactions import transaction_records
 
@@ -103,7 +103,7 @@ def latest_attributes(feeds: Feeds, *columns: str) -> DataFrame:
 
 def catalog_by_code(feeds: Feeds, *columns: str) -> DataFrame:
     """The newest complete catalog with one row per normalised `code`: the last to arrive."""
-    newest = feeds.only(complete_snapshots(feeds)[-1:])
+    newest = feeds.only(newest_snapshot(feeds))
     rules = discount_catalog(newest.spread("bulk_discounts"))
     coded = rules.select(discount_code("code").alias("code"), "seq", *columns)
     return latest(coded.where("code IS NOT NULL"), ["code"], ["seq"]).drop("seq")

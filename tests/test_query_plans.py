@@ -9,6 +9,7 @@ from cartload.sources.feeds import Feeds, parse_texts
 from cartload.tables import attributes, bulk_orders, paged_orders, products
 from cartload.tables.current import sales, sold_lines
 from cartload.tables.customers import customers
+from cartload.tables.transactions import transactions
 from tests.support import executed_plan
 
 
@@ -60,6 +61,12 @@ def test_versions_are_reduced_before_their_only_shuffle(feeds):
     assert "partial_max_by" in below_shuffle
 
 
+def test_a_filter_on_runs_reaches_both_sides_of_a_lookup(feeds):
+    built = transactions(feeds.read("order_transactions"), feeds.read("paged_orders"))
+    scans = re.findall("FileScan .*", executed_plan(built.where("batch_id IN (3, 4)")))
+    assert len(scans) == 2 and all("In(batch_id, [3,4])" in scan for scan in scans)
+
+
 def test_best_products_are_cut_before_the_shuffle_by_month(spark, stores):
     plan = executed_plan(top_products_per_month(spark, stores["sample"]))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
