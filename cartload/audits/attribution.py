@@ -7,7 +7,7 @@ from cartload.functions.text import filled
 from cartload.functions.values import count_sum
 from cartload.operators.nesting import unnest
 from cartload.sources.feeds import Feeds
-from cartload.tables.attributes import ATTRIBUTE_LAYOUT, flat_value, with_context
+from cartload.tables.attributes import flat_value, with_context
 from cartload.tables.current import latest_bags
 
 # The attributes that the marketing reports rely on.
@@ -43,20 +43,21 @@ def context_fallback_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Orders are split by the state of their context: `missing`, `valid` or `broken`.
     """
-    layout = {name: ATTRIBUTE_LAYOUT[name] for name in AUDITED_ATTRIBUTES}
-    orders = with_context(
-        latest_bags(Feeds(spark, input_dir), "id"), [path for _, path in layout.values()]
-    )
+    feeds = Feeds(spark, input_dir)
+    context_key = feeds.settings.attribute_layout["ctx"].key
+    layout = {name: feeds.settings.attribute_layout[name] for name in AUDITED_ATTRIBUTES}
+    paths = [path for _, path in layout.values() if path] or ["ctx_id"]
+    orders = with_context(latest_bags(feeds, "id"), paths, context_key)
     state = (
         F.when(F.isnotnull("context"), "valid")
-        .when(F.expr(flat_value("ctx")) != "", "broken")
+        .when(F.expr(flat_value(context_key)) != "", "broken")
         .otherwise("missing")
     )
     readings = (
         F.struct(
             F.lit(name).alias("attribute"),
             filled(F.expr(flat_value(key))).alias("flat"),
-            filled(f"context.{path}").alias("embedded"),
+            filled(f"context.{path}" if path else F.lit("")).alias("embedded"),
         )
         for name, (key, path) in layout.items()
     )

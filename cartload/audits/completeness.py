@@ -10,8 +10,9 @@ from cartload.functions.values import count_sum, instant, read_as, whole
 from cartload.operators.joins import lookup
 from cartload.operators.ordering import gaps
 from cartload.operators.timelines import carry
+from cartload.settings import INCREMENTAL
 from cartload.sources.feeds import Feeds
-from cartload.sources.runs import INCREMENTAL, read_runs
+from cartload.sources.runs import read_runs
 from cartload.tables.products import product_records
 from cartload.tables.transactions import transaction_records
 

@@ -48,21 +48,6 @@ def order_total_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame
 def payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The money charged and refunded for each order, set against what the order is now worth."""
     feeds = Feeds(spark, input_dir)
-
-    def moved(*kinds: str) -> Column:
-        return F.when(F.col("kind").isin(*kinds), cents("amount"))
-
-    payments = (
-        latest_transactions(feeds, "kind", "status", "amount")
-        .where("status = 'success'")
-        .select(
-            F.col("request_order_id").alias("order_id"),
-            moved("sale", "capture").alias("charged"),
-            moved("refund").alias("refunded"),
-        )
-        .groupBy("order_id")
-        .agg(money_sum("charged").alias("charged"), money_sum("refunded").alias("refunded"))
-    )
     balance = F.col("balance")
     verdict = (
         F.when(balance == 0, "settled")
@@ -72,7 +57,7 @@ def payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     return (
         latest_orders(feeds, expected=cents("current_total_price"))
-        .join(payments, "order_id", "left")
+        .join(_money_moved(feeds), "order_id", "left")
         .fillna(0, ["charged", "refunded"])
         .selectExpr(
             "order_id",
@@ -85,6 +70,34 @@ def payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def refund_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each refunded order, the money paid back set against what its refund lines explain.
+
+    The `refunds` table holds lines only, so a refund without any, as for shipping or goodwill,
+    leaves no trace in it. `unexplained` is what a sum over that table would miss; it is negative
+    where lines were refunded that no successful payment covers.
+    """
+    feeds = Feeds(spark, input_dir)
+    amounts = (read_as(f"line.{field}", MONEY) for field in ("subtotal", "total_tax"))
+    line_total = " + ".join(f"coalesce({amount}, 0)" for amount in amounts)
+    itemised = f"""aggregate(flatten(array_compact(lines)), CAST(0 AS {MONEY}),
+        (total, line) -> try_cast(total + {line_total} AS {MONEY}))"""
+    orders = latest_orders(feeds, lines=F.coalesce("refunds.refund_line_items", F.array()))
+    return (
+        orders.join(_money_moved(feeds), "order_id", "left")
+        .fillna(0, ["refunded"])
+        .where("size(lines) > 0 OR refunded != 0")
+        .selectExpr(
+            "order_id",
+            "size(lines) AS refunds",
+            "size(lines) - size(filter(lines, own -> size(own) > 0)) AS refunds_without_lines",
+            f"{itemised} AS itemised",
+            "refunded AS paid_back",
+        )
+        .withColumn("unexplained", F.expr("paid_back - itemised").try_cast(MONEY))
+    )
+
+
 def discount_rule_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sales that redeemed a code against its rule in the current catalog, one row per breach.
 
@@ -128,6 +141,25 @@ def discount_rule_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
     return single.union(repeated).union(excess)
 
 
+def _money_moved(feeds: Feeds) -> DataFrame:
+    """Per `order_id`, what its successful transactions have `charged` and `refunded`."""
+
+    def moved(*kinds: str) -> Column:
+        return F.when(F.col("kind").isin(*kinds), cents("amount"))
+
+    return (
+        latest_transactions(feeds, "kind", "status", "amount")
+        .where("status = 'success'")
+        .select(
+            F.col("request_order_id").alias("order_id"),
+            moved("sale", "capture").alias("charged"),
+            moved("refund").alias("refunded"),
+        )
+        .groupBy("order_id")
+        .agg(money_sum("charged").alias("charged"), money_sum("refunded").alias("refunded"))
+    )
+
+
 def _repeat_uses(uses: DataFrame) -> DataFrame:
     key, turn = ["code", "customer_id"], F.struct("created_at", "order_id")
     restricted = uses.where("applies_once_per_customer AND customer_id IS NOT NULL")

@@ -5,17 +5,19 @@ import inspect
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from cartload.jobs import STREAM_JOBS, batch_jobs, stream_job, takes
-from cartload.plans.store import ALL_MODES, LoadSettings, run_store
+from cartload.plans.store import ALL_MODES, run_store
 from cartload.schemas import TABLES
 from cartload.session import build_session
+from cartload.settings import INCREMENTAL, MODES, read_settings
 from cartload.sinks.keyed import read_table
 from cartload.sinks.table import store
+from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
 from cartload.sources.ingest import ingest_run
-from cartload.sources.runs import INCREMENTAL, LOOKBACK_HOURS, MODES
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,14 +35,12 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> int:
     """Load the runs that are due into the warehouse."""
+    spark = build_session()
+    settings = read_settings(spark, options.input)
+    if options.lookback_hours is not None:
+        settings = replace(settings, lookback_hours=options.lookback_hours)
     report = run_store(
-        build_session(),
-        options.input,
-        options.output,
-        options.mode,
-        options.runs,
-        options.tables,
-        LoadSettings(lookback_hours=options.lookback_hours),
+        spark, options.input, options.output, options.mode, options.runs, options.tables, settings
     )
     for table in options.tables:
         loads = [load for (_, name), load in report.loads.items() if name == table]
@@ -50,6 +50,19 @@ def _load(options: argparse.Namespace) -> int:
     return 1 if report.failed_runs else 0
 
 
+def _status(options: argparse.Namespace) -> None:
+    """Show how far each warehouse table is loaded."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    for table in TABLES:
+        if options.obsolete:
+            for folder in warehouse.table(table).obsolete_folders():
+                print(folder)
+        else:
+            runs = warehouse.finished_loads(table)
+            reach = f"up to run {max(runs)}" if runs else "no finished loads"
+            print(f"{table}: {warehouse.read(table).count()} rows, {reach}")
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a batch job, show its result and, with --output, store it under results/."""
     job = batch_jobs()[options.job]
@@ -91,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(command: Callable[[argparse.Namespace], int | None]) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        if command not in (_export, _jobs):
+        if command not in (_status, _export, _jobs):
             subparser.add_argument("--input", required=True, help="folder of the feeds")
         return subparser
 
@@ -106,7 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mode", choices=(*MODES, ALL_MODES), default=INCREMENTAL)
     load.add_argument("--runs", type=int, nargs="+", help="batch_ids; all of the mode by default")
     load.add_argument("--tables", choices=TABLES, nargs="+", default=TABLES)
-    load.add_argument("--lookback-hours", type=int, default=LOOKBACK_HOURS)
+    load.add_argument("--lookback-hours", type=int, help="instead of the store's setting")
+
+    status = add(_status)
+    status.add_argument("warehouse", help="folder of the warehouse")
+    status.add_argument("--obsolete", action="store_true", help="list folders that no table uses")
 
     run = add(_run)
     run.add_argument("job", choices=batch_jobs(), metavar="job")

@@ -9,9 +9,9 @@ not, so that one can see what the table is missing. Otherwise it is the stored t
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.plans.store import ALL_MODES, StoreLoad, run_modes_of
+from cartload.settings import BACKFILL, INCREMENTAL
 from cartload.sinks.warehouse import SUPERSEDED, WRITTEN, Warehouse
 from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
-from cartload.sources.runs import BACKFILL, INCREMENTAL
 from cartload.tables.catalog import newest_snapshot
 
 

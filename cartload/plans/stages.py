@@ -6,19 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cartload.functions.values import instant
+from cartload.settings import BACKFILL, INCREMENTAL, MODES
 from cartload.sources.feeds import Feeds, parse_texts
-from cartload.sources.runs import BACKFILL, INCREMENTAL, MODES, in_window
+from cartload.sources.runs import in_window
 from cartload.tables import attributes, bulk_orders, paged_orders, products
 from cartload.tables.catalog import discount_catalog
 from cartload.tables.customers import customers
 from cartload.tables.transactions import transactions
 
-# The tables that a run replaces. It appends to all others.
-REPLACED_TABLES = {
-    BACKFILL: ("orders", "line_items", "discounts", "refunds", "transactions", "discount_catalog"),
-    INCREMENTAL: ("discount_catalog",),
-}
-
 
 @dataclass(frozen=True)
 class StageInput:
@@ -27,7 +22,6 @@ class StageInput:
     deliveries: DataFrame
     runs: DataFrame
     feeds: Feeds
-    attribute_layout: attributes.Layout
 
 
 Builder = Callable[[StageInput], DataFrame]
@@ -68,7 +62,7 @@ def _transactions(given: StageInput) -> DataFrame:
 def _order_attributes(given: StageInput) -> DataFrame:
     lines = parse_texts(given.deliveries, "bulk_attributes")
     changed = attributes.recently_changed(lines, given.runs)
-    return attributes.order_attributes(changed, given.attribute_layout)
+    return attributes.order_attributes(changed, given.feeds.settings.attribute_layout)
 
 
 STAGES = (

@@ -11,21 +11,21 @@ retries the ones that failed.
 
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.plans.stages import REPLACED_TABLES, STAGES, Stage, StageInput
+from cartload.plans.stages import STAGES, Stage, StageInput
 from cartload.schemas import ID_COLUMNS, TABLES, table_schema
 from cartload.session import in_parallel
+from cartload.settings import BACKFILL, INCREMENTAL, MODES, Settings, refuse_unknown
 from cartload.sinks.warehouse import Load, Warehouse
 from cartload.sources.feeds import Feeds, batch_ids_of, collect_by_run, in_batches, malformed_texts
-from cartload.sources.runs import BACKFILL, INCREMENTAL, LOOKBACK_HOURS, MODES, read_runs
+from cartload.sources.runs import read_runs
 from cartload.sources.schemas import TEXT_FEEDS
-from cartload.tables.attributes import ATTRIBUTE_LAYOUT, Layout
 
 logger = logging.getLogger(__name__)
 
@@ -44,15 +44,6 @@ _REPORT_SCHEMA = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class LoadSettings:
-    """What a store may want to change about its loads."""
-
-    lookback_hours: int = LOOKBACK_HOURS
-    replaced_tables: Mapping[str, Collection[str]] = field(default_factory=REPLACED_TABLES.copy)
-    attribute_layout: Layout = field(default_factory=ATTRIBUTE_LAYOUT.copy)
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """The outcome per run and table, and for each failed run the feed that was malformed."""
@@ -75,19 +66,11 @@ class StoreLoad:
     does not hold up a table that is loaded alone.
     """
 
-    def __init__(
-        self,
-        feeds: Feeds,
-        run_modes: Mapping[int, str],
-        tables: Sequence[str] = TABLES,
-        settings: LoadSettings | None = None,
-    ):
-        if unknown := set(tables) - set(TABLES):
-            raise ValueError(f"Unknown tables: {sorted(unknown)}")
+    def __init__(self, feeds: Feeds, run_modes: Mapping[int, str], tables: Sequence[str] = TABLES):
+        refuse_unknown("tables", tables, TABLES)
         self.feeds = feeds
         self.run_modes = dict(sorted(run_modes.items()))
         self.tables = list(dict.fromkeys(tables))
-        self.settings = settings or LoadSettings()
         self.stages = [stage for stage in STAGES if stage.builders.keys() & set(tables)]
 
     def run(self, warehouse: Warehouse, max_tables: int | None = None) -> LoadReport:
@@ -101,7 +84,7 @@ class StoreLoad:
 
         def load(table: str) -> None:
             reached = [run for run in open_runs[table] if self._reaches(table, run, failures)]
-            replaced = self.settings.replaced_tables
+            replaced = self.feeds.settings.replaced_tables
             replacing = {run for run in reached if table in replaced[self.run_modes[run]]}
             if reached:
                 warehouse.load(table, self.build(table, reached), reached, replacing)
@@ -115,9 +98,7 @@ class StoreLoad:
         for position in sorted({self._stage_of(table, run) for run in runs}):
             stage = self.stages[position]
             feeds = self._deliveries(stage, runs)
-            windows = read_runs(feeds, lookback_hours=self.settings.lookback_hours)
-            layout = self.settings.attribute_layout
-            given = StageInput(feeds.spread(stage.feed), windows, feeds, layout)
+            given = StageInput(feeds.spread(stage.feed), read_runs(feeds), feeds)
             parts.append(stage.builders[table](given).selectExpr(*table_schema(table).names))
         return reduce(DataFrame.union, parts)
 
@@ -197,14 +178,14 @@ def run_store(
     mode: str = INCREMENTAL,
     runs: Iterable[int] | None = None,
     tables: Sequence[str] = TABLES,
-    settings: LoadSettings | None = None,
+    settings: Settings | None = None,
 ) -> LoadReport:
     """Load the feeds in `input_dir` into the warehouse in `output_dir`.
 
     A failed run does not raise, because later runs must go ahead; see `LoadReport.failed_runs`.
     """
-    feeds = Feeds(spark, input_dir)
-    job = StoreLoad(feeds, run_modes_of(feeds, mode, runs), tables, settings)
+    feeds = Feeds(spark, input_dir, settings=settings)
+    job = StoreLoad(feeds, run_modes_of(feeds, mode, runs), tables)
     return job.run(Warehouse(spark, output_dir))
 
 

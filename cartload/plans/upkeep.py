@@ -8,10 +8,11 @@ from cartload.functions.values import instant
 from cartload.operators.joins import lookup
 from cartload.operators.versions import latest
 from cartload.plans.store import run_store
+from cartload.settings import BACKFILL
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, in_batches, malformed_texts
-from cartload.sources.runs import BACKFILL, read_runs
+from cartload.sources.runs import read_runs
 from cartload.tables import bulk_orders
 from cartload.tables.paged_orders import selected_orders
 from cartload.tables.transactions import requested_transactions

@@ -4,18 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.values import cents, money_sum
+from cartload.operators.joins import lookup
+from cartload.operators.versions import latest
 from cartload.sources.feeds import Feeds
-from cartload.tables.catalog import IS_DEFINITION, discount_rules
+from cartload.tables import catalog
 from cartload.tables.current import catalog_by_code, code_uses
 
 
 def discount_rules_decode(spark: SparkSession, input_dir: str) -> DataFrame:
     """The value, target, allocation, audience and minimums of every discount in every snapshot."""
-    definitions = Feeds(spark, input_dir).parsed("bulk_discounts").where(IS_DEFINITION)
-    rules = (rule.alias(name) for name, rule in discount_rules().items())
+    definitions = Feeds(spark, input_dir).parsed("bulk_discounts").where(catalog.IS_DEFINITION)
+    rules = (rule.alias(name) for name, rule in catalog.discount_rules().items())
     return definitions.select("batch_id", F.col("id").alias("discount_id"), *rules)
 
 
+def discount_redeem_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every code of every discount in the newest complete snapshot, with its count of uses.
+
+    The catalog table keeps only each discount's first code, which `in_catalog` marks, and so
+    understates the use of a discount that has several.
+    """
+    feeds = Feeds(spark, input_dir)
+    export = feeds.only(catalog.newest_snapshot(feeds)).spread("bulk_discounts")
+    listed = catalog.discount_catalog(export).selectExpr(
+        "discount_id", "status", "code AS first_code", "seq"
+    )
+    discounts = latest(listed, ["discount_id"], ["seq"])
+    return lookup(catalog.redeem_codes(export), discounts, ["discount_id"]).selectExpr(
+        "discount_id", "code", "status", "times_used", "code <=> first_code AS in_catalog"
+    )
+
+
 def discount_code_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sales of each discount code, including codes nobody used and codes the catalog lacks.
 

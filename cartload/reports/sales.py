@@ -8,7 +8,7 @@ from cartload.functions.text import label
 from cartload.functions.times import utc_day, utc_month
 from cartload.functions.values import MONEY, cents, instant, money_sum, number
 from cartload.sources.feeds import Feeds
-from cartload.tables.current import sales
+from cartload.tables.current import RECORD_VERSION, is_sale, record_versions, sales
 from cartload.tables.order_versions import current_sales, line_items_of
 
 # The reported quantiles, and the reciprocal of the rank error allowed in them.
@@ -79,6 +79,39 @@ def daily_sales_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def sales_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each run changed each month's orders and revenue after refunds, and what they then were.
+
+    Refunds, edits and cancellations keep changing a month long after it was reported. This tells
+    which run did so and by how much, and gives back any figure as it stood after an earlier run.
+    """
+    versions = record_versions(
+        Feeds(spark, input_dir).read("paged_orders"),
+        "order_id",
+        batch_id="batch_id",
+        month=F.when(is_sale(), utc_month(instant("created_at"))),
+        amount=F.coalesce(cents("current_total_price"), F.lit(0)),
+    )
+    # Both windows see one row per run.
+    of_order = Window.partitionBy("order_id").orderBy("batch_id")
+    of_month = Window.partitionBy("month").orderBy("batch_id")
+    known_before = F.max("new").over(of_order.rowsBetween(Window.unboundedPreceding, -1))
+    bookings = "stack(2, new.month, 1, new.amount, old.month, -1, -old.amount)"
+    return (
+        versions.groupBy("order_id", "batch_id")
+        .agg(F.max(F.struct(*RECORD_VERSION, "month", "amount")).alias("new"))
+        .withColumn("old", known_before)
+        .where("old IS NULL OR new > old")
+        .selectExpr("batch_id", f"{bookings} AS (month, orders, amount)")
+        .dropna(subset="month")
+        .groupBy("month", "batch_id")
+        .agg(F.sum("orders").alias("orders_change"), money_sum("amount").alias("revenue_change"))
+        .where("orders_change != 0 OR revenue_change != 0")
+        .withColumn("orders", F.sum("orders_change").over(of_month))
+        .withColumn("revenue", F.sum("revenue_change").over(of_month).cast(MONEY))
+    )
+
+
 def sales_by_geography(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders, buyers and revenue by shipping city, rolled up to province, country and total."""
     places = ["country_code", "province_code", "city"]

@@ -1,7 +1,6 @@
 """The store's feeds: one Parquet table each, holding every delivery as it arrived."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from cartload.files import Files
 from cartload.functions.documents import has_key, may_escape_keys, with_object
 from cartload.schemas import struct_of
+from cartload.settings import Settings, read_settings
 from cartload.sources.schemas import FEED_SCHEMAS, TEXT_FEEDS
 
 # Jobs keep a few values per run in memory. This many runs are 27 years of ten runs a day.
@@ -20,16 +20,26 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _TINY_BYTES = 200 * 2**10
 
 
-@dataclass(frozen=True)
 class Feeds:
-    """The feeds at `<folder>/<feed>.parquet`, optionally narrowed to some runs' deliveries."""
+    """The feeds at `<folder>/<feed>.parquet`, optionally narrowed to some runs' deliveries.
 
-    spark: SparkSession
-    folder: str
-    batch_ids: tuple[int, ...] | None = None
+    The store's `settings` are read from the same folder unless they are given.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        batch_ids: tuple[int, ...] | None = None,
+        settings: Settings | None = None,
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.batch_ids = batch_ids
+        self.settings = settings or read_settings(spark, folder)
 
     def only(self, batch_ids: Iterable[int]) -> "Feeds":
-        return replace(self, batch_ids=tuple(batch_ids))
+        return Feeds(self.spark, self.folder, tuple(batch_ids), self.settings)
 
     def path(self, feed: str) -> str:
         """A Parquet file, a folder of them, or a folder of `batch_id=<run>` folders."""

@@ -22,9 +22,9 @@ from cartload.operators.joins import lookup
 from cartload.operators.ordering import with_positions
 from cartload.schemas import struct_of
 from cartload.session import in_parallel, materialize, new_folder
+from cartload.settings import MODES
 from cartload.sources.feeds import Feeds
 from cartload.sources.landing import page_records
-from cartload.sources.runs import MODES
 from cartload.sources.schemas import FEED_SCHEMAS, PAGED_FEEDS, TEXT_FEEDS
 
 _PAGE_PER_FILE = (*PAGED_FEEDS, "product_pages")

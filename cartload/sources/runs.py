@@ -4,25 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.times import HOUR_SECONDS
+from cartload.settings import BACKFILL, INCREMENTAL
 from cartload.sources.feeds import Feeds
 
-BACKFILL = "backfill"
-INCREMENTAL = "incremental"
-MODES = (BACKFILL, INCREMENTAL)
 
-# A daily run looks back two days, so that one missed run loses nothing.
-LOOKBACK_HOURS = 48
-
-
-def read_runs(
-    feeds: Feeds, mode: str | None = None, lookback_hours: int = LOOKBACK_HOURS
-) -> DataFrame:
+def read_runs(feeds: Feeds, mode: str | None = None) -> DataFrame:
     """The runs of one mode, or all, each with the `cutoff` at which its window opens.
 
     The cutoff comes from the run's recorded start and never from the clock, so that repeating a
     run selects the same records.
     """
-    cutoff = F.timestamp_seconds(F.unix_seconds("as_of") - lookback_hours * HOUR_SECONDS)
+    lookback = feeds.settings.lookback_hours * HOUR_SECONDS
+    cutoff = F.timestamp_seconds(F.unix_seconds("as_of") - lookback)
     runs = feeds.read("load_runs").withColumn("cutoff", cutoff)
     return runs if mode is None else runs.where(F.col("run_mode") == mode)
 

@@ -8,7 +8,7 @@ from cartload.functions.times import utc_day
 from cartload.functions.values import instant
 from cartload.operators.versions import latest
 from cartload.sinks.keyed import KeyedTable
-from cartload.sources.feeds import parse_texts
+from cartload.sources.feeds import Feeds, parse_texts
 from cartload.streaming.jobs import StreamJob
 from cartload.streaming.rollups import rollup_job
 from cartload.tables import attributes
@@ -28,11 +28,12 @@ def upsert_customers(records: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(current, apply, table.read, f"{path}_checkpoint")
 
 
-def campaign_orders(export: DataFrame, output_dir: str) -> StreamJob:
+def campaign_orders(export: DataFrame, output_dir: str, feeds: Feeds) -> StreamJob:
     """Daily orders and visitors per last-touch source and campaign, following corrections."""
     lines = parse_texts(export, "bulk_attributes")
     orders = lines.where(f"{attributes.IS_ORDER} AND id IS NOT NULL")
-    decoded = attributes.with_attributes(orders, ["lt_source", "lt_campaign", "visitor_id"])
+    columns = ["lt_source", "lt_campaign", "visitor_id"]
+    decoded = attributes.with_attributes(orders, columns, feeds.settings.attribute_layout)
     versions = decoded.select(
         F.expr(attributes.ORDER_ID).alias("order_id"),
         "seq",

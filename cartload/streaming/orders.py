@@ -9,11 +9,12 @@ from cartload.functions.times import utc_hour, whole_seconds_between
 from cartload.functions.values import cents, count_sum, instant, money_sum, whole
 from cartload.operators.timelines import periods
 from cartload.session import cached, in_parallel, materialized
+from cartload.settings import INCREMENTAL
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, parse_texts
-from cartload.sources.runs import INCREMENTAL, read_runs
+from cartload.sources.runs import read_runs
 from cartload.streaming.holding import of_recorded_runs
 from cartload.streaming.jobs import StreamJob, append_once, first_seen, is_applied
 from cartload.streaming.rollups import rollup_job

@@ -5,8 +5,7 @@ holds. The flat value wins unless it is missing or empty. Keys are case-sensitiv
 of a repeated key wins even if it is null, and a broken context just supplies nothing.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,45 +16,13 @@ from cartload.functions.fields import first_filled, text_literal
 from cartload.functions.values import instant
 from cartload.operators.conform import conform
 from cartload.schemas import table_schema
+from cartload.settings import ATTRIBUTE_LAYOUT, Layout
 from cartload.sources.runs import selected_by_runs
 
 IS_ORDER = "has_name AND NOT has_parent"
 ORDER_ID = "substring_index(id, '/', -1)"
 
 
-class Attribute(NamedTuple):
-    """Where a column's value is found: its key in the bag and its path in the context, if any."""
-
-    key: str
-    context_path: str | None = None
-
-
-_SESSION_FIELDS = ("ctx_id", "ctx_version", "visitor_id", "session_key", "session_start")
-_CAMPAIGN_FIELDS = ("source", "medium", "campaign", "content", "term", "id")
-
-# The storefront's usual keys, by column. `ft` is the first touch and `lt` the last. A store that
-# names its keys differently passes its own layout; `ctx` is always the key of the context.
-ATTRIBUTE_LAYOUT = {
-    "ctx": Attribute("ctx"),
-    **{field: Attribute(field, field) for field in _SESSION_FIELDS},
-    **{
-        f"{touch}_{field}": Attribute(f"{touch}_{field}", f"{touch}.{field}")
-        for touch in ("ft", "lt")
-        for field in (*_CAMPAIGN_FIELDS, "ad_id")
-    },
-    "fbclid": Attribute("fbclid", "click.fbclid"),
-    **{f"ga_{field}": Attribute(f"ga_{field}", f"ga.{field}") for field in ("cid", "sid", "sn")},
-    "session_landing_page": Attribute("session_landing_page", "session_landing_page"),
-    "session_referrer_host": Attribute("session_referrer_host", "session_referrer_host"),
-    "edge_delivery_visitor_id": Attribute("edge_delivery_visitor_id"),
-    "edge_delivery_session_id": Attribute("edge_delivery_session_id"),
-    "edge_delivery_experiment_id": Attribute("edge_delivery_experiment_id"),
-    **{f"app_utm_{field}": Attribute(f"_app_utm_{field}") for field in _CAMPAIGN_FIELDS},
-}
-
-Layout = Mapping[str, Attribute]
-
-
 def recently_changed(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The lines that the runs load: in either mode, all that aren't known to be too old.
 
@@ -75,9 +42,7 @@ def order_attributes(lines: DataFrame, layout: Layout = ATTRIBUTE_LAYOUT) -> Dat
     )
 
 
-def with_attributes(
-    orders: DataFrame, columns: Iterable[str], layout: Layout = ATTRIBUTE_LAYOUT
-) -> DataFrame:
+def with_attributes(orders: DataFrame, columns: Iterable[str], layout: Layout) -> DataFrame:
     """Add the named attribution columns, decoded from `customAttributes`."""
     paths = {column: layout[column].context_path for column in columns}
     merged = [column for column, path in paths.items() if path]
@@ -94,7 +59,7 @@ def with_attributes(
     return bags.selectExpr("*", *(f"{value} AS {column}" for column, value in values.items()))
 
 
-def with_context(orders: DataFrame, paths: Sequence[str], context_key: str = "ctx") -> DataFrame:
+def with_context(orders: DataFrame, paths: Sequence[str], context_key: str) -> DataFrame:
     """Prepare the bag for `flat_value`, and add the `context` struct if any path is wanted.
 
     The context is null unless its text is one complete JSON object. Numbers stay as written,

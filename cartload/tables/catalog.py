@@ -82,6 +82,22 @@ def discount_catalog(export: DataFrame) -> DataFrame:
     )
 
 
+def redeem_codes(export: DataFrame) -> DataFrame:
+    """Every `code` of each `discount_id` and delivery, inline or on a line of its own, once.
+
+    If a code is listed several times, `times_used` is the highest of its counts.
+    """
+    lines = parse_texts(export, "bulk_discounts", "id", "code", "asyncUsageCount", "discount.codes")
+    listed = "if(has_parent, array(struct(code, asyncUsageCount)), discount.codes.edges.node)"
+    owner = "if(has_parent, __parentId, id) AS discount_id"
+    return (
+        lines.selectExpr("batch_id", owner, f"inline({listed})")
+        .where("discount_id IS NOT NULL AND code != ''")
+        .groupBy("batch_id", "discount_id", "code")
+        .agg(F.max(whole("asyncUsageCount")).alias("times_used"))
+    )
+
+
 def complete_snapshots(feeds: Feeds) -> list[int]:
     """The runs whose discount export has a definition and no malformed line, ascending."""
     return feeds.complete_exports("bulk_discounts", IS_DEFINITION)

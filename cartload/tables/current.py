@@ -98,7 +98,9 @@ def latest_bags(feeds: Feeds, order_id: str = attributes.ORDER_ID) -> DataFrame:
 
 def latest_attributes(feeds: Feeds, *columns: str) -> DataFrame:
     """The given attribution columns of each order. Only its last bag is decoded."""
-    return attributes.with_attributes(latest_bags(feeds), columns).select("order_id", *columns)
+    layout = feeds.settings.attribute_layout
+    decoded = attributes.with_attributes(latest_bags(feeds), columns, layout)
+    return decoded.select("order_id", *columns)
 
 
 def catalog_by_code(feeds: Feeds, *columns: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
 from cartload.operators.versions import latest
+from cartload.settings import INCREMENTAL
 from cartload.sources.feeds import Feeds
-from cartload.sources.runs import INCREMENTAL, read_runs
+from cartload.sources.runs import read_runs
 from cartload.tables import bulk_orders, paged_orders
 
 ORDER_VERSION = ["updated_at", "batch_id", "paged_seq", "seq"]

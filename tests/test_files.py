@@ -85,6 +85,13 @@ def test_a_backfill_and_a_daily_run_from_raw_files(spark, tmp_path, cartload, ca
     assert rows_of(warehouse.read("transactions"), "order_name") == [("#1",)]
     assert "customers: 2 rows (1 written, 1 empty)" in capsys.readouterr().out
 
+    main(["status", warehouse.folder])
+    assert "orders: 2 rows, up to run 2" in capsys.readouterr().out
+    unpublished = warehouse.table("orders").write(warehouse.table("orders").read())
+    main(["status", warehouse.folder, "--obsolete"])
+    listed = [line for line in capsys.readouterr().out.splitlines() if "/orders/" in line]
+    assert listed == [f"{warehouse.folder}/orders/data/{unpublished}"]
+
     assert cartload("run", "daily_sales_ledger") == 0
     ledger = stored(spark, tmp_path / "warehouse", "results/daily_sales_ledger")
     assert rows_of(ledger, "sold") == [(9.5,)]

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from cartload.plans import loads, merges, upkeep
-from cartload.plans.store import ALL_MODES, LoadSettings, run_store, warehouse_summary
+from cartload.plans.store import ALL_MODES, run_store, warehouse_summary
 from cartload.schemas import TABLES, table_schema
+from cartload.settings import Settings
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
 from tests.odd_store import DELIVERIES, RUNS
@@ -54,6 +55,21 @@ def test_a_single_table_load_returns_more_than_it_stores(spark, make_store, tmp_
     assert rows_of(Warehouse(spark, str(tmp_path)).read("orders"), "order_id") == [("2",)]
 
 
+def test_older_exports_are_not_loaded_when_the_newest_is_complete(spark, make_store, tmp_path):
+    folder = make_store(bulk_orders=export(1, 1) + export(2, 2))
+    for _ in range(2):
+        built = loads.orders_backfill_load(spark, folder, str(tmp_path))
+        assert rows_of(built, "order_id") == [("1",), ("2",)]
+        assert list(Warehouse(spark, str(tmp_path)).finished_loads("orders")) == [2]
+
+
+def test_the_catalog_is_found_behind_many_broken_snapshots(spark, make_store):
+    snapshots = [row for batch_id in range(1, 21) for row in texts(batch_id, {"id": "D/1"})]
+    damage = [row for batch_id in range(3, 21) for row in texts(batch_id, CUT_OFF)]
+    stored = loads.discount_catalog_load(spark, make_store(bulk_discounts=snapshots + damage))
+    assert rows_of(stored, "batch_id") == [(2,)]
+
+
 def test_a_malformed_delivery_ends_its_run_but_not_a_table_loaded_alone(spark, make_store):
     folder = make_store(
         load_runs=BACKFILLS[:1],
@@ -92,12 +108,12 @@ def test_settings_change_the_window_and_the_write_mode(spark, make_store):
     records = [{"batch_id": n, "id": 1, "updated_at": "2024-03-06T00:00:00Z"} for n in (1, 2, 3)]
     folder = make_store(load_runs=runs, paged_customers=records)
 
-    def totals(settings: LoadSettings) -> list[int]:
+    def totals(settings: Settings) -> list[int]:
         report = run_store(spark, folder, None, ALL_MODES, tables=["customers"], settings=settings)
         return [total for *_, total in outcomes(report, "customers")]
 
-    assert totals(LoadSettings()) == [1, 2, 2]
-    assert totals(LoadSettings(72, {"backfill": ["customers"], "incremental": []})) == [1, 1, 2]
+    assert totals(Settings()) == [1, 2, 2]
+    assert totals(Settings(72, {"backfill": ["customers"], "incremental": []})) == [1, 1, 2]
 
 
 @pytest.mark.parametrize("wrong", [{"mode": "weekly"}, {"runs": [1]}, {"tables": ["order"]}])

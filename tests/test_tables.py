@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from cartload.settings import Attribute
 from cartload.sources.feeds import Feeds
 from cartload.sources.runs import read_runs
 from cartload.tables import attributes, bulk_orders, paged_orders, products
@@ -246,8 +247,8 @@ def test_order_attributes(feeds_of):
 
 def test_a_store_can_name_its_own_attribute_keys(feeds_of):
     layout = {
-        "ctx": attributes.Attribute("shop.ctx"),
-        "visitor_id": attributes.Attribute("shop's visitor", "who.vid"),
+        "ctx": Attribute("shop.ctx"),
+        "visitor_id": Attribute("shop's visitor", "who.vid"),
     }
     lines = texts(1, attribute_line(1, ("shop.ctx", '{"who":{"vid":"v1"}}'), ("ft_source", "x")))
     parsed = feeds_of(bulk_attributes=lines).parsed("bulk_attributes")
