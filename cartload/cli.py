@@ -60,7 +60,7 @@ def _status(options: argparse.Namespace) -> None:
         else:
             runs = warehouse.finished_loads(table)
             reach = f"up to run {max(runs)}" if runs else "no finished loads"
-            print(f"{table}: {warehouse.read(table).count()} rows, {reach}")
+            print(f"{table}: {warehouse.row_count(table)} rows, {reach}")
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
-from cartload.session import materialize
+from cartload.session import materialize, shuffle_partitions
 
 
 def with_positions(
@@ -39,7 +39,8 @@ def with_positions(
     )
     in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
     earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranged.withColumn("preceding", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+    preceding = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    placed = _task_per_range(ranged).withColumn("preceding", preceding)
     return lookup(placed, offsets, [*keys, "_range"]).selectExpr(
         *rows.columns, "_offset + preceding AS preceding", "total"
     )
@@ -68,7 +69,7 @@ def gaps(rows: DataFrame, number: str) -> DataFrame:
     """The runs of integers missing between the least and greatest `number`, with both ends."""
     known = _in_ranges(rows.select(number).dropna().distinct(), [number])
     following = F.lead(number).over(Window.partitionBy("_range").orderBy(number))
-    inside = known.select(F.col(number).alias("_below"), following.alias("_above"))
+    inside = _task_per_range(known).select(F.col(number).alias("_below"), following.alias("_above"))
     between = (
         known.groupBy("_range")
         .agg(F.min(number).alias("_first"), F.max(number).alias("_below"))
@@ -84,3 +85,8 @@ def gaps(rows: DataFrame, number: str) -> DataFrame:
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range bounds come from a sample, so the rows are stored to give every reader the same ones.
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
+def _task_per_range(ranged: DataFrame) -> DataFrame:
+    # Hashing would give some tasks several ranges and others none.
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "_range")

@@ -57,8 +57,11 @@ class Table:
 
     def read(self, writes: Sequence[str] | None = None) -> DataFrame:
         """The committed rows, or those of some writes. A table that was never written is empty."""
-        folders = map(self._folder, self.last_commit().writes if writes is None else writes)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        writes = self.last_commit().writes if writes is None else writes
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(self._folder, writes))
+        # Told that there are no rows, Spark plans no joins with them.
+        return rows if writes else rows.limit(0)
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add rows, repeats included."""

@@ -43,6 +43,12 @@ class Warehouse:
         """A table's columns and the `batch_id` of the run that loaded each row."""
         return self.table(name).read().drop("seq")
 
+    def row_count(self, name: str) -> int:
+        """The table's rows. Its files are opened only if it changed since its last load."""
+        commit = self.table(name).last_commit()
+        counted = commit.progress.get("counted", {"version": 0, "rows": 0})
+        return counted["rows"] if counted["version"] == commit.version else self.read(name).count()
+
     def finished_loads(self, name: str) -> dict[int, Load]:
         """The table's finished loads by run."""
         recorded = self.table(name).last_commit().progress.get("loads", {})
@@ -73,14 +79,17 @@ class Warehouse:
             writes.append(table.write(table.read().where(F.col("batch_id") > base)))
             newer_rows = table.read(writes[-1:]).count()
 
-        total = table.read().count() if table.last_commit().writes else 0
+        total = self.row_count(name)
         for run in sorted(runs):
             count = counts.get(run, 0)
             replaced = count > 0 and run in replacing
             total = count + (newer_rows if replaced else total)
             status = SUPERSEDED if run in superseded else WRITTEN if count else EMPTY
             finished[run] = Load(status, count, total, replaced)
-        progress = {"loads": {run: asdict(load) for run, load in finished.items()}}
+        progress = {
+            "loads": {run: asdict(load) for run, load in finished.items()},
+            "counted": {"version": table.last_commit().version + 1, "rows": total},
+        }
         table.commit(writes, progress, replace=base is not None)
 
 

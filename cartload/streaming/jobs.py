@@ -1,7 +1,7 @@
 """What all streaming jobs share: their source, their progress and exactly-once delivery.
 
 Deliveries can be late by any amount, and no job may drop a row for that, so none sets a watermark.
-Jobs with streaming state keep it for good; on a cluster, use the RocksDB state store for them.
+Jobs with streaming state keep it for good, which is why `build_session` keeps state in RocksDB.
 """
 
 from collections.abc import Callable

@@ -94,7 +94,9 @@ def test_a_repaired_backfill_replaces_only_what_came_before_it(spark, make_store
         damage = [row for batch_id in broken_runs for row in texts(batch_id, CUT_OFF)]
         folder = make_store(load_runs=runs, paged_orders=[change], bulk_orders=exports + damage)
         report = run_store(spark, folder, str(tmp_path), ALL_MODES, tables=["orders"])
-        stored = Warehouse(spark, str(tmp_path)).read("orders")
+        warehouse = Warehouse(spark, str(tmp_path))
+        stored = warehouse.read("orders")
+        assert warehouse.row_count("orders") == stored.count()
         return [status for status, *_ in outcomes(report, "orders")], rows_of(stored, "order_id")
 
     assert load(2, 3) == (["written", "failed", "failed", "written"], [("1",), ("7",)])
@@ -215,6 +217,7 @@ def test_compacting_twice_changes_nothing(spark, stores, tmp_path):
     table = Warehouse(spark, str(tmp_path)).table("orders")
     compacted = rows_of(table.read())
     assert all("/order_month=" in path for path in table.read().inputFiles())
+    assert Warehouse(spark, str(tmp_path)).row_count("orders") == len(compacted)
 
     second = upkeep.orders_compaction(spark, stores["odd"], str(tmp_path))
     assert rows_of(table.read()) == compacted
