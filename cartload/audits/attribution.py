@@ -7,7 +7,7 @@ from cartload.functions.text import filled
 from cartload.functions.values import count_sum
 from cartload.operators.nesting import unnest
 from cartload.sources.feeds import Feeds
-from cartload.tables.attributes import flat_value, with_context
+from cartload.tables.attributes import flat_value, with_bag, with_context
 from cartload.tables.current import latest_bags
 
 # The attributes that the marketing reports rely on.
@@ -46,8 +46,8 @@ def context_fallback_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     feeds = Feeds(spark, input_dir)
     context_key = feeds.settings.attribute_layout["ctx"].key
     layout = {name: feeds.settings.attribute_layout[name] for name in AUDITED_ATTRIBUTES}
-    paths = [path for _, path in layout.values() if path] or ["ctx_id"]
-    orders = with_context(latest_bags(feeds, "id"), paths, context_key)
+    paths = [path for _, path in layout.values() if path]
+    orders = with_context(with_bag(latest_bags(feeds, "id")), paths, context_key)
     state = (
         F.when(F.isnotnull("context"), "valid")
         .when(F.expr(flat_value(context_key)) != "", "broken")

@@ -141,11 +141,14 @@ def _run_load(spark: SparkSession, input_dir: str, table: str, mode: str) -> Sto
 
 
 def _load_newest(backfills: StoreLoad, warehouse: Warehouse) -> None:
-    """Load the last backfill alone. The earlier ones are read only if it is refused or empty."""
-    newest = dict.fromkeys(list(backfills.run_modes)[-1:], BACKFILL)
-    report = StoreLoad(backfills.feeds, newest, backfills.tables).run(warehouse)
-    if not any(load.status in (WRITTEN, SUPERSEDED) for load in report.loads.values()):
-        backfills.run(warehouse)
+    """Load the last backfill alone, and the earlier ones only if it does not replace them."""
+    (table,), feeds = backfills.tables, backfills.feeds
+    if BACKFILL in feeds.settings.replacing_modes(table):
+        newest = dict.fromkeys(list(backfills.run_modes)[-1:], BACKFILL)
+        report = StoreLoad(feeds, newest, [table]).run(warehouse)
+        if any(load.status in (WRITTEN, SUPERSEDED) for load in report.loads.values()):
+            return
+    backfills.run(warehouse)
 
 
 def _replaced(backfills: StoreLoad, output_dir: str | None) -> DataFrame:

@@ -58,7 +58,7 @@ def merge_refunds(feeds: Feeds, path: str) -> KeyedTable:
 
 def merge_products(feeds: Feeds, path: str) -> KeyedTable:
     """Upsert the deliveries' product versions, inside their run's window or not."""
-    records = products.product_records(feeds.spread("product_pages"))
+    records = products.product_records(feeds.spread("product_pages"), *products.HEADER_FIELDS)
     versions = products.products(records).dropna(subset="product_id")
     return _merge_versions(versions, path, "product_id", _PRODUCT_VERSION)
 

@@ -42,9 +42,9 @@ def _changed_orders(build: Callable[[DataFrame], DataFrame]) -> Builder:
     return lambda given: build(paged_orders.selected_orders(given.deliveries, given.runs))
 
 
-def _changed_products(build: Callable[[DataFrame], DataFrame]) -> Builder:
+def _changed_products(build: Callable[[DataFrame], DataFrame], *fields: str) -> Builder:
     def builder(given: StageInput) -> DataFrame:
-        records = products.product_records(given.deliveries)
+        records = products.product_records(given.deliveries, *fields)
         return build(in_window(records, given.runs, records["updated_at"]))
 
     return builder
@@ -86,8 +86,8 @@ STAGES = (
         "product_pages",
         MODES,
         {
-            "products": _changed_products(products.products),
-            "variants": _changed_products(products.variants),
+            "products": _changed_products(products.products, *products.HEADER_FIELDS),
+            "variants": _changed_products(products.variants, "variants"),
         },
     ),
     Stage("order_transactions", MODES, {"transactions": _transactions}),

@@ -84,8 +84,8 @@ class StoreLoad:
 
         def load(table: str) -> None:
             reached = [run for run in open_runs[table] if self._reaches(table, run, failures)]
-            replaced = self.feeds.settings.replaced_tables
-            replacing = {run for run in reached if table in replaced[self.run_modes[run]]}
+            modes = self.feeds.settings.replacing_modes(table)
+            replacing = {run for run in reached if self.run_modes[run] in modes}
             if reached:
                 warehouse.load(table, self.build(table, reached), reached, replacing)
 

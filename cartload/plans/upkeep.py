@@ -8,7 +8,6 @@ from cartload.functions.values import instant
 from cartload.operators.joins import lookup
 from cartload.operators.versions import latest
 from cartload.plans.store import run_store
-from cartload.settings import BACKFILL
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, in_batches, malformed_texts
@@ -100,7 +99,8 @@ def transactions_high_water_mark(
     steps = runs.join(loads, "batch_id", "left").unionByName(
         high_water_mark(warehouse), allowMissingColumns=True
     )
-    replaces = (F.col("run_mode") == BACKFILL) & F.col("rows_total").isNotNull()
+    modes = feeds.settings.replacing_modes("transactions")
+    replaces = F.col("run_mode").isin(modes) & F.col("rows_total").isNotNull()
     since_replaced = Window.partitionBy("replacements").orderBy("batch_id")
     return (
         steps.withColumn("replacements", F.count_if(replaces).over(Window.orderBy("batch_id")))

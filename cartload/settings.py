@@ -6,7 +6,8 @@ all go by the same ones. The file, and everything in it, is optional:
     lookback_hours = 72
 
     [replaced_tables]
-    backfill = ["orders", "line_items", "discounts", "refunds", "customers"]
+    backfill = ["orders", "line_items", "discounts", "refunds", "transactions", "discount_catalog",
+                "customers"]
 
     [attribute_layout]
     ctx = { key = "shop_context" }
@@ -94,6 +95,10 @@ class Settings:
             if path and not _FIELD_PATH.fullmatch(path):
                 raise ValueError(f"Not a dotted path of plain names: {path!r}")
 
+    def replacing_modes(self, table: str) -> list[str]:
+        """The modes in which a run replaces the table."""
+        return [mode for mode, tables in self.replaced_tables.items() if table in tables]
+
 
 def read_settings(spark: SparkSession, folder: str) -> Settings:
     """The settings of the store whose feeds are in `folder`."""

@@ -84,8 +84,8 @@ def failed_payment_bursts(responses: DataFrame, output_dir: str, feeds: Feeds) -
         logged = log.read()
         waiting = logged.where("NOT has_order").select(*log.keys)
         with (
-            materialized(spark, increment.union(waiting)) as unplaced,
-            materialized(spark, _located(unplaced.distinct(), feeds)) as located,
+            materialized(spark, increment.union(waiting).distinct()) as unplaced,
+            materialized(spark, _located(unplaced, feeds)) as located,
         ):
             touched = located.select("client_ip").dropna().distinct()
             affected = lookup(logged.union(located), touched, ["client_ip"], "left_semi")

@@ -46,9 +46,10 @@ def with_attributes(orders: DataFrame, columns: Iterable[str], layout: Layout) -
     """Add the named attribution columns, decoded from `customAttributes`."""
     paths = {column: layout[column].context_path for column in columns}
     merged = [column for column, path in paths.items() if path]
-    bags = with_context(orders, [paths[column] for column in merged], layout["ctx"].key)
+    bags = with_bag(orders)
     values = {column: flat_value(layout[column].key) for column in paths}
     if merged:
+        bags = with_context(bags, [paths[column] for column in merged], layout["ctx"].key)
         # One loop over two arrays. A condition per column would make the generated method too
         # long for the JVM to compile.
         flat = ", ".join(values[column] for column in merged)
@@ -59,33 +60,33 @@ def with_attributes(orders: DataFrame, columns: Iterable[str], layout: Layout) -
     return bags.selectExpr("*", *(f"{value} AS {column}" for column, value in values.items()))
 
 
-def with_context(orders: DataFrame, paths: Sequence[str], context_key: str) -> DataFrame:
-    """Prepare the bag for `flat_value`, and add the `context` struct if any path is wanted.
+def with_bag(orders: DataFrame) -> DataFrame:
+    """Fold `customAttributes` into the map that `flat_value` reads, in order of first appearance.
+
+    Most bags have no empty or repeated key, and are taken as they are.
+    """
+    keys = "array_except(customAttributes.key, array('', NULL))"
+    from_end = "int(array_position(reverse(customAttributes.key), wanted))"
+    last_entries = f"transform({keys}, wanted -> element_at(customAttributes, -{from_end}))"
+    entries = f"if(size({keys}) = size(customAttributes), customAttributes, {last_entries})"
+    return orders.selectExpr("*", f"map_from_entries({entries}) AS _bag")
+
+
+def with_context(bags: DataFrame, paths: Sequence[str], context_key: str) -> DataFrame:
+    """Add the `context` struct with the values at the dotted `paths`, after `with_bag`.
 
     The context is null unless its text is one complete JSON object. Numbers stay as written,
     because analytics ids such as `1608610563.10` only look like numbers.
     """
-    bags = orders.selectExpr("*", f"{_bag()} AS _bag")
-    if not paths:
-        return bags
     texts = bags.withColumn("_context_text", quote_numbers(F.expr(flat_value(context_key))))
     return with_object(texts, "_context_text", _context_schema(paths), "context")
 
 
 def flat_value(key: str) -> str:
-    """SQL for the value of the bag's last entry with that key, after `with_context`."""
+    """SQL for the value of the bag's last entry with that key, after `with_bag`."""
     return f"_bag[{text_literal(key)}]"
 
 
-def _bag() -> str:
-    """SQL for the entries as a map, in order of first appearance. Most bags need no cleaning."""
-    keys = "array_except(customAttributes.key, array('', NULL))"
-    from_end = "int(array_position(reverse(customAttributes.key), wanted))"
-    last_entries = f"transform({keys}, wanted -> element_at(customAttributes, -{from_end}))"
-    is_clean = f"size({keys}) = size(customAttributes)"
-    return f"map_from_entries(if({is_clean}, customAttributes, {last_entries}))"
-
-
 def _context_schema(paths: Sequence[str]) -> StructType:
     schema = StructType()
     for name in dict.fromkeys(path.partition(".")[0] for path in paths):

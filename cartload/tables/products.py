@@ -8,6 +8,19 @@ from cartload.operators.nesting import unnest
 from cartload.schemas import table_schema
 from cartload.sources.feeds import parse_texts
 
+# The fields of a product record that `products` needs, besides its id and update time.
+HEADER_FIELDS = (
+    "title",
+    "handle",
+    "product_type",
+    "vendor",
+    "status",
+    "tags",
+    "created_at",
+    "published_at",
+    "body_html",
+)
+
 
 def product_records(pages: DataFrame, *fields: str) -> DataFrame:
     """One row per product on the pages: `product_id`, `updated_at` and the `fields`, or all."""

@@ -104,6 +104,20 @@ def test_a_failed_run_gives_exit_status_one(cartload):
     assert cartload("load", "--tables", "customers") == 0
 
 
+def test_a_failed_run_is_repaired_by_ingesting_its_delivery_again(spark, tmp_path, cartload):
+    run = ("--run", "1", "--mode", "backfill", "--as-of", "2024-03-01T06:00:00Z")
+    files = {"paged_customers/1.json": '{"customers":[{"id":5}]}', "product_pages/1.json": CUT_OFF}
+    load = ("load", "--mode", "all", "--tables", "customers", "products")
+    cartload("ingest", *run, files=files)
+    assert cartload(*load) == 1
+
+    (tmp_path / "feeds/product_pages.parquet/batch_id=1").rename(tmp_path / "refused")
+    cartload("ingest", *run, files={"product_pages/1.json": '{"products":[{"id":8}]}'})
+    assert cartload(*load) == 0
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert [warehouse.read(table).count() for table in ("customers", "products")] == [1, 1]
+
+
 def test_a_run_with_a_malformed_order_page_is_not_recorded(spark, tmp_path, cartload):
     run = ("--run", "1", "--as-of", "2024-03-01T06:00:00Z")
     with pytest.raises(PySparkException, match="Malformed page"):

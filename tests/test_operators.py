@@ -146,6 +146,14 @@ def test_positions_across_ranges(scattered, dice):
     assert Counter(rows_of(placed)) == Counter(expected)
 
 
+def test_positions_are_counted_in_evenly_filled_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    placed = with_positions(session.range(80_000), [], ["id"])
+    sizes = [size for _, size in rows_of(placed.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and max(sizes) < 15_000
+
+
 def test_medians(scattered, dice):
     groups = {"hot": [dice.randint(0, 40) / 4 for _ in range(200)], "one": [3.0], "two": [1.0, 2.0]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
