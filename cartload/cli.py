@@ -14,7 +14,7 @@ from cartload.schemas import TABLES
 from cartload.session import build_session
 from cartload.settings import INCREMENTAL, MODES, read_settings
 from cartload.sinks.keyed import read_table
-from cartload.sinks.table import store
+from cartload.sinks.table import store, tables_in
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
 from cartload.sources.ingest import ingest_run
@@ -51,16 +51,20 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _status(options: argparse.Namespace) -> None:
-    """Show how far each warehouse table is loaded."""
+    """Show how far each of the ten tables is loaded."""
     warehouse = Warehouse(build_session(), options.warehouse)
     for table in TABLES:
-        if options.obsolete:
-            for folder in warehouse.table(table).obsolete_folders():
+        runs = warehouse.finished_loads(table)
+        reach = f"up to run {max(runs)}" if runs else "no finished loads"
+        print(f"{table}: {warehouse.row_count(table)} rows, {reach}")
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    """List the data folders that no stored table or result uses any more."""
+    for parent in (options.warehouse, f"{options.warehouse}/results"):
+        for table in tables_in(build_session(), parent):
+            for folder in table.obsolete_folders():
                 print(folder)
-        else:
-            runs = warehouse.finished_loads(table)
-            reach = f"up to run {max(runs)}" if runs else "no finished loads"
-            print(f"{table}: {warehouse.row_count(table)} rows, {reach}")
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -104,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(command: Callable[[argparse.Namespace], int | None]) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        if command not in (_status, _export, _jobs):
+        if command in (_ingest, _load, _run, _stream):
             subparser.add_argument("--input", required=True, help="folder of the feeds")
         return subparser
 
@@ -121,9 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--tables", choices=TABLES, nargs="+", default=TABLES)
     load.add_argument("--lookback-hours", type=int, help="instead of the store's setting")
 
-    status = add(_status)
-    status.add_argument("warehouse", help="folder of the warehouse")
-    status.add_argument("--obsolete", action="store_true", help="list folders that no table uses")
+    for command in (_status, _obsolete):
+        add(command).add_argument("warehouse", help="folder of the warehouse")
 
     run = add(_run)
     run.add_argument("job", choices=batch_jobs(), metavar="job")

@@ -206,7 +206,9 @@ def _catch_up(
     steps = [due[at : at + DELIVERIES_PER_MERGE] for at in range(0, len(due), DELIVERIES_PER_MERGE)]
     if not merged and not steps:
         return merge(feeds.only([]), path).read()
+    # Order records count only inside their run's window, so they stay due until it is recorded.
+    final = set(batch_ids_of(feeds.read("load_runs")) if "paged_orders" in sources else due)
     for step in steps:
-        merged = merged + step
+        merged = merged + [run for run in step if run in final]
         merge(feeds.only(step), path).record({"merged": merged})
     return read_table(feeds.spark, path)

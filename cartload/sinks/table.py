@@ -113,6 +113,13 @@ class Table:
         return f"{self.path}/data/{write}"
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[Table]:
+    """The tables that have been committed directly inside a folder."""
+    paths = (f"{folder}/{name}" for name in Files(spark, folder).names(folder))
+    schemas = {path: last_commit(spark, path).schema for path in paths}
+    return [Table(spark, path, StructType.fromJson(own)) for path, own in schemas.items() if own]
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows` and return it as stored."""
     table = Table(rows.sparkSession, path, rows.schema)

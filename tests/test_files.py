@@ -11,7 +11,7 @@ from cartload.audits.deliveries import landed_files_validation, order_delivery_t
 from cartload.audits.exports import bulk_line_audit
 from cartload.cli import main
 from cartload.sinks.keyed import read_table
-from cartload.sinks.table import store
+from cartload.sinks.table import Table, store
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
 from cartload.sources.landing import land_texts, read_landed_texts, read_pages
@@ -87,10 +87,6 @@ def test_a_backfill_and_a_daily_run_from_raw_files(spark, tmp_path, cartload, ca
 
     main(["status", warehouse.folder])
     assert "orders: 2 rows, up to run 2" in capsys.readouterr().out
-    unpublished = warehouse.table("orders").write(warehouse.table("orders").read())
-    main(["status", warehouse.folder, "--obsolete"])
-    listed = [line for line in capsys.readouterr().out.splitlines() if "/orders/" in line]
-    assert listed == [f"{warehouse.folder}/orders/data/{unpublished}"]
 
     assert cartload("run", "daily_sales_ledger") == 0
     ledger = stored(spark, tmp_path / "warehouse", "results/daily_sales_ledger")
@@ -150,6 +146,19 @@ def test_export_writes_current_rows_and_replaces_nothing(spark, tmp_path, data_f
         main(command)
 
 
+def test_only_replaced_and_unpublished_folders_are_listed_as_obsolete(spark, tmp_path, capsys):
+    expected = set()
+    for name in ("orders", "results/report"):
+        table = Table(spark, f"{tmp_path}/{name}", spark.range(1).schema)
+        replaced, current, unpublished = (table.write(spark.range(1)) for _ in range(3))
+        table.commit([replaced])
+        table.commit([current], replace=True)
+        expected |= {f"{table.path}/data/{write}" for write in (replaced, unpublished)}
+    write_files(tmp_path, {"notes.txt": "", "other/data/kept/rows.json": "{}"})
+    main(["obsolete", str(tmp_path)])
+    assert set(capsys.readouterr().out.split()) == expected
+
+
 def test_every_job_is_listed(capsys):
     main(["jobs"])
     listing = capsys.readouterr().out

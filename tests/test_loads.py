@@ -190,6 +190,16 @@ def test_a_merge_job_takes_only_new_deliveries(spark, make_store, tmp_path):
     assert commits(tmp_path) == finished
 
 
+def test_orders_stay_due_for_merging_until_their_run_is_recorded(spark, make_store, tmp_path):
+    def merged_ids(*runs: dict) -> list[tuple]:
+        record = {"id": 1, "updated_at": "2024-03-01T00:00:00Z"}
+        folder = make_store(load_runs=runs, paged_orders=[record])
+        return rows_of(merges.orders_current_merge(spark, folder, str(tmp_path)), "order_id")
+
+    assert merged_ids() == []
+    assert merged_ids(run(1, "incremental", "2024-03-01T06:00")) == [("1",)]
+
+
 def test_a_new_version_deletes_lines_even_after_a_crash(spark, make_store, tmp_path, crash_once):
     def version(batch_id: int, *line_ids: int) -> dict:
         lines = [{"id": line_id} for line_id in line_ids]
