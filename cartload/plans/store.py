@@ -157,13 +157,14 @@ class StoreLoad:
 def run_modes_of(
     feeds: Feeds, mode: str = INCREMENTAL, runs: Iterable[int] | None = None
 ) -> dict[int, str]:
-    """The recorded runs of a mode, or of `"all"` modes, optionally only those in `runs`."""
+    """The recorded runs of a mode, or of `"all"` modes: those in `runs`, or all not abandoned."""
     if mode not in (*MODES, ALL_MODES):
         raise ValueError(f"Unknown mode: {mode}")
     modes = MODES if mode == ALL_MODES else (mode,)
     recorded = feeds.read("load_runs").where(F.col("run_mode").isin(*modes))
     if runs is None:
-        return collect_by_run(recorded.select("batch_id", "run_mode"))
+        pursued = recorded.where(~in_batches(feeds.settings.abandoned_runs))
+        return collect_by_run(pursued.select("batch_id", "run_mode"))
     wanted = set(runs)
     found = collect_by_run(recorded.where(in_batches(wanted)).select("batch_id", "run_mode"))
     if missing := wanted - found.keys():

@@ -4,6 +4,7 @@ A store keeps them in `settings.toml` beside its feeds, so that loads, audits, r
 all go by the same ones. The file, and everything in it, is optional:
 
     lookback_hours = 72
+    abandoned_runs = [40]
 
     [replaced_tables]
     backfill = ["orders", "line_items", "discounts", "refunds", "transactions", "discount_catalog",
@@ -78,15 +79,21 @@ Layout = Mapping[str, Attribute]
 
 @dataclass(frozen=True)
 class Settings:
-    """One store's settings. They are checked here, so that a typing error stops a job at once."""
+    """One store's settings. They are checked here, so that a typing error stops a job at once.
+
+    `abandoned_runs` have failed and will not be repaired, so loads stop trying them.
+    """
 
     lookback_hours: int = LOOKBACK_HOURS
     replaced_tables: Mapping[str, Collection[str]] = field(default_factory=REPLACED_TABLES.copy)
     attribute_layout: Layout = field(default_factory=ATTRIBUTE_LAYOUT.copy)
+    abandoned_runs: Collection[int] = ()
 
     def __post_init__(self) -> None:
         if not isinstance(self.lookback_hours, int) or self.lookback_hours <= 0:
             raise ValueError(f"Not a positive number of hours: {self.lookback_hours!r}")
+        if not all(isinstance(run, int) for run in self.abandoned_runs):
+            raise ValueError(f"Not a list of batch ids: {self.abandoned_runs!r}")
         refuse_unknown("modes", self.replaced_tables, MODES)
         for tables in self.replaced_tables.values():
             refuse_unknown("tables", tables, TABLES)
@@ -114,11 +121,8 @@ def parse_settings(text: str) -> Settings:
     for column, changes in given.get("attribute_layout", {}).items():
         refuse_unknown("attribute fields", changes, Attribute._fields)
         layout[column] = layout.get(column, Attribute(column))._replace(**changes)
-    return Settings(
-        given.get("lookback_hours", LOOKBACK_HOURS),
-        {**REPLACED_TABLES, **given.get("replaced_tables", {})},
-        layout,
-    )
+    replaced = REPLACED_TABLES | given.get("replaced_tables", {})
+    return Settings(**given | {"replaced_tables": replaced, "attribute_layout": layout})
 
 
 def refuse_unknown(kind: str, names: Iterable[str], known: Collection[str]) -> None:

@@ -135,12 +135,16 @@ def refunds(export: DataFrame) -> DataFrame:
     A line's level follows from its parent: orders have none, refunds hang on an order and refund
     lines on a refund. Of a repeated order or refund the last to arrive counts.
     """
-    children = parse_texts(export, "bulk_refunds").where("has_parent AND __parentId IS NOT NULL")
-    lines = parse_texts(export, "bulk_refunds", "id", "name")
-    order_lines = lines.where("__parentId IS NULL AND id IS NOT NULL").selectExpr(
+
+    def children(*fields: str) -> DataFrame:
+        lines = parse_texts(export, "bulk_refunds", *fields)
+        return lines.where("has_parent AND __parentId IS NOT NULL")
+
+    roots = parse_texts(export, "bulk_refunds", "id", "name").where("__parentId IS NULL")
+    order_lines = roots.where("id IS NOT NULL").selectExpr(
         "batch_id", "id AS __parentId", "name AS order_name", "seq"
     )
-    refund_lines = _with_last_parent(children, order_lines).selectExpr(
+    refund_lines = _with_last_parent(children("id", "createdAt", "note"), order_lines).selectExpr(
         "batch_id",
         "id AS __parentId",
         f"{id_tail('__parentId')} AS order_id",
@@ -149,7 +153,7 @@ def refunds(export: DataFrame) -> DataFrame:
         "note AS refund_note",
         "seq",
     )
-    returned = _with_last_parent(children, refund_lines)
+    returned = _with_last_parent(children(), refund_lines)
     return conform(returned, table_schema("refunds"), _REFUND_SOURCES, camel_case)
 
 

@@ -93,11 +93,14 @@ def test_a_backfill_and_a_daily_run_from_raw_files(spark, tmp_path, cartload, ca
     assert rows_of(ledger, "sold") == [(9.5,)]
 
 
-def test_a_failed_run_gives_exit_status_one(cartload):
+def test_a_failed_run_gives_exit_status_one_until_it_is_abandoned(tmp_path, cartload):
     run = ("--run", "1", "--as-of", "2024-03-01T06:00:00Z")
     cartload("ingest", *run, files={"product_pages/1.json": CUT_OFF})
     assert cartload("load") == 1
     assert cartload("load", "--tables", "customers") == 0
+    write_files(tmp_path, {"feeds/settings.toml": "abandoned_runs = [1]"})
+    assert cartload("load") == 0
+    assert cartload("load", "--runs", "1") == 1
 
 
 def test_a_failed_run_is_repaired_by_ingesting_its_delivery_again(spark, tmp_path, cartload):
