@@ -31,10 +31,11 @@ MAX_SALTED_BUCKETS = 100_000
 
 def normalised_text() -> Column:
     """The text with each run of white space as one space."""
-    return bound(
-        plainly_spaced(whole_text()),
-        lambda text: F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text),
-    )
+
+    def collapsed(text: Column) -> Column:
+        return F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+
+    return bound(plainly_spaced(whole_text()), collapsed)
 
 
 def mark_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

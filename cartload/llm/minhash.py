@@ -63,7 +63,7 @@ class Similarity:
         return as_lists(hashes[is_new], np.diff(offsets_of(is_new)[offsets]))
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Each set's `size`, a 128-bit `fingerprint` of all of it, and its left and right halves."""
+        """Each set's `size`, a 128-bit `fingerprint` of it, and its left and right `halves`."""
         sets = self.shingles(texts)
         hashes, offsets = sets.values.to_numpy(), sets.offsets.to_numpy()
         sizes = np.diff(offsets).astype(np.int64)

@@ -11,7 +11,7 @@ _GAP = -1
 
 
 class Merges:
-    """A table with the ids of the left part, the right part and the result of each merge by rank."""
+    """A table with each merge by rank: the ids of its left part, its right part and its result."""
 
     def __init__(self, table: np.ndarray):
         ranks = np.arange(len(table))

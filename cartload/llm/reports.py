@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def common_line_removals(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many lines each document loses because ten or more documents have them."""
     cleaned = drop_common_lines(read_documents(spark, input_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
 def near_copy_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,8 +69,9 @@ def shard_placements(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_documents(spark, input_dir)
     checksums = docs.select(document_key().alias("key"), F.crc32(whole_text()).alias("text_crc32"))
     placed = assign_shards(docs, equal_text_links(docs), shards=8)
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
     return placed.join(checksums.distinct(), "key").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard
     )
 
 
@@ -108,5 +109,5 @@ def _labels(spark: SparkSession, input_dir: str, column: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

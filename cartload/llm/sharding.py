@@ -151,8 +151,8 @@ def _grant(lots: list[Row], loads: list[int], capacity: float) -> list[Row]:
         arrivals[lot.target].append(lot)
         spare[lot.target] -= lot.size
         spare[lot.shard] += lot.size
-    while overflowing := [shard for shard, room in enumerate(spare) if room < 0 and arrivals[shard]]:
-        for shard in overflowing:
+    while too_full := [shard for shard, room in enumerate(spare) if room < 0 and arrivals[shard]]:
+        for shard in too_full:
             lot = arrivals[shard].pop()
             spare[shard] += lot.size
             spare[lot.shard] -= lot.size
