@@ -15,7 +15,8 @@ from tests.llm.corpus import corpus, junk, prose, records
 from tests.support import rows_of
 
 ODD_TEXTS = [
-    *("", " \n\t", "it's WE'LL x'd 'tis !'s ''re", "12 3.5 ½ ²x Ⅷ ٣", "e\u0301 \u0301 \u212b ǅ ß ẞ"),
+    *("", " \n\t", "it's WE'LL x'd 'tis !'s ''re", "12 3.5 ½ ²x Ⅷ ٣"),
+    *("e\u0301 \u0301 \u212b", "ǅ ß ẞ"),
     *("ΟΔΟΣ Σ İstanbul ı", "a\u00a0b\u2028c\x85d\x1ce\u200bf\0g", "\u3000", "漢字かな한글 👩‍👩‍👧"),
     *("a<|endoftext|>b <|startoftext|><|endoftext|>!", "<|ENDOFTEXT|> <|endoftext| </w> ?"),
     *(letter * count for letter in "a!é" for count in range(1, 12)),
