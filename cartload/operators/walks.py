@@ -1,80 +1,92 @@
 """How likely a random walk over an absorbing Markov chain is to visit each state.
 
 The expected number of visits to a state equals the chance of ever reaching it times the expected
-number of visits once there, so one division gives the chance for every state at once.
+number of visits once there. A chain that is estimated from whole walks expects exactly the visits
+that were observed, so only the returns have to be worked out, and only for states on a cycle.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.operators.joins import lookup, tiled_join
-from cartload.session import materialize
+from cartload.operators.joins import lookup
+from cartload.session import materialize, shuffle_partitions
 
-# A chain of up to this many states is solved as one dense matrix, of 8 MB at most.
-MAX_DENSE_STATES = 1_000
+# Walks are followed until less than this probability is still under way. It also bounds the
+# relative error of every result, since nothing returns more often than a walk from home does.
+TOLERANCE = 1e-13
 
-# A larger chain is walked step by step until no state holds more probability than this.
-NEGLIGIBLE = 1e-13
+# How many probabilities a task holds at once, one per move and home state.
+_BLOCK_CELLS = 1 << 21
 
 
-def visit_probabilities(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def visit_probabilities(steps: DataFrame) -> DataFrame:
     """For each `state`, the `probability` that a walk from the start visits it before it ends.
 
-    `steps` counts the observed `walks` per `origin` and `target`. A null origin is the start and
-    a null target is the end, which must be reachable from every state.
+    `steps` counts the `walks` per `origin` and `target`, over whole walks from the start, a null
+    origin, to the end, a null target. The states are dealt out to tasks as homes to walk from.
+    Each task gets the moves that can lie on a cycle, and gives back one number per home.
     """
-    totals = steps.groupBy("origin").agg(F.sum("walks").alias("leaving"))
-    moves = lookup(steps.dropna(subset="target"), totals, ["origin"]).selectExpr(
-        "origin", "target", "walks / leaving AS share"
+    all_walks = steps.where("origin IS NULL").agg(F.sum("walks")).scalar()
+    visits = steps.dropna(subset="origin").groupBy("origin").agg(F.sum("walks").alias("visits"))
+    moves = lookup(steps.dropna(), visits, ["origin"]).selectExpr(
+        "origin", "target", "walks / visits AS share"
     )
-    states = steps.select("target").dropna().distinct().limit(max_dense_states + 1).toArrow()
-    if states.num_rows <= max_dense_states:
-        return _solved(moves, states["target"])
-    return _walked(materialize(moves))
-
-
-def _solved(moves: DataFrame, states: pa.ChunkedArray) -> DataFrame:
-    place = {state: index for index, state in enumerate([None, *states.to_pylist()])}
-    shares = np.zeros((len(place), len(place)))
-    for origin, target, share in moves.collect():
-        shares[place[origin], place[target]] = share
-    visits = np.linalg.inv(np.eye(len(place)) - shares)
-    solution = pa.table({"state": states, "probability": (visits[0] / visits.diagonal())[1:]})
-    return moves.sparkSession.createDataFrame(solution)
-
-
-def _walked(moves: DataFrame) -> DataFrame:
-    """Walk from the start, and from every state that a walk might come back to."""
-    onward = moves.selectExpr("origin AS state", "target", "share").dropna(subset="state")
-    from_start = moves.where("origin IS NULL").selectExpr(
-        "origin AS home", "target AS state", "share AS mass"
+    tasks = shuffle_partitions(steps.sparkSession)
+    returns = (
+        _cyclic(moves)
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(_returns_of_task(tasks), moves.selectExpr("origin", "0D AS returns").schema)
     )
-    visits = _expected_visits(from_start, onward).selectExpr("state", "mass AS visits")
-
-    # A walk can only return through states that have both a predecessor and a successor.
-    entered = onward.selectExpr("target AS state").distinct()
-    left = onward.selectExpr("state AS target").distinct()
-    circling = materialize(
-        lookup(lookup(onward, entered, ["state"], "left_semi"), left, ["target"], "left_semi")
-    )
-    from_home = circling.selectExpr("state AS home", "target AS state", "share AS mass")
-    returns = _expected_visits(from_home, circling).where("home = state")
-    return visits.join(returns, "state", "left").selectExpr(
-        "state", "visits / (1 + coalesce(mass, 0)) AS probability"
+    probability = F.col("visits") / all_walks / (1 + F.coalesce("returns", F.lit(0)))
+    return visits.join(returns, "origin", "left").select(
+        F.col("origin").alias("state"), probability.alias("probability")
     )
 
 
-def _expected_visits(first_step: DataFrame, onward: DataFrame) -> DataFrame:
-    """The probability `mass` that walks from each `home` bring to each `state`, over all steps."""
-    total = F.sum("mass").alias("mass")
-    positions = [materialize(first_step)]
-    while not positions[-1].where(F.col("mass") > NEGLIGIBLE).isEmpty():
-        stepped = tiled_join(positions[-1], onward, ["state"]).selectExpr(
-            "home", "target AS state", "mass * share AS mass"
-        )
-        positions.append(materialize(stepped.groupBy("home", "state").agg(total)))
-    return reduce(DataFrame.union, positions).groupBy("home", "state").agg(total)
+def _cyclic(moves: DataFrame) -> DataFrame:
+    """Drop the moves from states that nothing enters, or to states that nothing leaves.
+
+    Each pass can expose more of them. Any that stay only cost time, so it ends once few go.
+    """
+    moves = materialize(moves)
+    before = moves.count()
+    while True:
+        entered = moves.selectExpr("target AS origin").distinct()
+        left = moves.selectExpr("origin AS target").distinct()
+        moves = materialize(lookup(lookup(moves, entered, ["origin"]), left, ["target"]))
+        after = moves.count()
+        if after >= 0.9 * before:
+            return moves
+        before = after
+
+
+def _returns_of_task(tasks: int) -> Callable[[pa.Table], pa.Table]:
+    def expected_returns(moves: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays([*moves["origin"].chunks, *moves["target"].chunks])
+        states = ends.unique().sort()
+        origins, targets = pc.index_in(ends, states).to_numpy().reshape(2, -1)
+        order = np.argsort(targets)
+        origins, shares = origins[order], moves["share"].to_numpy()[order]
+        reached, firsts = np.unique(targets[order], return_index=True)
+
+        homes = np.arange(moves["task"][0].as_py(), len(states), tasks)
+        returns, width = np.zeros(len(homes)), max(_BLOCK_CELLS // len(shares), 1)
+        for first in range(0, len(homes), width):
+            block = homes[first : first + width]
+            at_home, mass = (np.arange(len(block)), block), np.zeros((len(block), len(states)))
+            mass[at_home] = 1
+            while mass.sum(axis=1).max() > TOLERANCE:
+                arriving = np.add.reduceat(mass.take(origins, axis=1) * shares, firsts, axis=1)
+                mass[:] = 0
+                mass[:, reached] = arriving
+                returns[first : first + width] += mass[at_home]
+        return pa.table({"origin": states.take(homes), "returns": returns})
+
+    return expected_returns

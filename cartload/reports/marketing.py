@@ -78,7 +78,7 @@ def channel_removal_effects(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.count("*").alias("walks"))
     )
     journeys = steps.groupBy(F.col("target").alias("source")).agg(F.sum("walks").alias("journeys"))
-    effects = visit_probabilities(steps).toDF("source", "removal_effect")
+    effects = materialize(visit_probabilities(steps)).toDF("source", "removal_effect")
     all_effects = effects.agg(F.sum("removal_effect")).scalar()
     return journeys.join(effects, "source").withColumn(
         "credit_share", F.col("removal_effect") / all_effects

@@ -6,6 +6,8 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import combinations, groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,14 +238,29 @@ def test_similar_pairs(spark, dice, crowded_bucket):
     assert {pair for pair in expected if pair[2] == 1} <= set(found) <= expected
 
 
-@pytest.mark.parametrize("max_dense_states", [1_000, 0])
-def test_visit_probabilities(spark, max_dense_states):
-    steps = [
-        *[(None, "a", 2), (None, "b", 1), (None, None, 1)],
-        *[("a", "b", 1), ("a", None, 9)],
-        *[("b", "a", 1), ("b", "c", 49), ("b", None, 50), ("c", None, 1)],
-    ]
-    frame = spark.createDataFrame(steps, "origin STRING, target STRING, walks BIGINT")
-    reach_b = 0.25 + 0.5 * 0.1
-    expected = {"a": 0.5 + 0.25 * 0.01, "b": reach_b, "c": reach_b * 0.49 / (1 - 0.01 * 0.1)}
-    assert dict(rows_of(visit_probabilities(frame, max_dense_states))) == pytest.approx(expected)
+def step_counts(spark, walks):
+    steps = Counter(step for walk in walks for step in zip((None, *walk), (*walk, None)))
+    origins, targets = zip(*steps)
+    table = pa.table({"origin": origins, "target": targets, "walks": list(steps.values())})
+    return steps, spark.createDataFrame(table)
+
+
+def test_visit_probabilities_by_hand(spark):
+    _, steps = step_counts(spark, ["a", "ab", "ba", "bc", ""])
+    # From a, one walk in three goes on to b. From b, one goes to a and one to c.
+    reach_b = 2 / 5 + 2 / 5 / 3
+    expected = {"a": 2 / 5 + 2 / 5 / 3, "b": reach_b, "c": reach_b / 3 / (1 - 1 / 9)}
+    assert dict(rows_of(visit_probabilities(steps))) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("states", [9, 1_001, 5_000])
+def test_visit_probabilities_equal_a_dense_solution(spark, dice, states):
+    walks = [(state,) for state in range(1, states + 1) for _ in range(4)]
+    walks += [dice.sample(range(1, states + 1), 2) for _ in range(2 * states)]
+    counts, steps = step_counts(spark, walks)
+    moves = np.zeros((states + 1, states + 2))
+    for (origin, target), count in counts.items():
+        moves[origin or 0, target or -1] = count
+    visits = np.linalg.inv(np.eye(states + 1) - moves[:, :-1] / moves.sum(axis=1, keepdims=True))
+    found = [probability for _, probability in rows_of(visit_probabilities(steps))]
+    assert found == pytest.approx((visits[0] / visits.diagonal())[1:], rel=1e-8)
