@@ -3,9 +3,11 @@
 `from_json` alone is too forgiving for a load that must refuse cut-off transfers: it returns the
 fields it read before the cut and ignores whatever follows the first value. So each text is parsed
 inside a frame, as the first element of an array whose second element is an end mark. The mark is
-in its place only if the text is exactly one complete value.
+in its place only if the text is exactly one complete value, and no text can guess its name.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -15,10 +17,11 @@ _STRICT_SYNTAX = (
     "'columnNameOfCorruptRecord', '__error')"
 )
 
+_END_MARK = f"__end_{secrets.token_hex(8)}"
 _CONTENT = "get(frame.__texts, 0)"
 _IS_WHOLE = f"""(
     frame.__error IS NULL AND size(frame.__texts) = 2
-    AND {_CONTENT} IS NOT NULL AND get(frame.__texts, 1).__end
+    AND {_CONTENT} IS NOT NULL AND get(frame.__texts, 1).{_END_MARK}
 ) IS TRUE"""
 
 # Everything up to the next number that stands outside a JSON string, and then that number.
@@ -73,12 +76,12 @@ def quote_numbers(text: Column) -> Column:
 
 
 def _marked(schema: StructType) -> str:
-    return StructType([*schema.fields, StructField("__end", BooleanType())]).simpleString()
+    return StructType([*schema.fields, StructField(_END_MARK, BooleanType())]).simpleString()
 
 
 def _frames(text: str, schema: StructType) -> str:
     """SQL for an array of the one parsed frame, so that a lambda can give it a name."""
-    framed = f"""concat('{{"__texts":[', {text}, ',{{"__end":true}}]}}')"""
+    framed = f"""concat('{{"__texts":[', {text}, ',{{"{_END_MARK}":true}}]}}')"""
     frame_schema = f"__texts array<{_marked(schema)}>, __error string"
     return f"array(from_json({framed}, '{frame_schema}', {_STRICT_SYNTAX}))"
 
