@@ -72,27 +72,37 @@ def lookback_window_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lookback_window_tuning(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What each candidate length of the daily window would have made of the same deliveries.
+    """What each candidate length of the daily window would lose, and what it would load.
 
-    `versions_lost` counts the order versions that daily runs delivered but none would have kept,
-    and `rows_loaded` shows the price of losing fewer. Nothing is known of what no run fetched.
+    Every order version since the first run counts, whether a daily run or a backfill brought it.
+    `versions_lost` are those in no daily run's window. `rows_loaded` counts a version once for each
+    window that holds it, which is the price of losing fewer.
     """
     feeds = Feeds(spark, input_dir)
-    age = F.unix_seconds("as_of") - F.unix_seconds("updated_at")
-    kept = (F.count_if(age <= hours * HOUR_SECONDS) for hours in CANDIDATE_LOOKBACK_HOURS)
-    per_window = F.arrays_zip(F.lit(list(CANDIDATE_LOOKBACK_HOURS)), F.array(*kept))
+    first_start = feeds.read("load_runs").agg(F.min("as_of")).scalar()
+    versions = _order_changes(feeds).where(F.col("updated_at") > first_start).drop("batch_id")
+    reach_days = max(CANDIDATE_LOOKBACK_HOURS) // 24 + 1
+    starts_by_day = (
+        read_runs(feeds, INCREMENTAL)
+        .withColumn("day", F.explode(F.sequence(utc_day("as_of") - reach_days, utc_day("as_of"))))
+        .groupBy("day")
+        .agg(F.collect_list("as_of").alias("starts"))
+    )
+
+    def holds_version(start: Column) -> Column:
+        age = F.unix_seconds(start) - F.unix_seconds("updated_at")
+        return (start >= F.col("updated_at")) & (age <= F.col("lookback_hours") * HOUR_SECONDS)
+
+    dated = versions.distinct().withColumn("day", utc_day("updated_at"))
     return (
-        _order_changes(feeds)
-        .dropna(subset="updated_at")
-        .join(read_runs(feeds, INCREMENTAL), "batch_id")
-        .groupBy("order_id", "updated_at")
-        .agg(per_window.alias("windows"))
-        .selectExpr("inline(windows) AS (lookback_hours, copies)")
+        lookup(dated, starts_by_day, ["day"], "left")
+        .withColumn("lookback_hours", F.explode(F.lit(list(CANDIDATE_LOOKBACK_HOURS))))
+        .withColumn("loads", F.coalesce(F.array_size(F.filter("starts", holds_version)), F.lit(0)))
         .groupBy("lookback_hours")
         .agg(
-            F.sum("copies").alias("rows_loaded"),
-            F.count_if(F.col("copies") > 0).alias("versions_loaded"),
-            F.count_if(F.col("copies") == 0).alias("versions_lost"),
+            F.sum("loads").alias("rows_loaded"),
+            F.count_if(F.col("loads") > 0).alias("versions_loaded"),
+            F.count_if(F.col("loads") == 0).alias("versions_lost"),
         )
     )
 

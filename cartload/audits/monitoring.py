@@ -32,8 +32,8 @@ def delivery_volume_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each daily run fetched about as many rows of each feed as the runs before it.
 
     A fetcher that stops after one page, or fetches everything, fails no load and shows only here.
-    `usual_rows` is the median of the previous seven daily runs. The `verdict` is `missing`, `low`,
-    `high` or `normal`, and `unknown` while nothing is usual yet.
+    `usual_rows` is the median of the last seven daily deliveries that had rows, so no outage ever
+    becomes usual. The `verdict` is `missing`, `low`, `high`, `normal`, or `unknown` for the first.
     """
     feeds = Feeds(spark, input_dir)
     rows = (feeds.read(feed).select(F.lit(feed).alias("feed"), "batch_id") for feed in CHANGE_FEEDS)
@@ -41,12 +41,15 @@ def delivery_volume_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     expected = read_runs(feeds, INCREMENTAL).select(
         F.explode(F.lit(list(CHANGE_FEEDS))).alias("feed"), "batch_id"
     )
-    # This window sees one row per run.
-    earlier = Window.partitionBy("feed").orderBy("batch_id").rowsBetween(-COMPARED_RUNS, -1)
+    # These windows see one row per run.
     delivered, usual = F.col("rows_delivered"), F.col("usual_rows")
+    alike = Window.partitionBy("feed", delivered > 0).orderBy("batch_id")
+    recent = F.percentile(delivered, 0.5).over(alike.rowsBetween(1 - COMPARED_RUNS, 0))
+    earlier = Window.partitionBy("feed").orderBy("batch_id")
+    last_recent = F.last("recent", True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     verdict = (
-        F.when(usual.isNull() | (usual == 0), "unknown")
-        .when(delivered == 0, "missing")
+        F.when(delivered == 0, "missing")
+        .when(usual.isNull(), "unknown")
         .when(delivered * VOLUME_TOLERANCE < usual, "low")
         .when(delivered > usual * VOLUME_TOLERANCE, "high")
         .otherwise("normal")
@@ -54,8 +57,10 @@ def delivery_volume_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         expected.join(sizes, ["feed", "batch_id"], "left")
         .select("feed", "batch_id", F.coalesce("count", F.lit(0)).alias("rows_delivered"))
-        .withColumn("usual_rows", F.percentile(delivered, 0.5).over(earlier))
+        .withColumn("recent", F.when(delivered > 0, recent))
+        .withColumn("usual_rows", last_recent)
         .withColumn("verdict", verdict)
+        .drop("recent")
     )
 
 

@@ -10,21 +10,29 @@ expected AS (
     ]) AS feed
     FROM load_runs
     WHERE run_mode = 'incremental'
+),
+sizes AS (
+    SELECT feed, batch_id, count(seq) AS rows_delivered
+    FROM expected LEFT JOIN delivered USING (feed, batch_id)
+    GROUP BY ALL
 )
 SELECT
     *,
-    median(rows_delivered) OVER (
-        PARTITION BY feed ORDER BY batch_id ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
-    ) AS usual_rows,
     CASE
-        WHEN coalesce(usual_rows, 0) = 0 THEN 'unknown'
         WHEN rows_delivered = 0 THEN 'missing'
+        WHEN usual_rows IS NULL THEN 'unknown'
         WHEN rows_delivered < usual_rows / 2 THEN 'low'
         WHEN rows_delivered > usual_rows * 2 THEN 'high'
         ELSE 'normal'
     END AS verdict
 FROM (
-    SELECT feed, batch_id, count(seq) AS rows_delivered
-    FROM expected LEFT JOIN delivered USING (feed, batch_id)
-    GROUP BY ALL
+    SELECT *, (
+        SELECT median(rows_delivered)
+        FROM (
+            SELECT rows_delivered FROM sizes AS earlier
+            WHERE feed = own.feed AND batch_id < own.batch_id AND rows_delivered > 0
+            ORDER BY batch_id DESC LIMIT 7
+        )
+    ) AS usual_rows
+    FROM sizes AS own
 )
