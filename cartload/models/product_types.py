@@ -1,15 +1,15 @@
 """Product types learned from titles and descriptions by multinomial naive Bayes.
 
-The model is a table of the word and type pairs that occur, applied by a join. Neither the
-vocabulary nor the set of types has to fit in one machine's memory.
+The fitted model has a bounded size and goes to the tasks, so products are scored without a join.
 """
 
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.text import filled
 from cartload.models.propensity import held_out
-from cartload.operators.joins import lookup
 from cartload.session import materialize
 from cartload.sources.feeds import Feeds
 from cartload.tables.current import latest_products
@@ -17,13 +17,13 @@ from cartload.tables.current import latest_products
 # The count that every word is credited with under every type.
 SMOOTHING = 0.5
 
+# The model proposes the most common types, and knows as many of the most common words as fit.
+MAX_TYPES = 2_000
+MAX_MODEL_WEIGHTS = 1 << 23
 
-def product_type_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A predicted type for every product, including the `unlabelled` ones that lack their own.
 
-    A product gets the likeliest of the types that it shares a word with, or else the most
-    common type.
-    """
+def product_type_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A predicted type for every product, including the `unlabelled` ones that lack their own."""
     product_type = filled(F.trim("product_type"))
     split = F.when(product_type.isNull(), "unlabelled").otherwise(held_out("product_id"))
     title_words = F.transform(_words(F.col("title")), lambda word: F.concat(F.lit("title:"), word))
@@ -33,46 +33,30 @@ def product_type_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
             "product_id",
             product_type.alias("product_type"),
             split.alias("split"),
-            F.concat(title_words, body_words).alias("words"),
+            # The empty word gives the model a feature even if no product has any text.
+            F.concat(title_words, body_words, F.lit([""])).alias("words"),
         )
     )
-    training = products.where("split = 'train'")
-    counts = materialize(
-        training.select(F.col("product_type").alias("candidate"), F.explode("words").alias("word"))
-        .groupBy("candidate", "word")
-        .count()
-    )
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    types = training.groupBy(F.col("product_type").alias("candidate")).agg(
-        F.count("*").alias("examples"), F.sum(F.size("words")).alias("all_words")
-    )
-    most_common = types.agg(_best_candidate(F.col("examples"))).scalar()
-
-    # The log-likelihood is what all of a product's words would cost if the type had seen none
-    # of them, plus a gain for each that it has seen.
-    unseen_cost = F.log(F.col("all_words") / SMOOTHING + vocabulary)
-    likelihood = F.log("examples") - F.col("length") * F.col("unseen_cost") + F.col("gain")
-    words = products.selectExpr("product_id", "size(words) AS length", "explode(words) AS word")
-    predictions = (
-        lookup(words, counts, ["word"])
-        .groupBy("product_id", "length", "candidate")
-        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain"))
-        .transform(lookup, types.withColumn("unseen_cost", unseen_cost), ["candidate"])
-        .groupBy("product_id")
-        .agg(_best_candidate(likelihood).alias("predicted_type"))
-    )
-    return products.join(predictions, "product_id", "left").select(
-        "product_id",
-        "product_type",
-        "split",
-        F.coalesce("predicted_type", most_common).alias("predicted_type"),
-    )
+    predicted = predict_types(products, products.where("split = 'train'"))
+    return predicted.select("product_id", "product_type", "split", "predicted_type")
+
+
+def predict_types(products: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the `predicted_type` that a product's `words` suggest; null without `training` rows."""
+    by_use = training.groupBy("product_type").count().orderBy(F.desc("count"), "product_type")
+    types = [name for name, _ in by_use.take(MAX_TYPES)]
+    if not types:
+        return products.withColumn("predicted_type", F.lit(None).cast("string"))
+    indexer = StringIndexerModel.from_labels(types, "product_type", "label", handleInvalid="skip")
+    examples = indexer.transform(training)
+    words = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=MAX_MODEL_WEIGHTS // max(len(types), 32)
+    ).fit(examples)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(words.transform(examples))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
+    return names.transform(model.transform(words.transform(products)))
 
 
 def _words(text: Column) -> Column:
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0))
-
-
-def _best_candidate(merit: Column) -> Column:
-    return F.min_by("candidate", F.struct(-merit, "candidate"))

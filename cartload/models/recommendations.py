@@ -1,9 +1,8 @@
 """Product suggestions from what was bought together, topped up with best sellers.
 
 A product's score for a buyer is its best chance of being in a basket: given any one product that
-the buyer owns, or given nothing. Because the score is a maximum, a buyer who owns `k` products
-finds their best `n` suggestions among the first `k + n` entries of each ranked list, so looking
-no further loses nothing.
+the buyer owns, or given nothing. Because the score is a maximum, a ranked list of companions need
+only be read until its entries fall below the buyer's last suggestion so far, which loses nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +25,7 @@ HOLDOUT_DAYS = 30
 SHRINKAGE_BASKETS = 20
 
 _OWNERSHIP = ["customer_id", "product_id"]
+_RANK = "struct(-score AS demerit, product_id)"
 
 
 def product_recommendations(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
@@ -37,39 +37,53 @@ def product_recommendations(spark: SparkSession, input_dir: str, count: int = 5)
     singles, pairs = frequent_itemsets(history, min_baskets=2, max_size=2)
 
     lines = history.select("customer_id", F.explode("items").alias("product_id"))
-    purchases = lines.distinct()
-    reach = purchases.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
-    owned = materialize(lookup(purchases, reach, ["customer_id"]))
     popularity = lines.groupBy("product_id").agg((F.count("*") / history.count()).alias("score"))
-
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        _companions(owned, singles, pairs)
-        .unionByName(_best_sellers(owned, popularity, count))
-        .groupBy(*_OWNERSHIP)
-        .agg(F.max("score").alias("score"))
-        .join(owned, _OWNERSHIP, "left_anti")
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= count)
-        .select("customer_id", "position", "product_id", "score")
-    )
-
-
-def _companions(owned: DataFrame, singles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The products that share baskets with each owned product, as far as the buyer's reach."""
     directed = pairs.selectExpr(
         "stack(2, items[0], items[1], items[1], items[0]) AS (given, product_id)", "baskets"
     )
     given = singles.selectExpr("items[0] AS given", f"baskets + {SHRINKAGE_BASKETS} AS chances")
-    scored = lookup(directed, given, ["given"]).selectExpr(
+    companions = lookup(directed, given, ["given"]).selectExpr(
         "given", "product_id", "baskets / chances AS score"
     )
-    ranked = materialize(with_positions(scored, ["given"], [F.desc("score"), "product_id"]))
-    lengths = ranked.where("preceding = 0").select("given", "total")
-    wanted = lookup(owned.withColumnRenamed("product_id", "given"), lengths, ["given"]).selectExpr(
-        "customer_id", "given", "explode(sequence(0, least(reach, total) - 1)) AS preceding"
-    )
-    return wanted.join(ranked, ["given", "preceding"]).select(*_OWNERSHIP, "score")
+    return best_unowned(materialize(lines.distinct()), companions, popularity, count)
+
+
+def best_unowned(
+    owned: DataFrame, companions: DataFrame, popularity: DataFrame, count: int
+) -> DataFrame:
+    """Each buyer's `count` best products among the popular ones and the companions of their own.
+
+    All lists are read in rounds of growing depth, and each buyer stops reading a list as soon as
+    the rest of it cannot improve on what they have (Fagin's threshold algorithm).
+    """
+    ranked = materialize(with_positions(companions, ["given"], [F.desc("score"), "product_id"]))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    best = _best_sellers(owned, popularity, count)
+    reading = owned.withColumnRenamed("product_id", "given")
+    start, depth = 0, count
+    while True:
+        places = F.explode(F.sequence(F.lit(start).cast("long"), F.lit(start + depth - 1)))
+        wanted = reading.withColumn("preceding", places)
+        entries = materialize(lookup(wanted, ranked, ["given", "preceding"]))
+        best = materialize(
+            entries.select(*_OWNERSHIP, "score")
+            .unionByName(best.drop("position"))
+            .groupBy(*_OWNERSHIP)
+            .agg(F.max("score").alias("score"))
+            .join(owned, _OWNERSHIP, "left_anti")
+            .withColumn("position", F.row_number().over(best_first))
+            .where(F.col("position") <= count)
+        )
+        start, depth = start + depth, 3 * depth
+        bars = best.where(F.col("position") == count).selectExpr("customer_id", f"{_RANK} AS bar")
+        unfinished = entries.where(f"preceding = {start - 1} AND total > {start}")
+        reading = materialize(
+            lookup(unfinished, bars, ["customer_id"], "left")
+            .where(f"bar IS NULL OR {_RANK} < bar")
+            .select("customer_id", "given")
+        )
+        if reading.isEmpty():
+            return best.select("customer_id", "position", "product_id", "score")
 
 
 def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
@@ -78,8 +92,9 @@ def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFr
     Each of those stands at most `count` places behind the top or behind an owned product.
     """
     ranked = with_positions(popularity, [], [F.desc("score"), "product_id"])
+    reach = owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
     behind_owned = (
-        lookup(owned, ranked, ["product_id"])
+        lookup(lookup(owned, ranked, ["product_id"]), reach, ["customer_id"])
         .where("preceding < reach")
         .selectExpr("customer_id", "preceding + 1 AS start")
     )

@@ -8,13 +8,14 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from cartload.models import recommendations
 from cartload.models.demand import product_demand_forecast
-from cartload.models.product_types import product_type_classifier
+from cartload.models.product_types import predict_types, product_type_classifier
 from cartload.models.propensity import refund_risk_model, repeat_purchase_model
 from cartload.models.recommendations import product_recommendations
 from cartload.models.segments import customer_segments
 from cartload.models.suspicion import suspicious_order_scores
-from tests.support import rows_of, run, select, texts
+from tests.support import executed_plan, rows_of, run, select, texts
 
 NOW = [run(1, "incremental", "2024-12-31T00:00")]
 
@@ -153,6 +154,38 @@ def test_product_types(spark, stores, store):
         assert np.mean([row[1] == row[3] for row in found if row[2] == "test"]) >= 0.8
 
 
+def test_hundreds_of_types_are_told_apart_without_a_join(spark):
+    products = spark.range(0, 1_500, 1, 2).selectExpr(
+        "id", "string(id % 300) AS product_type", "array('a', 'w' || id % 300, 'u' || id) AS words"
+    )
+    predicted = predict_types(products.where("id >= 1200"), products.where("id < 1200"))
+    verdicts = predicted.selectExpr("predicted_type = product_type")
+    assert rows_of(verdicts) == 300 * [(True,)]
+    assert "Join" not in executed_plan(verdicts)
+
+
+def test_a_buyer_of_thousands_of_products_reads_few_entries_of_each_list(spark, monkeypatch):
+    sizes, materialize = [], recommendations.materialize
+
+    def measuring(rows):
+        stored = materialize(rows)
+        sizes.extend([stored.count()] if "customer_id" in stored.columns else [])
+        return stored
+
+    monkeypatch.setattr(recommendations, "materialize", measuring)
+    # Every product has 100 companions. The best list begins with 30 that the buyer owns.
+    companions = spark.range(200_000).selectExpr(
+        "id DIV 100 AS given",
+        "if(id < 30, id + 1, 10000 + id) AS product_id",
+        "if(id < 100, 0.9D, 0.5D) - id % 100 / 1000 AS score",
+    )
+    owned = spark.range(2_000).selectExpr("1L AS customer_id", "id AS product_id")
+    popularity = spark.range(5_000, 5_010).selectExpr("id AS product_id", "0.01D AS score")
+    best = recommendations.best_unowned(owned, companions, popularity, count=5)
+    assert rows_of(best, "position", "product_id") == list(enumerate(range(10_030, 10_035), 1))
+    assert sum(sizes) < 6 * 2_000
+
+
 def test_models_cope_with_a_single_example(spark, make_store):
     order = {"id": 1, "created_at": "2024-01-01T00:00:00Z", "customer": {"id": 1}}
     folder = make_store(
