@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.records import differing_fields
-from cartload.operators.joins import lookup
+from cartload.operators.joins import lookup, optional_lookup
 from cartload.session import materialize, table_path
 from cartload.sinks.table import store
 from cartload.sources.feeds import Feeds, batch_ids_of
@@ -39,7 +39,7 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     parents = kinds.where("kind = 'order' AND id IS NOT NULL").selectExpr(
         "batch_id", "id AS __parentId", "true AS found"
     )
-    return lookup(kinds, parents.distinct(), PARENT_KEY, "left").selectExpr(
+    return optional_lookup(kinds, parents.distinct(), PARENT_KEY).selectExpr(
         "batch_id", "seq", "if(has_parent AND found IS NULL, 'orphan', kind) AS outcome"
     )
 

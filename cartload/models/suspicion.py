@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartload.functions.records import names_where
 from cartload.functions.text import filled, label
 from cartload.functions.values import cents, log_scaled
-from cartload.operators.joins import lookup
+from cartload.operators.joins import optional_lookup
 from cartload.operators.ordering import with_positions
 from cartload.session import materialize
 from cartload.sources.feeds import Feeds
@@ -83,8 +83,8 @@ def _order_facts(feeds: Feeds) -> DataFrame:
             F.count_distinct(card).alias("cards"),
         )
     )
-    paid = orders.join(attempts, "order_id", "left").fillna(0, ["failed_attempts", "cards"])
-    return lookup(paid, addresses, ["client_ip"], "left")
+    located = optional_lookup(orders, addresses, ["client_ip"])
+    return located.join(attempts, "order_id", "left").fillna(0, ["failed_attempts", "cards"])
 
 
 def _level(amount: Column) -> Column:

@@ -31,6 +31,16 @@ def lookup(
     return joined.drop(*(f"_key_{key}" for key in keys))
 
 
+def optional_lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` for keys that many rows lack. Those match nothing, and skip the shuffle.
+
+    The rows are read twice.
+    """
+    lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    joined = lookup(rows.where(~lacks_key), dimension, keys, "left")
+    return joined.unionByName(rows.where(lacks_key), allowMissingColumns=True)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
