@@ -28,11 +28,6 @@ class Files:
         summary = self._system.getContentSummary(self._path(path))
         return summary.getFileCount(), summary.getLength()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path, in name order, that matches a glob pattern."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -19,7 +19,7 @@ JOB_PACKAGES = ("cartload.plans", "cartload.audits", "cartload.reports", "cartlo
 
 # Each streaming job, and the feeds that it follows.
 STREAM_FEEDS = {
-    orders.append_orders: ("paged_orders",),
+    orders.append_orders: ("paged_orders", "load_runs"),
     orders.new_refund_lines: ("paged_orders",),
     orders.hourly_sales: ("paged_orders",),
     orders.order_status_changes: ("paged_orders",),
@@ -27,7 +27,7 @@ STREAM_FEEDS = {
     customers.upsert_customers: ("paged_customers",),
     customers.campaign_orders: ("bulk_attributes",),
     payments.pair_orders_with_payments: ("paged_orders", "order_transactions"),
-    payments.failed_payment_bursts: ("order_transactions",),
+    payments.failed_payment_bursts: ("order_transactions", "paged_orders"),
 }
 STREAM_JOBS = {build.__name__: build for build in STREAM_FEEDS}
 

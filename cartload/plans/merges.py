@@ -1,7 +1,8 @@
 """Tables with one current row per order, product or payment, kept by merging deliveries in.
 
-A merge writes only what changed. Deliveries may be merged in any order and any number of times;
-the `*_current_merge` jobs merge those that their table has not had yet, and return the table.
+Tables are partitioned by ranges of ids. A merge reads only the ranges that its deliveries touch,
+and writes only what changed. Deliveries may be merged in any order and any number of times; the
+`*_current_merge` jobs merge those that their table has not had yet, and return the table.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,8 +16,9 @@ from cartload.operators.conform import conform
 from cartload.operators.joins import lookup
 from cartload.operators.versions import latest, newer_than
 from cartload.schemas import TABLE_COLUMNS, struct_of, table_schema
-from cartload.session import materialized, table_path
+from cartload.session import cached, materialized, table_path
 from cartload.sinks.keyed import KeyedTable, read_table
+from cartload.sinks.partitions import id_range
 from cartload.sinks.table import last_commit
 from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
 from cartload.tables import products
@@ -26,6 +28,7 @@ from cartload.tables.order_versions import (
     line_items_of,
     order_versions,
     refunds_of,
+    versions_with_refunds,
 )
 from cartload.tables.transactions import TRANSACTION_SOURCES, transaction_records
 
@@ -43,17 +46,24 @@ def merge_orders(feeds: Feeds, path: str) -> KeyedTable:
 
 def merge_line_items(feeds: Feeds, path: str) -> KeyedTable:
     """Give each order that has a newer version exactly that version's line items."""
-    return _merge_order_children(feeds, path, "line_items", line_items_of)
+    return _merge_order_children(
+        order_versions(feeds, columns=[]), feeds, path, "line_items", line_items_of
+    )
 
 
 def merge_discounts(feeds: Feeds, path: str) -> KeyedTable:
     """Give each order that has a newer version exactly that version's discounts."""
-    return _merge_order_children(feeds, path, "discounts", discounts_of)
+    return _merge_order_children(
+        order_versions(feeds, columns=[]), feeds, path, "discounts", discounts_of
+    )
 
 
 def merge_refunds(feeds: Feeds, path: str) -> KeyedTable:
-    """Give each order that has a newer version exactly that version's refund lines."""
-    return _merge_order_children(feeds, path, "refunds", refunds_of)
+    """Give each order that has a newer version exactly that version's refund lines.
+
+    A backfill whose refund export is missing or cut off leaves the stored lines as they are.
+    """
+    return _merge_order_children(versions_with_refunds(feeds), feeds, path, "refunds", refunds_of)
 
 
 def merge_products(feeds: Feeds, path: str) -> KeyedTable:
@@ -87,7 +97,7 @@ def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
         .selectExpr("*", "batch_id AS first_batch_id", "batch_id AS last_batch_id")
         .drop("batch_id")
     )
-    table = KeyedTable(feeds.spark, path, copies.schema, [key])
+    table = _table_by_id(feeds.spark, path, copies.schema, key)
     values = [name for name in copies.columns if name != key and not name.endswith("_batch_id")]
 
     def combined(rows: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
         return merged.select(key, "last_copy.*", "first_batch_id", "last_batch_id")
 
     with materialized(feeds.spark, combined(copies)) as changes:
-        table.put(combined(changes.unionByName(table.read().join(changes, key, "left_semi"))))
+        table.put(combined(changes.unionByName(table.matching(changes))))
     return table
 
 
@@ -162,9 +172,14 @@ def transactions_current_merge(
     return merged.drop("seq", "position")
 
 
+def _table_by_id(spark: SparkSession, path: str, schema: StructType, key: str) -> KeyedTable:
+    return KeyedTable(spark, path, schema, [key], id_range(key))
+
+
 def _merge_versions(versions: DataFrame, path: str, key: str, order: Sequence[str]) -> KeyedTable:
-    table = KeyedTable(versions.sparkSession, path, versions.schema, [key])
-    table.put(newer_than(versions, table.read(), [key], order))
+    table = _table_by_id(versions.sparkSession, path, versions.schema, key)
+    with cached(latest(versions, [key], order)) as incoming:
+        table.put(newer_than(incoming, table.matching(incoming), [key], order))
     return table
 
 
@@ -182,18 +197,25 @@ def _merge_children(
     written last: a merge that breaks off is then simply done again.
     """
     spark = versions.sparkSession
-    merged_versions = KeyedTable(spark, f"{path}_versions", versions.schema, [key])
-    table = KeyedTable(spark, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), [key])
-    with materialized(spark, newer_than(versions, merged_versions.read(), [key], order)) as winners:
-        table.put(children_of(winners), cleared=winners)
-        merged_versions.put(winners)
+    merged = _table_by_id(spark, f"{path}_versions", versions.schema, key)
+    table = _table_by_id(spark, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), key)
+    with (
+        cached(latest(versions, [key], order)) as incoming,
+        materialized(spark, newer_than(incoming, merged.matching(incoming), [key], order)) as newer,
+    ):
+        table.put(children_of(newer), cleared=newer)
+        merged.put(newer)
     return table
 
 
 def _merge_order_children(
-    feeds: Feeds, path: str, name: str, children_of: Callable[[DataFrame, Feeds], DataFrame]
+    versions: DataFrame,
+    feeds: Feeds,
+    path: str,
+    name: str,
+    children_of: Callable[[DataFrame, Feeds], DataFrame],
 ) -> KeyedTable:
-    versions, children = order_versions(feeds, columns=[]), partial(children_of, feeds=feeds)
+    children = partial(children_of, feeds=feeds)
     return _merge_children(versions, path, "order_id", ORDER_VERSION, name, children)
 
 
@@ -207,7 +229,8 @@ def _catch_up(
     if not merged and not steps:
         return merge(feeds.only([]), path).read()
     # Order records count only inside their run's window, so they stay due until it is recorded.
-    final = set(batch_ids_of(feeds.read("load_runs")) if "paged_orders" in sources else due)
+    recorded = feeds.only(due).read("load_runs")
+    final = set(batch_ids_of(recorded) if "paged_orders" in sources else due)
     for step in steps:
         merged = merged + [run for run in step if run in final]
         merge(feeds.only(step), path).record({"merged": merged})

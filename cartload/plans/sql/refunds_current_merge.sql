@@ -1,4 +1,21 @@
--- uses: current_order_versions, bulk_refund_rows, incremental_refund_rows
+-- uses: bulk_order_rows, incremental_order_rows, feed_texts
+-- uses: bulk_refund_rows, incremental_refund_rows
+WITH listed AS (
+    SELECT batch_id, string_split(nullif(doc->>'id', ''), '/')[-1] AS order_id
+    FROM feed_texts
+    WHERE feed = 'bulk_refunds'
+    QUALIFY (doc->>'__parentId') IS NULL AND NOT bool_or(malformed) OVER (PARTITION BY batch_id)
+),
+current_order_versions AS (
+    SELECT DISTINCT ON (order_id) order_id, batch_id, seq, is_paged
+    FROM (
+        SELECT *, false AS is_paged FROM bulk_order_rows SEMI JOIN listed USING (batch_id, order_id)
+        UNION ALL
+        SELECT *, true FROM incremental_order_rows
+    )
+    WHERE order_id IS NOT NULL
+    ORDER BY order_id, updated_at DESC NULLS LAST, batch_id DESC, is_paged DESC, seq DESC
+)
 SELECT * EXCLUDE (seq, refund_place, place)
 FROM (
     SELECT * FROM incremental_refund_rows

@@ -1,9 +1,11 @@
 """Jobs that look after loaded tables: compaction, enrichment and resume points."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartload.functions.times import utc_month, utc_text
+from cartload.functions.times import utc_text
 from cartload.functions.values import instant
 from cartload.operators.joins import lookup
 from cartload.operators.versions import latest
@@ -17,19 +19,21 @@ from cartload.tables.paged_orders import selected_orders
 from cartload.tables.transactions import requested_transactions
 
 
-def compact_orders(table: Table) -> DataFrame:
+def compact_orders(table: Table, daily_runs: Collection[int]) -> DataFrame:
     """Rewrite `orders` with one row per order version, in folders by order month.
 
-    Readers see the old table until the new one is complete. Returns, per month, the rows before
-    and after, and the orders that remain.
+    Of the copies of a version, a paged row from one of the `daily_runs` beats a bulk one, which
+    lacks some columns, and then the later arrival wins. Rows without an id are no copies of each
+    other, and all stay. Readers see the old table until the new one is complete. Returns, per
+    month, the rows before and after, and the orders that remain.
     """
-    before = table.read()
-    month = utc_month("created_at").alias("order_month")
-    versions = latest(before, ["order_id", "updated_at"], ["seq"]).select("*", month)
-    table.replace(versions, partition_by=["order_month"])
+    before = table.read_partitioned()
+    ranked = before.dropna(subset="order_id").withColumn("is_paged", in_batches(daily_runs))
+    versions = latest(ranked, ["order_id", "updated_at"], ["is_paged", "seq"]).drop("is_paged")
+    table.replace(versions.unionByName(before.where("order_id IS NULL")), partitioned=True)
 
-    old = before.select(month, F.lit(False).alias("kept"), F.lit(None).alias("order_id"))
-    new = table.read().select(month, F.lit(True).alias("kept"), "order_id")
+    old = before.selectExpr("order_month", "false AS kept", "NULL AS order_id")
+    new = table.read_partitioned().selectExpr("order_month", "true AS kept", "order_id")
     return (
         old.unionByName(new)
         .groupBy("order_month")
@@ -46,8 +50,8 @@ def orders_compaction(
 ) -> DataFrame:
     """Finish the daily loads of `orders`, then drop the copies that overlapping windows left."""
     warehouse = Warehouse(spark, output_dir)
-    run_store(spark, input_dir, warehouse.folder, tables=["orders"])
-    return compact_orders(warehouse.table("orders"))
+    report = run_store(spark, input_dir, warehouse.folder, tables=["orders"])
+    return compact_orders(warehouse.table("orders"), [run for run, _ in report.loads])
 
 
 def refund_lines_with_products(spark: SparkSession, input_dir: str) -> DataFrame:

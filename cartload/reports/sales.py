@@ -9,7 +9,7 @@ from cartload.functions.times import utc_day, utc_month
 from cartload.functions.values import MONEY, cents, instant, money_sum, number
 from cartload.sources.feeds import Feeds
 from cartload.tables.current import RECORD_VERSION, is_sale, record_versions, sales
-from cartload.tables.order_versions import current_sales, line_items_of
+from cartload.tables.order_versions import current_sold_lines
 
 # The reported quantiles, and the reciprocal of the rank error allowed in them.
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -27,9 +27,8 @@ def monthly_net_sales_by_vendor(spark: SparkSession, input_dir: str) -> DataFram
     Each order counts once, in its newest version from either dialect. Lines without a quantity
     or price are left out, and refunds are not subtracted.
     """
-    feeds = Feeds(spark, input_dir)
     columns = ["vendor", "quantity", "price", "total_discount"]
-    lines = line_items_of(current_sales(feeds, "created_at"), feeds, columns)
+    lines = current_sold_lines(Feeds(spark, input_dir), ["created_at"], columns)
     price, discount = F.col("price").try_cast(MONEY), F.col("total_discount").try_cast(MONEY)
     return (
         lines.where(F.isnotnull("quantity") & price.isNotNull())

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from cartload.operators.joins import lookup
-from cartload.sinks.table import Commit, Table, last_commit
+from cartload.sinks.partitions import MAX_PARTITIONS
+from cartload.sinks.table import Commit, Partitioning, Table, last_commit
 
-# A table is compacted after at least, and at most, this many changes.
+# Changes are folded together after at least, and at most, this many.
 MIN_CHANGES = 3
 MAX_CHANGES = 64
 
@@ -17,45 +18,60 @@ MAX_CHANGES = 64
 class KeyedTable:
     """A table in which each change replaces all rows of the keys it names.
 
-    Changes are appended under a rising number, and a read keeps each key's newest change. The
-    table is rewritten, with every row as change 0, once the appended changes outgrow the rest or
-    become too many. Null is a key like any other.
+    Changes are appended under a rising number, and a read keeps each key's newest change. Files
+    are arranged by `partition`, SQL for an integer that follows from the key, so that looking up
+    some keys reads only their partitions. The table is rewritten, with every row as change 0, only
+    once the appended changes outgrow the rest. Null is a key like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition: str = "0",
+    ):
         self.keys = list(keys)
         self.columns = schema.names
-        change = StructField("_change", LongType(), metadata={"keys": self.keys})
-        cleared = StructField("_cleared", BooleanType())
-        self._log = Table(spark, path, StructType([*schema.fields, change, cleared]))
+        self._partition = f"int(pmod(coalesce({partition}, 0), {MAX_PARTITIONS}))"
+        layout = {"keys": self.keys, "partition": partition}
+        change = StructField("_change", LongType(), metadata=layout)
+        logged = StructType([*schema.fields, change, StructField("_cleared", BooleanType())])
+        self._log = Table(spark, path, logged, partitioning=Partitioning("_part", self._partition))
 
     def last_commit(self) -> Commit:
         return self._log.last_commit()
 
-    def read(self) -> DataFrame:
-        log = self._log.read()
-        rows = log.where("NOT _cleared")
-        if len(self.last_commit().writes) > 1:
-            changes = log.where("_change > 0").groupBy(*self.keys)
-            newest = changes.agg(F.max("_change").alias("_newest"))
-            rows = lookup(rows, newest, self.keys, "left").where("_change = coalesce(_newest, 0)")
-        return rows.selectExpr(*self.columns)
+    def read(self, of_keys: Column | None = None) -> DataFrame:
+        """The current rows. A condition on the key columns is pushed into all scans."""
+        log = self._log.read_partitioned()
+        newest = self._newest(log if of_keys is None else log.where(of_keys))
+        return newest.where("NOT _cleared").selectExpr(*self.columns)
+
+    def matching(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows whose key is in `wanted`, which is read twice.
+
+        `on` may name fewer key columns, as long as the partition follows from them.
+        """
+        if not self.last_commit().writes:
+            return self.read()
+        keys = wanted.select(*(on or self.keys))
+        touched = [part for (part,) in keys.selectExpr(self._partition).distinct().collect()]
+        nearby = self.read(F.col("_part").isin(touched))
+        return lookup(nearby, keys.distinct(), keys.columns, "left_semi")
 
     def put(
         self, rows: DataFrame, cleared: DataFrame | None = None, progress: Mapping | None = None
     ) -> None:
         """Replace the stored rows of every key in `rows` or `cleared` by those in `rows`."""
         commit = self.last_commit()
-        if not commit.writes:
-            self._log.replace(_as_change(rows, 0), progress)
-            return
-        change = _as_change(rows, commit.version)
-        if cleared is not None:
+        change = _as_change(rows, commit.version if commit.writes else 0)
+        if commit.writes and cleared is not None:
             markers = _as_change(cleared.select(*self.keys), commit.version, cleared=True)
             change = change.unionByName(markers, allowMissingColumns=True)
-        self._log.append(change, progress)
-        if self._needs_compaction():
-            self.compact()
+        self._log.commit(self._write(change), progress)
+        self._fold_changes()
 
     def record(self, progress: Mapping) -> None:
         """Save the writer's progress without changing any row."""
@@ -63,11 +79,30 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table without superseded rows, so that reads are plain scans again."""
-        self._log.replace(_as_change(self.read(), 0))
-
-    def _needs_compaction(self) -> bool:
-        settled, *changes = map(self._log.bytes_of, self.last_commit().writes)
-        return len(changes) >= (MIN_CHANGES if sum(changes) > settled else MAX_CHANGES)
+        self._log.commit(self._write(_as_change(self.read(), 0)), replace=True)
+
+    def _newest(self, log: DataFrame) -> DataFrame:
+        if len(self.last_commit().writes) <= 1:
+            return log
+        changes = log.where("_change > 0").groupBy(*self.keys)
+        newest = changes.agg(F.max("_change").alias("_newest"))
+        return lookup(log, newest, self.keys, "left").where("_change = coalesce(_newest, 0)")
+
+    def _write(self, log: DataFrame) -> list[str]:
+        """The write's name, unless it has no rows and therefore no files."""
+        write = self._log.write(log, partitioned=True)
+        return [write] if self._log.bytes_of(write) else []
+
+    def _fold_changes(self) -> None:
+        writes = self.last_commit().writes
+        if len(writes) <= MIN_CHANGES:
+            return
+        settled, *changes = map(self._log.bytes_of, writes)
+        if sum(changes) > settled:
+            self.compact()
+        elif len(changes) >= MAX_CHANGES:
+            folded = self._write(self._newest(self._log.read(writes[1:])))
+            self._log.commit([writes[0], *folded], replace=True)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +114,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if "_change" not in schema.names:
         return Table(spark, path, schema).read()
     *columns, change, _ = schema.fields
-    return KeyedTable(spark, path, StructType(columns), change.metadata["keys"]).read()
+    return KeyedTable(spark, path, StructType(columns), **change.metadata).read()
 
 
 def _as_change(rows: DataFrame, number: int, cleared: bool = False) -> DataFrame:

@@ -21,6 +21,12 @@ from pyspark.sql.types import StructType
 
 from cartload.files import Files
 
+# When appends leave more live folders than this, the smaller half of them is merged into one.
+MAX_APPENDED_WRITES = 32
+
+# Named like this, the writes that are partitioned can be read by Spark as one partitioned table.
+_PARTITIONED = "write=w"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -32,10 +38,16 @@ class Commit:
     schema: dict | None = None
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A column that `sql` computes from a table's own, and by which its files can be arranged."""
+
+    column: str
+    sql: str
+
+
 def last_commit(spark: SparkSession, table_path: str) -> Commit:
-    files = Files(spark, table_path)
-    path = files.last_match(f"{table_path}/commits/*.json")
-    return Commit(**json.loads(files.read_text(path))) if path else Commit()
+    return Table(spark, table_path, StructType()).last_commit()
 
 
 class Table:
@@ -45,15 +57,33 @@ class Table:
     size, where each task would otherwise leave a tiny one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, sparse: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        sparse: bool = False,
+        partitioning: Partitioning | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
         self._sparse = sparse
+        self._partitioning = partitioning
         self._files = Files(spark, path)
+        self._known = Commit()
+        self._own_writes: set[str] = set()
 
     def last_commit(self) -> Commit:
-        return last_commit(self.spark, self.path)
+        """Versions have no gaps, so a few probes find the last without listing the history."""
+        version, step = self._known.version, 1
+        while self._files.exists(self._commit_file(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._files.exists(self._commit_file(version + step))
+        if version > self._known.version:
+            self._known = Commit(**json.loads(self._files.read_text(self._commit_file(version))))
+        return self._known
 
     def read(self, writes: Sequence[str] | None = None) -> DataFrame:
         """The committed rows, or those of some writes. A table that was never written is empty."""
@@ -63,26 +93,43 @@ class Table:
         # Told that there are no rows, Spark plans no joins with them.
         return rows if writes else rows.limit(0)
 
+    def read_partitioned(self) -> DataFrame:
+        """The committed rows and their partition column. A filter on it skips whole folders."""
+        writes, column = self.last_commit().writes, self._partitioning.column
+        arranged = [write for write in writes if write.startswith(_PARTITIONED)]
+        rows = self._with_partition(self.read([write for write in writes if write not in arranged]))
+        if not arranged:
+            return rows
+        reader = self.spark.read.schema(rows.schema).option("basePath", f"{self.path}/data")
+        found = reader.parquet(*map(self._folder, arranged))
+        return found.selectExpr(*self.schema.names, column).union(rows)
+
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Add rows, repeats included."""
-        self.commit([self.write(rows)], progress)
+        """Add rows, repeats included. However often this is done, few folders stay live."""
+        write = self.write(rows)
+        self.commit([] if self.read([write]).isEmpty() else [write], progress)
+        if len(self.last_commit().writes) > MAX_APPENDED_WRITES:
+            by_size = sorted(self.last_commit().writes, key=self.bytes_of)
+            small, large = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
+            self.commit([*large, self.write(self.read(small).hint("rebalance"))], replace=True)
 
     def replace(
-        self, rows: DataFrame, progress: Mapping | None = None, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, progress: Mapping | None = None, partitioned: bool = False
     ) -> None:
         """Make `rows`, which may be read from this table, its whole content."""
-        self.commit([self.write(rows, partition_by)], progress, replace=True)
-
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write the schema's columns of `rows` without publishing them; return the write's name.
-
-        The `partition_by` columns only arrange the files and must not be part of the schema.
-        """
-        name = uuid.uuid4().hex
-        rows = rows.selectExpr(*self.schema.names, *partition_by)
-        if self._sparse or partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self._folder(name))
+        self.commit([self.write(rows, partitioned)], progress, replace=True)
+
+    def write(self, rows: DataFrame, partitioned: bool = False) -> str:
+        """Write the schema's columns of `rows` without publishing them; return the write's name."""
+        name, by = uuid.uuid4().hex, []
+        rows = rows.selectExpr(*self.schema.names)
+        if partitioned:
+            name, by = _PARTITIONED + name, [self._partitioning.column]
+            rows = self._with_partition(rows)
+        if self._sparse or partitioned:
+            rows = rows.hint("rebalance", *by)
+        self._own_writes.add(self._folder(name))
+        rows.write.partitionBy(*by).parquet(self._folder(name))
         return name
 
     def commit(
@@ -96,8 +143,7 @@ class Table:
             {**before.progress, **(progress or {})},
             self.schema.jsonValue(),
         )
-        path = f"{self.path}/commits/{after.version:010d}.json"
-        self._files.publish_text(path, json.dumps(asdict(after)))
+        self._files.publish_text(self._commit_file(after.version), json.dumps(asdict(after)))
 
     def bytes_of(self, write: str) -> int:
         _, size = self._files.extent(self._folder(write))
@@ -109,9 +155,20 @@ class Table:
         names = self._files.names(f"{self.path}/data")
         return [self._folder(name) for name in names if name not in live]
 
+    def remove_own_obsolete_folders(self) -> None:
+        """Remove the obsolete folders that this very object wrote, and no others."""
+        for folder in self._own_writes.intersection(self.obsolete_folders()):
+            self._files.remove(folder)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self._partitioning.sql} AS {self._partitioning.column}")
+
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{write}"
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
 
 def tables_in(spark: SparkSession, folder: str) -> list[Table]:
     """The tables that have been committed directly inside a folder."""

@@ -5,10 +5,11 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.schemas import table_schema
 from cartload.session import new_folder
-from cartload.sinks.table import Table
+from cartload.sinks.table import Partitioning, Table
 from cartload.sources.feeds import collect_by_run, in_batches
 
 WRITTEN = "written"
@@ -18,6 +19,9 @@ SUPERSEDED = "superseded"
 # Most orders have no row in these tables.
 _SPARSE = ("discounts", "refunds")
 
+_ORDER_DAY = "date_from_unix_date(int(floor(unix_seconds(created_at) / 86400)))"
+_PARTITIONINGS = {"orders": Partitioning("order_month", f"trunc({_ORDER_DAY}, 'month')")}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -35,9 +39,22 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, "warehouse")
+        self._tables: dict[str, Table] = {}
+        self._runs = Table(spark, f"{self.folder}/runs", StructType())
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", table_schema(name), name in _SPARSE)
+        if name not in self._tables:
+            layout = (table_schema(name), name in _SPARSE, _PARTITIONINGS.get(name))
+            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", *layout)
+        return self._tables[name]
+
+    def run_starts(self) -> dict[int, int]:
+        """Every run that a load has taken up, with its start in seconds since 1970."""
+        return {int(run): start for run, start in self._runs.last_commit().progress.items()}
+
+    def record_runs(self, starts: Mapping[int, int]) -> None:
+        if starts.keys() - self.run_starts().keys():
+            self._runs.commit([], {str(run): start for run, start in starts.items()})
 
     def read(self, name: str) -> DataFrame:
         """A table's columns and the `batch_id` of the run that loaded each row."""

@@ -7,14 +7,19 @@ from cartload.functions.text import filled, label
 from cartload.functions.times import utc_day
 from cartload.functions.values import instant
 from cartload.operators.versions import latest
+from cartload.schemas import struct_of
+from cartload.session import materialized
 from cartload.sinks.keyed import KeyedTable
+from cartload.sinks.partitions import day_range, id_range
 from cartload.sources.feeds import Feeds, parse_texts
 from cartload.streaming.jobs import StreamJob
-from cartload.streaming.rollups import rollup_job
+from cartload.streaming.rollups import Totals, replacing_facts, signed
 from cartload.tables import attributes
 from cartload.tables.current import RECORD_VERSION
 from cartload.tables.customers import customers
 
+_CAMPAIGN_DAY = "day DATE, source STRING, campaign STRING, orders BIGINT"
+
 
 def upsert_customers(records: DataFrame, output_dir: str) -> StreamJob:
     """One current row per customer. A late, older version never replaces a newer one."""
@@ -42,12 +47,23 @@ def campaign_orders(export: DataFrame, output_dir: str, feeds: Feeds) -> StreamJ
         label("lt_campaign").alias("campaign"),
         filled("visitor_id").alias("visitor_id"),
     )
-    group = ["day", "source", "campaign"]
+    spark, path = export.sparkSession, f"{output_dir}/campaign_orders"
+    group, by_day = ["day", "source", "campaign"], day_range("unix_date(day)")
+    facts = KeyedTable(spark, f"{path}_facts", versions.schema, ["order_id"], id_range("order_id"))
+    per_visitor = struct_of(f"{_CAMPAIGN_DAY}, visitor_id STRING")
+    visitors = Totals(spark, f"{path}_visitors", per_visitor, [*group, "visitor_id"], by_day)
+    totals = Totals(spark, path, struct_of(f"{_CAMPAIGN_DAY}, visitors BIGINT"), group, by_day)
 
-    def counts(orders: DataFrame) -> DataFrame:
-        return orders.groupBy(*group).agg(
-            F.count("*").alias("orders"), F.count_distinct("visitor_id").alias("visitors")
-        )
+    def apply(increment: DataFrame, epoch: int) -> None:
+        with replacing_facts(spark, facts, increment, ["seq"]) as changes:
+            moved = signed(changes).withColumnRenamed("sign", "orders")
+            with materialized(spark, visitors.after(moved)) as tallies:
+                # A visitor counts from their first order in a group until their last one leaves.
+                joined = "if(visitor_id IS NULL, 0, int(orders > 0) - int(orders_before > 0))"
+                differences = tallies.selectExpr(
+                    *group, "orders - orders_before AS orders", f"{joined} AS visitors"
+                )
+                totals.put_once(totals.after(differences), epoch)
+                visitors.put_once(tallies, epoch)
 
-    path = f"{output_dir}/campaign_orders"
-    return rollup_job(versions, path, ["order_id"], ["seq"], group, counts)
+    return StreamJob(versions, apply, totals.read, f"{path}_checkpoint")

@@ -7,7 +7,7 @@ window it does not know yet. Dropping them would lose the whole delivery.
 from pyspark.sql import DataFrame
 
 from cartload.sinks.table import Table
-from cartload.sources.feeds import batch_ids_of, collect_by_run, in_batches
+from cartload.sources.feeds import batch_ids_of, in_batches
 from cartload.streaming.jobs import is_applied
 
 
@@ -19,8 +19,9 @@ def of_recorded_runs(increment: DataFrame, epoch: int, runs: DataFrame, held: Ta
     """
     if not is_applied(held, epoch):
         waited = set(held.last_commit().progress.get("waiting", ()))
-        recorded = set(collect_by_run(runs.select("batch_id", "run_mode")))
-        early = set(batch_ids_of(increment)) - recorded
+        arrived = set(batch_ids_of(increment))
+        recorded = set(batch_ids_of(runs.where(in_batches(waited | arrived))))
+        early = arrived - recorded
         writes = [held.write(increment.where(in_batches(early)))] if early else []
         settled = {
             "epoch": epoch,

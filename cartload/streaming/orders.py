@@ -5,19 +5,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.times import utc_hour, whole_seconds_between
-from cartload.functions.values import cents, count_sum, instant, money_sum, whole
+from cartload.functions.fields import id_tail
+from cartload.functions.times import DAY_SECONDS, utc_hour, whole_seconds_between
+from cartload.functions.values import MONEY, cents, count_sum, instant, whole
 from cartload.operators.timelines import periods
+from cartload.operators.versions import latest
+from cartload.schemas import struct_of
 from cartload.session import cached, in_parallel, materialized
 from cartload.settings import INCREMENTAL
 from cartload.sinks.keyed import KeyedTable
+from cartload.sinks.partitions import day_range, id_range
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, parse_texts
 from cartload.sources.runs import read_runs
 from cartload.streaming.holding import of_recorded_runs
 from cartload.streaming.jobs import StreamJob, append_once, first_seen, is_applied
-from cartload.streaming.rollups import rollup_job
+from cartload.streaming.rollups import Totals, replacing_facts, signed
 from cartload.tables.bulk_orders import IS_DISCOUNT, IS_LINE_ITEM, IS_ORDER
 from cartload.tables.current import RECORD_VERSION, is_sale, record_versions
 from cartload.tables.paged_orders import BUILDERS, selected_orders
@@ -28,20 +32,24 @@ _ROW_COUNTS = {
     "discounts": "discount_rows",
     "refunds": "refund_rows",
 }
+_HOURLY_SALES = f"hour_start TIMESTAMP, source_name STRING, orders BIGINT, revenue {MONEY}"
 
 
-def append_orders(records: DataFrame, output_dir: str, feeds: Feeds) -> StreamJob:
+def append_orders(
+    records: DataFrame, new_runs: DataFrame, output_dir: str, feeds: Feeds
+) -> StreamJob:
     """The incremental order load as a stream: append each increment to the four order tables.
 
-    The runs and their windows are read from `feeds` anew for every increment. Records of a run
-    that is not recorded by then wait, and join the first increment after it is. Repeats in the
+    Records of a run that `feeds` has not recorded yet wait for it. The job also follows the
+    `new_runs`, so they are appended as soon as it is, with no further delivery. Repeats in the
     input stay; a restart adds none.
     """
     warehouse = Warehouse(records.sparkSession, output_dir)
     held = Table(warehouse.spark, f"{output_dir}/orders_held", records.schema)
+    wake_ups = new_runs.selectExpr("true AS is_wake_up")
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        with cached(increment) as arrived:
+        with cached(increment.where("is_wake_up IS NULL").drop("is_wake_up")) as arrived:
             runs = read_runs(feeds)
             ready = of_recorded_runs(arrived, epoch, runs, held)
             changed = selected_orders(ready, runs.where(F.col("run_mode") == INCREMENTAL))
@@ -51,8 +59,9 @@ def append_orders(records: DataFrame, output_dir: str, feeds: Feeds) -> StreamJo
 
             in_parallel(warehouse.spark, append, BUILDERS)
 
+    changes = records.unionByName(wake_ups, allowMissingColumns=True)
     checkpoint = f"{output_dir}/orders_checkpoint"
-    return StreamJob(records, apply, lambda: rows_per_order(warehouse), checkpoint)
+    return StreamJob(changes, apply, lambda: rows_per_order(warehouse), checkpoint)
 
 
 def rows_per_order(warehouse: Warehouse) -> DataFrame:
@@ -100,7 +109,6 @@ def new_refund_lines(records: DataFrame, output_dir: str) -> StreamJob:
 
 def hourly_sales(records: DataFrame, output_dir: str) -> StreamJob:
     """Live orders and revenue per hour and sales channel, corrected for edits and cancellations."""
-    group = ["hour_start", "source_name"]
     versions = record_versions(
         records,
         "order_id",
@@ -109,16 +117,21 @@ def hourly_sales(records: DataFrame, output_dir: str) -> StreamJob:
         is_sale=is_sale(),
         amount=cents("current_total_price"),
     )
+    spark, path = records.sparkSession, f"{output_dir}/hourly_sales"
+    facts = KeyedTable(spark, f"{path}_facts", versions.schema, ["order_id"], id_range("order_id"))
+    by_day = day_range(f"unix_seconds(hour_start) DIV {DAY_SECONDS}")
+    totals = Totals(spark, path, struct_of(_HOURLY_SALES), ["hour_start", "source_name"], by_day)
 
-    def totals(orders: DataFrame) -> DataFrame:
-        return (
-            orders.where("is_sale AND hour_start IS NOT NULL")
-            .groupBy(*group)
-            .agg(F.count("*").alias("orders"), money_sum("amount").alias("revenue"))
-        )
+    def apply(increment: DataFrame, epoch: int) -> None:
+        with replacing_facts(spark, facts, increment, RECORD_VERSION) as changes:
+            differences = (
+                signed(changes)
+                .where("is_sale AND hour_start IS NOT NULL")
+                .selectExpr(*totals.keys, "sign AS orders", "sign * nvl(amount, 0) AS revenue")
+            )
+            totals.put_once(totals.after(differences), epoch)
 
-    path = f"{output_dir}/hourly_sales"
-    return rollup_job(versions, path, ["order_id"], RECORD_VERSION, group, totals)
+    return StreamJob(versions, apply, totals.read, f"{path}_checkpoint")
 
 
 def order_status_changes(records: DataFrame, output_dir: str) -> StreamJob:
@@ -138,14 +151,24 @@ def order_status_changes(records: DataFrame, output_dir: str) -> StreamJob:
             whole_seconds_between("previous.updated_at", "updated_at").alias("seconds_in_previous"),
         )
 
-    path, key = f"{output_dir}/order_status_changes", ["order_id", "updated_at"]
-    return rollup_job(versions.dropna(subset="updated_at"), path, key, ["seq"], ["order_id"], log)
+    spark, path = records.sparkSession, f"{output_dir}/order_status_changes"
+    key, by_order = ["order_id", "updated_at"], id_range("order_id")
+    facts = KeyedTable(spark, f"{path}_facts", versions.schema, key, by_order)
+    table = KeyedTable(spark, path, log(facts.read()).schema, ["order_id"], by_order)
+
+    def apply(increment: DataFrame, _epoch: int) -> None:
+        with replacing_facts(spark, facts, increment, ["seq"]) as changes:
+            known = facts.matching(changes, on=["order_id"])
+            table.put(log(latest(known.unionByName(changes.drop("replaced")), key, ["seq"])))
+
+    return StreamJob(versions.dropna(subset="updated_at"), apply, table.read, f"{path}_checkpoint")
 
 
 def reassemble_bulk_orders(export: DataFrame, output_dir: str) -> StreamJob:
     """Each exported order's name and child counts, while the export is still arriving.
 
     Children count towards their parent's id at once, and show when the order itself has come.
+    Lines that land twice are found among those stored for their delivery, not in streaming state.
     """
     key, counts = ["batch_id", "order_gid"], ["line_items", "discounts", "units"]
     lines = (
@@ -163,20 +186,23 @@ def reassemble_bulk_orders(export: DataFrame, output_dir: str) -> StreamJob:
         .dropna(subset="order_gid")
     )
     spark, path = export.sparkSession, f"{output_dir}/reassembled_orders"
-    table = KeyedTable(spark, path, lines.drop("seq").schema, key)
+    by_order = f"31 * batch_id + nvl({id_range(id_tail('order_gid'))}, 0)"
+    table = KeyedTable(spark, path, lines.drop("seq").schema, key, by_order)
+    line_key = [*key, "seq"]
+    seen = KeyedTable(spark, f"{path}_lines", lines.select(*line_key).schema, line_key, by_order)
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        with materialized(spark, increment.drop("seq")) as arrived:
-            if is_applied(table, epoch):
-                return
-            so_far = table.read().join(arrived.select(*key).distinct(), key, "left_semi")
-            parts = arrived.unionByName(so_far)
-            totals = (count_sum(count).alias(count) for count in counts)
-            merged = parts.groupBy(*key).agg(F.max("order_line").alias("order_line"), *totals)
-            table.put(merged, progress={"epoch": epoch})
+        with materialized(spark, increment.distinct()) as arrived:
+            new = arrived.join(seen.matching(arrived), line_key, "left_anti")
+            if not is_applied(table, epoch):
+                parts = new.drop("seq").unionByName(table.matching(arrived))
+                totals = (count_sum(count).alias(count) for count in counts)
+                merged = parts.groupBy(*key).agg(F.max("order_line").alias("order_line"), *totals)
+                table.put(merged, progress={"epoch": epoch})
+            seen.put(new)
 
     def read() -> DataFrame:
         complete = table.read().dropna(subset="order_line")
         return complete.selectExpr(*key, "order_line.name AS order_name", *counts)
 
-    return StreamJob(first_seen(lines), apply, read, f"{path}_checkpoint")
+    return StreamJob(lines, apply, read, f"{path}_checkpoint")

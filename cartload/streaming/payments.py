@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from cartload.functions.text import filled
 from cartload.functions.values import cents, instant
-from cartload.operators.joins import lookup
+from cartload.operators.joins import lookup, tiled_join
 from cartload.operators.versions import latest
 from cartload.schemas import struct_of
 from cartload.session import materialized
 from cartload.sinks.keyed import KeyedTable
+from cartload.sinks.partitions import id_range
 from cartload.sinks.table import Table
-from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
+from cartload.sources.feeds import batch_ids_of, in_batches
 from cartload.streaming.jobs import StreamJob, append_once, first_seen
 from cartload.tables.current import RECORD_VERSION, record_versions
 from cartload.tables.transactions import IS_FAILURE, transaction_records
@@ -19,8 +20,7 @@ from cartload.tables.transactions import IS_FAILURE, transaction_records
 BURST_GAP_SECONDS = 600
 MIN_BURST_FAILURES = 3
 
-_LOCATED_FAILURE = """order_id BIGINT, transaction_id BIGINT, failed_at TIMESTAMP,
-    client_ip STRING, has_order BOOLEAN"""
+_LOCATED_FAILURE = "order_id BIGINT, transaction_id BIGINT, failed_at TIMESTAMP, client_ip STRING"
 
 
 def pair_orders_with_payments(
@@ -44,7 +44,7 @@ def pair_orders_with_payments(
 
     def paired(left: DataFrame, right: DataFrame) -> DataFrame:
         listed, paid = left.select(*key, "listed").dropna(), right.select(*key, "paid").dropna()
-        return listed.join(paid, key).select(*key, "listed.*", "paid.*")
+        return tiled_join(listed, paid, key).select(*key, "listed.*", "paid.*")
 
     spark, path = records.sparkSession, f"{output_dir}/order_payments"
     waiting = Table(spark, f"{path}_sides", sides.schema)
@@ -59,12 +59,12 @@ def pair_orders_with_payments(
     return StreamJob(first_seen(sides), apply, pairs.read, f"{path}_checkpoint")
 
 
-def failed_payment_bursts(responses: DataFrame, output_dir: str, feeds: Feeds) -> StreamJob:
+def failed_payment_bursts(responses: DataFrame, records: DataFrame, output_dir: str) -> StreamJob:
     """Bursts of failed payments from one network address, the sign of card testing.
 
-    A failure's address is that of its order's latest record in `feeds`; if the order has not come
-    yet, every further increment looks again. A late failure can join two bursts, so each address
-    that an increment touches is worked out anew.
+    A failure's address is that of its order's latest record, so the job follows both feeds. A late
+    failure can join two bursts, and a new version of an order takes its failures to another
+    address. Only the addresses and the time that an increment touches are worked out anew.
     """
     failures = (
         transaction_records(responses, "status", "created_at")
@@ -76,23 +76,58 @@ def failed_payment_bursts(responses: DataFrame, output_dir: str, feeds: Feeds) -
         )
         .dropna(subset="failed_at")
     )
+    versions = record_versions(records, "order_id", client_ip=filled("browser_ip"))
     spark, path = responses.sparkSession, f"{output_dir}/failed_payment_bursts"
-    log = KeyedTable(spark, f"{path}_failures", struct_of(_LOCATED_FAILURE), failures.columns)
-    table = KeyedTable(spark, path, bursts(log.read()).schema, ["client_ip"])
+    order, by_order = ["order_id"], id_range("order_id")
+    addresses = KeyedTable(spark, f"{path}_addresses", versions.schema, order, by_order)
+    located = struct_of(_LOCATED_FAILURE)
+    log = KeyedTable(spark, f"{path}_failures", located, failures.columns, by_order)
+    table = KeyedTable(spark, path, bursts(log.read()).schema, ["client_ip", "ended_at"])
+
+    def misplaced(arrived: DataFrame, current: DataFrame) -> DataFrame:
+        """The failures that are not logged yet, or under a `former_ip` that no longer holds."""
+        logged = log.matching(arrived, order).selectExpr(*log.keys, "struct(client_ip) AS entry")
+        return (
+            logged.unionByName(arrived.dropna(subset="failed_at"), allowMissingColumns=True)
+            .groupBy(*log.keys)
+            .agg(F.max("entry").alias("entry"))
+            .transform(lookup, current.select(*order, "client_ip"), order, "left")
+            .where("entry IS NULL OR NOT entry.client_ip <=> client_ip")
+            .selectExpr(*log.columns, "entry.client_ip AS former_ip")
+        )
 
     def apply(increment: DataFrame, _epoch: int) -> None:
-        logged = log.read()
-        waiting = logged.where("NOT has_order").select(*log.keys)
-        with (
-            materialized(spark, increment.union(waiting).distinct()) as unplaced,
-            materialized(spark, _located(unplaced, feeds)) as located,
-        ):
-            touched = located.select("client_ip").dropna().distinct()
-            affected = lookup(logged.union(located), touched, ["client_ip"], "left_semi")
-            table.put(bursts(affected.distinct()))
-            log.put(located)
+        with materialized(spark, increment) as arrived:
+            delivered = arrived.where("failed_at IS NULL").select(*addresses.columns)
+            current = latest(addresses.matching(arrived).union(delivered), order, RECORD_VERSION)
+            # The log goes after the bursts, so a repeated increment mends them in the same way.
+            with materialized(spark, misplaced(arrived, current)) as moved:
+                _mend_bursts(table, log, moved)
+                log.put(moved)
+            addresses.put(current)
+
+    changes = failures.unionByName(versions, allowMissingColumns=True)
+    return StreamJob(changes, apply, table.read, f"{path}_checkpoint")
 
-    return StreamJob(first_seen(failures), apply, table.read, f"{path}_checkpoint")
+
+def _mend_bursts(table: KeyedTable, log: KeyedTable, moved: DataFrame) -> None:
+    """Work out the bursts anew that the `moved` failures leave or join.
+
+    Those end at most one gap before the first such failure. They begin where a stored burst does,
+    or else with too few failures to have been stored, which cannot reach far back.
+    """
+    (first,) = moved.agg(F.min(F.unix_seconds("failed_at"))).first()
+    if first is None:
+        return
+    touched = moved.selectExpr("stack(2, client_ip, former_ip) AS client_ip").dropna().distinct()
+    is_open = F.col("ended_at") >= F.timestamp_seconds(F.lit(first - BURST_GAP_SECONDS))
+    outdated = lookup(table.read(is_open), touched, ["client_ip"])
+    unstored_reach = F.lit(first - MIN_BURST_FAILURES * BURST_GAP_SECONDS)
+    (since,) = outdated.agg(F.least(F.min(F.unix_seconds("started_at")), unstored_reach)).first()
+
+    recent = log.read(F.col("failed_at") >= F.timestamp_seconds(F.lit(since)))
+    placed = lookup(recent, moved, log.keys, "left_anti").unionByName(moved.drop("former_ip"))
+    table.put(bursts(lookup(placed, touched, ["client_ip"])).where(is_open), cleared=outdated)
 
 
 def bursts(failures: DataFrame) -> DataFrame:
@@ -124,13 +159,3 @@ def bursts(failures: DataFrame) -> DataFrame:
         .where(F.col("failures") >= MIN_BURST_FAILURES)
         .drop("burst")
     )
-
-
-def _located(failures: DataFrame, feeds: Feeds) -> DataFrame:
-    records = feeds.read("paged_orders")
-    versions = record_versions(records, "order_id", client_ip=filled("browser_ip"))
-    wanted = lookup(versions, failures.select("order_id").distinct(), ["order_id"], "left_semi")
-    orders = latest(wanted, ["order_id"], RECORD_VERSION)
-    return lookup(failures, orders, ["order_id"], "left").selectExpr(
-        *failures.columns, "client_ip", "seq IS NOT NULL AS has_order"
-    )

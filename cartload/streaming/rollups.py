@@ -1,54 +1,63 @@
 """Stored summaries that stay right when a record's newer version replaces an older one.
 
 A streaming aggregation can add a row but never take one back. Here each record's current version
-is kept in a table of facts, and the summary is computed again for just the groups that an
-increment moves a record into or out of.
+is kept in a table of facts. An increment looks up only its own records there, and the summary is
+corrected by the difference between their old and new versions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartload.operators.joins import lookup
-from cartload.operators.versions import newer_than
+from cartload.operators.versions import latest, newer_than
 from cartload.session import cached, materialized
 from cartload.sinks.keyed import KeyedTable
-from cartload.streaming.jobs import StreamJob
+from cartload.streaming.jobs import is_applied
 
 
-def rollup_job(
-    versions: DataFrame,
-    path: str,
-    key: Sequence[str],
-    version: Sequence[str],
-    group: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-) -> StreamJob:
-    """Keep the table at `path` equal to `summarize` of the latest of `versions` per `key`.
+@contextmanager
+def replacing_facts(
+    spark: SparkSession, facts: KeyedTable, increment: DataFrame, version: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The increment's records that beat the stored `facts`, each with the fact that it `replaced`.
 
-    The summary rows of one `group` may depend on that group's facts alone.
+    They are stored only after the block. Until then a repeated increment finds the same changes,
+    and afterwards it finds none.
     """
-    spark = versions.sparkSession
-    facts = KeyedTable(spark, f"{path}_facts", versions.schema, key)
-    summary = KeyedTable(spark, path, summarize(facts.read()).schema, group)
-
-    def refresh(changes: DataFrame) -> None:
-        moves = changes.select(F.inline(F.array_compact(F.array(F.struct(*group), "replaced"))))
-        touched = moves.distinct()
-        in_touched = lookup(facts.read(), touched, group, "left_semi")
-        winners = changes.drop("replaced")
-        current = lookup(in_touched, winners, key, "left_anti").unionByName(winners)
-        # The facts go last. Until they are written, a repeated increment finds the same changes
-        # and writes the same summary; afterwards it finds none.
-        summary.put(summarize(current), cleared=touched)
-        facts.put(winners)
-
-    def apply(increment: DataFrame, _epoch: int) -> None:
-        with cached(increment) as arrived:
-            # Narrowed like this, the facts are only scanned and not shuffled for a small increment.
-            held = lookup(facts.read(), arrived.select(*key).distinct(), key, "left_semi")
-            with materialized(spark, newer_than(arrived, held, key, version, group)) as changes:
-                refresh(changes)
-
-    return StreamJob(versions, apply, summary.read, f"{path}_checkpoint")
+    with cached(latest(increment, facts.keys, version)) as arrived:
+        winners = newer_than(arrived, facts.matching(arrived), facts.keys, version, facts.columns)
+        with materialized(spark, winners) as changes:
+            yield changes
+            facts.put(changes)
+
+
+def signed(changes: DataFrame) -> DataFrame:
+    """Each new fact with a `sign` of 1, and each fact that it replaced with -1."""
+    replaced = changes.dropna(subset="replaced").selectExpr("replaced.*", "-1L AS sign")
+    return changes.selectExpr("* EXCEPT (replaced)", "1L AS sign").unionByName(replaced)
+
+
+class Totals(KeyedTable):
+    """Sums per key, to which increments add. A key is gone once its `orders` are back to 0."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: list[str], partition: str
+    ):
+        super().__init__(spark, path, schema, keys, partition)
+        self._amounts = [field for field in schema if field.name not in keys]
+
+    def after(self, differences: DataFrame) -> DataFrame:
+        """The totals of the keys in `differences` with those added, and their `orders_before`."""
+        stored = self.matching(differences).withColumn("orders_before", F.col("orders"))
+        added = differences.select(*self.columns, F.lit(0).alias("orders_before"))
+        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in self._amounts)
+        by_key = stored.unionByName(added).groupBy(*self.keys)
+        return by_key.agg(*sums, F.max("orders_before").alias("orders_before"))
+
+    def put_once(self, totals: DataFrame, epoch: int) -> None:
+        """Store what `after` gave, unless an earlier attempt at this increment did."""
+        if not is_applied(self, epoch):
+            self.put(totals.where("orders != 0"), totals.where("orders = 0"), {"epoch": epoch})

@@ -7,7 +7,7 @@ Each kind is decoded on its own, with just the fields that the wanted `columns`
 """
 
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -96,11 +96,13 @@ _REFUND_SOURCES = {
 }
 
 
-def orders(export: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """One `orders` row per order line of the order export, repeats included."""
+def orders(
+    export: DataFrame, columns: Collection[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One `orders` row per order line, repeats included, with the line's fields in `keep`."""
     schema = table_schema("orders", columns)
     lines = _decoded(export, schema, _ORDER_SOURCES, _order_field).where(IS_ORDER)
-    return conform(lines, schema, _ORDER_SOURCES, _order_field)
+    return conform(lines, schema, _ORDER_SOURCES, _order_field, keep)
 
 
 def line_items(
@@ -116,6 +118,13 @@ def line_items(
     return conform(items, schema, _LINE_ITEM_SOURCES, camel_case)
 
 
+def unattached_line_items(export: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The line items' own `columns` and their `__parentId`, whether or not that order exists."""
+    schema = table_schema("line_items", columns)
+    lines = _decoded(export, schema, _LINE_ITEM_SOURCES, camel_case).where(IS_LINE_ITEM)
+    return conform(lines, schema, _LINE_ITEM_SOURCES, camel_case, keep=["__parentId"])
+
+
 def discounts(
     export: DataFrame, columns: Collection[str] | None = None, repeat_with_order: bool = True
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.functions.fields import id_tail
 from cartload.operators.joins import lookup
 from cartload.operators.versions import latest
 from cartload.settings import INCREMENTAL
@@ -20,6 +21,7 @@ from cartload.tables import bulk_orders, paged_orders
 ORDER_VERSION = ["updated_at", "batch_id", "paged_seq", "seq"]
 
 _CHILD_OF_VERSION = ["order_id", "batch_id", "paged_seq"]
+_IS_SALE = "test IS NOT TRUE AND cancelled_at IS NULL"
 
 
 def order_versions(feeds: Feeds, columns: Sequence[str] | None = None) -> DataFrame:
@@ -34,20 +36,64 @@ def current_sales(feeds: Feeds, *columns: str) -> DataFrame:
     """The current version of each order, with the given columns, unless test or cancelled."""
     versions = order_versions(feeds, ["test", "cancelled_at", *columns])
     current = latest(versions, ["order_id"], ORDER_VERSION)
-    return current.where("test IS NOT TRUE AND cancelled_at IS NULL").drop("test", "cancelled_at")
+    return current.where(_IS_SALE).drop("test", "cancelled_at")
 
 
-def line_items_of(
-    versions: DataFrame, feeds: Feeds, columns: Sequence[str] | None = None
+def versions_with_refunds(feeds: Feeds) -> DataFrame:
+    """The `order_versions` whose refunds are known, even if they have none.
+
+    A paged record carries its refunds. A bulk line's come in a separate export that can fail
+    alone, so it counts only if its run's refund export is whole and lists the order.
+    """
+    lines = feeds.parsed("bulk_refunds", "id")
+    listed = (
+        lines.where("__parentId IS NULL")
+        .join(lines.where("malformed").select("batch_id").distinct(), "batch_id", "left_anti")
+        .selectExpr("batch_id", f"{id_tail('id')} AS order_id", "true AS listed")
+        .distinct()
+    )
+    versions = lookup(order_versions(feeds, columns=[]), listed, ["batch_id", "order_id"], "left")
+    return versions.where("listed OR paged_seq IS NOT NULL").drop("listed")
+
+
+def current_sold_lines(
+    feeds: Feeds, order_columns: Sequence[str], line_columns: Sequence[str]
 ) -> DataFrame:
-    """The line items of the given order versions, once per id. Of repeats the last one wins.
+    """The line items of each order's current version, once per id, unless test or cancelled.
 
-    They have their ids, the `columns` or all, and whatever else `versions` carries.
+    Each version carries the whole ids under which exports list its order, so that one join both
+    finds a bulk item's parent and tells whether that is current.
     """
+    columns = ["order_id", "updated_at", "test", "cancelled_at", *order_columns]
+    export, records = feeds.spread("bulk_orders"), _changed_records(feeds)
+    versions = _both_dialects(
+        bulk_orders.orders(export, columns, keep=["id"]), paged_orders.orders(records, columns)
+    )
+    values = F.struct("batch_id", "paged_seq", *columns[2:])
+    sales = (
+        versions.dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(
+            F.max_by(values, F.struct(*ORDER_VERSION)).alias("current"),
+            F.expr("collect_set(struct(batch_id, id)) FILTER (WHERE id IS NOT NULL) AS listings"),
+        )
+        .select("order_id", "listings", "current.*")
+        .where(_IS_SALE)
+    )
+    key = ["order_id", "line_item_id"]
+    bulk = bulk_orders.unattached_line_items(export, [*key, *line_columns])
+    lines = _children_of(sales, bulk, paged_orders.line_items(records, [*key, *line_columns]))
+    has_parent = "array_contains(listings, struct(batch_id, __parentId AS id))"
+    attached = lines.where(f"paged_seq IS NOT NULL OR {has_parent}").dropna(subset=key)
+    chosen = attached.select(*key, "position", *order_columns, *line_columns)
+    return latest(chosen, key, ["position"]).drop("position")
+
+
+def line_items_of(versions: DataFrame, feeds: Feeds) -> DataFrame:
+    """The line items of the given order versions, once per id. Of repeats the last one wins."""
     key = ["order_id", "line_item_id"]
-    wanted = None if columns is None else [*key, *columns]
-    bulk = bulk_orders.line_items(feeds.spread("bulk_orders"), wanted, repeat_with_order=False)
-    paged = paged_orders.line_items(_changed_records(feeds), wanted)
+    bulk = bulk_orders.line_items(feeds.spread("bulk_orders"), repeat_with_order=False)
+    paged = paged_orders.line_items(_changed_records(feeds))
     return latest(_children_of(versions, bulk, paged).dropna(subset=key), key, ["position"])
 
 

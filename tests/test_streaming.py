@@ -75,6 +75,14 @@ def test_orders_that_come_before_their_run_wait_for_it_even_across_a_crash(inbox
     assert deliver(1, recorded=(4,)) == [(1, 2, 2), (2, 2, 2), (3, 1, 1), (4, 1, 1)]
 
 
+def test_a_run_that_is_recorded_late_needs_no_further_delivery(inbox):
+    record = {"id": 1, "updated_at": time("10:00:00")}
+    recorded = run(1, "incremental", "2024-03-02")
+    assert inbox.result("append_orders", paged_orders=[record]) == []
+    assert inbox.result("append_orders", "order_rows", load_runs=[recorded]) == [(1,)]
+    assert inbox.result("append_orders", "order_rows") == [(1,)]
+
+
 def test_a_late_customer_version_replaces_nothing(inbox):
     def deliver(email: str, updated_at: str | None) -> list[tuple]:
         record = {"id": 1, "email": email, "updated_at": updated_at}
@@ -172,11 +180,29 @@ def test_failures_wait_for_their_order_and_a_late_one_joins_two_bursts(inbox):
     assert deliver(*early, "10:25:00") == [(7,)]
 
 
+def test_an_order_takes_its_failures_to_its_new_address(inbox):
+    def failures(order_id: int, *clocks: str) -> list[dict]:
+        listed = [{"id": 1, "status": "error", "created_at": time(clock)} for clock in clocks]
+        return texts(1, {"transactions": listed}, request_order_id=order_id)
+
+    def deliver(order_id: int, address: str, updated: str, *responses: dict) -> list[tuple]:
+        record = {"id": order_id, "browser_ip": address, "updated_at": time(updated)}
+        arrivals = {"paged_orders": [record], "order_transactions": list(responses)}
+        return inbox.result("failed_payment_bursts", "client_ip", "failures", **arrivals)
+
+    long_before = failures(1, "09:20:00", "09:30:00", "09:40:00", "09:50:00")
+    assert deliver(1, "A", "08:00:00", *long_before) == [("A", 4)]
+    assert deliver(2, "A", "08:00:00", *failures(2, "10:00:00", "10:01:00")) == [("A", 6)]
+    assert deliver(2, "B", "11:00:00", *failures(2, "10:02:00")) == [("A", 4), ("B", 3)]
+    assert deliver(1, "B", "11:00:00") == deliver(1, "C", "07:00:00") == [("B", 7)]
+
+
 @pytest.mark.parametrize(
     "name, table",
     [
         ("append_orders", "line_items"),
         ("new_refund_lines", "refund_lines"),
+        ("hourly_sales", "hourly_sales"),
         ("hourly_sales", "hourly_sales_facts"),
         ("order_status_changes", "order_status_changes"),
         ("reassemble_bulk_orders", "reassembled_orders"),
