@@ -29,9 +29,12 @@ Builder = Callable[[StageInput], DataFrame]
 
 @dataclass(frozen=True)
 class Stage:
+    """`rereads` marks a text feed that the builders go through several times between them."""
+
     feed: str
     modes: tuple[str, ...]
     builders: Mapping[str, Builder]
+    rereads: bool = False
 
 
 def _whole_export(build: Callable[[DataFrame], DataFrame]) -> Builder:
@@ -74,8 +77,11 @@ STAGES = (
             "line_items": _whole_export(bulk_orders.line_items),
             "discounts": _whole_export(bulk_orders.discounts),
         },
+        rereads=True,
+    ),
+    Stage(
+        "bulk_refunds", (BACKFILL,), {"refunds": _whole_export(bulk_orders.refunds)}, rereads=True
     ),
-    Stage("bulk_refunds", (BACKFILL,), {"refunds": _whole_export(bulk_orders.refunds)}),
     Stage(
         "paged_orders",
         (INCREMENTAL,),
@@ -89,8 +95,11 @@ STAGES = (
             "products": _changed_products(products.products, *products.HEADER_FIELDS),
             "variants": _changed_products(products.variants, "variants"),
         },
+        rereads=True,
     ),
     Stage("order_transactions", MODES, {"transactions": _transactions}),
-    Stage("bulk_discounts", MODES, {"discount_catalog": _whole_export(discount_catalog)}),
+    Stage(
+        "bulk_discounts", MODES, {"discount_catalog": _whole_export(discount_catalog)}, rereads=True
+    ),
     Stage("bulk_attributes", MODES, {"order_attributes": _order_attributes}),
 )

@@ -7,10 +7,14 @@ However many runs are due, each table is written once: the job first finds the s
 run fails, and then gives every table the rows of the runs that reach it. Finished loads are
 recorded with the table, so the job can be started again at any time. It skips those loads and
 retries the ones that failed.
+
+When several tables are loaded, an export that they would go through repeatedly is checked and
+decoded in one pass into the shared folder, from which each reads just its columns.
 """
 
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartload.plans.stages import STAGES, Stage, StageInput
 from cartload.schemas import ID_COLUMNS, TABLES, table_schema
-from cartload.session import in_parallel
+from cartload.session import in_parallel, materialized
 from cartload.settings import BACKFILL, INCREMENTAL, MODES, Settings, refuse_unknown
 from cartload.sinks.warehouse import Load, Warehouse
 from cartload.sources.feeds import Feeds, batch_ids_of, collect_by_run, in_batches, malformed_texts
@@ -80,53 +84,58 @@ class StoreLoad:
         due = [table for table in self.tables if open_runs[table]][:max_tables]
         runs = set().union(*(open_runs[table] for table in due))
         depth = max((self._stage_of(table, run) + 1 for table in due for run in runs), default=0)
-        failures = self._failures(runs, depth, finished)
-
-        def load(table: str) -> None:
-            reached = [run for run in open_runs[table] if self._reaches(table, run, failures)]
-            modes = self.feeds.settings.replacing_modes(table)
-            replacing = {run for run in reached if self.run_modes[run] in modes}
-            if reached:
-                warehouse.load(table, self.build(table, reached), reached, replacing)
-
-        in_parallel(self.feeds.spark, load, due)
+        unloaded = {table: open_runs[table] for table in due}
+        finished_anywhere = [
+            set().union(*(finished.get(table, ()) for table in stage.builders))
+            for stage in self.stages
+        ]
+        with ExitStack() as scratch:
+            decoded: dict[str, DataFrame] = {}
+
+            def refused_runs(position: int) -> list[int]:
+                """A delivery that a table has loaded was checked then, and is not checked again."""
+                stage = self.stages[position]
+                unchecked = self._deliveries(stage, runs - finished_anywhere[position])
+                if stage.feed not in TEXT_FEEDS or not unchecked.batch_ids:
+                    return []
+                if stage.rereads and len(self.tables) > 1:
+                    wanted = (unloaded.get(table, ()) for table in stage.builders)
+                    feeds = self._deliveries(stage, set(unchecked.batch_ids).union(*wanted))
+                    once = materialized(feeds.spark, feeds.parsed(stage.feed))
+                    decoded[stage.feed] = scratch.enter_context(once)
+                return batch_ids_of(malformed_texts(_rows(unchecked, stage, decoded), stage.feed))
+
+            verdicts = enumerate(in_parallel(self.feeds.spark, refused_runs, range(depth)))
+            failures = {run: at for at, refused in reversed(list(verdicts)) for run in refused}
+
+            def load(table: str) -> None:
+                reached = [run for run in unloaded[table] if self._reaches(table, run, failures)]
+                modes = self.feeds.settings.replacing_modes(table)
+                replacing = {run for run in reached if self.run_modes[run] in modes}
+                if reached:
+                    warehouse.load(table, self.build(table, reached, decoded), reached, replacing)
+
+            in_parallel(self.feeds.spark, load, due)
         return self._report(warehouse, failures)
 
-    def build(self, table: str, runs: Collection[int]) -> DataFrame:
-        """The rows that one or more runs build for a table, whether or not they may be stored."""
+    def build(
+        self, table: str, runs: Collection[int], decoded: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows that one or more runs build for a table, whether or not they may be stored.
+
+        Feeds that are `decoded` already are not read again.
+        """
         parts = []
         for position in sorted({self._stage_of(table, run) for run in runs}):
             stage = self.stages[position]
             feeds = self._deliveries(stage, runs)
-            given = StageInput(feeds.spread(stage.feed), read_runs(feeds), feeds)
+            given = StageInput(_rows(feeds, stage, decoded or {}), read_runs(feeds), feeds)
             parts.append(stage.builders[table](given).selectExpr(*table_schema(table).names))
         return reduce(DataFrame.union, parts)
 
     def _deliveries(self, stage: Stage, runs: Iterable[int]) -> Feeds:
         return self.feeds.only(run for run in runs if self.run_modes[run] in stage.modes)
 
-    def _failures(
-        self, runs: set[int], depth: int, finished: Mapping[str, Collection[int]]
-    ) -> dict[int, int]:
-        """For each failing run, the first of the first `depth` stages that has a malformed text.
-
-        A delivery that a table has `finished` loading was checked then, and is not read again.
-        """
-
-        def refused_runs(stage: Stage) -> list[int]:
-            unchecked = runs.difference(*(finished.get(table, ()) for table in stage.builders))
-            feeds = self._deliveries(stage, unchecked)
-            if stage.feed not in TEXT_FEEDS or not feeds.batch_ids:
-                return []
-            return batch_ids_of(malformed_texts(feeds.spread(stage.feed), stage.feed))
-
-        failures: dict[int, int] = {}
-        verdicts = in_parallel(self.feeds.spark, refused_runs, self.stages[:depth])
-        for position, refused in enumerate(verdicts):
-            for run in refused:
-                failures.setdefault(run, position)
-        return failures
-
     def _stage_of(self, table: str, run: int) -> int:
         return next(
             position
@@ -154,6 +163,12 @@ class StoreLoad:
         return LoadReport(loads, failed_runs)
 
 
+def _rows(feeds: Feeds, stage: Stage, decoded: Mapping[str, DataFrame]) -> DataFrame:
+    if stage.feed in decoded:
+        return decoded[stage.feed].where(in_batches(feeds.batch_ids))
+    return feeds.spread(stage.feed)
+
+
 def run_modes_of(
     feeds: Feeds, mode: str = INCREMENTAL, runs: Iterable[int] | None = None
 ) -> dict[int, str]:
@@ -187,7 +202,10 @@ def run_store(
     """
     feeds = Feeds(spark, input_dir, settings=settings)
     job = StoreLoad(feeds, run_modes_of(feeds, mode, runs), tables)
-    return job.run(Warehouse(spark, output_dir))
+    warehouse = Warehouse(spark, output_dir)
+    starts = feeds.only(job.run_modes).read("load_runs").select("batch_id", F.unix_seconds("as_of"))
+    warehouse.record_runs(collect_by_run(starts))
+    return job.run(warehouse)
 
 
 def store_backfill_run(

@@ -87,10 +87,13 @@ def parse_texts(rows: DataFrame, feed: str, *fields: str) -> DataFrame:
 
     Every row stays. `well_formed` marks one JSON object and `malformed` any other text that is
     not empty; the feed's key flags tell a key that holds null from one that is absent. Naming
-    `fields`, as dotted paths within a record, skips the decoding of all others.
+    `fields`, as dotted paths within a record, skips the decoding of all others. Rows that are
+    decoded already are returned as they are, so one decoding can serve several builders.
     """
     declared = TEXT_FEEDS[feed]
     text = declared.column
+    if text not in rows.columns:
+        return rows
     schema = struct_of(declared.schema)
     if fields:
         prefix = f"{declared.array}." if declared.array else ""
@@ -110,6 +113,8 @@ def parse_texts(rows: DataFrame, feed: str, *fields: str) -> DataFrame:
 def malformed_texts(rows: DataFrame, feed: str) -> DataFrame:
     """The rows of a text feed that are neither empty nor one JSON object. Nothing is decoded."""
     text = TEXT_FEEDS[feed].column
+    if text not in rows.columns:
+        return rows.where("malformed")
     checked = with_object(rows.where(F.col(text) != ""), text, StructType(), "_object")
     return checked.where("_object IS NULL").drop("_object")
 

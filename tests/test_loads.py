@@ -1,6 +1,8 @@
 """Sequences of loads and merges: failures, restarts, repairs and repeats."""
 
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,14 +11,17 @@ from cartload.plans import loads, merges, upkeep
 from cartload.plans.store import ALL_MODES, run_store, warehouse_summary
 from cartload.schemas import TABLES, table_schema
 from cartload.settings import Settings
+from cartload.sinks.partitions import IDS_PER_PARTITION
 from cartload.sinks.warehouse import Warehouse
+from cartload.sources import feeds as feeds_module
 from cartload.sources.feeds import Feeds
 from tests.odd_store import DELIVERIES, RUNS
-from tests.support import DEFINITIONS, assert_matches_sql, at, rows_of, run, texts
+from tests.support import DEFINITIONS, assert_matches_sql, at, executed_plan, rows_of, run, texts
 
 # A transfer that is cut off on purpose.
 CUT_OFF = '{"id":"gid://shop/Ord'
 
+ORDER_LINE = {"id": "gid://shop/Order/1", "number": 1, "updatedAt": "2024-03-01T00:00:00Z"}
 BACKFILLS = [run(batch_id, "backfill", f"2024-03-0{batch_id}T06:00") for batch_id in (1, 2, 3, 4)]
 
 
@@ -222,6 +227,76 @@ def test_a_new_version_deletes_lines_even_after_a_crash(spark, make_store, tmp_p
     assert merge(3) == merge(1) == []
 
 
+@pytest.mark.parametrize(
+    "refund_export, remaining",
+    [([], 1), ([ORDER_LINE, CUT_OFF], 1), ([{"id": "gid://shop/Order/2"}], 1), ([ORDER_LINE], 0)],
+)
+def test_only_a_whole_refund_export_can_clear_refunds(spark, make_store, refund_export, remaining):
+    refunds = [{"id": 5, "refund_line_items": [{"id": 6}]}]
+    folder = make_store(
+        load_runs=[run(1, "incremental", "2024-03-01T06:00"), BACKFILLS[1]],
+        paged_orders=[{"id": 1, "updated_at": ORDER_LINE["updatedAt"], "refunds": refunds}],
+        bulk_orders=texts(2, ORDER_LINE),
+        bulk_refunds=texts(2, *refund_export),
+    )
+    for batch_id in (1, 2):
+        table = merges.merge_refunds(Feeds(spark, folder).only([batch_id]), f"{folder}/refunds")
+    assert table.read().count() == remaining
+
+
+@pytest.mark.parametrize("merge", [merges.merge_orders, merges.merge_line_items])
+def test_a_small_merge_opens_only_the_partition_it_touches(spark, make_store, tmp_path, merge):
+    def order(batch_id: int, order_id: int) -> dict:
+        version = {"updated_at": f"2024-03-0{batch_id}T00:00:00Z", "line_items": [{"id": 1}]}
+        return {"batch_id": batch_id, "id": order_id, **version}
+
+    records = [order(1, n * IDS_PER_PARTITION // 200) for n in range(2_000)]
+    folder = make_store(
+        load_runs=[run(n, "incremental", f"2024-03-0{n}T06:00") for n in (1, 2)],
+        paged_orders=[*records, order(2, 7 * IDS_PER_PARTITION)],
+    )
+    feeds, path = Feeds(spark, folder), str(tmp_path / "merged")
+    merge(feeds.only([1]), path)
+
+    # The other partitions are corrupted on purpose, so that any attempt to read one fails.
+    others = {file: file.read_bytes() for file in tmp_path.rglob("_part=[!7]/*.parquet")}
+    assert len(others) >= 9
+    for file in others:
+        file.write_bytes(b"corrupted")
+    table = merge(feeds.only([2]), path)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert rows_of(table.read().groupBy("batch_id").count()) == [(1, 1_999), (2, 1)]
+
+
+def test_a_store_run_reads_each_export_once_or_twice(spark, stores, monkeypatch):
+    scans, parse = Counter(), feeds_module.with_object
+
+    def counting(rows, *arguments):
+        scans.update(Path(file).stem for file in rows.inputFiles())
+        return parse(rows, *arguments)
+
+    monkeypatch.setattr(feeds_module, "with_object", counting)
+    run_store(spark, stores["odd"], None, "backfill")
+    once = dict.fromkeys(("bulk_orders", "bulk_refunds", "bulk_discounts", "product_pages"), 1)
+    assert scans == {**once, "order_transactions": 2, "bulk_attributes": 2}
+
+
+def test_compaction_prefers_paged_copies_and_keeps_orders_without_id(spark, make_store, tmp_path):
+    times = {"updated_at": ORDER_LINE["updatedAt"], "created_at": "2024-02-01T00:00:00Z"}
+    folder = make_store(
+        load_runs=[BACKFILLS[0], run(2, "incremental", "2024-03-02")],
+        bulk_orders=texts(1, {"number": 8}, {"number": 9}, ORDER_LINE),
+        paged_orders=[{"batch_id": 2, "id": 1, "cart_token": cart, **times} for cart in "ab"],
+    )
+    run_store(spark, folder, str(tmp_path), ALL_MODES, tables=["orders"])
+    upkeep.orders_compaction(spark, folder, str(tmp_path))
+    stored = Warehouse(spark, str(tmp_path)).table("orders").read_partitioned()
+    assert rows_of(stored, "order_number", "cart_token") == [(None, "b"), (8, None), (9, None)]
+    february = stored.select("order_month", "order_id").where("order_month = '2024-02-01'")
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-02-01", executed_plan(february))
+
+
 def test_compacting_twice_changes_nothing(spark, stores, tmp_path):
     first = upkeep.orders_compaction(spark, stores["odd"], str(tmp_path))
     table = Warehouse(spark, str(tmp_path)).table("orders")
