@@ -9,11 +9,13 @@ from dataclasses import replace
 from datetime import datetime
 
 from cartload.jobs import STREAM_JOBS, batch_jobs, stream_job, takes
+from cartload.plans.publication import table_status
 from cartload.plans.store import ALL_MODES, run_store
 from cartload.schemas import TABLES
 from cartload.session import build_session
 from cartload.settings import INCREMENTAL, MODES, read_settings
 from cartload.sinks.keyed import read_table
+from cartload.sinks.publishing import publish
 from cartload.sinks.table import store, tables_in
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
@@ -51,12 +53,13 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _status(options: argparse.Namespace) -> None:
-    """Show how far each of the ten tables is loaded."""
+    """Show how far each of the ten tables is loaded, its resume mark and the runs it lacks."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    for table in TABLES:
+    for table, rows, latest, _, missed in table_status(warehouse).collect():
         runs = warehouse.finished_loads(table)
         reach = f"up to run {max(runs)}" if runs else "no finished loads"
-        print(f"{table}: {warehouse.row_count(table)} rows, {reach}")
+        gaps = f", missed runs {missed}" if missed else ""
+        print(f"{table}: {rows} rows, {reach}, latest {latest or 'none'}{gaps}")
 
 
 def _obsolete(options: argparse.Namespace) -> None:
@@ -89,9 +92,14 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _export(options: argparse.Namespace) -> None:
     """Write a stored table's current rows through any Spark data source."""
-    writer = read_table(build_session(), options.table).write.format(options.format)
+    rows = read_table(build_session(), options.table)
     settings = dict(option.split("=", 1) for option in options.option)
-    writer.options(**settings).mode("append" if options.append else "errorifexists").save()
+    if options.mode == "overwrite" and rows.isEmpty():
+        print("The table is empty, so the target is left as it is.")
+    elif options.mode == "overwrite" and "path" in settings:
+        publish(rows, settings.pop("path"), True, options.format, settings)
+    else:
+        rows.write.format(options.format).options(**settings).mode(options.mode).save()
 
 
 def _jobs(_options: argparse.Namespace) -> None:
@@ -143,7 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("table", help="folder of the table")
     export.add_argument("--format", required=True, help="csv, json, orc, jdbc or a connector")
     export.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
-    export.add_argument("--append", action="store_true", help="add to a target that exists")
+    export.set_defaults(mode="errorifexists")
+    existing = export.add_mutually_exclusive_group()
+    for flag, mode in (("append", "append"), ("replace", "overwrite")):
+        text = f"{flag} the rows of a target that exists"
+        existing.add_argument(f"--{flag}", dest="mode", action="store_const", const=mode, help=text)
 
     add(_jobs)
     return parser

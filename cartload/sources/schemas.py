@@ -61,6 +61,12 @@ FEED_SCHEMAS = {
     "bulk_attributes": f"{_DELIVERY}, line STRING",
 }
 
+# Runs that exist only as the files that the source sent.
+RAW_SCHEMAS = {
+    "raw_runs": FEED_SCHEMAS["load_runs"],
+    "raw_files": "file_id BIGINT, batch_id BIGINT, feed STRING, file_name STRING, content STRING",
+}
+
 # The feeds that are stored decoded: the key of the array in their pages, and its records.
 PAGED_FEEDS = {
     "paged_orders": ("orders", _ORDER_RECORD),

@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartload.definitions import SqlDefinitions
 from cartload.schemas import struct_of
-from cartload.sources.schemas import FEED_SCHEMAS, TEXT_FEEDS
+from cartload.sources.schemas import FEED_SCHEMAS, RAW_SCHEMAS, TEXT_FEEDS
 
 DEFINITIONS = SqlDefinitions()
+INPUT_SCHEMAS = FEED_SCHEMAS | RAW_SCHEMAS
 
 
 def at(text: str) -> datetime:
@@ -40,12 +41,12 @@ def feed_table(feed: str, rows: list[dict], first_seq: int = 1) -> pa.Table:
     complete = [{"seq": seq, "batch_id": 1, **row} for seq, row in enumerate(rows, first_seq)]
     if feed in TEXT_FEEDS:
         complete = [{**row, TEXT_FEEDS[feed].column: row["text"]} for row in complete]
-    return pa.Table.from_pylist(complete, to_arrow_schema(struct_of(FEED_SCHEMAS[feed])))
+    return pa.Table.from_pylist(complete, to_arrow_schema(struct_of(INPUT_SCHEMAS[feed])))
 
 
 def write_feeds(folder: Path, **feeds: list[dict]) -> str:
     """Write an input folder; the feeds that are not given have no rows."""
-    for feed in FEED_SCHEMAS:
+    for feed in INPUT_SCHEMAS:
         pq.write_table(feed_table(feed, feeds.get(feed, [])), folder / f"{feed}.parquet")
     return str(folder)
 
@@ -69,10 +70,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over the feeds in a folder."""
+    """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for feed in FEED_SCHEMAS:
-            connection.execute(f"CREATE VIEW {feed} AS FROM '{folder}/{feed}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], list(plain(result.fetchall()))
 

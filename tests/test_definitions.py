@@ -5,10 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cartload.jobs import batch_jobs
-from tests.support import DEFINITIONS, assert_matches_sql
+from tests.support import DEFINITIONS, assert_matches_sql, rows_of
 
 JOBS = batch_jobs()
 
+# These jobs have a row for every table, even an empty one, and count its content in this column.
+TABLE_REPORTS = {
+    "warehouse_status": "rows_total",
+    "warehouse_publish": "rows_total",
+    "customer_data_erasure": "values_before",
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, stores):
@@ -35,5 +42,9 @@ def test_job_matches_its_definition(comparisons, name, store):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINITIONS])
-def test_estimates_and_models_of_an_empty_store_are_empty(spark, stores, name):
-    assert JOBS[name](spark, stores["empty"]).collect() == []
+def test_other_jobs_find_nothing_in_an_empty_store(spark, stores, name):
+    result = JOBS[name](spark, stores["empty"])
+    if name in TABLE_REPORTS:
+        assert set(rows_of(result, TABLE_REPORTS[name])) == {(0,)}
+    else:
+        assert result.collect() == []

@@ -86,7 +86,7 @@ def test_a_backfill_and_a_daily_run_from_raw_files(spark, tmp_path, cartload, ca
     assert "customers: 2 rows (1 written, 1 empty)" in capsys.readouterr().out
 
     main(["status", warehouse.folder])
-    assert "orders: 2 rows, up to run 2" in capsys.readouterr().out
+    assert "orders: 2 rows, up to run 2, latest 2024-03-01T23:00:00Z" in capsys.readouterr().out
 
     assert cartload("run", "daily_sales_ledger") == 0
     ledger = stored(spark, tmp_path / "warehouse", "results/daily_sales_ledger")
@@ -137,7 +137,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, cartloa
 
 
 @pytest.mark.parametrize("data_format", ["json", "orc", "csv"])
-def test_export_writes_current_rows_and_replaces_nothing(spark, tmp_path, data_format):
+def test_export_writes_current_rows_and_replaces_only_if_asked(spark, tmp_path, data_format):
     table, target = str(tmp_path / "table"), tmp_path / "exported"
     for rows in (5, 2):
         store(spark.range(rows), table)
@@ -147,6 +147,10 @@ def test_export_writes_current_rows_and_replaces_nothing(spark, tmp_path, data_f
     assert rows_of(exported) == [(0,), (1,)]
     with pytest.raises(PySparkException, match="already exists"):
         main(command)
+    for rows in (1, 0):
+        store(spark.range(rows), table)
+        main([*command, "--replace"])
+        assert rows_of(spark.read.load(str(target), data_format, "id BIGINT")) == [(0,)]
 
 
 def test_only_replaced_and_unpublished_folders_are_listed_as_obsolete(spark, tmp_path, capsys):

@@ -10,7 +10,8 @@ from cartload.files import Files
 from cartload.schemas import struct_of
 from cartload.session import materialize, materialized, shared_folder
 from cartload.sinks.keyed import KeyedTable, read_table
-from cartload.sinks.table import Table
+from cartload.sinks.publishing import publish
+from cartload.sinks.table import MAX_APPENDED_WRITES, Table
 from tests.support import rows_of
 
 SCHEMA = "key STRING, value INT"
@@ -75,6 +76,42 @@ def test_keyed_table_replaces_and_clears_whole_keys(spark, tmp_path):
     assert len(table.last_commit().writes) == 1
 
 
+def test_many_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartload.sinks.keyed.MAX_CHANGES", 3)
+    rows = spark.range(20_000).selectExpr("id", "hash(id) AS value")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], "id DIV 10000")
+    table.put(rows)
+    (settled,) = table.last_commit().writes
+    for value in range(3):
+        table.put(spark.range(1).selectExpr("id", f"{value} AS value"), spark.range(value + 1))
+    assert len(table.last_commit().writes) == 2 and table.last_commit().writes[0] == settled
+    assert rows_of(table.matching(spark.range(3))) == [(0, 2)]
+    assert table.read().count() == 19_998
+
+
+def test_two_hundred_increments_leave_few_live_folders(spark, table):
+    for number in range(200):
+        table.append(spark.range(number, number + number % 2, 1, 1), {"epoch": number})
+        assert len(table.last_commit().writes) <= min((number + 1) // 2, MAX_APPENDED_WRITES)
+    reopened = Table(spark, table.path, table.schema)
+    assert reopened.last_commit().progress == {"epoch": 199}
+    assert rows_of(reopened.read()) == [(number,) for number in range(1, 200, 2)]
+
+
+def test_a_published_copy_survives_empty_failed_and_unasked_replacements(spark, tmp_path):
+    folder = str(tmp_path / "copy")
+    assert publish(spark.range(3), folder)
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), folder)
+    assert not publish(spark.range(0), folder, replace=True)
+    failing = spark.range(0, 8, 1, 4).selectExpr("if(id = 7, raise_error('lost'), id) AS id")
+    with pytest.raises(PySparkException):
+        publish(failing, folder, replace=True)
+    assert spark.read.parquet(folder).count() == 3
+    assert publish(spark.range(7, 8), folder, replace=True)
+    assert rows_of(spark.read.parquet(folder)) == [(7,)]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(folder) for path in materialize(spark.range(3)).inputFiles())
