@@ -1,7 +1,7 @@
 """Scoring toxicity with a linear model over character n-grams.
 
-Each n-gram's presence is scaled by its naive Bayes log-count ratio before a logistic regression,
-as in Wang and Manning, "Baselines and Bigrams" (2012). The penalty then bears least on the n-grams
+Each n-gram's feature is scaled by its naive Bayes log-count ratio before a logistic regression, as
+in Wang and Manning, "Baselines and Bigrams" (2012). The penalty then bears least on the n-grams
 that naive Bayes trusts most.
 """
 
@@ -20,24 +20,32 @@ from cartload.llm.documents import packed, unpacked, whole_text
 from cartload.llm.training import labelled_sample, minimise, sigmoid
 from cartload.session import materialized
 
-NGRAM_SIZES = (3, 4, 5, 6)
+NGRAM_SIZES = range(3, 10)
 HASH_BITS = 22
+# This much of a feature is for the n-gram's presence, so that no length of text hides it. The rest
+# grows with its uses per so many characters, and saturates as in BM25.
+PRESENCE = 0.4
+USUAL_LENGTH = 2_000
+# In training, a text counts fully for an n-gram that it uses this many times as often as its
+# typical one. Insults come in bursts, which tells them from rare words even in few examples.
+FULL_USES = 3
 # Characters are hashed this many at a time, which keeps the work within the processor's cache.
 _STRIDE = 1 << 15
+_FEATURE_LIST = "array<struct<feature: int, value: float>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted n-gram hashes, and what the presence of each adds to the log-odds."""
+    """Sorted n-gram hashes, and the weight of each in the log-odds."""
 
     grams: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        owners, grams = _distinct_grams(texts, self.grams)
-        weights = self.weights[np.searchsorted(self.grams, grams)]
-        return pa.array(sigmoid(self.bias + np.bincount(owners, weights, len(texts))))
+        owners, features, values = _features(texts, self.grams)
+        odds = np.bincount(owners, self.weights[features] * values, len(texts))
+        return pa.array(sigmoid(self.bias + odds))
 
 
 def train_toxicity(
@@ -45,16 +53,14 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 15_000,
     max_features: int = 4096,
-    min_evidence: float = 12.0,
-    min_ratio: float = 2.0,
+    min_evidence: float = 14.0,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit the model on a `labelled_sample` of at most `max_documents` whole texts.
 
     Spark counts the n-grams of either class. The regression gets the `max_features` that point to
-    toxic texts most clearly, if their G-test statistic reaches `min_evidence` and their log-count
-    ratio `min_ratio`. So chance n-grams do not add up in a long clean text, and no amount of clean
-    text hides an insult. With labels of one class or none, all texts get the same score.
+    toxic texts most clearly, if their G-test statistic reaches `min_evidence`. So chance n-grams do
+    not add up in a long clean text. With labels of one class or none, all texts score the same.
     """
     with materialized(docs.sparkSession, labelled_sample(docs, labels, max_documents)) as sample:
         totals = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
@@ -62,23 +68,27 @@ def train_toxicity(
         prior = float(np.log((toxic + 1) / (clean + 1)))
         if not (toxic and clean):
             return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), prior)
+
+        def rate(texts_with_it: str, texts: float) -> Column:
+            return F.col(texts_with_it) / texts + 1 / (toxic + clean)
+
         chosen = (
             sample.mapInArrow(_count_grams, "gram int, toxic float, clean float")
             .groupBy("gram")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             .select(
                 "gram",
-                (F.expr("ln((toxic + 1) / (clean + 1))") - prior).alias("ratio"),
+                F.ln(rate("toxic", toxic) / rate("clean", clean)).alias("ratio"),
                 _evidence(toxic, clean).alias("evidence"),
             )
-            .where((F.col("evidence") >= min_evidence) & (F.col("ratio") >= min_ratio))
+            .where((F.col("evidence") >= min_evidence) & (F.col("ratio") > 0))
             .orderBy(F.desc("evidence"), "gram")
             .limit(max_features)
             .toArrow()
             .sort_by("gram")
         )
         grams, ratios = chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
-        present = map_texts(partial(_feature_lists, grams), "array<int>", F.col("text"))
+        present = map_texts(partial(_feature_lists, grams), _FEATURE_LIST, F.col("text"))
         examples = sample.select("draw", "label", present.alias("features")).toArrow()
     *weights, bias = _regress(examples.sort_by("draw"), ratios, penalty)
     return ToxicityModel(grams, ratios * weights, float(bias))
@@ -92,12 +102,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpacked(packed(docs, score=map_texts(model.score, "double", whole_text())), "score")
 
 
-def _distinct_grams(
-    texts: pa.Array, wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number with each of its distinct n-gram hashes, or only with `wanted` ones.
+def _distinct_grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Each text's number, with each of its n-gram hashes or only the `wanted`, and their uses.
 
-    Texts are read in lower case, with a space at both ends and in place of each control character.
+    Texts are read in lower case. An n-gram lies within one word and the spaces around it.
     """
     points, lengths = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
     owners = owners_of(lengths)
@@ -107,30 +115,34 @@ def _distinct_grams(
     found = []
     for first in range(0, len(points), _STRIDE):
         window = np.maximum(points[first : first + _STRIDE + max(NGRAM_SIZES)], ord(" "))
-        hashes = np.zeros(len(window), np.uint64)
+        hashes, in_word = np.zeros(len(window), np.uint64), np.ones(len(window), bool)
         for size in range(1, max(NGRAM_SIZES) + 1):
             lasts = window[size - 1 :]
-            hashes = fold_in(hashes[: len(lasts)], lasts)
+            hashes, in_word = fold_in(hashes[: len(lasts)], lasts), in_word[: len(lasts)]
             if size in NGRAM_SIZES:
-                grams = (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
-                starts = np.flatnonzero(is_wanted[grams])
-                owner = owners[first + starts].astype(np.int64)
-                is_inside = owner == owners[first + starts + size - 1]
-                found.append((owner << HASH_BITS | grams[starts])[is_inside])
-    pairs = np.sort(np.concatenate(found))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> HASH_BITS, pairs % (1 << HASH_BITS)
+                starts = np.flatnonzero(in_word)
+                grams = (hashes[starts] >> np.uint64(64 - HASH_BITS)).view(np.int64)
+                kept = np.flatnonzero(is_wanted[grams])
+                owner = owners[first + starts[kept]].astype(np.int64)
+                found.append(owner << HASH_BITS | grams[kept])
+            if size > 1:
+                in_word &= lasts != ord(" ")
+    pairs, uses = np.unique(np.concatenate(found), return_counts=True)
+    return pairs >> HASH_BITS, pairs % (1 << HASH_BITS), uses
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's toxic and clean texts each n-gram occurs."""
+    """How many of a task's toxic and clean texts count for each n-gram."""
     toxic, clean = np.zeros((2, 1 << HASH_BITS), np.float32)
     for batch in batches:
         labels = batch["label"].to_numpy().astype(np.float32)
         for texts in blocks(batch["text"], 1 << 18):
-            owners, grams = _distinct_grams(texts)
-            np.add.at(toxic, grams, labels[owners])
-            np.add.at(clean, grams, 1 - labels[owners])
+            owners, grams, uses = _distinct_grams(texts)
+            by_text = np.split(uses, np.searchsorted(owners, range(1, len(texts))))
+            typical = np.array([np.median(own) if len(own) else 1 for own in by_text])
+            votes = np.minimum(uses / typical[owners] / FULL_USES, 1).astype(np.float32)
+            np.add.at(toxic, grams, votes * labels[owners])
+            np.add.at(clean, grams, votes * (1 - labels[owners]))
             labels = labels[len(texts) :]
     seen = np.flatnonzero(toxic + clean).astype(np.int32)
     yield pa.record_batch({"gram": seen, "toxic": toxic[seen], "clean": clean[seen]})
@@ -141,19 +153,29 @@ def _evidence(toxic: float, clean: float) -> Column:
 
     def fit(positives: Column, negatives: Column) -> Column:
         return sum(
-            F.when(count > 0, count * F.ln(count / (positives + negatives))).otherwise(0)
+            F.nvl(count * F.ln(F.try_divide(count, positives + negatives)), F.lit(0))
             for count in (positives, negatives)
         )
 
     with_it = fit(F.col("toxic"), F.col("clean"))
     without_it = fit(toxic - F.col("toxic"), clean - F.col("clean"))
-    return 2 * (with_it + without_it - fit(F.lit(toxic), F.lit(clean)))
+    return 2 * FULL_USES * (with_it + without_it - fit(F.lit(toxic), F.lit(clean)))
+
+
+def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's number, with the place of each of the `grams` that it has, and its value."""
+    owners, found, uses = _distinct_grams(texts, grams)
+    lengths = pc.utf8_length(texts).to_numpy()[owners]
+    density = uses / (uses + 0.5 + lengths / USUAL_LENGTH)
+    return owners, np.searchsorted(grams, found), PRESENCE + (1 - PRESENCE) * density
 
 
-def _feature_lists(features: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    owners, grams = _distinct_grams(texts, features)
-    places = np.searchsorted(features, grams).astype(np.int32)
-    return as_lists(places, np.bincount(owners, minlength=len(texts)))
+def _feature_lists(grams: np.ndarray, texts: pa.Array) -> pa.ListArray:
+    owners, features, values = _features(texts, grams)
+    entries = pa.StructArray.from_arrays(
+        [features.astype(np.int32), values.astype(np.float32)], ["feature", "value"]
+    )
+    return as_lists(entries, np.bincount(owners, minlength=len(texts)))
 
 
 def _regress(examples: pa.Table, ratios: np.ndarray, penalty: float) -> np.ndarray:
@@ -162,7 +184,7 @@ def _regress(examples: pa.Table, ratios: np.ndarray, penalty: float) -> np.ndarr
         (
             chunk["label"].to_numpy(),
             owners_of(chunk["features"].value_lengths().to_numpy()),
-            chunk["features"].flatten().to_numpy(),
+            *(field.to_numpy() for field in chunk["features"].flatten().flatten()),
         )
         for chunk in examples.to_batches(1000)
     ]
@@ -170,11 +192,11 @@ def _regress(examples: pa.Table, ratios: np.ndarray, penalty: float) -> np.ndarr
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = parameters[:-1], parameters[-1]
         value, gradient = penalty * (weights @ weights) / 2, np.append(penalty * weights, 0.0)
-        for labels, owners, features in chunks:
-            odds = bias + np.bincount(owners, (ratios * weights)[features], len(labels))
+        for labels, owners, features, values in chunks:
+            odds = bias + np.bincount(owners, (ratios * weights)[features] * values, len(labels))
             errors = sigmoid(odds) - labels
             value += np.logaddexp(0, odds).sum() - labels @ odds
-            gradient[:-1] += ratios * np.bincount(features, errors[owners], len(ratios))
+            gradient[:-1] += ratios * np.bincount(features, errors[owners] * values, len(ratios))
             gradient[-1] += errors.sum()
         return value, gradient
 
