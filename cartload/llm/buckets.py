@@ -94,7 +94,10 @@ def _unsettled(waiting: DataFrame, labels: DataFrame) -> DataFrame:
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+        .agg(
+            F.expr("max_by(component, struct(count, component)) AS largest"),
+            F.count("*").alias("components"),
+        )
         .where("components > 1")
     )
     return lookup(labelled, divided, ["bucket"]).selectExpr(

@@ -1,7 +1,7 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013).
-Only linked documents take part in the rounds. The others then fill the room that is left.
+Only linked documents take part in the passes. The others then fill the room that is left.
 """
 
 from itertools import accumulate
@@ -29,11 +29,11 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int = 8, slack: float = 0.01, rounds: int = 12
+    docs: DataFrame, links: DataFrame, shards: int = 8, slack: float = 0.01, passes: int = 12
 ) -> DataFrame:
     """Place every row in one of `shards` shards of about equal bytes, cutting few `links`.
 
-    `links` has two columns of ids. In each round, documents move to the shard that holds most of
+    `links` has two columns of ids. In each pass, documents move to the shard that holds most of
     their neighbours, as long as it stays within `slack` of an even share. A group that no shard
     can hold is therefore split. No shard exceeds that capacity by more than one document.
 
@@ -62,7 +62,7 @@ def assign_shards(
         .join(edges.select("doc_id").distinct(), "doc_id")
     )
     start = _pour(nodes, ["draw", "doc_id"], [1.0] * shards).select("doc_id", "size", "shard")
-    labels = _propagate(materialize(start), edges, shards, total / shards * (1 + slack), rounds)
+    labels = _propagate(materialize(start), edges, shards, total / shards * (1 + slack), passes)
 
     order = ["draw", "key", "copy"]
     known = materialize(rows.join(labels.drop("size"), "doc_id", "left"))
@@ -81,11 +81,11 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
 
 
 def _propagate(
-    labels: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int
+    labels: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int
 ) -> DataFrame:
     spark = labels.sparkSession
-    idle_rounds = 0
-    for number in range(rounds):
+    idle_passes = 0
+    for number in range(passes):
         lot = F.pmod(F.hash("doc_id", F.lit(number)), F.lit(max(1, LOTS // shards**2)))
         gain_class = F.least(F.log2("gain").cast("int"), F.lit(GAIN_CLASSES - 1))
         wishes = materialize(_wishes(labels, edges))
@@ -98,8 +98,8 @@ def _propagate(
         )
         lots = moves.groupBy(*_LOT).agg(F.sum("size").alias("size")).collect()
         granted = _grant(lots, _loads(labels, shards), capacity)
-        idle_rounds = 0 if granted else idle_rounds + 1
-        if idle_rounds == 2:
+        idle_passes = 0 if granted else idle_passes + 1
+        if idle_passes == 2:
             break
         if granted:
             chosen = spark.createDataFrame(granted, moves.select(*_LOT, "size").schema)

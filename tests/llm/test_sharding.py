@@ -46,7 +46,7 @@ def test_communities_gather_although_every_shard_starts_full(spark):
     odd_links = [(0, 0), (0, None), (0, 9_999), links[0]]
     frame = spark.createDataFrame(pa.table(list(map(list, zip(*links, *odd_links))), ["a", "b"]))
     docs = corpus(spark, [(node, "text") for node in range(400)])
-    placement = assign_shards(docs, frame, shards=4, slack=0.05, rounds=8).toArrow().to_pylist()
+    placement = assign_shards(docs, frame, shards=4, slack=0.05, passes=8).toArrow().to_pylist()
 
     assert_even_and_gapless([{**row, "text": "text"} for row in placement], shards=4, slack=0.05)
     shard_of = {row["doc_id"]: row["shard"] for row in placement}
