@@ -53,7 +53,7 @@ def best_unowned(
 ) -> DataFrame:
     """Each buyer's `count` best products among the popular ones and the companions of their own.
 
-    All lists are read in rounds of growing depth, and each buyer stops reading a list as soon as
+    All lists are read in steps of growing depth, and each buyer stops reading a list as soon as
     the rest of it cannot improve on what they have (Fagin's threshold algorithm).
     """
     ranked = materialize(with_positions(companions, ["given"], [F.desc("score"), "product_id"]))
