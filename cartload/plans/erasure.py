@@ -10,7 +10,7 @@ from cartload.audits.deletions import deleted_records
 from cartload.operators.joins import lookup
 from cartload.plans import loads, merges
 from cartload.schemas import struct_of
-from cartload.session import in_parallel, materialize, table_path
+from cartload.session import in_parallel, materialize, scratch_folder, table_path
 from cartload.sinks.table import Table
 from cartload.sources.feeds import Feeds
 
@@ -76,9 +76,10 @@ def customer_data_erasure(
     folder = table_path(spark, output_dir, "erased")
 
     def store(name: str) -> Table:
-        rows = _BUILDERS[name](spark, input_dir)
-        table = Table(spark, f"{folder}/{name}", rows.schema)
-        table.replace(rows)
+        with scratch_folder(spark) as unerased:
+            rows = _BUILDERS[name](spark, input_dir, unerased)
+            table = Table(spark, f"{folder}/{name}", rows.schema)
+            table.replace(rows)
         return table
 
     tables = dict(zip(_BUILDERS, in_parallel(spark, store, _BUILDERS)))

@@ -88,10 +88,17 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
     The rows are read back in `spark`, so they may come from a stream's private session.
     """
-    folder = new_folder(spark, "step")
-    try:
+    with scratch_folder(spark) as folder:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, which is removed with its content after the block."""
+    folder = new_folder(spark, "step")
+    try:
+        yield folder
     finally:
         Files(spark, folder).remove(folder)
 
