@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.llm.documents import bound, packed, unpacked, whole_text, words_of
+from cartload.llm.documents import bound, packed, plainly_spaced, unpacked, whole_text
 from cartload.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -23,6 +23,11 @@ _LATIN_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
 # Common words consist of at most this many plain letters.
 _SHORT_WORD = 5
 
+# A profile has this many words and needs this many texts, and only so many are collected.
+COMMON_WORDS = 16
+MIN_TEXTS = 10
+MAX_LANGUAGES = 100
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -47,27 +52,72 @@ class Profile:
     words: dict[str, float]
 
 
-def learn_profiles(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 10, max_languages: int = 100
-) -> list[Profile]:
-    """Profile the `max_languages` largest values of `lang` that have `min_documents` texts.
+def learn_profiles(docs: DataFrame) -> list[Profile]:
+    """Profile the `MAX_LANGUAGES` largest values of `lang` that have `MIN_TEXTS` texts.
 
     `docs` may be a trusted corpus or the one to be judged: equal texts count once, and the shares
     of characters are medians over the texts, so neither copies nor a minority of junk shift them.
     Texts without words are left out. A null `lang` is the language "".
     """
-    short = F.filter("words", lambda word: F.length(word) <= _SHORT_WORD)
-    texts = materialize(
-        _split(docs.select("lang", "text"))
+    return _profiles(_measured(docs))
+
+
+def apply_quality_rules(
+    docs: DataFrame, profiles: Sequence[Profile], limits: Limits = Limits()
+) -> DataFrame:
+    """Measure and judge every row on its own, without a shuffle. Adds these columns:
+
+    - `n_words`, `word_chars` (code points in words) and `n_symbols` (those of `SYMBOLS`);
+    - `n_dup_lines`: lines that have a word and equal an earlier line;
+    - `n_repeat_words`: words inside any run of three that occurs more than once;
+    - `base_failed`: too few words, or too many repeated ones;
+    - `nearest_lang`, with the `character_distance` and `word_distance` to its profile;
+    - `kept`: neither failed nor too distant.
+
+    The nearest profile counts, the first of equals, so a wrong or null `lang` does no harm. The
+    words of a named language that has no profile are not judged. A null or blank text has no words
+    and no distances, and fails. Without any profile, the base rules decide alone.
+    """
+    return _judged(_measured(docs), profiles, limits)
+
+
+def judge_corpus(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """`apply_quality_rules` with the corpus's own profiles, without `text`, which is read once."""
+    measured = materialize(_measured(docs).withColumn("row", F.col("row").dropFields("text")))
+    return _judged(measured, _profiles(measured), limits)
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """Packed rows with their `MEASURES`, character `classes`, `short` words and a `digest`."""
+    words = F.col("words")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    counts = (
+        F.size(words),
+        F.col("word_chars"),
+        F.regexp_count("other", F.lit(f"[{SYMBOLS}]")),
+        bound(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
+        _repeated_words(F.col("windows")),
+    )
+    short = F.filter(words, lambda word: F.length(word) <= _SHORT_WORD)
+    return (
+        _split(docs)
+        .withColumn("hashes", bound(words, _window_hashes))
+        .withColumn("keys", _sorted_keys(F.col("hashes")))
+        .withColumn("windows", _suspect_windows(words, F.col("keys")))
         .select(
+            "row",
             "lang",
-            F.xxhash64("text").alias("digest"),
-            F.size("words").alias("n_words"),
-            _class_counts().alias("classes"),
+            *(count.cast("long").alias(name) for name, count in zip(MEASURES, counts)),
+            "classes",
             F.concat_ws(" ", short).alias("short"),
+            F.xxhash64("text").alias("digest"),
         )
-        .dropDuplicates(["lang", "digest"])
-    ).where("n_words > 0")
+    )
+
+
+def _profiles(measured: DataFrame) -> list[Profile]:
+    described = measured.select("lang", "digest", "n_words", "classes", "short")
+    texts = materialize(described.dropDuplicates(["lang", "digest"])).where("n_words > 0")
     # Rounding bounds the number of values that an exact median has to hold.
     shares = (F.col("classes")[place] / _sum(F.col("classes")) for place in range(_CLASS_COUNT))
     languages = (
@@ -77,9 +127,9 @@ def learn_profiles(
             F.sum("n_words").alias("words"),
             F.array(*(F.median(F.round(share, 4)) for share in shares)).alias("shares"),
         )
-        .where(F.col("texts") >= min_documents)
+        .where(F.col("texts") >= MIN_TEXTS)
         .orderBy(F.desc("texts"), "lang")
-        .take(max_languages)
+        .take(MAX_LANGUAGES)
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     common = (
@@ -88,7 +138,7 @@ def learn_profiles(
         .groupBy("lang", "word")
         .agg(F.when(F.col("word").rlike(f"^[{_PLAIN_LETTER}]+$"), F.count("*")).alias("uses"))
         .withColumn("rank", rank)
-        .where((F.col("rank") <= common_words) & F.col("uses").isNotNull())
+        .where((F.col("rank") <= COMMON_WORDS) & F.col("uses").isNotNull())
         .collect()
     )
     return [
@@ -101,37 +151,7 @@ def learn_profiles(
     ]
 
 
-def apply_quality_rules(
-    docs: DataFrame, profiles: Sequence[Profile], limits: Limits = Limits()
-) -> DataFrame:
-    """Measure and judge every row on its own, without a shuffle. Adds these columns:
-
-    - `n_words`, `word_chars` (code points in words) and `n_symbols` (those of `SYMBOLS`);
-    - `n_dup_lines`: lines that have a word and equal an earlier line;
-    - `n_repeat_words`: words inside any run of three that occurs more than once;
-    - `base_failed`: too few words, or too many repeated ones;
-    - `nearest_lang`, with the `character_distance` and `word_distance` to its profile;
-    - `kept`: neither failed nor too distant.
-
-    The nearest profile counts, the first of equals, so a wrong or null `lang` does no harm. The
-    words of a named language that has no profile are not judged. A null or blank text has no words
-    and no distances, and fails. Without any profile, the base rules decide alone.
-    """
-    words = F.col("words")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.col("word_chars"),
-        "n_symbols": F.regexp_count("marked", F.lit(f"[{SYMBOLS}]")),
-        "n_dup_lines": bound(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-        "n_repeat_words": _repeated_words(F.col("windows")),
-    }
-    measured = (
-        _split(docs)
-        .withColumn("windows", _sorted_windows(words))
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .withColumn("nearest", _nearest_profile(words, profiles))
-    )
+def _judged(measured: DataFrame, profiles: Sequence[Profile], limits: Limits) -> DataFrame:
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
@@ -144,7 +164,7 @@ def apply_quality_rules(
         & (F.col("nearest.words") > limits.max_word_distance)
     )
     return unpacked(
-        measured,
+        measured.withColumn("nearest", _nearest_profile(profiles)),
         *MEASURES,
         base_failed=base_failed,
         kept=~(base_failed | F.coalesce(odd_characters | odd_words, F.lit(False))),
@@ -155,60 +175,96 @@ def apply_quality_rules(
 
 
 def _split(docs: DataFrame) -> DataFrame:
-    """Packed rows with their `words`, `word_chars`, and the `marked` characters among those."""
+    """Packed rows with their `words`, `word_chars` and the sizes of their character `classes`.
+
+    Every word is followed by one gap. The classes are peeled off one by one, so that only the first
+    pattern scans the whole text, until just the `other` characters are left.
+    """
     unlisted = F.regexp_replace(whole_text(), f"[ {_LATIN_LETTERS}]+", "")
-    return packed(
+    rows = packed(
         docs,
         text=whole_text(),
         lang=F.coalesce(F.col("lang").cast("string"), F.lit("")),
-        words=words_of(whole_text()),
-        marked=F.regexp_replace(unlisted, rf"[\s{_PLAIN_LETTER}]+", ""),
-    ).withColumn("word_chars", F.length(F.concat_ws("", "words")))
+        pieces=F.split(plainly_spaced(whole_text()), " "),
+        other=F.regexp_replace(unlisted, rf"[\s{_PLAIN_LETTER}]+", ""),
+    ).withColumns(
+        {
+            "words": F.array_remove("pieces", ""),
+            "word_chars": F.length("text") - F.size("pieces") + 1,
+        }
+    )
+    plain_letters = F.col("word_chars") - F.length("other")
+    rows = rows.withColumn("classes", F.array(plain_letters, F.size("words")))
+    for members in _MARKED_CLASSES:
+        counted = F.array_append("classes", F.length("other") - F.length("rest"))
+        peeled = rows.withColumn("rest", F.regexp_replace("other", f"[{members}]+", ""))
+        rows = peeled.withColumns({"classes": counted, "other": F.col("rest")})
+    return rows.withColumn("classes", F.array_append("classes", F.length("other")))
 
 
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _class_counts() -> Column:
-    """How many characters of a `_split` row each class has. Every word is followed by one gap."""
-    marked = F.length("marked")
-    classes = [F.regexp_count("marked", F.lit(f"[{members}]")) for members in _MARKED_CLASSES]
-    return F.array(F.col("word_chars") - marked, F.size("words"), *classes, marked - sum(classes))
+def _window_hashes(words: Column) -> Column:
+    """A 32-bit hash of each run of three words. The last two are shorter, and equal no other."""
+    return F.transform(
+        words, lambda word, start: F.hash(word, F.get(words, start + 1), F.get(words, start + 2))
+    )
+
 
+def _sorted_keys(hashes: Column) -> Column:
+    """Each run's hash above its start, sorted; null if all hashes differ, as in most texts."""
 
-def _sorted_windows(words: Column) -> Column:
-    """Each run of three words with its start, equal runs side by side; null if there are few."""
-    count = F.size(words) - 2
-    thirds = (F.slice(words, first, count).alias(name) for first, name in enumerate("abc", 1))
-    windows = F.arrays_zip(*thirds, F.sequence(F.lit(1), count).alias("start"))
-    return F.when(count > 1, F.sort_array(windows))
+    def key(hash_: Column, start: Column) -> Column:
+        return F.nvl(F.shiftleft(hash_.cast("long"), 32).bitwiseOR(start), F.lit(0))
 
+    has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(has_repeats, F.sort_array(F.transform(hashes, key)))
 
-def _repeated_words(windows: Column) -> Column:
-    def repeats_previous(place: Column) -> Column:
-        this, previous = windows[place], windows[place - 1]
-        return (this.c == previous.c) & (this.b == previous.b) & (this.a == previous.a)
 
-    def covered(place: Column) -> Column:
-        return F.array(*(windows[place - back].start + on for back in (0, 1) for on in (0, 1, 2)))
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """The runs that share their hash with another, with equal ones side by side.
+
+    Sorting numbers is several times faster than sorting words, so only these few are compared.
+    """
+
+    def shares_hash(place: Column) -> Column:
+        return F.shiftright(keys[place].bitwiseXOR(F.element_at(keys, place)), 32) == 0
+
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        run = F.concat_ws(" ", words[start], F.get(words, start + 1), F.get(words, start + 2))
+        return F.struct(run.alias("run"), start.alias("start"))
+
+    places = F.filter(F.sequence(F.lit(1), F.array_size(keys) - 1), shares_hash)
+    pairs = F.transform(places, lambda place: F.array(keys[place - 1], keys[place]))
+    return F.sort_array(F.transform(F.array_distinct(F.flatten(pairs)), window))
+
+
+def _repeated_words(windows: Column) -> Column:
+    def repeated_starts(place: Column) -> Column:
+        this, previous = windows[place], F.element_at(windows, place)
+        both = F.array(this.start, previous.start)
+        return F.when(this.run == previous.run, both).otherwise(F.array())
 
-    repeats = F.filter(F.sequence(F.lit(1), F.array_size(windows) - 1), repeats_previous)
-    positions = F.array_distinct(F.flatten(F.transform(repeats, covered)))
-    return F.coalesce(F.array_size(positions), F.lit(0))
+    places = F.sequence(F.lit(1), F.array_size(windows) - 1)
+    starts = F.array_distinct(F.flatten(F.transform(places, repeated_starts)))
+    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.when(F.array_size(windows) > 1, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def _nearest_profile(words: Column, profiles: Sequence[Profile]) -> Column:
+def _nearest_profile(profiles: Sequence[Profile]) -> Column:
     """The `lang` with the least sum of the distances of `characters` and of `words`."""
     if not profiles:
         return F.lit(None).cast("struct<lang: string, characters: double, words: double>")
     vocabulary = sorted({word for profile in profiles for word in profile.words})
-    references = F.array(*(_literal(profile) for profile in profiles))
+    known = F.array(*(_literal(profile) for profile in profiles))
 
     def word_shares(common: Column) -> Column:
         def entry(word: Column) -> Column:
             uses = F.size(common) - F.size(F.array_remove(common, word))
-            return F.struct(word, uses / F.size(words))
+            return F.struct(word, uses / F.col("n_words"))
 
         return F.map_from_entries(F.transform(F.array_distinct(common), entry))
 
@@ -228,13 +284,14 @@ def _nearest_profile(words: Column, profiles: Sequence[Profile]) -> Column:
             sums = F.transform(options, lambda option: option.characters + option.words)
             return options[F.array_position(sums, F.array_min(sums)) - 1]
 
-        return bound(F.transform(references, distances), least)
+        return bound(F.transform(known, distances), least)
 
+    common = F.filter(F.split("short", " "), lambda word: word.isin(vocabulary))
     histograms = F.struct(
-        bound(_class_counts(), class_shares).alias("characters"),
-        bound(F.filter(words, lambda word: word.isin(vocabulary)), word_shares).alias("words"),
+        class_shares(F.col("classes")).alias("characters"),
+        bound(common, word_shares).alias("words"),
     )
-    return F.when(F.size(words) > 0, bound(histograms, nearest))
+    return F.when(F.col("n_words") > 0, bound(histograms, nearest))
 
 
 def _literal(profile: Profile) -> Column:

@@ -15,7 +15,7 @@ from cartload.llm.minhash import Similarity
 from cartload.llm.mixing import cycled_weights, plan_mix
 from cartload.llm.near_dedup import mark_near_copies
 from cartload.llm.quality_crf import score_quality, train_line_crf
-from cartload.llm.quality_rules import apply_quality_rules, learn_profiles
+from cartload.llm.quality_rules import judge_corpus
 from cartload.llm.sharding import assign_shards, equal_text_links
 from cartload.llm.toxicity import score_toxicity, train_toxicity
 
@@ -96,7 +96,7 @@ def token_digests(spark: SparkSession, input_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's measures, and its verdict against profiles of the corpus's own languages."""
     docs = read_documents(spark, input_dir).select("doc_id", "text", "lang")
-    return apply_quality_rules(docs, learn_profiles(docs)).drop("text", "lang")
+    return judge_corpus(docs).drop("lang")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
-from cartload.llm.quality_rules import MEASURES, apply_quality_rules, learn_profiles
+from cartload.llm.quality_rules import MEASURES, apply_quality_rules, judge_corpus, learn_profiles
 from tests.llm.corpus import corpus, junk, prose, records, words_of
+from tests.support import executed_plan
 
 
 def measures_of(text: str | None) -> tuple:
@@ -90,6 +91,12 @@ def test_verdicts_and_distances(spark, profiles):
     )
 
 
+def test_judging_needs_no_shuffle_and_hashes_each_run_once(spark, profiles):
+    plan = executed_plan(apply_quality_rules(corpus(spark, [(1, prose(1))]), profiles))
+    assert "Exchange" not in plan and "Python" not in plan and plan.count("(hash(") == 1
+
+
 def test_no_documents(spark):
     docs = corpus(spark, [])
     assert records(apply_quality_rules(docs, learn_profiles(docs))) == []
+    assert records(judge_corpus(docs)) == []
