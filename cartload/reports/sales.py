@@ -9,7 +9,7 @@ from cartload.functions.times import utc_day, utc_month
 from cartload.functions.values import MONEY, cents, instant, money_sum, number
 from cartload.sources.feeds import Feeds
 from cartload.tables.current import RECORD_VERSION, is_sale, record_versions, sales
-from cartload.tables.order_versions import current_sold_lines
+from cartload.tables.order_versions import current_sales, current_sold_lines
 
 # The reported quantiles, and the reciprocal of the rank error allowed in them.
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
