@@ -78,9 +78,12 @@ def fetch(docs: DataFrame, chosen: DataFrame, *also_by: str) -> DataFrame:
     """
     others = [name for name in docs.columns if name.lower() != "text"]
     as_json = F.to_json(F.struct(*(F.col("row")[name] for name in others)))
+    # With one and the same type on both sides, the join reuses the shuffle of the aggregation.
+    wanted = F.struct("key", *also_by).cast(chosen.select("key", *also_by).schema.toNullable())
     documents = (
         packed(docs, key=document_key(), **{name: F.col(name) for name in also_by})
-        .groupBy(F.struct("key", *also_by).alias("wanted"))
+        .withColumn("wanted", wanted)
+        .groupBy("wanted")
         .agg(F.min_by("row", as_json).alias("row"))
     )
-    return chosen.join(documents, F.struct("key", *also_by) == F.col("wanted")).drop("wanted")
+    return chosen.withColumn("wanted", wanted).join(documents, "wanted").drop("wanted")
