@@ -15,24 +15,9 @@ from cartload.reports.customers import customer_rfm_scores
 from cartload.reports.facts import sales_fact_table
 from cartload.reports.products import inventory_days_of_cover, product_refund_rates
 from cartload.reports.sales import monthly_net_sales_by_vendor
+from tests.records import DAILY_RUN, MARCH, exported, money, order
 from tests.support import at, rows_of, run, texts
 
-MARCH = "2024-03-01T00:00:00Z"
-DAILY_RUN = [run(1, "incremental", "2024-03-02")]
-
-
-def money(*amounts: str) -> tuple:
-    return tuple(map(Decimal, amounts))
-
-
-def order(order_id: int, **fields) -> dict:
-    return {"id": order_id, "created_at": MARCH, "updated_at": MARCH, **fields}
-
-
-def exported(order_id: int, **fields) -> dict:
-    times = {"createdAt": MARCH, "updatedAt": MARCH}
-    return {"id": f"gid://shop/Order/{order_id}", "number": order_id, **times, **fields}
-
 
 def test_monthly_sales_count_each_order_in_its_newest_version(spark, make_store):
     def item(parent: str, item_id: int) -> dict:
