@@ -118,7 +118,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
     """Add the `token_ids` of each row's whole text, and on request what they are `decoded` to.
 
     Nothing is shuffled. A null or blank text has no ids. The strings of special tokens are encoded
-    as those tokens.
+    as those tokens. Long texts are never truncated, repeated rows all stay, no rows give no rows,
+    and other columns stay unless they are named like a result.
     """
 
     @F.arrow_udf("token_ids array<int>, decoded string")

@@ -107,7 +107,8 @@ def format_conversations(
 
     Rows go by `turn`, null last, and then by role and text; repeated rows all stay. A null role or
     text is empty, and the rows without a `conv_id` form one conversation. Other columns are
-    ignored. A conversation becomes one value, so it must fit into a task's memory.
+    ignored. A conversation becomes one value, so it must fit into a task's memory. No rows give no
+    conversations.
     """
     of_conversation = Window.partitionBy("conv_id")
     in_order = of_conversation.orderBy(F.col("turn").asc_nulls_last(), "role", "text")

@@ -3,7 +3,8 @@
 A corpus is a DataFrame with `doc_id`, `text` and any other columns. Every operator keeps to these
 rules:
 
-- A null text is an empty text.
+- A null text is an empty text. A text of any length is read whole.
+- A corpus without rows gives a result without rows, in the usual columns.
 - A *document* is a `doc_id` together with its text. Rows that agree in both are one document
   delivered several times. A null id is an id like any other, but sorts last.
 - Other columns may have any name. One that is named like a result column is replaced by it.

@@ -44,7 +44,8 @@ def mark_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     Adds that id as `keep_id`, the group's number of rows as `group_size`, and `kept`. Null and
     empty texts form one group. All rows of the kept document are marked as kept, and if several
     documents share the smallest id, a hash of their texts chooses one. A text of n blocks takes
-    log2(n) passes, each over half as many names as the one before.
+    log2(n) passes, each over half as many names as the one before. No rows give no rows, and other
+    columns stay unless they are named like a result.
     """
     return annotate(docs, _groups(docs, block_bytes))
 

@@ -18,7 +18,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
 
     Every row stays, even if it loses all its lines. A null or empty text is one empty line. A
     document counts once, however often it has the line or is delivered. The counting sees only a
-    128-bit hash per line, and the texts are shuffled once at most.
+    128-bit hash per line, and the texts are shuffled once at most. Long texts are read whole, no
+    rows give no rows, and other columns stay unless they are named like a result.
     """
     lines = materialize(
         docs.select(document_key().alias("key"), whole_text().alias("text"))

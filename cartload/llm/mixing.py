@@ -23,7 +23,8 @@ def plan_mix(
     Gives one row per row of `docs`: `key`, `doc_id`, `source`, `size` in words, `source_size`,
     `target` and `taken`. Null is a source like any other. Nothing is taken from an empty text, or
     from a source without a positive weight. Repeated rows all count, and so do repeated weights.
-    The plan depends on `seed`, but not on the order or partitioning of the rows.
+    The plan depends on `seed`, but not on the order or partitioning of the rows. Long texts are
+    counted whole, no rows give no rows, and other columns are ignored.
     """
     # `copy` lets even the repeats of one row be spread over several sorted ranges.
     sized = materialize(

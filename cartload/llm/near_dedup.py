@@ -26,6 +26,8 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     the size of the set as `n_shingles`, the smallest id as `component_id`, and `kept`. A null or
     blank text has no shingles, is linked to nothing and is kept. All rows of the kept document are
     marked as kept, and if several documents share the smallest id, a hash of their texts chooses.
+    Long texts are shingled whole, no rows give no rows, and other columns stay unless they are
+    named like a result.
     """
     return annotate(docs, _groups(docs, similarity))
 

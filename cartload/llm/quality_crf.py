@@ -104,7 +104,8 @@ def score_quality(docs: DataFrame, model: LineCrf) -> DataFrame:
     """Add each row's `score` from 0 to 1, and `line_scores`: how likely each line is good.
 
     Rows are scored on their own, from their whole text and nothing else. A null or empty text is
-    one empty line, which is scored like any other.
+    one empty line, which is scored like any other. Equal texts score the same, no rows give no
+    rows, and other columns stay unless they are named like a result.
     """
     result = map_texts(model.score, "score double, line_scores array<double>", whole_text())
     return unpacked(packed(docs, result=result).select("row", "result.*"), "score", "line_scores")

@@ -76,7 +76,9 @@ def apply_quality_rules(
 
     The nearest profile counts, the first of equals, so a wrong or null `lang` does no harm. The
     words of a named language that has no profile are not judged. A null or blank text has no words
-    and no distances, and fails. Without any profile, the base rules decide alone.
+    and no distances, and fails. Without any profile, the base rules decide alone. Long texts are
+    measured whole, repeated rows all stay, no rows give no rows, and other columns stay unless
+    they are named like a result.
     """
     return _judged(_measured(docs), profiles, limits)
 

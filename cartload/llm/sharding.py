@@ -40,6 +40,8 @@ def assign_shards(
     Gives one row per row of `docs`: `key`, `doc_id`, `size` (the text's UTF-8 bytes plus 1),
     `shard`, and a `slot` that numbers the shard's rows from 0 in hash-random order. Rows that share
     a linked id move together. Links that repeat, loop or name a null or unknown id are ignored.
+    A null or empty text has size 1, one larger than a shard is placed whole, and each repeat of a
+    row has its own slot. No rows give no rows, and other columns are ignored.
     """
     rows = materialize(
         docs.select(

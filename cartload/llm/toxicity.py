@@ -97,7 +97,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's `score` from 0 to 1, computed from its whole text and nothing else.
 
-    A null or empty text scores like any text without a telling n-gram.
+    A null or empty text scores like any text without a telling n-gram. Equal texts score the same,
+    no rows give no rows, and other columns stay unless they are named `score`.
     """
     return unpacked(packed(docs, score=map_texts(model.score, "double", whole_text())), "score")
 

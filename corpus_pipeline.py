@@ -3,6 +3,8 @@
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so a lost executor never costs more than part of one stage. Odd rows are
 treated as the stage's operator says; a text that a stage changes gets its `n_chars` counted anew.
+Every stage reads texts of any length whole, and gives no rows for no rows. All but the last return
+the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,10 @@ from cartload.session import materialize
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive or unlike every language of the corpus."""
+    """Drop the documents that are short, repetitive or unlike every language of the corpus.
+
+    A null or blank text is too short. The repeats of a row all get the same verdict.
+    """
     rows = packed(docs, text=F.col("text"), lang=F.col("lang"))
     judged = apply_quality_rules(rows, learn_profiles(docs))
     # A filter would be pushed below the shared measures, and compute them once for each use.
@@ -27,12 +32,19 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> Dat
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share. Every document stays."""
+    """Drop the lines that ten or more documents share. Every document stays.
+
+    A null text becomes empty. The repeats of a row all stay, but count as one document.
+    """
     return _with_new_text(drop_common_lines(_beside_row(docs, "doc_id", "text")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80 percent of its five-word shingles."""
+    """Keep the smallest id of each group that shares 80 percent of its five-word shingles.
+
+    A null id sorts last, and a hash of the text decides between equal ids. The repeats of a row
+    become one. A null or blank text is like no other, and stays.
+    """
     return drop_near_copies(docs)
 
 
@@ -40,13 +52,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFra
     """Repeat and drop documents until the sources' words weigh 5, 2 and 1 in turn.
 
     A document appears up to three times, and one per source is cut to meet the budget exactly.
+    Null is the last source. A null or blank text has no words to give, and goes. Each repeat of a
+    row counts, and can appear three times.
     """
     plan = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
     return _with_new_text(take_mix(_beside_row(docs, "doc_id", "text", "source"), plan))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, their number, and a digest of what they decode to."""
+    """Replace each text by its `token_ids`, their number, and a digest of what they decode to.
+
+    A null or blank text has no ids, and repeated rows all stay. A column that is named like one of
+    the three results is replaced by it.
+    """
     encoded = bpe.encode(_beside_row(docs, "text"), bpe.Vocabulary(), with_decoded=True)
     return unpacked(
         encoded,
