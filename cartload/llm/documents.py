@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 # White space is ASCII white space, which is also what `\s` means in Spark's patterns.
 SPACES = " \t\n\v\f\r"
 
+# Spark's bitmaps have 4 KiB each, so a sieve takes at most 8 MiB, however many ids it holds.
+BITMAP_BITS = 1 << 15
+SIEVE_BITMAPS = 2048
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -72,6 +76,27 @@ def annotate(docs: DataFrame, results: DataFrame) -> DataFrame:
     return unpacked(joined, *results.drop("key").columns)
 
 
+def sieve(docs: DataFrame, chosen: DataFrame, bitmaps: int = SIEVE_BITMAPS) -> DataFrame:
+    """The rows of every document that a `key` of `chosen` names, and some others, unshuffled.
+
+    Each chosen id sets one bit of a table of bounded size, which is broadcast. Another row passes
+    only if its id hashes to a set bit: one in 68 for a million ids, and nearly all for a billion.
+    Before a `fetch` of a minority, this keeps most texts out of the shuffle.
+    """
+
+    def place(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(bitmaps * BITMAP_BITS))
+
+    table = (
+        chosen.select(place("key.doc_id").alias("place"))
+        .groupBy(F.expr(f"place DIV {BITMAP_BITS} AS number"))
+        .agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("bitmap"))
+    )
+    byte = f"int(conv(hex(substring(bitmap, place % {BITMAP_BITS} DIV 8 + 1, 1)), 16, 10))"
+    is_set = F.expr(f"number = place DIV {BITMAP_BITS} AND getbit({byte}, place % 8) = 1")
+    return unpacked(packed(docs, place=place("doc_id")).join(F.broadcast(table), is_set, "semi"))
+
+
 def fetch(docs: DataFrame, chosen: DataFrame, *also_by: str) -> DataFrame:
     """Every row of `chosen` with the packed `row` of the document that its `key` names.
 

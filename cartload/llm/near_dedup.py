@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.batches import map_texts
 from cartload.llm.buckets import rarest_shingle_buckets, similar_groups
-from cartload.llm.documents import annotate, document_key, fetch, unpacked, whole_text
+from cartload.llm.documents import annotate, document_key, fetch, sieve, unpacked, whole_text
 from cartload.llm.minhash import SKETCH_TYPE, Similarity
 from cartload.operators.joins import lookup
 from cartload.session import materialize
@@ -68,13 +68,10 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_table_buckets(nodes, similarity.halves))
     crowding = members.groupBy("node").agg(F.max("crowded").alias("crowded"))
-    candidates = nodes.select("node", "key").join(crowding, "node")
+    candidates = materialize(nodes.select("node", "key").join(crowding, "node"))
+    texts = fetch(sieve(docs.select("doc_id", whole_text().alias("text")), candidates), candidates)
     shingles = map_texts(similarity.shingles, "array<long>", F.col("row.text"))
-    sets = materialize(
-        fetch(docs.select("doc_id", whole_text().alias("text")), candidates).select(
-            "node", "crowded", shingles.alias("shingles")
-        )
-    )
+    sets = materialize(texts.select("node", "crowded", shingles.alias("shingles")))
     # A bucket whose members all go into the exact buckets anyway can add no link.
     small = members.where("NOT crowded").drop("crowded")
     needed = small.join(sets.where("NOT crowded"), "node").select("bucket").distinct()
