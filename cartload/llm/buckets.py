@@ -118,18 +118,19 @@ def _candidates(waiting: DataFrame, wave: int, percent: int) -> DataFrame:
         tiled_join(pivots, others, ["bucket", "outsiders_only"])
         .where("a.component != b.component AND (a.wave < b.wave OR a.node < b.node)")
         .where(_could_link("least(a.room, b.room)", "a.size + b.size", percent))
-        .selectExpr("b.node AS node", "a.node AS pivot")
+        .selectExpr("b.node AS member", "a.node AS pivot")
         .distinct()
     )
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = "size(array_intersect(own, theirs))"
+    # Both joins rename both columns, which makes their plans equal, so the sets are shuffled once.
     return (
-        candidates.join(sets.selectExpr("node", "shingles AS own"), "node")
+        candidates.join(sets.selectExpr("node AS member", "shingles AS own"), "member")
         .join(sets.selectExpr("node AS pivot", "shingles AS theirs"), "pivot")
         .where(_could_link(shared, "size(own) + size(theirs)", percent))
-        .select("node", "pivot")
+        .select("member", "pivot")
     )
 
 

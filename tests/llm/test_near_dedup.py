@@ -12,6 +12,7 @@ from cartload.llm import buckets
 from cartload.llm.minhash import Similarity
 from cartload.llm.near_dedup import mark_near_copies
 from tests.llm.corpus import corpus, prose, records, words_of
+from tests.support import executed_plan
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -76,6 +77,17 @@ def test_groups_equal_those_of_all_pairs_with_few_comparisons(spark, monkeypatch
     assert sum(compared) < 25 * len(rows)
 
 
+def test_sets_are_shuffled_once_for_both_ends_of_the_candidates(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sets = session.range(9).selectExpr("id AS node", "array(id DIV 2) AS shingles")
+    sets.write.parquet(str(tmp_path / "sets"))
+    candidates = session.range(8).selectExpr("id AS member", "id + 1 AS pivot")
+    links = buckets._confirmed(candidates, session.read.parquet(str(tmp_path / "sets")), 80)
+    assert sorted(map(tuple, links.collect())) == [(0, 1), (2, 3), (4, 5), (6, 7)]
+    assert "ReusedExchange" in executed_plan(links)
+
+
 def test_no_documents(spark):
     assert records(mark_near_copies(corpus(spark, []))) == []
 
