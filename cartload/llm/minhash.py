@@ -44,7 +44,7 @@ class Similarity:
     def shingles(self, texts: pa.Array) -> pa.ListArray:
         """The sorted, distinct 64-bit hashes of each text's shingles."""
         words, counts = split_words(pc.ascii_lower(texts))
-        spellings = words.dictionary.cast(pa.binary()).to_pylist()
+        spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         # Zeros follow each text, so that one of too few words still has a single shingle.
         starts = offsets_of(counts + self.words)
