@@ -27,6 +27,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def wide_spark(spark):
+    """A session that plans for small tables as for large ones: no broadcast, no merged tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample stores sf0.001, sf0.01 and sf0.1."""
