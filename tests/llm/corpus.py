@@ -62,3 +62,18 @@ def records(frame: DataFrame) -> list[dict]:
     assert len(set(frame.columns)) == len(frame.columns)
     assert all(row[name] == name for row in rows for name in CLASHING)
     return rows
+
+
+def edit_distance(first: str, second: str) -> int:
+    row = list(range(len(second) + 1))
+    for count, letter in enumerate(first, 1):
+        above, row = row, [count]
+        for place, other in enumerate(second):
+            row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def misspelt(word: str, dice: random.Random, letters: str) -> str:
+    """The word with at most one of its code points inserted, deleted or replaced."""
+    place = dice.randrange(len(word) + 1)
+    return word[:place] + dice.choice(["", *letters]) + word[place + dice.randrange(2) :]
