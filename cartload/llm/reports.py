@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartload.llm import bpe
 from cartload.llm.documents import document_key, whole_text
 from cartload.llm.exact_dedup import mark_exact_copies, normalised_text
+from cartload.llm.licenses import LICENSE_NAMES, labels_of, scan_licenses
 from cartload.llm.line_dedup import drop_common_lines
 from cartload.llm.minhash import Similarity
 from cartload.llm.mixing import cycled_weights, plan_mix
@@ -99,6 +100,24 @@ def quality_rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return judge_corpus(docs).drop("lang")
 
 
+def license_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's license labels, and the `base` places: those that spell a name exactly."""
+    names = [notice.phrase for notice in LICENSE_NAMES]
+    base = F.filter("notices", lambda span: (span.edits == 0) & span.phrase.isin(names))
+    scanned = scan_licenses(read_documents(spark, input_dir).select("doc_id", "text"))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(labels_of(base), "licenses")), ",").alias("labels"),
+        "score",
+        F.size("notices").cast("long").alias("n_notices"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
