@@ -1,9 +1,16 @@
 """Folders and small metadata files on whichever file system Spark is configured to reach."""
 
+import ctypes
+import os
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Arguments of Linux's renameat2: no base folder for the paths, and exchange them.
+_AT_FDCWD = -100
+_RENAME_EXCHANGE = 2
+
 
 class Files:
     """The Hadoop file system that holds `location`."""
@@ -54,6 +61,15 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def exchange(self, first: str, second: str) -> bool:
+        """Let two folders trade places in one step. False, and no change, if that is impossible."""
+        uris = [self._system.makeQualified(self._path(path)).toUri() for path in (first, second)]
+        if sys.platform != "linux" or uris[0].getScheme() != "file":
+            return False
+        rename = getattr(ctypes.CDLL(None), "renameat2", None)
+        one, other = (os.fsencode(uri.getPath()) for uri in uris)
+        return bool(rename) and rename(_AT_FDCWD, one, _AT_FDCWD, other, _RENAME_EXCHANGE) == 0
+
     def remove(self, own_folder: str) -> None:
         """Remove a folder that this application created."""
         self._system.delete(self._path(own_folder), True)

@@ -1,12 +1,25 @@
-"""Copies of tables as ordinary folders, for tools that know nothing of commits."""
+"""Copies of tables as ordinary folders, for tools that know nothing of commits.
+
+A new copy is written in `_drafts` beside its folder, and the one that it replaces is kept in
+`_replaced`, so that a bad edition can be taken back. While the two trade places they pass through
+`_swapping` under fixed names, from which a swap that broke off at any step is finished or undone.
+
+Where the file system can exchange two folders in one step, as Linux's own can, a copy is at the
+published path at every moment. Elsewhere the path is empty between two renames.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartload.files import Files
 from cartload.session import new_folder
 
+EDITION_FOLDERS = _DRAFTS, _SWAPPING, _REPLACED = "_drafts", "_swapping", "_replaced"
+
+# Readers of a folder skip the files whose names begin with an underscore.
+_EDITION_FILE = "_edition"
+
 
 def publish(
     rows: DataFrame,
@@ -14,27 +27,74 @@ def publish(
     replace: bool = False,
     data_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    edition: str | None = None,
 ) -> bool:
     """Make `rows` the whole content of `folder`, and tell whether there were any.
 
-    Without rows nothing changes. The new copy is complete before two renames put it in place, so a
-    failed write leaves the earlier one readable. That is replaced only if asked, and then kept
-    under `_replaced` beside the folder, so that a bad edition can be taken back.
+    Without rows nothing changes, and an earlier copy is replaced only if asked. After a failure
+    the folder holds the earlier copy or the new one, whole. An `edition` is a name for this copy.
     """
     spark, files = rows.sparkSession, Files(rows.sparkSession, folder)
+    target = PublishedFolder(spark, folder)
+    target.recover()
     if files.exists(folder) and not replace:
         raise FileExistsError(f"{folder} is published already, and may not be replaced.")
     if rows.isEmpty():
         return False
-    parent, slash, name = folder.rstrip("/").rpartition("/")
-    drafts, retired = f"{parent}{slash}_drafts", f"{parent}{slash}_replaced"
-    draft = new_folder(spark, name, drafts)
+    draft = target.new_path_in(_DRAFTS)
     try:
         rows.write.format(data_format).options(**(options or {})).save(draft)
-        if files.exists(folder):
-            files.make_folder(retired)
-            files.move(folder, new_folder(spark, name, retired))
-        files.move(draft, folder)
+        if edition:
+            files.publish_text(f"{draft}/{_EDITION_FILE}", edition)
+        target.swap_in(draft)
     finally:
         files.remove(draft)
     return True
+
+
+class PublishedFolder:
+    """The place of a table's published copy. It may have one publisher at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._files, self._folder = spark, Files(spark, folder), folder.rstrip("/")
+        parent, slash, self._name = self._folder.rpartition("/")
+        self._beside = parent + slash
+        self._incoming = f"{self._beside}{_SWAPPING}/{self._name}-incoming"
+        self._outgoing = f"{self._beside}{_SWAPPING}/{self._name}-outgoing"
+
+    def edition(self) -> str | None:
+        """The name that the present copy was published under, if any."""
+        path = f"{self._folder}/{_EDITION_FILE}"
+        return self._files.read_text(path) if self._files.exists(path) else None
+
+    def read(self, columns: str) -> DataFrame:
+        """Some typed columns of a Parquet copy, as any tool finds them; no rows without a copy."""
+        found = [self._folder] if self._files.exists(self._folder) else []
+        return self._spark.read.schema(columns).parquet(*found)
+
+    def swap_in(self, draft: str) -> None:
+        """Put a finished folder in the place of the present copy."""
+        files = self._files
+        if not files.exists(self._folder):
+            files.move(draft, self._folder)
+            return
+        files.make_folder(self._beside + _SWAPPING)
+        try:
+            files.move(draft, self._incoming)
+            if not files.exchange(self._incoming, self._folder):
+                files.move(self._folder, self._outgoing)
+                files.move(self._incoming, self._folder)
+        finally:
+            self.recover()
+
+    def recover(self) -> None:
+        """End any swap: bring the earlier copy back if the place is empty, and retire the other."""
+        files = self._files
+        if files.exists(self._outgoing) and not files.exists(self._folder):
+            files.move(self._outgoing, self._folder)
+        for leftover in filter(files.exists, (self._outgoing, self._incoming)):
+            files.make_folder(self._beside + _REPLACED)
+            files.move(leftover, self.new_path_in(_REPLACED))
+
+    def new_path_in(self, neighbour: str) -> str:
+        return new_folder(self._spark, self._name, self._beside + neighbour)
