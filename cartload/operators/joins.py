@@ -9,10 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.session import shuffle_partitions
+from cartload.session import materialize, shuffle_partitions
 
 TILE_ROWS = 1_000
 
+# A parent with more rows than this is joined in tiles, which have this many rows a side.
+PLAIN_REPEATS = 8
+PARENT_TILE_ROWS = 256
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -72,6 +76,30 @@ def tiled_join(
     return joined.drop("_rows", "_columns")
 
 
+def parent_join(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join to narrow parents that mostly have one row per key, but may have any number.
+
+    Adaptive execution splits a task by the size of its input, which says little of its output when
+    both sides repeat a key. The keys of often repeated parents are therefore joined in tiles. All
+    others give at most `PLAIN_REPEATS` rows per child, and are shuffled once at most.
+    """
+    keys, parents = list(keys), materialize(parents)
+    repeated = parents.groupBy(*keys).count().where(f"count > {PLAIN_REPEATS}").select(*keys)
+    if repeated.isEmpty():
+        return children.join(parents, keys)
+    repeated = materialize(repeated)
+
+    def numbered(side: DataFrame, number: str) -> DataFrame:
+        """Stripes go by a hash of the row, so equal rows need something that tells them apart."""
+        own = side.join(repeated, keys)
+        return materialize(own.withColumn(number, F.monotonically_increasing_id()))
+
+    sides = numbered(children, "_child"), numbered(parents, "_parent")
+    tiled = tiled_join(*sides, keys, PARENT_TILE_ROWS).drop("_child", "_parent")
+    plain = children.join(materialize(parents.join(repeated, keys, "left_anti")), keys)
+    return plain.unionByName(tiled)
+
+
 def unordered_pairs(rows: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every two rows as the structs `a` and `b`, with the lesser unique `key` in `a`.
 

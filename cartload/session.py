@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,12 +27,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The steps stored so far on the way to the result that `materialize_only` is working out.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,17 +84,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     Files(spark, folder).remove_on_exit(folder)
+    _STEPS.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove at once the steps that it stored for it."""
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        rows = build()
+    finally:
+        _STEPS.reset(outer)
+    result = materialize(rows)
+    for folder in steps:
+        Files(rows.sparkSession, folder).remove(folder)
+    return result
+
+
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(spark: SparkSession, rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a block, as a long-running job needs it.
 
     The rows are read back in `spark`, so they may come from a stream's private session.
     """
     with scratch_folder(spark) as folder:
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*partition_by).parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,6 +1,7 @@
 """The store's feeds: one Parquet table each, holding every delivery as it arrived."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,17 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from cartload.files import Files
 from cartload.functions.documents import has_key, may_escape_keys, with_object
 from cartload.schemas import struct_of
+from cartload.session import materialized
 from cartload.settings import Settings, read_settings
-from cartload.sources.schemas import FEED_SCHEMAS, TEXT_FEEDS
+from cartload.sources.schemas import FAULTY_PAGES, FEED_SCHEMAS, TEXT_FEEDS
 
 # Jobs keep a few values per run in memory. This many runs are 27 years of ten runs a day.
 MAX_RUNS = 100_000
 
+# A run and a feed.
+Delivery = tuple[int, str]
+
+_KIND = "line_kind"
 _FIRST_LOOK_EXPORTS = 3
 _ROW_GROUP_BYTES = 128 * 2**20
 _TINY_BYTES = 200 * 2**10
@@ -46,8 +52,21 @@ class Feeds:
         return f"{self.folder}/{feed}.parquet"
 
     def read(self, feed: str) -> DataFrame:
-        rows = self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(self.path(feed))
-        return rows if self.batch_ids is None else rows.where(in_batches(self.batch_ids))
+        return self._own(self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(self.path(feed)))
+
+    def ingested(self, feed: str) -> set[int]:
+        """The runs of which ingestion has put a delivery into the feed. No file is opened."""
+        names = Files(self.spark, self.folder).names(self.path(feed))
+        return {int(name.partition("=")[2]) for name in names if name.startswith("batch_id=")}
+
+    def faulty_pages(self) -> DataFrame:
+        """The pages that salvaged runs were ingested without."""
+        found = [self.path("faulty_pages")] if self.ingested("faulty_pages") else []
+        return self._own(self.spark.read.schema(FAULTY_PAGES).parquet(*found))
+
+    def incomplete_deliveries(self) -> set[Delivery]:
+        """The listings that lack one of their pages, and so prove nothing by what they omit."""
+        return deliveries_of(self.faulty_pages()) if self.ingested("faulty_pages") else set()
 
     def spread(self, feed: str) -> DataFrame:
         """Like `read`, for work that costs far more than the scan: parsing, or writing wide rows.
@@ -81,6 +100,19 @@ class Feeds:
         """A text feed with its JSON decoded; see `parse_texts`."""
         return parse_texts(self.spread(feed), feed, *fields)
 
+    def parsed_once(self, feed: str) -> AbstractContextManager[DataFrame]:
+        """A `parsed` feed, stored for the length of a block with a folder per kind of line.
+
+        `lines_of` and `malformed_texts` then open only the files of their own kind.
+        """
+        kinds = {"malformed": "malformed", **TEXT_FEEDS[feed].kinds}
+        cases = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in kinds.items())
+        sorted_out = self.parsed(feed).selectExpr("*", f"CASE {cases} ELSE 'other' END AS {_KIND}")
+        return materialized(self.spark, sorted_out, _KIND)
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows if self.batch_ids is None else rows.where(in_batches(self.batch_ids))
+
 
 def parse_texts(rows: DataFrame, feed: str, *fields: str) -> DataFrame:
     """Replace the JSON text in a batch or stream of `feed` by its declared fields.
@@ -110,11 +142,18 @@ def parse_texts(rows: DataFrame, feed: str, *fields: str) -> DataFrame:
     )
 
 
+def lines_of(export: DataFrame, feed: str, kind: str, *fields: str) -> DataFrame:
+    """The lines of one of the feed's `kinds`, decoded as by `parse_texts`."""
+    if _KIND in export.columns:
+        return export.where(F.col(_KIND) == kind)
+    return parse_texts(export, feed, *fields).where(TEXT_FEEDS[feed].kinds[kind])
+
+
 def malformed_texts(rows: DataFrame, feed: str) -> DataFrame:
     """The rows of a text feed that are neither empty nor one JSON object. Nothing is decoded."""
     text = TEXT_FEEDS[feed].column
     if text not in rows.columns:
-        return rows.where("malformed")
+        return rows.where(f"{_KIND} = 'malformed'" if _KIND in rows.columns else "malformed")
     checked = with_object(rows.where(F.col(text) != ""), text, StructType(), "_object")
     return checked.where("_object IS NULL").drop("_object")
 
@@ -138,6 +177,12 @@ def batch_ids_of(rows: DataFrame) -> list[int]:
     return list(collect_by_run(rows.groupBy("batch_id").count()))
 
 
+def deliveries_of(rows: DataFrame) -> set[Delivery]:
+    """The deliveries that rows with a `batch_id` and a `feed` come from."""
+    feeds = collect_by_run(rows.groupBy("batch_id").agg(F.collect_set("feed")))
+    return {(run, feed) for run in feeds for feed in feeds[run]}
+
+
 def _narrowed(data_type: DataType, paths: Sequence[Sequence[str]]) -> DataType:
     if not all(paths):
         return data_type

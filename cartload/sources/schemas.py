@@ -141,19 +141,25 @@ _TRANSACTION = """
         credit_card_company STRING, credit_card_number STRING, payment_method_name STRING>,
     created_at STRING, processed_at STRING, error_code STRING"""
 
+# The pages of orders and customers that could not be read when their runs were salvaged.
+FAULTY_PAGES = "feed STRING, file_name STRING, content STRING, batch_id BIGINT"
+
 
 @dataclass(frozen=True)
 class TextFeed:
     """A feed whose rows carry JSON text.
 
     `key_flags` names a boolean column for each key whose mere presence has a meaning. `array` is
-    the key that holds the records of a response; a bulk line is a record itself.
+    the key that holds the records of a response; a bulk line is a record itself. Lines carry no
+    type, so `kinds` tells them apart by conditions on their decoded columns, of which one at most
+    holds.
     """
 
     column: str
     schema: str
     key_flags: Mapping[str, str] = field(default_factory=dict)
     array: str | None = None
+    kinds: Mapping[str, str] = field(default_factory=dict)
 
 
 TEXT_FEEDS = {
@@ -169,8 +175,21 @@ TEXT_FEEDS = {
             "has_allocation": "allocationMethod",
             "has_percentage": "value.percentage",
         },
+        kinds={
+            "order": "has_number AND NOT has_parent",
+            "line_item": "has_parent AND has_quantity AND has_title",
+            "discount": "has_parent AND has_allocation AND NOT (has_quantity AND has_title)",
+        },
+    ),
+    "bulk_refunds": TextFeed(
+        "line",
+        _BULK_REFUND,
+        {"has_parent": "__parentId"},
+        kinds={
+            "order": "__parentId IS NULL AND id IS NOT NULL",
+            "child": "has_parent AND __parentId IS NOT NULL",
+        },
     ),
-    "bulk_refunds": TextFeed("line", _BULK_REFUND, {"has_parent": "__parentId"}),
     "bulk_discounts": TextFeed(
         "line",
         _BULK_DISCOUNT,
@@ -179,6 +198,10 @@ TEXT_FEEDS = {
             "has_percentage": "discount.customerGets.value.percentage",
             "has_amount": "discount.customerGets.value.amount",
         },
+        kinds={
+            "definition": "well_formed AND NOT has_parent",
+            "code": "has_parent AND __parentId IS NOT NULL",
+        },
     ),
     "bulk_attributes": TextFeed(
         "line", _BULK_ATTRIBUTES, {"has_parent": "__parentId", "has_name": "name"}

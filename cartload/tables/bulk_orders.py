@@ -15,15 +15,15 @@ from pyspark.sql.types import StructType
 from cartload.functions.fields import camel_case, first_filled, id_tail, json_array, shop_amount
 from cartload.functions.values import read_as
 from cartload.operators.conform import conform
-from cartload.operators.joins import lookup
+from cartload.operators.joins import lookup, parent_join
 from cartload.operators.versions import latest
 from cartload.schemas import struct_of, table_schema
-from cartload.sources.feeds import parse_texts
+from cartload.sources.feeds import lines_of
 from cartload.sources.schemas import TEXT_FEEDS
 
-IS_ORDER = "has_number AND NOT has_parent"
-IS_LINE_ITEM = "has_parent AND has_quantity AND has_title"
-IS_DISCOUNT = "has_parent AND has_allocation AND NOT (has_quantity AND has_title)"
+IS_ORDER = TEXT_FEEDS["bulk_orders"].kinds["order"]
+IS_LINE_ITEM = TEXT_FEEDS["bulk_orders"].kinds["line_item"]
+IS_DISCOUNT = TEXT_FEEDS["bulk_orders"].kinds["discount"]
 
 PARENT_KEY = ["batch_id", "__parentId"]
 
@@ -101,7 +101,7 @@ def orders(
 ) -> DataFrame:
     """One `orders` row per order line, repeats included, with the line's fields in `keep`."""
     schema = table_schema("orders", columns)
-    lines = _decoded(export, schema, _ORDER_SOURCES, _order_field).where(IS_ORDER)
+    lines = _decoded(export, "order", schema, _ORDER_SOURCES, _order_field)
     return conform(lines, schema, _ORDER_SOURCES, _order_field, keep)
 
 
@@ -113,7 +113,7 @@ def line_items(
     An order line that comes twice gives its items twice, unless `repeat_with_order` is false.
     """
     schema = table_schema("line_items", columns)
-    lines = _decoded(export, schema, _LINE_ITEM_SOURCES, camel_case).where(IS_LINE_ITEM)
+    lines = _decoded(export, "line_item", schema, _LINE_ITEM_SOURCES, camel_case)
     items = _with_order(lines, export, repeat_with_order)
     return conform(items, schema, _LINE_ITEM_SOURCES, camel_case)
 
@@ -121,7 +121,7 @@ def line_items(
 def unattached_line_items(export: DataFrame, columns: Collection[str]) -> DataFrame:
     """The line items' own `columns` and their `__parentId`, whether or not that order exists."""
     schema = table_schema("line_items", columns)
-    lines = _decoded(export, schema, _LINE_ITEM_SOURCES, camel_case).where(IS_LINE_ITEM)
+    lines = _decoded(export, "line_item", schema, _LINE_ITEM_SOURCES, camel_case)
     return conform(lines, schema, _LINE_ITEM_SOURCES, camel_case, keep=["__parentId"])
 
 
@@ -133,7 +133,7 @@ def discounts(
     A discount is a percentage as soon as its value has that key, and a fixed amount otherwise.
     """
     schema = table_schema("discounts", columns)
-    lines = _decoded(export, schema, _DISCOUNT_SOURCES, camel_case).where(IS_DISCOUNT)
+    lines = _decoded(export, "discount", schema, _DISCOUNT_SOURCES, camel_case)
     applied = _with_order(lines, export, repeat_with_order)
     return conform(applied, schema, _DISCOUNT_SOURCES, camel_case)
 
@@ -146,11 +146,9 @@ def refunds(export: DataFrame) -> DataFrame:
     """
 
     def children(*fields: str) -> DataFrame:
-        lines = parse_texts(export, "bulk_refunds", *fields)
-        return lines.where("has_parent AND __parentId IS NOT NULL")
+        return lines_of(export, "bulk_refunds", "child", *fields)
 
-    roots = parse_texts(export, "bulk_refunds", "id", "name").where("__parentId IS NULL")
-    order_lines = roots.where("id IS NOT NULL").selectExpr(
+    order_lines = lines_of(export, "bulk_refunds", "order", "id", "name").selectExpr(
         "batch_id", "id AS __parentId", "name AS order_name", "seq"
     )
     refund_lines = _with_last_parent(children("id", "createdAt", "note"), order_lines).selectExpr(
@@ -175,20 +173,21 @@ def _order_field(column: str) -> str:
 
 def _decoded(
     export: DataFrame,
+    kind: str,
     schema: StructType,
     sources: Mapping[str, str | None],
     default: Callable[[str], str],
 ) -> DataFrame:
-    """The order export with the fields that the sources of the schema's columns mention."""
+    """The lines of a kind, with the fields that the sources of the schema's columns mention."""
     expressions = " ".join(sources.get(name, default(name)) or "" for name in schema.names)
     mentioned = {"id", *re.findall(r"(?<![\w.])\w+", expressions)}
     declared = struct_of(TEXT_FEEDS["bulk_orders"].schema).names
-    return parse_texts(export, "bulk_orders", *(name for name in declared if name in mentioned))
+    return lines_of(export, "bulk_orders", kind, *(name for name in declared if name in mentioned))
 
 
 def _with_order(children: DataFrame, export: DataFrame, repeat_with_order: bool) -> DataFrame:
-    lines = parse_texts(export, "bulk_orders", "id", "name", "createdAt", "updatedAt")
-    parents = lines.where(f"{IS_ORDER} AND id IS NOT NULL").selectExpr(
+    lines = lines_of(export, "bulk_orders", "order", "id", "name", "createdAt", "updatedAt")
+    parents = lines.where("id IS NOT NULL").selectExpr(
         "batch_id",
         "id AS __parentId",
         "name AS order_name",
@@ -197,7 +196,7 @@ def _with_order(children: DataFrame, export: DataFrame, repeat_with_order: bool)
         "seq AS order_seq",
     )
     if repeat_with_order:
-        return children.join(parents, PARENT_KEY)
+        return parent_join(children, parents.drop("order_updated_at", "order_seq"), PARENT_KEY)
     current = latest(parents, PARENT_KEY, ["order_updated_at", "order_seq"])
     return lookup(children, current, PARENT_KEY)
 

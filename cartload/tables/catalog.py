@@ -12,9 +12,10 @@ from cartload.functions.values import number, whole
 from cartload.operators.conform import conform
 from cartload.operators.joins import lookup
 from cartload.schemas import table_schema
-from cartload.sources.feeds import Feeds, parse_texts
+from cartload.sources.feeds import Feeds, lines_of, parse_texts
+from cartload.sources.schemas import TEXT_FEEDS
 
-IS_DEFINITION = "well_formed AND NOT has_parent"
+IS_DEFINITION = TEXT_FEEDS["bulk_discounts"].kinds["definition"]
 
 # Where each column comes from, unless it is a rule or the camelCase field under `discount`.
 _SOURCES = {
@@ -62,8 +63,7 @@ def discount_catalog(export: DataFrame) -> DataFrame:
     inline code or, without any, the first code line of the delivery to arrive.
     """
     code_lines = (
-        parse_texts(export, "bulk_discounts", "code", "asyncUsageCount")
-        .where("has_parent AND __parentId IS NOT NULL")
+        lines_of(export, "bulk_discounts", "code", "code", "asyncUsageCount")
         .groupBy("batch_id", F.col("__parentId").alias("id"))
         .agg(F.expr("min_by(struct(code, asyncUsageCount), seq) AS code_line"))
     )
@@ -72,7 +72,7 @@ def discount_catalog(export: DataFrame) -> DataFrame:
         F.col("code_line")
     )
     rules = discount_rules()
-    lines = parse_texts(export, "bulk_discounts", "id", "discount").where(IS_DEFINITION)
+    lines = lines_of(export, "bulk_discounts", "definition", "id", "discount")
     definitions = lookup(lines, code_lines, ["batch_id", "id"], "left")
     return conform(
         definitions.withColumns({**rules, "first_code": first_code}),

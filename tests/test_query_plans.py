@@ -1,16 +1,19 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartload.reports.products import top_products_per_month
-from cartload.sources.feeds import Feeds, parse_texts
+from cartload.sources.feeds import Feeds, malformed_texts, parse_texts
 from cartload.tables import attributes, bulk_orders, paged_orders, products
+from cartload.tables.catalog import discount_catalog
 from cartload.tables.current import sales, sold_lines
 from cartload.tables.customers import customers
 from cartload.tables.transactions import transactions
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of, texts
 
 
 @pytest.fixture
@@ -70,3 +73,45 @@ def test_a_filter_on_runs_reaches_both_sides_of_a_lookup(feeds):
 def test_best_products_are_cut_before_the_shuffle_by_month(spark, stores):
     plan = executed_plan(top_products_per_month(spark, stores["sample"]))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "feed, build, kinds",
+    [
+        ("bulk_orders", bulk_orders.orders, ["order"]),
+        ("bulk_orders", bulk_orders.line_items, ["order", "line_item"]),
+        ("bulk_orders", bulk_orders.discounts, ["order", "discount"]),
+        ("bulk_orders", lambda rows: malformed_texts(rows, "bulk_orders")[["seq"]], ["malformed"]),
+        ("bulk_refunds", bulk_orders.refunds, ["order", "child"]),
+        ("bulk_discounts", discount_catalog, ["definition", "code"]),
+    ],
+)
+def test_a_builder_opens_only_its_own_kinds_of_decoded_line(feeds, feed, build, kinds):
+    with feeds.parsed_once(feed) as decoded:
+        files = [Path(file.removeprefix("file://")) for file in decoded.inputFiles()]
+        others = [file for file in files if file.parent.name.partition("=")[2] not in kinds]
+        # These are corrupted on purpose, so that any attempt to read one fails.
+        for file in others:
+            file.write_bytes(b"corrupted")
+        assert others and rows_of(build(decoded)) == rows_of(build(feeds.read(feed))) != []
+
+
+def test_an_order_with_many_repeats_and_items_is_spread_over_all_tasks(scattered, make_store):
+    def item(order: str, number: int) -> dict:
+        return {"__parentId": order, "id": f"Item/{number}", "title": "Tea", "quantity": number}
+
+    # Half of the hot order's lines are copies of one row, which no column tells apart.
+    copies = 1_000 * texts(1, {"id": "Order/1", "number": 1}, item("Order/1", 0), seq=0)
+    versions = ({"id": "Order/1", "number": 1, "name": f"#{n}"} for n in range(1_000))
+    usual = [*2 * [{"id": "Order/2", "number": 2}], item("Order/2", 5), item("Order/3", 7)]
+    lines = copies + texts(1, *versions, *(item("Order/1", n) for n in range(1_000)), *usual)
+    export = Feeds(scattered, make_store(bulk_orders=lines)).read("bulk_orders")
+    items = bulk_orders.line_items(export)
+
+    shares = items.groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(shares, "count")) < (4_000_000 / 3,)
+    figures = F.count("*"), F.sum("quantity"), F.count_distinct("order_name", "line_item_id")
+    assert rows_of(items.groupBy("order_id").agg(*figures)) == [
+        ("1", 4_000_000, 2_000 * sum(range(1_000)), 1_000_000),
+        ("2", 2, 10, 0),
+    ]
