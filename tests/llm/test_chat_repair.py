@@ -111,13 +111,13 @@ def test_the_edits_tell_what_became_of_each_turn(spark):
     ]
 
 
-def test_one_long_conversation_is_spread_over_the_tasks(wide_spark):
-    turns = wide_spark.range(40_001).selectExpr(
+def test_one_long_conversation_is_spread_over_the_tasks(scattered):
+    turns = scattered.range(40_001).selectExpr(
         "1 AS conv_id", "id AS turn", "'user' AS role", "concat(id, '.') AS text"
     )
     repair = repair_conversations(turns)
     assert rows_of(repair.conversations, "cost", "audit") == [(40_002, "KI" + "KR" * 20_000)]
-    files = map(wide_spark.read.parquet, repair.edits.inputFiles())
+    files = map(scattered.read.parquet, repair.edits.inputFiles())
     assert max(file.count() for file in files) < 10_000
 
 
