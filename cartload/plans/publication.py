@@ -5,14 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.files import Files
 from cartload.functions.times import utc_text
 from cartload.plans.merges import merge_orders
 from cartload.plans.store import ALL_MODES, run_modes_of, run_store
 from cartload.schemas import TABLES
 from cartload.session import in_parallel, materialize
 from cartload.settings import BACKFILL
-from cartload.sinks.publishing import publish
+from cartload.sinks.publishing import PublishedFolder, publish
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
 
@@ -39,7 +38,7 @@ def table_status(warehouse: Warehouse) -> DataFrame:
     def status(table: str) -> DataFrame:
         rows = warehouse.read(table)
         latest = F.max("created_at" if "created_at" in rows.columns else "order_created_at")
-        missed = sorted(starts.keys() - warehouse.finished_loads(table).keys())
+        missed = sorted(starts.keys() - warehouse.reached_runs(table))
         return rows.agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("rows_total"),
@@ -89,10 +88,9 @@ def publish_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     def publish_table(name: str) -> DataFrame:
         path = f"{folder}/{name}"
         status = "replaced" if publish(tables[name], path, replace=True) else "skipped"
-        found = [path] if Files(spark, path).exists(path) else []
         return (
-            spark.read.schema("batch_id BIGINT")
-            .parquet(*found)
+            PublishedFolder(spark, path)
+            .read("batch_id BIGINT")
             .groupBy("batch_id")
             .count()
             .agg(

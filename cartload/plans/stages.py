@@ -29,12 +29,16 @@ Builder = Callable[[StageInput], DataFrame]
 
 @dataclass(frozen=True)
 class Stage:
-    """`rereads` marks a text feed that the builders go through several times between them."""
+    """`rereads` marks a text feed that the builders go through several times between them.
+
+    `listing` is a second feed, which says for which records the first is loaded.
+    """
 
     feed: str
     modes: tuple[str, ...]
     builders: Mapping[str, Builder]
     rereads: bool = False
+    listing: str | None = None
 
 
 def _whole_export(build: Callable[[DataFrame], DataFrame]) -> Builder:
@@ -97,7 +101,7 @@ STAGES = (
         },
         rereads=True,
     ),
-    Stage("order_transactions", MODES, {"transactions": _transactions}),
+    Stage("order_transactions", MODES, {"transactions": _transactions}, listing="paged_orders"),
     Stage(
         "bulk_discounts", MODES, {"discount_catalog": _whole_export(discount_catalog)}, rereads=True
     ),

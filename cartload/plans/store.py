@@ -6,10 +6,11 @@ and ends that run; what earlier stages wrote stays, and later runs go ahead.
 However many runs are due, each table is written once: the job first finds the stage at which each
 run fails, and then gives every table the rows of the runs that reach it. Finished loads are
 recorded with the table, so the job can be started again at any time. It skips those loads and
-retries the ones that failed.
+retries the ones that failed. Once a repair has set a delivery's malformed texts aside, its stage
+goes on without them, but it replaces no table with what is left.
 
 When several tables are loaded, an export that they would go through repeatedly is checked and
-decoded in one pass into the shared folder, from which each reads just its columns.
+decoded in one pass into the shared folder, from which each reads just its lines and columns.
 """
 
 import logging
@@ -24,10 +25,17 @@ from pyspark.sql import functions as F
 
 from cartload.plans.stages import STAGES, Stage, StageInput
 from cartload.schemas import ID_COLUMNS, TABLES, table_schema
-from cartload.session import in_parallel, materialized
+from cartload.session import in_parallel
 from cartload.settings import BACKFILL, INCREMENTAL, MODES, Settings, refuse_unknown
 from cartload.sinks.warehouse import Load, Warehouse
-from cartload.sources.feeds import Feeds, batch_ids_of, collect_by_run, in_batches, malformed_texts
+from cartload.sources.feeds import (
+    Delivery,
+    Feeds,
+    batch_ids_of,
+    collect_by_run,
+    in_batches,
+    malformed_texts,
+)
 from cartload.sources.runs import read_runs
 from cartload.sources.schemas import TEXT_FEEDS
 
@@ -89,20 +97,21 @@ class StoreLoad:
             set().union(*(finished.get(table, ()) for table in stage.builders))
             for stage in self.stages
         ]
+        incomplete = warehouse.incomplete_deliveries() | self.feeds.incomplete_deliveries()
         with ExitStack() as scratch:
             decoded: dict[str, DataFrame] = {}
 
             def refused_runs(position: int) -> list[int]:
                 """A delivery that a table has loaded was checked then, and is not checked again."""
                 stage = self.stages[position]
-                unchecked = self._deliveries(stage, runs - finished_anywhere[position])
+                repaired = {run for run, feed in incomplete if feed == stage.feed}
+                unchecked = self._deliveries(stage, runs - finished_anywhere[position] - repaired)
                 if stage.feed not in TEXT_FEEDS or not unchecked.batch_ids:
                     return []
                 if stage.rereads and len(self.tables) > 1:
                     wanted = (unloaded.get(table, ()) for table in stage.builders)
                     feeds = self._deliveries(stage, set(unchecked.batch_ids).union(*wanted))
-                    once = materialized(feeds.spark, feeds.parsed(stage.feed))
-                    decoded[stage.feed] = scratch.enter_context(once)
+                    decoded[stage.feed] = scratch.enter_context(feeds.parsed_once(stage.feed))
                 return batch_ids_of(malformed_texts(_rows(unchecked, stage, decoded), stage.feed))
 
             verdicts = enumerate(in_parallel(self.feeds.spark, refused_runs, range(depth)))
@@ -112,8 +121,10 @@ class StoreLoad:
                 reached = [run for run in unloaded[table] if self._reaches(table, run, failures)]
                 modes = self.feeds.settings.replacing_modes(table)
                 replacing = {run for run in reached if self.run_modes[run] in modes}
+                withheld = [run for run in reached if self._is_withheld(table, run, incomplete)]
                 if reached:
-                    warehouse.load(table, self.build(table, reached, decoded), reached, replacing)
+                    rows = self.build(table, set(reached) - set(withheld), decoded)
+                    warehouse.load(table, rows, reached, replacing, withheld)
 
             in_parallel(self.feeds.spark, load, due)
         return self._report(warehouse, failures)
@@ -121,10 +132,12 @@ class StoreLoad:
     def build(
         self, table: str, runs: Collection[int], decoded: Mapping[str, DataFrame] | None = None
     ) -> DataFrame:
-        """The rows that one or more runs build for a table, whether or not they may be stored.
+        """The rows that some runs build for a table, whether or not they may be stored.
 
         Feeds that are `decoded` already are not read again.
         """
+        if not runs:
+            return self.feeds.spark.read.schema(table_schema(table)).parquet()
         parts = []
         for position in sorted({self._stage_of(table, run) for run in runs}):
             stage = self.stages[position]
@@ -146,6 +159,13 @@ class StoreLoad:
     def _reaches(self, table: str, run: int, failures: Mapping[int, int]) -> bool:
         return self._stage_of(table, run) < failures.get(run, len(self.stages))
 
+    def _is_withheld(self, table: str, run: int, incomplete: set[Delivery]) -> bool:
+        """Whether the table's stage would replace a table although part of its input is lacking."""
+        stage = self.stages[self._stage_of(table, run)]
+        replaced = self.feeds.settings.replaced_tables.get(self.run_modes[run], ())
+        lacks_input = not incomplete.isdisjoint({(run, stage.feed), (run, stage.listing)})
+        return lacks_input and not stage.builders.keys().isdisjoint(replaced)
+
     def _report(self, warehouse: Warehouse, failures: Mapping[int, int]) -> LoadReport:
         loads = {}
         for table in self.tables:
@@ -201,8 +221,18 @@ def run_store(
     A failed run does not raise, because later runs must go ahead; see `LoadReport.failed_runs`.
     """
     feeds = Feeds(spark, input_dir, settings=settings)
+    return load_runs(feeds, Warehouse(spark, output_dir), mode, runs, tables)
+
+
+def load_runs(
+    feeds: Feeds,
+    warehouse: Warehouse,
+    mode: str = INCREMENTAL,
+    runs: Iterable[int] | None = None,
+    tables: Sequence[str] = TABLES,
+) -> LoadReport:
+    """`run_store` for feeds and a warehouse that are open already."""
     job = StoreLoad(feeds, run_modes_of(feeds, mode, runs), tables)
-    warehouse = Warehouse(spark, output_dir)
     starts = feeds.only(job.run_modes).read("load_runs").select("batch_id", F.unix_seconds("as_of"))
     warehouse.record_runs(collect_by_run(starts))
     return job.run(warehouse)

@@ -16,7 +16,8 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.files import Files
@@ -106,12 +107,24 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add rows, repeats included. However often this is done, few folders stay live."""
-        write = self.write(rows)
-        self.commit([] if self.read([write]).isEmpty() else [write], progress)
-        if len(self.last_commit().writes) > MAX_APPENDED_WRITES:
-            by_size = sorted(self.last_commit().writes, key=self.bytes_of)
-            small, large = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
-            self.commit([*large, self.write(self.read(small).hint("rebalance"))], replace=True)
+        before, write = self.last_commit(), self.write(rows)
+        added = [] if self.read([write]).isEmpty() else [write]
+        self.commit(self.merged([*before.writes, *added]), progress, replace=True, after=before)
+
+    def merged(self, writes: Sequence[str]) -> list[str]:
+        """Writes with the same rows as these, but not too many."""
+        if len(writes) <= MAX_APPENDED_WRITES:
+            return list(writes)
+        by_size, kept = sorted(writes, key=self.bytes_of, reverse=True), MAX_APPENDED_WRITES // 2
+        return [*by_size[:kept], self.write(self.read(by_size[kept:]).hint("rebalance"))]
+
+    def without(self, unwanted: Column) -> list[str]:
+        """Writes with all committed rows but the `unwanted`. Those that hold none are reused."""
+        write = F.regexp_extract("_metadata.file_path", ".*/data/([^/]+)/", 1)
+        mixed = [name for (name,) in self.read().where(unwanted).select(write).distinct().collect()]
+        rest = self.read(mixed).where(~unwanted)
+        reused = [name for name in self.last_commit().writes if name not in mixed]
+        return reused if rest.isEmpty() else [*reused, self.write(rest)]
 
     def replace(
         self, rows: DataFrame, progress: Mapping | None = None, partitioned: bool = False
@@ -133,17 +146,24 @@ class Table:
         return name
 
     def commit(
-        self, writes: Sequence[str], progress: Mapping | None = None, replace: bool = False
+        self,
+        writes: Sequence[str],
+        progress: Mapping | None = None,
+        replace: bool = False,
+        after: Commit | None = None,
     ) -> None:
-        """Publish writes, beside or instead of the table's rows, together with the progress."""
-        before = self.last_commit()
-        after = Commit(
+        """Publish writes, beside or instead of the table's rows, together with the progress.
+
+        If they were worked out `after` some commit, this fails when another has followed that one.
+        """
+        before = after or self.last_commit()
+        state = Commit(
             before.version + 1,
             [*writes] if replace else [*before.writes, *writes],
             {**before.progress, **(progress or {})},
             self.schema.jsonValue(),
         )
-        self._files.publish_text(self._commit_file(after.version), json.dumps(asdict(after)))
+        self._files.publish_text(self._commit_file(state.version), json.dumps(asdict(state)))
 
     def bytes_of(self, write: str) -> int:
         _, size = self._files.extent(self._folder(write))

@@ -1,20 +1,30 @@
-"""The ten warehouse tables in one folder, each with a lasting record of its finished loads."""
+"""The ten warehouse tables in one folder, each with a lasting record of what it has loaded.
+
+Batch loads and the order stream follow the same record, which is part of every commit. A batch load
+reads a run's whole delivery and marks the run as *finished*. The stream cannot know when it has
+seen all of a delivery, so it only marks the run as *streamed*. The stream leaves finished runs
+alone, and a batch load takes a streamed run over by putting its own rows in place of the stream's.
+"""
 
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartload.schemas import table_schema
+from cartload.schemas import struct_of, table_schema
 from cartload.session import new_folder
-from cartload.sinks.table import Partitioning, Table
-from cartload.sources.feeds import collect_by_run, in_batches
+from cartload.sinks.table import Commit, Partitioning, Table
+from cartload.sources.feeds import Delivery, collect_by_run, deliveries_of, in_batches
 
 WRITTEN = "written"
 EMPTY = "empty"
 SUPERSEDED = "superseded"
+WITHHELD = "withheld"
+
+# A line or body that a repair has set aside has its `seq`, and a page its `file_name`.
+_SET_ASIDE = "feed STRING, batch_id BIGINT, seq BIGINT, file_name STRING, text STRING"
 
 # Most orders have no row in these tables.
 _SPARSE = ("discounts", "refunds")
@@ -41,6 +51,7 @@ class Warehouse:
         self.folder = folder or new_folder(spark, "warehouse")
         self._tables: dict[str, Table] = {}
         self._runs = Table(spark, f"{self.folder}/runs", StructType())
+        self._aside = Table(spark, f"{self.folder}/set_aside", struct_of(_SET_ASIDE), sparse=True)
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
@@ -68,46 +79,106 @@ class Warehouse:
 
     def finished_loads(self, name: str) -> dict[int, Load]:
         """The table's finished loads by run."""
-        recorded = self.table(name).last_commit().progress.get("loads", {})
-        return {int(batch_id): Load(**load) for batch_id, load in recorded.items()}
+        return _finished(self.table(name).last_commit())
+
+    def streamed_runs(self, name: str) -> set[int]:
+        """The unfinished runs of which the stream has put rows into the table."""
+        return set(self.table(name).last_commit().progress.get("streamed", ()))
+
+    def reached_runs(self, name: str) -> set[int]:
+        """The finished runs but those that a repair withheld from the table."""
+        return {run for run, load in self.finished_loads(name).items() if load.status != WITHHELD}
 
     def stored_runs(self, name: str) -> set[int]:
         """The finished runs whose rows, if they had any, are still in the table."""
         finished = self.finished_loads(name)
-        return finished.keys() - _superseded(finished, finished)
+        return self.reached_runs(name) - _superseded(finished, finished)
+
+    def set_aside(self, texts: DataFrame) -> None:
+        """Keep malformed texts in the table `set_aside`. From then on, loads go on without them."""
+        before, write = self._aside.last_commit(), self._aside.write(texts)
+        if affected := deliveries_of(self._aside.read([write])):
+            progress = {"deliveries": sorted(self.incomplete_deliveries() | affected)}
+            writes = self._aside.merged([*before.writes, write])
+            self._aside.commit(writes, progress, replace=True, after=before)
+
+    def incomplete_deliveries(self) -> set[Delivery]:
+        """The deliveries of which something was set aside."""
+        return set(map(tuple, self._aside.last_commit().progress.get("deliveries", ())))
 
     def load(
-        self, name: str, rows: DataFrame, runs: Collection[int], replacing: Collection[int]
+        self,
+        name: str,
+        rows: DataFrame,
+        runs: Collection[int],
+        replacing: Collection[int],
+        withheld: Collection[int] = (),
     ) -> None:
-        """Store the `rows` of unfinished `runs` as if the runs were loaded one after another.
+        """Store the `rows` of the unfinished `runs` as if the runs were loaded one after another.
 
         A run in `replacing` replaces the rows of all earlier runs and any other run appends; a
-        run without rows leaves the table as it is. All of it takes one commit, and rows that a
-        later run replaces are counted but never written. Runs may also come late, after a
-        repair: they never displace a newer run's rows.
+        run that has no rows or is `withheld` leaves the table as it is. All of it takes one commit,
+        and rows that a later run replaces are counted but never written. Runs may also come late,
+        after a repair: they never displace a newer run's rows. However many loads there have been,
+        few folders stay live.
         """
-        table, finished = self.table(name), self.finished_loads(name)
-        superseded = _superseded(runs, finished)
-        writes, counts = _write_survivors(table, rows, set(runs) - superseded, replacing)
+        table = self.table(name)
+        before = table.last_commit()
+        finished, streamed = _finished(before), self.streamed_runs(name)
+        runs = set(runs) - finished.keys()
+        skipped = dict.fromkeys(_superseded(runs, finished), SUPERSEDED)
+        skipped |= dict.fromkeys(withheld, WITHHELD)
+        writes, counts = _write_survivors(table, rows, runs - skipped.keys(), replacing)
 
         base = max((run for run in replacing if run in counts), default=None)
-        newer_rows = 0
-        if base is not None and any(run > base for run in finished):
-            writes.append(table.write(table.read().where(F.col("batch_id") > base)))
-            newer_rows = table.read(writes[-1:]).count()
-
-        total = self.row_count(name)
+        kept, kept_rows = self._lasting_rows(name, base, streamed & runs)
+        total = kept_rows if base is None else self.row_count(name)
         for run in sorted(runs):
             count = counts.get(run, 0)
             replaced = count > 0 and run in replacing
-            total = count + (newer_rows if replaced else total)
-            status = SUPERSEDED if run in superseded else WRITTEN if count else EMPTY
+            total = count + (kept_rows if replaced else total)
+            status = skipped.get(run, WRITTEN if count else EMPTY)
             finished[run] = Load(status, count, total, replaced)
         progress = {
             "loads": {run: asdict(load) for run, load in finished.items()},
-            "counted": {"version": table.last_commit().version + 1, "rows": total},
+            "streamed": sorted(streamed - runs - _superseded(streamed, finished)),
+            "counted": {"version": before.version + 1, "rows": total},
         }
-        table.commit(writes, progress, replace=base is not None)
+        table.commit(table.merged([*kept, *writes]), progress, replace=True, after=before)
+
+    def append_increment(self, name: str, rows: DataFrame, epoch: int) -> None:
+        """Append a stream's increment once, but for the rows of finished or replaced runs.
+
+        If a batch load commits in the meantime, this fails and the increment is left to a restart.
+        """
+        table = self.table(name)
+        before = table.last_commit()
+        if before.progress.get("epoch", -1) >= epoch:
+            return
+        write = table.write(rows.where(_of_open_runs(_finished(before))))
+        added = _rows_by_run(table.read([write]))
+        progress = {"epoch": epoch, "streamed": sorted(self.streamed_runs(name) | added.keys())}
+        writes = [*before.writes, write] if added else before.writes
+        table.commit(table.merged(writes), progress, replace=True, after=before)
+
+    def _lasting_rows(
+        self, name: str, base: int | None, taken_over: Collection[int]
+    ) -> tuple[list[str], int]:
+        """The writes and the number of the rows that stay when the run `base` replaces the table.
+
+        The rows that the stream has appended for runs that are now `taken_over` go in any case.
+        """
+        table = self.table(name)
+        if base is None and not taken_over:
+            return table.last_commit().writes, self.row_count(name)
+        unwanted = in_batches(taken_over)
+        if base is not None:
+            others = self.finished_loads(name).keys() | self.streamed_runs(name) - set(taken_over)
+            if not (table.last_commit().writes and any(run > base for run in others)):
+                return [], 0
+            unwanted |= F.col("batch_id") < base
+        writes = table.without(unwanted)
+        return writes, table.read(writes).count()
 
 
 def _write_survivors(
@@ -139,11 +210,27 @@ def _write_survivors(
     return writes, counts
 
 
+def _finished(commit: Commit) -> dict[int, Load]:
+    return {int(run): Load(**load) for run, load in commit.progress.get("loads", {}).items()}
+
+
+def _base(finished: Mapping[int, Load]) -> int | None:
+    """The last run that replaced the table."""
+    return max((run for run, load in finished.items() if load.replaced), default=None)
+
+
 def _superseded(runs: Iterable[int], finished: Mapping[int, Load]) -> set[int]:
     """Those of the runs that come before the last one that replaced the table."""
-    base = max((run for run, load in finished.items() if load.replaced), default=None)
+    base = _base(finished)
     return set() if base is None else {run for run in runs if run < base}
 
 
+def _of_open_runs(finished: Mapping[int, Load]) -> Column:
+    """Whether a row's run is neither finished nor superseded."""
+    unfinished = ~in_batches(finished.keys() - _superseded(finished, finished))
+    base = _base(finished)
+    return unfinished if base is None else unfinished & (F.col("batch_id") > base)
+
+
 def _rows_by_run(rows: DataFrame) -> dict[int, int]:
     return collect_by_run(rows.groupBy("batch_id").count())

@@ -43,6 +43,9 @@ def append_orders(
     Records of a run that `feeds` has not recorded yet wait for it. The job also follows the
     `new_runs`, so they are appended as soon as it is, with no further delivery. Repeats in the
     input stay; a restart adds none.
+
+    `output_dir` may be the warehouse of the batch loads. The two then take turns in any order, and
+    the tables end as the batch loads alone would leave them.
     """
     warehouse = Warehouse(records.sparkSession, output_dir)
     held = Table(warehouse.spark, f"{output_dir}/orders_held", records.schema)
@@ -55,7 +58,7 @@ def append_orders(
             changed = selected_orders(ready, runs.where(F.col("run_mode") == INCREMENTAL))
 
             def append(table: str) -> None:
-                append_once(warehouse.table(table), BUILDERS[table](changed), epoch)
+                warehouse.append_increment(table, BUILDERS[table](changed), epoch)
 
             in_parallel(warehouse.spark, append, BUILDERS)
 
