@@ -1,25 +1,26 @@
 """Product types learned from titles and descriptions by multinomial naive Bayes.
 
-The fitted model has a bounded size and goes to the tasks, so products are scored without a join.
+The model is a table with a weight for each word and type that were seen together, so it may have
+any number of either. Products are not scored against every type; see `best_labels`.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.text import filled
 from cartload.models.propensity import held_out
+from cartload.operators.joins import lookup
+from cartload.operators.scoring import best_labels
 from cartload.session import materialize
 from cartload.sources.feeds import Feeds
 from cartload.tables.current import latest_products
 
-# The count that every word is credited with under every type.
-SMOOTHING = 0.5
+# A word's chance under a type is a blend: this much of its share in that type's texts, and for the
+# rest its share in all texts. So a word that a type has never used needs no weight for it.
+OWN_SHARE = 0.5
 
-# The model proposes the most common types, and knows as many of the most common words as fit.
-MAX_TYPES = 2_000
-MAX_MODEL_WEIGHTS = 1 << 23
+# Weights are whole millionths, which add up to the same score in any order.
+_SCALE = 1_000_000
 
 
 def product_type_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,8 +34,7 @@ def product_type_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
             "product_id",
             product_type.alias("product_type"),
             split.alias("split"),
-            # The empty word gives the model a feature even if no product has any text.
-            F.concat(title_words, body_words, F.lit([""])).alias("words"),
+            F.concat(title_words, body_words).alias("words"),
         )
     )
     predicted = predict_types(products, products.where("split = 'train'"))
@@ -43,18 +43,26 @@ def product_type_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def predict_types(products: DataFrame, training: DataFrame) -> DataFrame:
     """Add the `predicted_type` that a product's `words` suggest; null without `training` rows."""
-    by_use = training.groupBy("product_type").count().orderBy(F.desc("count"), "product_type")
-    types = [name for name, _ in by_use.take(MAX_TYPES)]
-    if not types:
-        return products.withColumn("predicted_type", F.lit(None).cast("string"))
-    indexer = StringIndexerModel.from_labels(types, "product_type", "label", handleInvalid="skip")
-    examples = indexer.transform(training)
-    words = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=MAX_MODEL_WEIGHTS // max(len(types), 32)
-    ).fit(examples)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(words.transform(examples))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-    return names.transform(model.transform(words.transform(products)))
+    uses = products.selectExpr("product_id AS item", "explode(array_append(words, '')) AS word")
+    best = best_labels(uses, _weights(training))
+    predictions = best.selectExpr("item AS product_id", "label AS predicted_type")
+    return products.join(predictions, "product_id", "left")
+
+
+def _weights(training: DataFrame) -> DataFrame:
+    """What each word adds to the log-odds of each type. The empty word carries the priors."""
+    labelled = training.selectExpr("product_type AS label", "words")
+    uses = labelled.select("label", F.explode("words").alias("word"))
+    counts = materialize(uses.groupBy("label", "word").count())
+    of_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
+    of_label = counts.groupBy("label").agg(F.sum("count").alias("of_label"))
+    overall = counts.agg(F.sum("count")).first()[0]
+    lift = F.expr("count / of_label / of_word") * overall
+    evidence = lookup(lookup(counts, of_word, ["word"]), of_label, ["label"]).select(
+        "label", "word", F.log1p(lift * OWN_SHARE / (1 - OWN_SHARE)).alias("weight")
+    )
+    priors = labelled.groupBy("label").agg(F.lit(""), F.ln(F.count("*")))
+    return evidence.union(priors).withColumn("weight", (F.col("weight") * _SCALE).cast("long"))
 
 
 def _words(text: Column) -> Column:

@@ -2,50 +2,47 @@
 
 The expected number of visits to a state equals the chance of ever reaching it times the expected
 number of visits once there. A chain that is estimated from whole walks expects exactly the visits
-that were observed, so only the returns have to be worked out, and only for states on a cycle.
+that were observed, so only the second number has to be worked out, and only for states on a cycle.
+
+It is the diagonal of the inverse of I - Q, where Q holds the shares of the moves. Each connected
+part of the cycles has a matrix of its own, which is cut into square tiles and inverted by block
+Gauss-Jordan elimination. A task holds four tiles at a time, however large the graph is.
 """
 
-from collections.abc import Callable
+from contextlib import ExitStack
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.operators.graphs import connected_components
 from cartload.operators.joins import lookup
-from cartload.session import materialize, shuffle_partitions
+from cartload.operators.ordering import with_positions
+from cartload.session import materialize, materialized, shuffle_partitions
 
-# Walks are followed until less than this probability is still under way. It also bounds the
-# relative error of every result, since nothing returns more often than a walk from home does.
-TOLERANCE = 1e-13
+# A tile has at most this many states a side, and so at most 2 MiB.
+TILE_STATES = 512
 
-# How many probabilities a task holds at once, one per move and home state.
-_BLOCK_CELLS = 1 << 21
+# A matrix is that of a `component`, and has `blocks` tiles a side.
+_TILE = ["component", "blocks", "row", "column"]
 
 
-def visit_probabilities(steps: DataFrame) -> DataFrame:
+def visit_probabilities(steps: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
     """For each `state`, the `probability` that a walk from the start visits it before it ends.
 
     `steps` counts the `walks` per `origin` and `target`, over whole walks from the start, a null
-    origin, to the end, a null target. The states are dealt out to tasks as homes to walk from.
-    Each task gets the moves that can lie on a cycle, and gives back one number per home.
+    origin, to the end, a null target.
     """
     all_walks = steps.where("origin IS NULL").agg(F.sum("walks")).scalar()
     visits = steps.dropna(subset="origin").groupBy("origin").agg(F.sum("walks").alias("visits"))
     moves = lookup(steps.dropna(), visits, ["origin"]).selectExpr(
         "origin", "target", "walks / visits AS share"
     )
-    tasks = shuffle_partitions(steps.sparkSession)
-    returns = (
-        _cyclic(moves)
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-        .repartitionById(tasks, "task")
-        .groupBy("task")
-        .applyInArrow(_returns_of_task(tasks), moves.selectExpr("origin", "0D AS returns").schema)
-    )
-    probability = F.col("visits") / all_walks / (1 + F.coalesce("returns", F.lit(0)))
-    return visits.join(returns, "origin", "left").select(
+    stays = _visits_once_there(_cyclic(moves), tile_states)
+    probability = F.col("visits") / all_walks / F.coalesce("stays", F.lit(1))
+    return visits.join(stays, "origin", "left").select(
         F.col("origin").alias("state"), probability.alias("probability")
     )
 
@@ -67,26 +64,90 @@ def _cyclic(moves: DataFrame) -> DataFrame:
         before = after
 
 
-def _returns_of_task(tasks: int) -> Callable[[pa.Table], pa.Table]:
-    def expected_returns(moves: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([*moves["origin"].chunks, *moves["target"].chunks])
-        states = ends.unique().sort()
-        origins, targets = pc.index_in(ends, states).to_numpy().reshape(2, -1)
-        order = np.argsort(targets)
-        origins, shares = origins[order], moves["share"].to_numpy()[order]
-        reached, firsts = np.unique(targets[order], return_index=True)
-
-        homes = np.arange(moves["task"][0].as_py(), len(states), tasks)
-        returns, width = np.zeros(len(homes)), max(_BLOCK_CELLS // len(shares), 1)
-        for first in range(0, len(homes), width):
-            block = homes[first : first + width]
-            at_home, mass = (np.arange(len(block)), block), np.zeros((len(block), len(states)))
-            mass[at_home] = 1
-            while mass.sum(axis=1).max() > TOLERANCE:
-                arriving = np.add.reduceat(mass.take(origins, axis=1) * shares, firsts, axis=1)
-                mass[:] = 0
-                mass[:, reached] = arriving
-                returns[first : first + width] += mass[at_home]
-        return pa.table({"origin": states.take(homes), "returns": returns})
-
-    return expected_returns
+def _visits_once_there(moves: DataFrame, tile_states: int) -> DataFrame:
+    """For each `origin` or target of the moves, the expected visits of a walk from it: `stays`."""
+    states = materialize(_placed_states(moves, tile_states))
+    tiles = _tiles(moves, states)
+
+    @F.arrow_udf("array<double>")
+    def diagonal(cells: pa.Array) -> pa.Array:
+        flat = map(np.frombuffer, cells.to_pylist())
+        return pa.array([tile[:: isqrt(len(tile)) + 1].tolist() for tile in flat])
+
+    with ExitStack() as stored:
+        for pivot in range(states.agg(F.max("blocks")).first()[0] or 0):
+            with stored.pop_all():
+                eliminated = materialized(moves.sparkSession, _eliminated(tiles, pivot))
+                tiles = stored.enter_context(eliminated)
+        found = tiles.where("row = column").select(
+            "component", "row", F.posexplode(diagonal("cells")).alias("place", "stays")
+        )
+        named = states.join(found, ["component", "row", "place"])
+        return materialize(named.select("origin", "stays"))
+
+
+def _placed_states(moves: DataFrame, tile_states: int) -> DataFrame:
+    """Each state, as `origin`, with its `row` of tiles and its `place` along their `side`."""
+    nodes = moves.selectExpr("explode(array(origin, target)) AS node").distinct()
+    grouped = nodes.join(connected_components(moves.select("origin", "target")), "node", "left")
+    named = grouped.withColumn("component", F.coalesce("component", "node"))
+    return with_positions(named, ["component"], ["node"]).selectExpr(
+        "node AS origin",
+        "component",
+        f"ceil(total / {tile_states}) AS blocks",
+        f"least(total, {tile_states}) AS side",
+        f"preceding DIV {tile_states} AS row",
+        f"preceding % {tile_states} AS place",
+    )
+
+
+def _tiles(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """The `cells` of each tile of I - Q that has any. The last one is padded with the identity."""
+    targets = states.selectExpr("origin AS target", "row AS column", "place AS target_place")
+    entries = moves.unionByName(states.selectExpr("origin", "origin AS target", "0D AS share"))
+    placed = entries.join(states, "origin").join(targets, "target").drop("origin", "target")
+
+    def assemble(own: pa.Table) -> pa.Table:
+        cells = np.eye(own["side"][0].as_py()) * (own["row"][0] == own["column"][0])
+        places = own["place"].to_numpy(), own["target_place"].to_numpy()
+        np.subtract.at(cells, places, own["share"].to_numpy())
+        return own.select(_TILE)[:1].append_column("cells", [[cells.tobytes()]])
+
+    schema = placed.selectExpr(*_TILE, "binary(NULL) AS cells").schema.toNullable()
+    return placed.groupBy(*_TILE).applyInArrow(assemble, schema)
+
+
+def _eliminated(tiles: DataFrame, pivot: int) -> DataFrame:
+    """One step of the inversion in place, in all matrices that have a `pivot`-th row of tiles.
+
+    Each tile meets the pivot tile and those of the pivot's row and column that are in line with it.
+    """
+
+    def served(axis: str) -> str:
+        return f"explode(if({axis} = {pivot}, sequence(0, blocks - 1), array({axis})))"
+
+    def update(met: pa.Table) -> pa.Table:
+        row, column = met["row"][0].as_py(), met["column"][0].as_py()
+        given = {}
+        for source, cells in zip(met["source"].to_pylist(), met["cells"].to_pylist()):
+            given[tuple(source)] = np.frombuffer(cells).reshape(isqrt(len(cells) // 8), -1)
+        identity = np.eye(len(given[pivot, pivot]))
+        above = identity if column == pivot else given.get((pivot, column))
+        beside = -identity if row == pivot else given.get((row, pivot))
+        tile = None if pivot in (row, column) else given.get((row, column))
+        if above is not None and beside is not None:
+            change = beside @ np.linalg.solve(given[pivot, pivot], above)
+            tile = -change if tile is None else tile - change
+        cells = pa.array([] if tile is None else [tile.tobytes()], pa.binary())
+        return met.select(_TILE)[: len(cells)].append_column("cells", cells)
+
+    updated = (
+        tiles.where(f"blocks > {pivot}")
+        .withColumn("source", F.array("row", "column"))
+        .withColumn("row", F.expr(served("row")))
+        .withColumn("column", F.expr(served("column")))
+        .repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(update, tiles.schema)
+    )
+    return updated.union(tiles.where(f"blocks <= {pivot} AND row = column")) if pivot else updated

@@ -7,6 +7,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartload.models import recommendations
 from cartload.models.demand import product_demand_forecast
@@ -15,7 +16,8 @@ from cartload.models.propensity import refund_risk_model, repeat_purchase_model
 from cartload.models.recommendations import product_recommendations
 from cartload.models.segments import customer_segments
 from cartload.models.suspicion import suspicious_order_scores
-from tests.support import executed_plan, rows_of, run, select, texts
+from cartload.operators import scoring
+from tests.support import rows_of, run, select, texts
 
 NOW = [run(1, "incremental", "2024-12-31T00:00")]
 
@@ -154,14 +156,21 @@ def test_product_types(spark, stores, store):
         assert np.mean([row[1] == row[3] for row in found if row[2] == "test"]) >= 0.8
 
 
-def test_hundreds_of_types_are_told_apart_without_a_join(spark):
-    products = spark.range(0, 1_500, 1, 2).selectExpr(
-        "id", "string(id % 300) AS product_type", "array('a', 'w' || id % 300, 'u' || id) AS words"
-    )
-    predicted = predict_types(products.where("id >= 1200"), products.where("id < 1200"))
-    verdicts = predicted.selectExpr("predicted_type = product_type")
-    assert rows_of(verdicts) == 300 * [(True,)]
-    assert "Join" not in executed_plan(verdicts)
+@pytest.mark.parametrize(
+    "telling, entries_each", [("'w' || type", 3), ("'x' || type % 60, 'y' || type DIV 60", 120)]
+)
+def test_thousands_of_types_are_told_apart_without_scoring_each(
+    spark, monkeypatch, telling, entries_each
+):
+    read, join = [], scoring.tiled_join
+    monkeypatch.setattr(scoring, "tiled_join", lambda *sides: read.append(join(*sides)) or read[0])
+    typed = spark.range(0, 12_000, 1, 2).selectExpr("id AS product_id", "id % 3000 AS type")
+    words = f"array('a', {telling}, 'u' || product_id) AS words"
+    products = typed.selectExpr("product_id", "string(type) AS product_type", words)
+    is_new = F.col("product_id") >= 9_000
+    predicted = predict_types(products.where(is_new), products.where(~is_new))
+    assert rows_of(predicted, "predicted_type = product_type") == 3_000 * [(True,)]
+    assert read[0].count() <= 3_000 * entries_each
 
 
 def test_a_buyer_of_thousands_of_products_reads_few_entries_of_each_list(spark, monkeypatch):

@@ -9,16 +9,18 @@ from itertools import combinations, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from cartload.operators.graphs import connected_components, find_roots
 from cartload.operators.itemsets import frequent_itemsets
 from cartload.operators.joins import lookup, tiled_join, unordered_pairs
 from cartload.operators.ordering import gaps, medians, with_positions
+from cartload.operators.scoring import best_labels
 from cartload.operators.similarity import similar_pairs
 from cartload.operators.timelines import as_of_join, carry, periods
 from cartload.operators.versions import latest, newer_than
-from cartload.operators.walks import visit_probabilities
+from cartload.operators.walks import TILE_STATES, visit_probabilities
 from tests.support import executed_plan, plain, rows_of
 
 KEYS = ("hot", "hot", "hot", "a", "b", None)
@@ -29,15 +31,6 @@ def dice():
     return random.Random(7)
 
 
-@pytest.fixture
-def scattered(spark):
-    """A session that keeps even tiny data in many partitions, and never broadcasts."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 def timeline(dice, values, count=400) -> list[tuple]:
     """Rows of key, moment and value over 40 days, unique per key and moment, in that order."""
     start = datetime(2024, 3, 1, tzinfo=UTC)
@@ -253,14 +246,49 @@ def test_visit_probabilities_by_hand(spark):
     assert dict(rows_of(visit_probabilities(steps))) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("states", [9, 1_001, 5_000])
-def test_visit_probabilities_equal_a_dense_solution(spark, dice, states):
+@pytest.mark.parametrize(
+    "states, moves, tile_states",
+    [(9, 18, TILE_STATES), (40, 55, 3), (1_001, 2_002, TILE_STATES), (5_000, 10_000, TILE_STATES)],
+)
+def test_visit_probabilities_equal_a_dense_solution(
+    spark, dice, monkeypatch, states, moves, tile_states
+):
+    apply = GroupedData.applyInArrow
+
+    def bounded(groups: GroupedData, function, schema):
+        def checked(group: pa.Table) -> pa.Table:
+            assert len(group) <= (4 if "cells" in group.column_names else 2 * tile_states**2)
+            assert (result := function(group)).nbytes <= 8 * tile_states**2 + 100
+            return result
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", bounded)
     walks = [(state,) for state in range(1, states + 1) for _ in range(4)]
-    walks += [dice.sample(range(1, states + 1), 2) for _ in range(2 * states)]
+    walks += [dice.sample(range(1, states + 1), 2) for _ in range(moves)]
     counts, steps = step_counts(spark, walks)
     moves = np.zeros((states + 1, states + 2))
     for (origin, target), count in counts.items():
         moves[origin or 0, target or -1] = count
     visits = np.linalg.inv(np.eye(states + 1) - moves[:, :-1] / moves.sum(axis=1, keepdims=True))
-    found = [probability for _, probability in rows_of(visit_probabilities(steps))]
+    found = [probability for _, probability in rows_of(visit_probabilities(steps, tile_states))]
     assert found == pytest.approx((visits[0] / visits.diagonal())[1:], rel=1e-8)
+
+
+def test_best_labels_score_as_high_as_the_best_of_all(scattered, dice):
+    weights = {
+        (word, label): dice.randrange(3 + word)
+        for word in range(40)
+        for label in dice.sample(range(60), 60 // (1 + word))
+    }
+    items = {item: dice.sample(range(41), dice.randint(2, 12)) for item in range(300)}
+    uses = [(item, word) for item, words in {**items, -1: [40]}.items() for word in words]
+    entries = [(*key, weight) for key, weight in weights.items()]
+    found = best_labels(
+        scattered.createDataFrame(uses, "item INT, word INT"),
+        scattered.createDataFrame(entries, "word INT, label INT, weight BIGINT"),
+    )
+    assert found.count() == len(items)
+    for item, label, score in rows_of(found):
+        scores = [sum(weights.get((word, own), 0) for word in items[item]) for own in range(60)]
+        assert score == scores[label] == max(scores)
