@@ -11,8 +11,8 @@ from cartload.functions.fields import id_tail
 from cartload.operators.joins import lookup
 from cartload.session import materialize
 from cartload.settings import BACKFILL
-from cartload.sources.feeds import Feeds, parse_texts
-from cartload.sources.ingest import RawFiles
+from cartload.sources.feeds import Feeds, in_batches, parse_texts
+from cartload.sources.fetched import RawFiles
 
 ENTITY_FEEDS = ("bulk_orders", "paged_orders", "paged_customers", "product_pages")
 
@@ -28,18 +28,22 @@ def deleted_records(feeds: Feeds, sources: Sequence[str]) -> DataFrame:
     """The ids in the `sources` that no delivery has held since their entity's last snapshot.
 
     A snapshot is a backfill's delivery with such an id and no malformed text, so a cut-off export
-    proves no deletion. Runs that wait in `raw_files` beside the feeds count as if ingested.
+    proves no deletion, and neither does a listing that was salvaged without one of its pages. Runs
+    that wait in `raw_files` beside the feeds count as if ingested.
     """
     has_raw_files = Files(feeds.spark, feeds.folder).exists(feeds.path("raw_files"))
     raw = RawFiles(feeds.spark, feeds.folder) if has_raw_files else None
 
     def delivered(feed: str) -> DataFrame:
         rows = feeds.read(feed)
-        return rows.unionByName(raw.read(feed), allowMissingColumns=True) if raw else rows
+        return rows.unionByName(raw.preview(feed), allowMissingColumns=True) if raw else rows
 
-    sightings = materialize(
-        reduce(DataFrame.union, (_sightings(delivered(feed), feed) for feed in sources))
-    )
+    def sighted(feed: str) -> DataFrame:
+        lacks_page = in_batches(run for run, own in feeds.incomplete_deliveries() if own == feed)
+        found = _sightings(delivered(feed), feed)
+        return found.withColumn("malformed", F.col("malformed") | lacks_page)
+
+    sightings = materialize(reduce(DataFrame.union, map(sighted, sources)))
     backfills = delivered("load_runs").where(F.col("run_mode") == BACKFILL)
     snapshots = (
         sightings.where("is_listing")

@@ -9,8 +9,12 @@ from dataclasses import replace
 from datetime import datetime
 
 from cartload.jobs import STREAM_JOBS, batch_jobs, stream_job, takes
+from cartload.plans.erasure import PERSONAL_TABLES, IncompleteErasure, erase_customers
+from cartload.plans.merges import CURRENT_TABLES
 from cartload.plans.publication import table_status
-from cartload.plans.store import ALL_MODES, run_store
+from cartload.plans.repair import repair_runs
+from cartload.plans.store import ALL_MODES, LoadReport, run_store
+from cartload.plans.sync import COMPLETE, Store
 from cartload.schemas import TABLES
 from cartload.session import build_session
 from cartload.settings import INCREMENTAL, MODES, read_settings
@@ -19,20 +23,53 @@ from cartload.sinks.publishing import publish
 from cartload.sinks.table import store, tables_in
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
-from cartload.sources.ingest import ingest_run
+from cartload.sources.fetched import RunFolder
+from cartload.sources.ingest import ingest
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a load run failed."""
+    """Run one command and return the exit status, which is 1 if it could not do all of it."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     options = _parser().parse_args(argv)
     return options.command(options) or 0
 
 
-def _ingest(options: argparse.Namespace) -> None:
+def _sync(options: argparse.Namespace) -> int:
+    """Ingest the raw files of one run, load and merge it, and publish the tables that changed."""
+    report = _store(options).sync(_fetched(options))
+    outcome = report.outcome(options.run)
+    print(f"Run {options.run}: {outcome}. Published: {', '.join(report.published) or 'nothing'}.")
+    return 0 if outcome == COMPLETE else 1
+
+
+def _repair(options: argparse.Namespace) -> int:
+    """Load a failed run without its malformed texts or, with --files, salvage a refused one."""
+    if options.files and not options.as_of:
+        raise SystemExit("A refused run is not recorded, so --files needs --as-of.")
+    spark, runs = build_session(), [options.run]
+    feeds, warehouse = Feeds(spark, options.input), Warehouse(spark, options.output)
+    report = repair_runs(feeds, warehouse, runs, _fetched(options) if options.files else None)
+    if options.publish:
+        _store(options).advance(runs)
+    return _show_loads(report, TABLES)
+
+
+def _erase(options: argparse.Namespace) -> int:
+    """Erase some customers' personal data, and list the folders that still hold any of it."""
+    warehouse = Warehouse(build_session(), options.warehouse.rstrip("/"))
+    tables = {name: warehouse.table(name) for name in PERSONAL_TABLES}
+    customers = warehouse.spark.read.parquet(options.customers)
+    try:
+        erase_customers(tables, customers, [warehouse.folder, *options.published])
+    except IncompleteErasure as incomplete:
+        print(incomplete)
+        return 1
+    return 0
+
+
+def _ingest(options: argparse.Namespace) -> int:
     """Add the raw files of one run to the feeds."""
-    feeds = Feeds(build_session(), options.input)
-    ingest_run(feeds, options.files, options.run, options.mode, options.as_of)
+    return 1 if ingest(Feeds(build_session(), options.input), _fetched(options)) else 0
 
 
 def _load(options: argparse.Namespace) -> int:
@@ -44,7 +81,20 @@ def _load(options: argparse.Namespace) -> int:
     report = run_store(
         spark, options.input, options.output, options.mode, options.runs, options.tables, settings
     )
-    for table in options.tables:
+    return _show_loads(report, options.tables)
+
+
+def _fetched(options: argparse.Namespace) -> RunFolder:
+    return RunFolder(build_session(), options.files, options.run, options.as_of, options.mode)
+
+
+def _store(options: argparse.Namespace) -> Store:
+    feeds = Feeds(build_session(), options.input)
+    return Store(feeds, Warehouse(feeds.spark, options.output), options.publish, options.current)
+
+
+def _show_loads(report: LoadReport, tables: Sequence[str]) -> int:
+    for table in tables:
         loads = [load for (_, name), load in report.loads.items() if name == table]
         statuses = Counter(load.status for load in loads)
         outcome = ", ".join(f"{count} {status}" for status, count in statuses.items())
@@ -58,6 +108,8 @@ def _status(options: argparse.Namespace) -> None:
     for table, rows, latest, _, missed in table_status(warehouse).collect():
         runs = warehouse.finished_loads(table)
         reach = f"up to run {max(runs)}" if runs else "no finished loads"
+        if streamed := warehouse.streamed_runs(table):
+            reach += f", streamed up to run {max(streamed)}"
         gaps = f", missed runs {missed}" if missed else ""
         print(f"{table}: {rows} rows, {reach}, latest {latest or 'none'}{gaps}")
 
@@ -116,18 +168,28 @@ def _parser() -> argparse.ArgumentParser:
     def add(command: Callable[[argparse.Namespace], int | None]) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        if command in (_ingest, _load, _run, _stream):
+        if command in (_sync, _repair, _ingest, _load, _run, _stream):
             subparser.add_argument("--input", required=True, help="folder of the feeds")
+        if command in (_sync, _repair, _load):
+            subparser.add_argument("--output", required=True, help="folder of the warehouse")
         return subparser
 
-    ingest = add(_ingest)
-    ingest.add_argument("--files", required=True, help="folder with a subfolder per fetched feed")
-    ingest.add_argument("--run", required=True, type=int, help="the run's batch_id")
-    ingest.add_argument("--mode", choices=MODES, default=INCREMENTAL)
-    ingest.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="its start")
+    for command in (_sync, _repair, _ingest):
+        option, needed = add(command).add_argument, command is not _repair
+        option("--run", required=True, type=int, help="the run's batch_id")
+        option("--files", required=needed, help="folder with a subfolder per fetched feed")
+        option("--mode", choices=MODES, default=INCREMENTAL)
+        option("--as-of", required=needed, type=datetime.fromisoformat, help="the run's start")
+        if command is not _ingest:
+            option("--publish", required=needed, help="folder of the copies for other tools")
+            option("--current", choices=CURRENT_TABLES, nargs="+", default=["current_orders"])
+
+    erase = add(_erase)
+    erase.add_argument("warehouse", help="folder of the warehouse")
+    erase.add_argument("--customers", required=True, help="Parquet table with a customer_id")
+    erase.add_argument("--published", nargs="+", default=[], help="folders of published copies")
 
     load = add(_load)
-    load.add_argument("--output", required=True, help="folder of the warehouse")
     load.add_argument("--mode", choices=(*MODES, ALL_MODES), default=INCREMENTAL)
     load.add_argument("--runs", type=int, nargs="+", help="batch_ids; all of the mode by default")
     load.add_argument("--tables", choices=TABLES, nargs="+", default=TABLES)

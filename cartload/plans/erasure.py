@@ -1,16 +1,19 @@
 """Erasing customers' personal data from every stored version, without changing sales figures."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.audits.deletions import deleted_records
+from cartload.files import Files
 from cartload.operators.joins import lookup
 from cartload.plans import loads, merges
 from cartload.schemas import struct_of
 from cartload.session import in_parallel, materialize, scratch_folder, table_path
+from cartload.sinks.publishing import EDITION_FOLDERS
 from cartload.sinks.table import Table
 from cartload.sources.feeds import Feeds
 
@@ -32,38 +35,56 @@ _BUILDERS = {
     "order_attributes": loads.order_attributes_load,
     "transactions": merges.transactions_current_merge,
 }
+PERSONAL_TABLES = tuple(_BUILDERS)
 
 
-def erase_customers(tables: Mapping[str, Table], customers: DataFrame) -> list[str]:
+class IncompleteErasure(RuntimeError):
+    """The tables are rewritten, but files in these `folders` still hold erased values."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__("\n".join(["The erasure is incomplete. Remove or renew:", *folders]))
+        self.folders = folders
+
+
+def erase_customers(
+    tables: Mapping[str, Table], customers: DataFrame, copies_in: Iterable[str] = ()
+) -> None:
     """Rewrite `customers`, `orders`, `order_attributes` and `transactions` without some people.
 
     `customers` has their `customer_id`. Their orders are noted in `<orders>_erased` first, since
     nothing links those to them afterwards, so a job that is stopped can simply be started again.
 
-    Superseded folders that the given `Table` objects wrote are removed. Older ones are returned:
-    the erasure is complete only when the caller has removed them too.
+    Superseded folders that the given `Table` objects wrote are removed, and no others. So the older
+    ones are then searched for erased values, as are the Parquet copies of the four tables in the
+    folders `copies_in`: `current_*` tables, and published and replaced editions. If any still has
+    one, `IncompleteErasure` names them all. A call that returns has found none.
     """
-    orders = tables["orders"]
+    orders, roots = tables["orders"], list(copies_in)
     people = materialize(customers.selectExpr("string(customer_id)").dropna().distinct())
     noted = Table(orders.spark, f"{orders.path}_erased", struct_of("order_id STRING"))
-    noted.append(lookup(orders.read(), people, ["customer_id"]).select("order_id").dropna())
+    placed = lookup(orders.read(), people, ["customer_id"]).select("order_id").dropna()
+    if not placed.isEmpty():
+        noted.append(placed)
     theirs = materialize(noted.read().selectExpr("order_id", "true AS _erased").distinct())
 
-    def erase(name: str) -> None:
-        rows = tables[name].read()
-        if name == "customers":
-            remaining = rows.join(people, "customer_id", "left_anti")
-        elif name == "order_attributes":
-            remaining = rows.join(theirs, "order_id", "left_anti")
-        else:
-            personal = filter(_is_personal, rows.columns) if name == "orders" else ["card_last4"]
-            blanked = {column: F.when(F.isnull("_erased"), F.col(column)) for column in personal}
-            remaining = rows.join(theirs, "order_id", "left").withColumns(blanked)
-        tables[name].replace(remaining)
-        tables[name].remove_own_obsolete_folders()
+    def erase(name: str) -> list[str]:
+        table = tables[name]
+        if not _exposed(name, table.read(), people, theirs).isEmpty():
+            table.replace(_erased(name, table.read(), people, theirs))
+        table.remove_own_obsolete_folders()
+        reader = table.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+
+        def may_expose(folder: str) -> bool:
+            """What a write that was killed has left in `_temporary` cannot be searched."""
+            rows = reader.parquet(folder, pathGlobFilter="*.parquet")
+            broke_off = Files(table.spark, folder).exists(f"{folder}/_temporary")
+            return broke_off or not _exposed(name, rows, people, theirs).isEmpty()
 
-    in_parallel(orders.spark, erase, _BUILDERS)
-    return [folder for name in _BUILDERS for folder in tables[name].obsolete_folders()]
+        copies = set(_copies(table.spark, roots, name)) - {table.path}
+        return list(filter(may_expose, [*table.obsolete_folders(), *copies]))
+
+    if remaining := sorted(sum(in_parallel(orders.spark, erase, _BUILDERS), [])):
+        raise IncompleteErasure(remaining)
 
 
 def customer_data_erasure(
@@ -71,7 +92,9 @@ def customer_data_erasure(
 ) -> DataFrame:
     """Store four tables in `<output>/erased` without the people whom the source has deleted.
 
-    Returns how many values each column held before and after the erasure.
+    Returns how many values each column held before and after the erasure. Raises
+    `IncompleteErasure` instead if an older file of them, or a copy elsewhere in the output folder,
+    still has an erased value.
     """
     folder = table_path(spark, output_dir, "erased")
 
@@ -85,10 +108,46 @@ def customer_data_erasure(
     tables = dict(zip(_BUILDERS, in_parallel(spark, store, _BUILDERS)))
     before = materialize(_filled_values(tables, "values_before"))
     deleted = deleted_records(Feeds(spark, input_dir), ["paged_customers"])
-    erase_customers(tables, deleted.selectExpr("record_id AS customer_id"))
+    copies_in = [output_dir, f"{output_dir}/published"] if output_dir else []
+    erase_customers(tables, deleted.selectExpr("record_id AS customer_id"), copies_in)
     return before.join(_filled_values(tables, "values_after"), ["table_name", "column_name"])
 
 
+def _erased(name: str, rows: DataFrame, people: DataFrame, theirs: DataFrame) -> DataFrame:
+    if name == "customers":
+        return rows.join(people, "customer_id", "left_anti")
+    if name == "order_attributes":
+        return rows.join(theirs, "order_id", "left_anti")
+    blanked = {own: F.when(F.isnull("_erased"), F.col(own)) for own in _personal(name, rows)}
+    return rows.join(theirs, "order_id", "left").withColumns(blanked)
+
+
+def _exposed(name: str, rows: DataFrame, people: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The rows with something to erase. An old copy may have orders that the table has lost."""
+    if name == "customers":
+        return rows.join(people, "customer_id", "left_semi")
+    found = rows.join(theirs, "order_id", "left_semi")
+    if name == "order_attributes":
+        return found
+    if name == "orders":
+        placed = rows.join(people, "customer_id", "left_semi").dropna(subset="order_id")
+        found = found.unionByName(placed)
+    return found.dropna(how="all", subset=_personal(name, rows))
+
+
+def _copies(spark: SparkSession, roots: Iterable[str], name: str) -> Iterator[str]:
+    """The folders that are named for a table, in the roots and where publishing keeps editions."""
+    for root in roots:
+        for parent in (root, *(f"{root}/{aside}" for aside in EDITION_FOLDERS)):
+            for entry in Files(spark, root).names(parent):
+                if re.fullmatch(rf"(current_)?{name}(-\w+)?", entry):
+                    yield f"{parent}/{entry}"
+
+
+def _personal(name: str, rows: DataFrame) -> list[str]:
+    return list(filter(_is_personal, rows.columns)) if name == "orders" else ["card_last4"]
+
+
 def _is_personal(column: str) -> bool:
     is_address = column.startswith(("billing_", "shipping_")) and "country" not in column
     return is_address or column in PERSONAL_ORDER_COLUMNS

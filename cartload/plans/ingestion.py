@@ -3,12 +3,12 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartload.operators.joins import lookup
 from cartload.session import table_path
+from cartload.settings import read_settings
 from cartload.sources.feeds import Feeds, in_batches
-from cartload.sources.ingest import FETCHED_FEEDS, RawFiles, ingest_files
+from cartload.sources.fetched import FETCHED_FEEDS, RawFiles
+from cartload.sources.ingest import ingest
 from cartload.sources.schemas import PAGED_FEEDS, TEXT_FEEDS
 
 _RECORD_IDS = {**dict.fromkeys(PAGED_FEEDS, "id"), "order_transactions": "request_order_id"}
@@ -19,20 +19,17 @@ def raw_run_ingest(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Returns every row that those runs have stored, with its `position` in its delivery.
     """
-    raw, feeds = RawFiles(spark, input_dir), Feeds(spark, table_path(spark, output_dir, "feeds"))
-    ingest_files(feeds, raw)
+    raw, settings = RawFiles(spark, input_dir), read_settings(spark, input_dir)
+    feeds = Feeds(spark, table_path(spark, output_dir, "feeds"), settings=settings)
+    ingest(feeds, raw)
 
     def stored(feed: str) -> DataFrame:
         return feeds.read(feed).selectExpr(
             f"'{feed}' AS feed",
             "batch_id",
-            "seq",
+            f"seq - batch_id * {settings.max_delivery_rows} AS position",
             f"bigint({_RECORD_IDS.get(feed, 'NULL')}) AS record_id",
             f"string({TEXT_FEEDS[feed].column if feed in TEXT_FEEDS else 'NULL'}) AS text",
         )
 
-    rows = reduce(DataFrame.union, map(stored, FETCHED_FEEDS)).where(in_batches(raw.accepted))
-    firsts = rows.groupBy("feed", "batch_id").agg(F.min("seq").alias("first_seq"))
-    return lookup(rows, firsts, ["feed", "batch_id"]).selectExpr(
-        "feed", "batch_id", "seq - first_seq + 1 AS position", "record_id", "text"
-    )
+    return reduce(DataFrame.union, map(stored, FETCHED_FEEDS)).where(in_batches(raw.batch_ids))

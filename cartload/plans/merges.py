@@ -35,6 +35,9 @@ from cartload.tables.transactions import TRANSACTION_SOURCES, transaction_record
 # Catching up commits after this many deliveries, which bounds the work that a failure loses.
 DELIVERIES_PER_MERGE = 64
 
+# Columns that only tell a record's versions apart, and are of no use to a table's readers.
+VERSION_COLUMNS = ("seq", "paged_seq", "position")
+
 _ORDER_FEEDS = ("bulk_orders", "paged_orders")
 _PRODUCT_VERSION = ["updated_at", "seq", "position"]
 
@@ -113,63 +116,84 @@ def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
     return table
 
 
+# Each current table, with its merge and the feeds whose deliveries that takes.
+CURRENT_TABLES = {
+    "current_orders": (merge_orders, _ORDER_FEEDS),
+    "current_line_items": (merge_line_items, _ORDER_FEEDS),
+    "current_discounts": (merge_discounts, _ORDER_FEEDS),
+    "current_refunds": (merge_refunds, _ORDER_FEEDS),
+    "current_products": (merge_products, ["product_pages"]),
+    "current_variants": (merge_variants, ["product_pages"]),
+    "current_transactions": (merge_transactions, ["order_transactions"]),
+}
+
+
+def catch_up(feeds: Feeds, table: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the deliveries that one of the `CURRENT_TABLES` has not had yet, and return it."""
+    (merge, sources), path = CURRENT_TABLES[table], table_path(feeds.spark, output_dir, table)
+    before = last_commit(feeds.spark, path)
+    merged = before.progress.get("merged", [])
+    delivered = reduce(DataFrame.union, (feeds.read(feed).select("batch_id") for feed in sources))
+    due = batch_ids_of(delivered.where(~in_batches(merged)))
+    if not before.version and not due:
+        merge(feeds.only([]), path)
+    # Order records count only inside their run's window, so they stay due until it is recorded.
+    recorded = feeds.only(due).read("load_runs")
+    final = set(batch_ids_of(recorded) if "paged_orders" in sources else due)
+    for first in range(0, len(due), DELIVERIES_PER_MERGE):
+        step = due[first : first + DELIVERIES_PER_MERGE]
+        merged = merged + [run for run in step if run in final]
+        merge(feeds.only(step), path).record({"merged": merged})
+    return read_table(feeds.spark, path).drop(*VERSION_COLUMNS)
+
+
 def orders_current_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One current row per order, from whichever dialect holds its newest version."""
-    path = table_path(spark, output_dir, "current_orders")
-    merged = _catch_up(merge_orders, Feeds(spark, input_dir), _ORDER_FEEDS, path)
-    return merged.drop("seq", "paged_seq")
+    return catch_up(Feeds(spark, input_dir), "current_orders", output_dir)
 
 
 def line_items_current_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The line items of each order's current version, so that edits never double sales."""
-    path = table_path(spark, output_dir, "current_line_items")
-    return _catch_up(merge_line_items, Feeds(spark, input_dir), _ORDER_FEEDS, path)
+    return catch_up(Feeds(spark, input_dir), "current_line_items", output_dir)
 
 
 def discounts_current_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The applied discounts of each order's current version, although they have no key."""
-    path = table_path(spark, output_dir, "current_discounts")
-    return _catch_up(merge_discounts, Feeds(spark, input_dir), _ORDER_FEEDS, path)
+    return catch_up(Feeds(spark, input_dir), "current_discounts", output_dir)
 
 
 def refunds_current_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The refund lines of each order's current version, so that no refund is counted twice."""
-    path = table_path(spark, output_dir, "current_refunds")
-    return _catch_up(merge_refunds, Feeds(spark, input_dir), _ORDER_FEEDS, path)
+    return catch_up(Feeds(spark, input_dir), "current_refunds", output_dir)
 
 
 def products_current_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One current row per product, safe to join to, where `products` keeps every version."""
-    path = table_path(spark, output_dir, "current_products")
-    merged = _catch_up(merge_products, Feeds(spark, input_dir), ["product_pages"], path)
-    return merged.drop("seq", "position")
+    return catch_up(Feeds(spark, input_dir), "current_products", output_dir)
 
 
 def variants_current_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The variants of each product's current version; those it no longer lists disappear."""
-    path = table_path(spark, output_dir, "current_variants")
-    return _catch_up(merge_variants, Feeds(spark, input_dir), ["product_pages"], path)
+    return catch_up(Feeds(spark, input_dir), "current_variants", output_dir)
 
 
 def transactions_current_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One row per payment transaction with its latest status, listed order or not."""
-    path = table_path(spark, output_dir, "current_transactions")
-    merged = _catch_up(merge_transactions, Feeds(spark, input_dir), ["order_transactions"], path)
-    return merged.drop("seq", "position")
+    return catch_up(Feeds(spark, input_dir), "current_transactions", output_dir)
 
 
 def _table_by_id(spark: SparkSession, path: str, schema: StructType, key: str) -> KeyedTable:
@@ -217,21 +241,3 @@ def _merge_order_children(
 ) -> KeyedTable:
     children = partial(children_of, feeds=feeds)
     return _merge_children(versions, path, "order_id", ORDER_VERSION, name, children)
-
-
-def _catch_up(
-    merge: Callable[[Feeds, str], KeyedTable], feeds: Feeds, sources: Sequence[str], path: str
-) -> DataFrame:
-    merged = last_commit(feeds.spark, path).progress.get("merged", [])
-    delivered = reduce(DataFrame.union, (feeds.read(feed).select("batch_id") for feed in sources))
-    due = batch_ids_of(delivered.where(~in_batches(merged)))
-    steps = [due[at : at + DELIVERIES_PER_MERGE] for at in range(0, len(due), DELIVERIES_PER_MERGE)]
-    if not merged and not steps:
-        return merge(feeds.only([]), path).read()
-    # Order records count only inside their run's window, so they stay due until it is recorded.
-    recorded = feeds.only(due).read("load_runs")
-    final = set(batch_ids_of(recorded) if "paged_orders" in sources else due)
-    for step in steps:
-        merged = merged + [run for run in step if run in final]
-        merge(feeds.only(step), path).record({"merged": merged})
-    return read_table(feeds.spark, path)

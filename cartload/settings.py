@@ -35,6 +35,10 @@ MODES = (BACKFILL, INCREMENTAL)
 # A daily run looks back two days, so that one missed run loses nothing.
 LOOKBACK_HOURS = 48
 
+# Ingestion gives each run this many values of `seq`. With 64 bits, that allows for a `batch_id` of
+# up to 92 million, so a date like 20250131 will do.
+MAX_DELIVERY_ROWS = 10**11
+
 # The tables that a run replaces. It appends to all others.
 REPLACED_TABLES = {
     BACKFILL: ("orders", "line_items", "discounts", "refunds", "transactions", "discount_catalog"),
@@ -82,16 +86,20 @@ class Settings:
     """One store's settings. They are checked here, so that a typing error stops a job at once.
 
     `abandoned_runs` have failed and will not be repaired, so loads stop trying them.
+    `max_delivery_rows` must not change once a run has been ingested.
     """
 
     lookback_hours: int = LOOKBACK_HOURS
     replaced_tables: Mapping[str, Collection[str]] = field(default_factory=REPLACED_TABLES.copy)
     attribute_layout: Layout = field(default_factory=ATTRIBUTE_LAYOUT.copy)
     abandoned_runs: Collection[int] = ()
+    max_delivery_rows: int = MAX_DELIVERY_ROWS
 
     def __post_init__(self) -> None:
         if not isinstance(self.lookback_hours, int) or self.lookback_hours <= 0:
             raise ValueError(f"Not a positive number of hours: {self.lookback_hours!r}")
+        if not isinstance(self.max_delivery_rows, int) or self.max_delivery_rows <= 0:
+            raise ValueError(f"Not a positive number of rows: {self.max_delivery_rows!r}")
         if not all(isinstance(run, int) for run in self.abandoned_runs):
             raise ValueError(f"Not a list of batch ids: {self.abandoned_runs!r}")
         refuse_unknown("modes", self.replaced_tables, MODES)

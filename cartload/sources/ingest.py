@@ -1,186 +1,82 @@
-"""Adding the raw files that runs have fetched to the feeds.
-
-The files come as one run's folder, with a subfolder per feed and in the order of their names, or
-as the rows of a table. They hold:
-
-- for the four bulk feeds, the JSON Lines export as downloaded; empty lines are left out;
-- for `paged_orders`, `paged_customers` and `product_pages`, one response page each;
-- for `order_transactions`, the response for the order after which the file is named (`123.json`).
-  In a folder, `.jsonl` files may hold one response per line instead, with that order added as the
-  first key: `{"request_order_id": 1, "transactions": [...]}`.
+"""Adding fetched runs to the feeds, each whole or not at all.
 
 All deliveries are written aside first and then moved into place, the records of the runs last, so
 no load sees a run before it is complete. Ingesting a run again only adds what is still missing.
+
+A row's `seq` follows from its run and its position in the delivery, and from nothing that is stored
+already. So runs give the same feeds in any order, and one that comes late never beats a newer one.
 """
 
 import logging
-from collections.abc import Collection, Mapping
-from datetime import datetime
-from functools import reduce
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartload.files import Files
-from cartload.functions.documents import with_object
-from cartload.operators.joins import lookup
-from cartload.operators.ordering import with_positions
 from cartload.schemas import struct_of
-from cartload.session import in_parallel, materialize, new_folder
-from cartload.settings import MODES
-from cartload.sources.feeds import Feeds, batch_ids_of, collect_by_run, in_batches
-from cartload.sources.landing import page_records
-from cartload.sources.schemas import FEED_SCHEMAS, PAGED_FEEDS, RAW_SCHEMAS, TEXT_FEEDS
+from cartload.session import in_parallel, new_folder
+from cartload.sources.feeds import Feeds, in_batches
+from cartload.sources.fetched import FetchedRuns
+from cartload.sources.schemas import FEED_SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-FETCHED_FEEDS = (*PAGED_FEEDS, *TEXT_FEEDS)
-
-_REQUESTED_ORDER = r'^\s*\{\s*"request_order_id"\s*:\s*(\d+)'
-# Rows come in consecutive pieces, which these columns name and put in order.
-_PIECE = ["batch_id", "piece"]
-
 
-class RawFiles:
-    """The tables `raw_runs` and `raw_files` of a folder: fetched runs, and a row per file.
+def ingest(feeds: Feeds, fetched: FetchedRuns, salvage: bool = False) -> dict[int, str]:
+    """Add what `feeds` lack of the fetched runs. Returns each refused run's file at fault.
 
-    A run is `refused` if a page of orders or customers is malformed, because a listing with a hole
-    would pass for a complete one. Copies of a file count once; files of unknown runs do not count.
+    A run with a faulty page of orders or customers is refused, because a listing with a hole would
+    pass for a complete one; the other runs go ahead. To `salvage` such a run is to add its other
+    files, and to keep the page in `faulty_pages` beside the feeds, which tells jobs of the hole.
     """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        runs, files = (
-            spark.read.schema(schema).parquet(f"{folder}/{table}.parquet")
-            for table, schema in RAW_SCHEMAS.items()
-        )
-        known = batch_ids_of(runs)
-        self._files = files.where(in_batches(known) & (F.col("content") != ""))
-        pages = self._files.where(F.col("feed").isin(*PAGED_FEEDS))
-        faulty = with_object(pages, "content", StructType(), "page").where("page IS NULL")
-        first_fault = F.min_by(F.concat_ws("/", "feed", "file_name"), "file_id")
-        self.refused: dict[int, str] = collect_by_run(faulty.groupBy("batch_id").agg(first_fault))
-        self.accepted = [run for run in known if run not in self.refused]
-        self._runs = runs
-
-    def read(self, feed: str) -> DataFrame:
-        """What the accepted runs add to a feed, not numbered yet."""
-        if feed == "load_runs":
-            return self._runs.where(in_batches(self.accepted))
-        lines = F.explode(F.array_remove(F.split("content", r"[\r\n]"), ""))
-        texts = (
-            self._files.where(in_batches(self.accepted) & (F.col("feed") == feed))
-            .dropDuplicates(["file_id"])
-            .select(
-                "batch_id",
-                F.col("file_id").alias("piece"),
-                F.col("file_name").alias("file"),
-                _order_named(F.col("file_name")).alias("request_order_id"),
-                (lines if _is_bulk(feed) else F.col("content")).alias("value"),
-            )
-        )
-        return _as_feed_rows(texts, feed)
-
-
-def ingest_files(feeds: Feeds, raw: RawFiles) -> None:
-    """Add every accepted run of `raw` to `feeds`, and warn of each refused one."""
-    for run, file in raw.refused.items():
+    files = Files(feeds.spark, feeds.folder)
+    for feed in FEED_SCHEMAS:
+        files.make_folder(feeds.path(feed))
+    due = fetched.missing_from(feeds)
+    refused = due.faults() if due.batch_ids and not salvage else {}
+    for run, file in refused.items():
         logger.warning("Run %d is refused: %s is malformed.", run, file)
-    _store(feeds, raw.accepted, {feed: raw.read(feed) for feed in (*FETCHED_FEEDS, "load_runs")})
-
+    if accepted := [run for run in due.batch_ids if run not in refused]:
+        seq = _seq(accepted, feeds.settings.max_delivery_rows)
+        numbered = (
+            (feed, rows.withColumn("seq", seq).select(*struct_of(FEED_SCHEMAS[feed]).names))
+            for feed, rows in due.deliveries(accepted)
+        )
+        pages = [("faulty_pages", part) for part in due.faulty_pages()] if salvage else []
+        records = ("load_runs", due.records().where(in_batches(accepted)))
+        _store(feeds, [*pages, *numbered, records])
+    return refused
 
-def ingest_run(feeds: Feeds, run_dir: str, batch_id: int, mode: str, as_of: datetime) -> None:
-    """Add the files under `run_dir` to `feeds` as the deliveries of a run begun at `as_of`.
 
-    Files may be compressed. A malformed page of orders or customers fails the call.
-    """
-    if mode not in MODES:
-        raise ValueError(f"Unknown mode: {mode}")
-    if as_of.tzinfo is None:
-        raise ValueError("The start of a run needs a time zone.")
-    spark = feeds.spark
-    fetched = Files(spark, run_dir).names(run_dir)
-    if unknown := set(fetched) - set(FETCHED_FEEDS):
-        raise ValueError(f"Not the name of a feed: {sorted(unknown)}")
-    if not fetched:
-        raise FileNotFoundError(f"No feed folders in {run_dir}")
+def _seq(runs: Collection[int], room: int) -> Column:
+    """The `seq` of a row with a `batch_id` and a `position`: each run has its own range of them."""
+    if (max(map(abs, runs)) + 1) * room >= 2**63:
+        raise ValueError("The batch_id is too large for a 64-bit seq; lower max_delivery_rows.")
+    overflow = F.raise_error(F.lit("A delivery has more rows than max_delivery_rows allows."))
+    fits = F.col("position") <= room
+    return F.when(fits, F.col("batch_id") * room + F.col("position")).otherwise(overflow)
 
-    rows = {feed: _read_folder(spark, f"{run_dir}/{feed}", feed) for feed in fetched}
-    rows["load_runs"] = spark.range(1).withColumns({"run_mode": F.lit(mode), "as_of": F.lit(as_of)})
-    run = F.lit(batch_id).cast("long")
-    _store(feeds, [batch_id], {feed: own.withColumn("batch_id", run) for feed, own in rows.items()})
 
-
-def _store(feeds: Feeds, runs: Collection[int], deliveries: Mapping[str, DataFrame]) -> None:
-    """Write the deliveries that the feeds lack, and move them into place in the given order."""
-    spark, files = feeds.spark, Files(feeds.spark, feeds.folder)
-    for feed in FEED_SCHEMAS:
-        files.make_folder(feeds.path(feed))
-    drafts = new_folder(spark, "_drafts", feeds.folder)
-    missing = {
-        feed: [run for run in runs if not files.exists(f"{feeds.path(feed)}/batch_id={run}")]
-        for feed in deliveries
-    }
+def _store(feeds: Feeds, parts: Iterable[tuple[str, DataFrame]]) -> None:
+    """Write the parts of some feeds, then move the new deliveries into place in the same order."""
+    files = Files(feeds.spark, feeds.folder)
+    drafts = new_folder(feeds.spark, "_drafts", feeds.folder)
+    by_feed: dict[str, list[DataFrame]] = {}
+    for feed, rows in parts:
+        by_feed.setdefault(feed, []).append(rows)
 
     def write_draft(feed: str) -> None:
-        rows = deliveries[feed].where(in_batches(missing[feed]))
-        if feed != "load_runs":
-            rows = _numbered(rows, feeds.read(feed))
-        columns = struct_of(FEED_SCHEMAS[feed]).names
-        rows.select(*columns).write.partitionBy("batch_id").parquet(f"{drafts}/{feed}")
+        for rows in by_feed[feed]:
+            rows.write.mode("append").partitionBy("batch_id").parquet(f"{drafts}/{feed}")
 
     try:
-        in_parallel(spark, write_draft, [feed for feed in deliveries if missing[feed]])
-        for feed in deliveries:
-            for name in (f"batch_id={run}" for run in missing[feed]):
-                if files.exists(f"{drafts}/{feed}/{name}"):
+        in_parallel(feeds.spark, write_draft, by_feed)
+        for feed in by_feed:
+            present = set(files.names(feeds.path(feed)))
+            for name in files.names(f"{drafts}/{feed}"):
+                if name.startswith("batch_id=") and name not in present:
+                    files.make_folder(feeds.path(feed))
                     files.move(f"{drafts}/{feed}/{name}", f"{feeds.path(feed)}/{name}")
     finally:
         files.remove(drafts)
-
-
-def _read_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    def read(order: Column, **options) -> DataFrame:
-        return spark.read.schema("value STRING").text(folder, **options).select(
-            "value",
-            F.col("_metadata.file_path").alias("file"),
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("piece"),
-            order.alias("request_order_id"),
-        )
-
-    named = _order_named(F.col("_metadata.file_name"))
-    if feed == "order_transactions":
-        stated = F.regexp_extract("value", _REQUESTED_ORDER, 1).try_cast("bigint")
-        parts = [
-            read(named, wholetext=True, pathGlobFilter="*.{json,json.*}"),
-            read(stated, pathGlobFilter="*.jsonl*"),
-        ]
-    else:
-        parts = [read(named, wholetext=not _is_bulk(feed))]
-    return _as_feed_rows(reduce(DataFrame.union, parts).where("value != ''"), feed)
-
-
-def _is_bulk(feed: str) -> bool:
-    return feed in TEXT_FEEDS and TEXT_FEEDS[feed].array is None
-
-
-def _order_named(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, r"^([+-]?\d+)(?:\.json(?:\.gz)?)?\z", 1).try_cast("bigint")
-
-
-def _as_feed_rows(texts: DataFrame, feed: str) -> DataFrame:
-    if feed in PAGED_FEEDS:
-        return page_records(texts, feed)
-    return texts.withColumnRenamed("value", TEXT_FEEDS[feed].column)
-
-
-def _numbered(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add `seq`, which goes on from the feed's earlier rows in the order of runs, files and lines.
-
-    Only the sizes of the pieces are sorted and added up, never the rows.
-    """
-    (last_seq,) = earlier.agg(F.coalesce(F.max("seq"), F.lit(0))).first()
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    pieces = rows.groupBy(*_PIECE).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-    placed = lookup(rows, with_positions(pieces, [], _PIECE, "_rows"), _PIECE)
-    return placed.withColumn("seq", F.expr(f"{last_seq}L + 1 + preceding + _row - _first"))

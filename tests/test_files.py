@@ -1,6 +1,5 @@
 """From raw files to loaded tables, through the command line. All records are made up."""
 
-import gzip
 import json
 from pathlib import Path
 
@@ -10,12 +9,13 @@ from pyspark.errors import PySparkException
 from cartload.audits.deliveries import landed_files_validation, order_delivery_totals
 from cartload.audits.exports import bulk_line_audit
 from cartload.cli import main
+from cartload.settings import MAX_DELIVERY_ROWS
 from cartload.sinks.keyed import read_table
 from cartload.sinks.table import Table, store
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
 from cartload.sources.landing import land_texts, read_landed_texts, read_pages
-from tests.support import at, rows_of, select
+from tests.support import at, rows_of, select, write_files
 
 ORDER = "gid://shop/Order/1"
 
@@ -23,14 +23,6 @@ ORDER = "gid://shop/Order/1"
 CUT_OFF = '{"orders":[{"id":1},{"i'
 
 
-def write_files(folder: Path, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        content = text.encode()
-        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
-    return str(folder)
-
-
 def json_lines(*documents: dict) -> str:
     return "".join(json.dumps(document) + "\n" for document in documents)
 
@@ -75,7 +67,9 @@ def test_a_backfill_and_a_daily_run_from_raw_files(spark, tmp_path, cartload, ca
         (1, "backfill", at("2024-03-01T06:00")),
         (2, "incremental", at("2024-03-02T14:00")),
     ]
-    assert rows_of(feeds.read("paged_orders"), "seq", "batch_id", "id") == [(1, 1, 1), (2, 2, 2)]
+    assert rows_of(feeds.read("paged_orders"), "seq", "batch_id", "id") == [
+        (n * MAX_DELIVERY_ROWS + 1, n, n) for n in (1, 2)
+    ]
     assert rows_of(stored(spark, tmp_path / "warehouse", "hourly_sales"), "orders") == [(1,)]
 
     assert cartload("load", "--mode", "all") == 0
@@ -117,10 +111,10 @@ def test_a_failed_run_is_repaired_by_ingesting_its_delivery_again(spark, tmp_pat
     assert [warehouse.read(table).count() for table in ("customers", "products")] == [1, 1]
 
 
-def test_a_run_with_a_malformed_order_page_is_not_recorded(spark, tmp_path, cartload):
+def test_a_run_with_a_malformed_order_page_is_not_recorded(spark, tmp_path, cartload, caplog):
     run = ("--run", "1", "--as-of", "2024-03-01T06:00:00Z")
-    with pytest.raises(PySparkException, match="Malformed page"):
-        cartload("ingest", *run, files={"paged_orders/1.json": CUT_OFF})
+    assert cartload("ingest", *run, files={"paged_orders/1.json": CUT_OFF}) == 1
+    assert "Run 1 is refused: paged_orders/1.json" in caplog.text
     assert Feeds(spark, str(tmp_path / "feeds")).read("load_runs").isEmpty()
 
 
@@ -133,7 +127,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, cartloa
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     numbered = Feeds(spark, str(tmp_path / "feeds")).read("bulk_refunds")
-    assert rows_of(numbered, "seq", "line") == list(enumerate(lines, 1))
+    assert rows_of(numbered, "seq", "line") == list(enumerate(lines, MAX_DELIVERY_ROWS + 1))
 
 
 @pytest.mark.parametrize("data_format", ["json", "orc", "csv"])

@@ -1,19 +1,23 @@
 """Raw files, publication, status and erasure. All people and records are made up."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from cartload.audits.deletions import deleted_records_audit
-from cartload.plans.erasure import customer_data_erasure, erase_customers
+from cartload.cli import main
+from cartload.plans.erasure import IncompleteErasure, customer_data_erasure, erase_customers
 from cartload.plans.ingestion import raw_run_ingest
 from cartload.plans.publication import table_status, warehouse_publish
+from cartload.plans.sync import Store
+from cartload.settings import MAX_DELIVERY_ROWS
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
-from tests.support import rows_of, run, texts
+from tests.support import page, raw_files, rows_of, run, texts
 
 # A transfer that is cut off on purpose.
 CUT_OFF = '{"customers":[{"i'
@@ -21,15 +25,6 @@ CUT_OFF = '{"customers":[{"i'
 MARCH = "2024-03-01T00:00:00Z"
 
 
-def raw_files(*files: tuple) -> list[dict]:
-    columns = ("file_id", "batch_id", "feed", "file_name", "content")
-    return [dict(zip(columns, file)) for file in files]
-
-
-def page(key: str, *ids: int) -> str:
-    return json.dumps({key: [{"id": record_id} for record_id in ids]}, indent=1)
-
-
 def exported(order_id: int) -> dict:
     return {"id": f"gid://shop/Order/{order_id}", "number": order_id, "createdAt": MARCH}
 
@@ -61,7 +56,7 @@ def test_raw_runs_are_ingested_whole_and_once(spark, make_store, tmp_path, caplo
         ]
     feeds = Feeds(spark, str(tmp_path / "feeds"))
     assert rows_of(feeds.read("load_runs"), "batch_id") == [(1,), (3,)]
-    assert rows_of(feeds.read("bulk_orders"), "seq", "line")[-1] == (5, "e")
+    assert rows_of(feeds.read("bulk_orders"), "seq", "line")[-1] == (3 * MAX_DELIVERY_ROWS + 1, "e")
     assert "Run 2 is refused: paged_customers/1.json" in caplog.text
 
 
@@ -156,6 +151,37 @@ def test_an_erasure_that_is_stopped_after_the_orders_is_finished_later(spark, tm
     crash_once("transactions")
     with pytest.raises(ConnectionError):
         erase_customers(open_tables(), people)
-    left_over = set(map(Path, erase_customers(open_tables(), people)))
+    with pytest.raises(IncompleteErasure) as incomplete:
+        erase_customers(open_tables(), people)
     assert rows_of(open_tables()["transactions"].read(), "card_last4") == [(None,), ("made up",)]
-    assert older <= left_over and all(map(Path.exists, left_over))
+    assert set(map(Path, incomplete.value.folders)) == older
+
+    for folder in older:
+        shutil.rmtree(folder)
+    erased = set(tmp_path.rglob("*"))
+    erase_customers(open_tables(), people)
+    assert set(tmp_path.rglob("*")) == erased
+
+
+def test_an_erasure_names_every_copy_that_still_has_the_data(spark, make_store, tmp_path, capsys):
+    order = {"id": 1, "customer": {"id": 7}, "note": "Gone", "updated_at": MARCH}
+    folder = make_store(
+        load_runs=[run(1, "incremental", "2024-03-01"), run(2, "backfill", "2024-03-02")],
+        paged_customers=[{"id": 7}, {"id": 8, "batch_id": 2}],
+        paged_orders=[order],
+    )
+    output, people = tmp_path / "warehouse", str(tmp_path / "people")
+    warehouse = Warehouse(spark, str(output))
+    Store(Feeds(spark, folder), warehouse, f"{output}/published").advance([1, 2])
+    copies = {f"{output}/{at}" for at in ("current_orders", "published/current_orders")}
+    copies.add(f"{output}/published/orders")
+    with pytest.raises(IncompleteErasure) as incomplete:
+        customer_data_erasure(spark, folder, str(output))
+    assert set(incomplete.value.folders) == {*copies, f"{output}/orders"}
+
+    (superseded,) = {Path(file).parent.name for file in warehouse.read("orders").inputFiles()}
+    spark.range(7, 8).toDF("customer_id").write.parquet(people)
+    assert main(["erase", str(output), "--customers", people, f"--published={output}/published"])
+    named = set(capsys.readouterr().out.splitlines()[1:])
+    assert named == {*copies, f"{output}/orders/data/{superseded}"}
+    assert rows_of(warehouse.read("orders"), "order_id", "note") == [("1", None)]
