@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartload.session import materialize, shuffle_partitions
 
 TILE_ROWS = 1_000
+TILE = ("_rows", "_columns")
 
 # A parent with more rows than this is joined in tiles, which have this many rows a side.
 PLAIN_REPEATS = 8
@@ -53,6 +54,15 @@ def tiled_join(
     Both sides of a crowded key are salted into stripes of about `tile_rows` rows, and each
     combination of two stripes is joined on its own. Both inputs are read twice.
     """
+    tile, tasks = [*keys, *TILE], shuffle_partitions(left.sparkSession)
+    left, right = in_tiles(left, right, keys, tile_rows)
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop(*TILE)
+
+
+def in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides' rows, copied so that any two with equal keys meet in exactly one `TILE`."""
     sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
     crowded = (
         sides.groupBy(*keys)
@@ -62,18 +72,15 @@ def tiled_join(
         )
         .where("_rows * _columns > 1")
     )
-    tile = [*keys, "_rows", "_columns"]
 
     def striped(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             lookup(side, crowded, keys, "left")
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1))))
             .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
-            .repartition(shuffle_partitions(side.sparkSession), *tile)
         )
 
-    joined = striped(left, "_rows", "_columns").join(striped(right, "_columns", "_rows"), tile)
-    return joined.drop("_rows", "_columns")
+    return striped(left, "_rows", "_columns"), striped(right, "_columns", "_rows")
 
 
 def parent_join(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
