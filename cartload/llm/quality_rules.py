@@ -4,13 +4,13 @@ Likeness is the Jensen-Shannon distance, from 0 to 1, between a document's histo
 a language: one over classes of characters and one over the language's most common words.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.llm.documents import bound, packed, plainly_spaced, unpacked, whole_text
+from cartload.operators.joins import lookup
 from cartload.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -23,10 +23,14 @@ _LATIN_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
 # Common words consist of at most this many plain letters.
 _SHORT_WORD = 5
 
-# A profile has this many words and needs this many texts, and only so many are collected.
+# A profile has this many words.
 COMMON_WORDS = 16
-MIN_TEXTS = 10
-MAX_LANGUAGES = 100
+# The profile of all texts weighs as much in that of a language as this many of its own texts.
+POOLED_TEXTS = 2
+# This many of a text's own commonest words each suggest a language for it.
+CLUE_WORDS = 3
+
+_PROFILE = "lang string, characters array<double>, words array<string>, shares array<double>"
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -43,29 +47,25 @@ class Limits:
     words_to_judge: int = 100
 
 
-@dataclass(frozen=True)
-class Profile:
-    """A language's usual shares of the character classes, and of its common words among all."""
-
-    lang: str
-    characters: list[float]
-    words: dict[str, float]
-
+def learn_profiles(docs: DataFrame) -> DataFrame:
+    """A row for each `lang`, however many there are, and one for all texts, whose `lang` is null.
 
-def learn_profiles(docs: DataFrame) -> list[Profile]:
-    """Profile the `MAX_LANGUAGES` largest values of `lang` that have `MIN_TEXTS` texts.
+    It has the number of `texts`, the usual shares of the classes of `characters`, and the common
+    `words` with their `shares` among all words.
 
     `docs` may be a trusted corpus or the one to be judged: equal texts count once, and the shares
     of characters are medians over the texts, so neither copies nor a minority of junk shift them.
-    Texts without words are left out. A null `lang` is the language "".
+    No text can vouch for itself: the fewer others a language has, the more its profile leans on the
+    pooled one, and a language of one text has none of its own. Texts without words are left out,
+    and a null `lang` is the language "".
     """
     return _profiles(_measured(docs))
 
 
 def apply_quality_rules(
-    docs: DataFrame, profiles: Sequence[Profile], limits: Limits = Limits()
+    docs: DataFrame, profiles: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
-    """Measure and judge every row on its own, without a shuffle. Adds these columns:
+    """Measure and judge every row on its own. Adds these columns:
 
     - `n_words`, `word_chars` (code points in words) and `n_symbols` (those of `SYMBOLS`);
     - `n_dup_lines`: lines that have a word and equal an earlier line;
@@ -74,11 +74,13 @@ def apply_quality_rules(
     - `nearest_lang`, with the `character_distance` and `word_distance` to its profile;
     - `kept`: neither failed nor too distant.
 
-    The nearest profile counts, the first of equals, so a wrong or null `lang` does no harm. The
-    words of a named language that has no profile are not judged. A null or blank text has no words
-    and no distances, and fails. Without any profile, the base rules decide alone. Long texts are
-    measured whole, repeated rows all stay, no rows give no rows, and other columns stay unless
-    they are named like a result.
+    A text is compared with the profile of its `lang`, or the pooled one if that has none, and with
+    the languages that use its commonest words most. The nearest counts, so a wrong or null `lang`
+    shields no junk, and prose under one is recognised by its words. A null or blank text has no
+    words and no distances, and fails. Long texts are measured whole, repeated rows all stay, no
+    rows give no rows, and other columns stay unless they are named like a result.
+
+    The rows are shuffled only if there are too many profiles for Spark to broadcast.
     """
     return _judged(_measured(docs), profiles, limits)
 
@@ -90,7 +92,7 @@ def judge_corpus(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """Packed rows with their `MEASURES`, character `classes`, `short` words and a `digest`."""
+    """Packed rows with their `MEASURES`, character `classes`, a `digest` and a `tally` of words."""
     words = F.col("words")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     counts = (
@@ -111,62 +113,130 @@ def _measured(docs: DataFrame) -> DataFrame:
             "lang",
             *(count.cast("long").alias(name) for name, count in zip(MEASURES, counts)),
             "classes",
-            F.concat_ws(" ", short).alias("short"),
+            bound(F.sort_array(short), _tally).alias("tally"),
             F.xxhash64("text").alias("digest"),
         )
     )
 
 
-def _profiles(measured: DataFrame) -> list[Profile]:
-    described = measured.select("lang", "digest", "n_words", "classes", "short")
+def _tally(words: Column) -> Column:
+    """Each distinct `word` of a sorted array with its `uses`."""
+
+    def end_of_run(word: Column, place: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get(words, place + 1)), place)
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            uses = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+            return F.struct(uses.alias("uses"), words[end].alias("word"))
+
+        return F.transform(ends, run)
+
+    return bound(F.array_compact(F.transform(words, end_of_run)), runs)
+
+
+def _profiles(measured: DataFrame) -> DataFrame:
+    described = measured.select("lang", "digest", "n_words", "classes", "tally.word", "tally.uses")
     texts = materialize(described.dropDuplicates(["lang", "digest"])).where("n_words > 0")
+    also_pooled = F.expr("explode(array(lang, NULL))")
     # Rounding bounds the number of values that an exact median has to hold.
     shares = (F.col("classes")[place] / _sum(F.col("classes")) for place in range(_CLASS_COUNT))
     languages = (
-        texts.groupBy("lang")
+        texts.withColumn("lang", also_pooled)
+        .groupBy("lang")
         .agg(
             F.count("*").alias("texts"),
-            F.sum("n_words").alias("words"),
-            F.array(*(F.median(F.round(share, 4)) for share in shares)).alias("shares"),
+            F.sum("n_words").alias("n_words"),
+            F.array(*(F.median(F.round(share, 4)) for share in shares)).alias("characters"),
         )
-        .where(F.col("texts") >= MIN_TEXTS)
-        .orderBy(F.desc("texts"), "lang")
-        .take(MAX_LANGUAGES)
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     common = (
-        texts.where(F.col("lang").isin([row.lang for row in languages]))
-        .select("lang", F.explode(F.split("short", " ")).alias("word"))
+        texts.select("lang", F.inline(F.arrays_zip("word", "uses")))
+        .groupBy("lang", "word")
+        .agg(F.when(F.col("word").rlike(f"^[{_PLAIN_LETTER}]+$"), F.sum("uses")).alias("uses"))
+        .withColumn("lang", also_pooled)
         .groupBy("lang", "word")
-        .agg(F.when(F.col("word").rlike(f"^[{_PLAIN_LETTER}]+$"), F.count("*")).alias("uses"))
+        .agg(F.sum("uses").alias("uses"))
         .withColumn("rank", rank)
         .where((F.col("rank") <= COMMON_WORDS) & F.col("uses").isNotNull())
-        .collect()
-    )
-    return [
-        Profile(
-            language.lang,
-            [share / sum(language.shares) for share in language.shares],
-            {row.word: row.uses / language.words for row in common if row.lang == language.lang},
+        .groupBy("lang")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("word", "uses"))).alias("uses"),
+            F.sum("uses").alias("all_uses"),
         )
-        for language in languages
-    ]
+    )
+    return materialize(_blended(materialize(lookup(languages, common, ["lang"], "left"))))
 
 
-def _judged(measured: DataFrame, profiles: Sequence[Profile], limits: Limits) -> DataFrame:
+def _blended(observed: DataFrame) -> DataFrame:
+    """The profiles: what was observed of each language, drawn towards what was of all texts.
+
+    A pool of many languages has no frequent word, and would resemble a text without any. So its
+    common words are given the weight that those of a language have on average.
+    """
+    is_pool = F.isnull("lang")
+    pooled = (F.first(F.when(is_pool, F.col(name)), True) for name in ("characters", "uses"))
+    usual = F.try_divide(*(F.sum(F.when(~is_pool, F.col(n))) for n in ("all_uses", "n_words")))
+    characters, uses, usual_share = observed.agg(*pooled, usual).first()
+    shares = {word: usual_share * n / sum(uses.values()) for word, n in (uses or {}).items()}
+    pooled_shares = F.map_from_arrays(F.lit([*shares]), F.lit([*shares.values()]))
+    trust = F.when(is_pool, 0).otherwise(F.expr(f"(texts - 1) / (texts - 1 + {POOLED_TEXTS})"))
+
+    def blend(own: Column, of_all: Column) -> Column:
+        return trust * F.coalesce(own, F.lit(0)) + (1 - trust) * F.coalesce(of_all, F.lit(0))
+
+    def entry(word: Column, own_uses: Column, of_all: Column) -> Column:
+        share = blend(own_uses / F.col("n_words"), of_all)
+        return F.struct(share.alias("share"), word.alias("word"))
+
+    own = F.coalesce("uses", F.create_map())
+    entries = F.map_values(F.map_zip_with(own, pooled_shares.cast("map<string, double>"), entry))
+    commonest = F.slice(F.sort_array(entries, asc=False), 1, COMMON_WORDS)
+    classes = F.zip_with("characters", F.lit(characters).cast("array<double>"), blend)
+    return observed.where(is_pool | (trust > 0)).select(
+        "lang",
+        "texts",
+        bound(classes, _shares).alias("characters"),
+        commonest["word"].alias("words"),
+        commonest["share"].alias("shares"),
+    )
+
+
+def _with_references(measured: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the distinct profiles that each text is compared with, as `references`."""
+    described = profiles.withColumn("profile", F.struct("lang", "characters", "words", "shares"))
+    pooled = described.where("lang IS NULL").agg(F.first(F.to_json("profile"))).first()[0]
+    languages = described.where("lang IS NOT NULL")
+    suggested = materialize(
+        languages.select("profile", "texts", F.inline(F.arrays_zip("words", "shares")))
+        .groupBy(F.col("words").alias("clue"))
+        .agg(F.expr("max_by(profile, struct(shares * texts, profile.lang)) AS profile"))
+    )
+    repeated = F.sort_array(F.filter("tally", lambda entry: entry.uses > 1), asc=False)
+    declared = F.coalesce("profile", F.from_json(F.lit(pooled).cast("string"), _PROFILE))
+    rows = lookup(measured, languages.select("lang", "profile"), ["lang"], "left").withColumns(
+        {"references": F.array(declared), "clues": F.slice(repeated["word"], 1, CLUE_WORDS)}
+    )
+    for place in range(CLUE_WORDS):
+        asking = rows.drop("profile").withColumn("clue", F.get("clues", place))
+        rows = lookup(asking, suggested, ["clue"], "left")
+        rows = rows.withColumn("references", F.concat("references", F.array("profile")))
+    return rows.withColumn("references", F.array_distinct(F.array_compact("references")))
+
+
+def _judged(measured: DataFrame, profiles: DataFrame, limits: Limits) -> DataFrame:
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
     odd_characters = (F.col("word_chars") >= limits.characters_to_judge) & (
         F.col("nearest.characters") > limits.max_character_distance
     )
-    odd_words = (
-        (F.col("n_words") >= limits.words_to_judge)
-        & F.col("lang").isin(["", *(profile.lang for profile in profiles)])
-        & (F.col("nearest.words") > limits.max_word_distance)
+    odd_words = (F.col("n_words") >= limits.words_to_judge) & (
+        F.col("nearest.words") > limits.max_word_distance
     )
     return unpacked(
-        measured.withColumn("nearest", _nearest_profile(profiles)),
+        _with_references(measured, profiles).withColumn("nearest", _nearest_reference()),
         *MEASURES,
         base_failed=base_failed,
         kept=~(base_failed | F.coalesce(odd_characters | odd_words, F.lit(False))),
@@ -256,26 +326,16 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.array_size(windows) > 1, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def _nearest_profile(profiles: Sequence[Profile]) -> Column:
+def _nearest_reference() -> Column:
     """The `lang` with the least sum of the distances of `characters` and of `words`."""
-    if not profiles:
-        return F.lit(None).cast("struct<lang: string, characters: double, words: double>")
-    vocabulary = sorted({word for profile in profiles for word in profile.words})
-    known = F.array(*(_literal(profile) for profile in profiles))
-
-    def word_shares(common: Column) -> Column:
-        def entry(word: Column) -> Column:
-            uses = F.size(common) - F.size(F.array_remove(common, word))
-            return F.struct(word, uses / F.col("n_words"))
-
-        return F.map_from_entries(F.transform(F.array_distinct(common), entry))
-
-    def class_shares(counts: Column) -> Column:
-        return F.transform(counts, lambda count: count / _sum(counts))
 
     def nearest(own: Column) -> Column:
+        def share(word: Column) -> Column:
+            uses = F.get(own.uses, (F.array_position(own.words, word) - 1).cast("int"))
+            return F.coalesce(uses, F.lit(0)) / F.col("n_words")
+
         def distances(profile: Column) -> Column:
-            shares = F.transform(profile.words, lambda word: F.nvl(own.words[word], F.lit(0.0)))
+            shares = F.transform(profile.words, share)
             return F.struct(
                 profile.lang.alias("lang"),
                 _distance(own.characters, profile.characters).alias("characters"),
@@ -284,25 +344,20 @@ def _nearest_profile(profiles: Sequence[Profile]) -> Column:
 
         def least(options: Column) -> Column:
             sums = F.transform(options, lambda option: option.characters + option.words)
-            return options[F.array_position(sums, F.array_min(sums)) - 1]
+            return F.get(options, (F.array_position(sums, F.array_min(sums)) - 1).cast("int"))
 
-        return bound(F.transform(known, distances), least)
+        return bound(F.transform("references", distances), least)
 
-    common = F.filter(F.split("short", " "), lambda word: word.isin(vocabulary))
     histograms = F.struct(
-        class_shares(F.col("classes")).alias("characters"),
-        bound(common, word_shares).alias("words"),
+        _shares(F.col("classes")).alias("characters"),
+        F.col("tally.word").alias("words"),
+        F.col("tally.uses").alias("uses"),
     )
     return F.when(F.col("n_words") > 0, bound(histograms, nearest))
 
 
-def _literal(profile: Profile) -> Column:
-    return F.struct(
-        F.lit(profile.lang).alias("lang"),
-        F.lit(profile.characters).alias("characters"),
-        F.lit(list(profile.words)).cast("array<string>").alias("words"),
-        F.lit(list(profile.words.values())).cast("array<double>").alias("shares"),
-    )
+def _shares(counts: Column) -> Column:
+    return F.transform(counts, lambda count: count / _sum(counts))
 
 
 def _with_rest(shares: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import unicodedata
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 
 from cartload.llm.quality_rules import MEASURES, apply_quality_rules, judge_corpus, learn_profiles
 from tests.llm.corpus import corpus, junk, prose, records, words_of
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 
 
 def measures_of(text: str | None) -> tuple:
@@ -36,15 +37,41 @@ def profiles(spark):
     return learn_profiles(corpus(spark, [*rows, (1, None, "aa"), (2, "rare", "cc"), (3, "x")]))
 
 
+def without_common_words(count: int) -> str:
+    return " ".join([word for word in words_of(prose(9, 400)) if len(word) > 5][:count])
+
+
 def test_profiles_are_of_the_prose_despite_junk_and_copies(profiles):
-    assert {profile.lang: " ".join(sorted(profile.words)) for profile in profiles} == {
+    def frequent(profile) -> str:
+        shares = dict(zip(profile.words, profile.shares))
+        return " ".join(word for word in sorted(shares) if shares[word] > 0.01)
+
+    assert {profile.lang: frequent(profile) for profile in profiles.collect()} == {
         "aa": "ka lo mi nu po ra si tu",
         "bb": "ou qi ve wo xi yu za é",
+        None: "ka lo mi nu ou po qi ra si tu ve wo xi yu za é",
     }
-    assert all(profile.characters[-1] == 0 for profile in profiles)
+    assert all(profile.characters[-1] == 0 for profile in profiles.collect())
+
 
+@pytest.mark.parametrize("languages, texts", [(1, 3), (1, 9), (150, 10)])
+def test_junk_fails_in_a_corpus_of_any_size_and_under_any_language(spark, languages, texts):
+    def spoken(text: str, number: int) -> str:
+        """Every language gets common words of its own."""
+        suffix = chr(ord("a") + number // 26) + chr(ord("a") + number % 26)
+        return re.sub(r"\b\w\w\b", rf"\g<0>{suffix}", text)
 
-def test_measures_and_base_rules(spark):
+    last = languages - 1
+    clean = [(spoken(prose(n, 150), n // texts), str(n // texts)) for n in range(languages * texts)]
+    clean.append((spoken(prose(-1, 150), last), "mistyped"))
+    spoilt = [(without_common_words(150), lang) for lang in (str(last), "unknown")]
+    spoilt += [(junk(1), str(last)), (junk(2), "unheard of"), (junk(3), None)]
+    judged = judge_corpus(corpus(spark, [(n, *row) for n, row in enumerate(clean + spoilt)]))
+    verdicts = [kept for _, kept in rows_of(judged.where("NOT base_failed"), "doc_id", "kept")]
+    assert verdicts == len(clean) * [True] + len(spoilt) * [False]
+
+
+def test_measures_and_base_rules(spark, profiles):
     dice = random.Random(5)
     pieces = ["a ", "b ", "a\n", "é😀", "\t", "\r\n", "\v\f", "\u00a0", "#", "<|>", "\n"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(120))) for _ in range(300)]
@@ -53,7 +80,7 @@ def test_measures_and_base_rules(spark):
     texts += [None, "", " \n", "a a a", "a a a a", prose(1, 49), prose(1, 50)]
     texts += [prose(2, 30_000) * 2, "a " * 100_000]
     rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
-    found = records(apply_quality_rules(corpus(spark, rows), profiles=[]))
+    found = records(apply_quality_rules(corpus(spark, rows), profiles.limit(0)))
     assert len(found) == len(rows)
     for row in found:
         n_words, *_, n_repeat_words = expected = measures_of(row["text"])
@@ -62,14 +89,11 @@ def test_measures_and_base_rules(spark):
 
 
 def test_verdicts_and_distances(spark, profiles):
-    def without_common_words(count: int) -> str:
-        return " ".join([word for word in words_of(prose(9, 400)) if len(word) > 5][:count])
-
     cases = [
         *((prose(seed, 60 + seed, "bb"), lang, True) for seed in (50, 90) for lang in ("aa", None)),
         *((junk(seed), "aa", False) for seed in (60, 61, 62)),
         (without_common_words(150), "aa", False),
-        (without_common_words(150), "unprofiled", True),
+        (without_common_words(150), "unprofiled", False),
         (without_common_words(99), "aa", True),
         (" ".join(map(str, range(60))), "aa", True),
         (" ".join(map(str, range(1_000, 1_060))), "aa", False),
@@ -79,11 +103,11 @@ def test_verdicts_and_distances(spark, profiles):
     found = sorted(records(apply_quality_rules(docs, profiles)), key=lambda row: row["doc_id"])
     assert [row["kept"] for row in found] == [kept for *_, kept in cases]
 
-    row, profile = found[0], next(profile for profile in profiles if profile.lang == "bb")
+    row, profile = found[0], profiles.where("lang = 'bb'").first()
     words = words_of(row["text"])
     kinds = Counter(map(unicodedata.category, "".join(words)))
     counts = [kinds["Ll"], len(words), kinds["Lu"], 0, kinds["Po"], 0]
-    own, usual = [words.count(word) / len(words) for word in profile.words], profile.words.values()
+    own, usual = [words.count(word) / len(words) for word in profile.words], profile.shares
     assert (row["nearest_lang"], row["character_distance"], row["word_distance"]) == (
         "bb",
         pytest.approx(distance([count / sum(counts) for count in counts], profile.characters)),
@@ -93,7 +117,7 @@ def test_verdicts_and_distances(spark, profiles):
 
 def test_judging_needs_no_shuffle_and_hashes_each_run_once(spark, profiles):
     plan = executed_plan(apply_quality_rules(corpus(spark, [(1, prose(1))]), profiles))
-    assert "Exchange" not in plan and "Python" not in plan and plan.count("(hash(") == 1
+    assert not re.search(r"\bExchange|Python", plan) and plan.count("(hash(") == 1
 
 
 def test_no_documents(spark):
