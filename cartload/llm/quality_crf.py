@@ -31,8 +31,6 @@ from cartload.session import materialized
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _PUNCTUATION, _SYMBOL = _CLASSES = range(6)
 _PROSE_PUNCTUATION = ".,;:?'\"()-‘’“”«»–—。，、"
 _LINE_FEATURES = 14
-# While fitting, longer chains are cut into pieces, which bounds the steps of every iteration.
-_TRAINING_CHAIN = 128
 
 
 def _character_class(character: str) -> int:
@@ -111,16 +109,54 @@ def score_quality(docs: DataFrame, model: LineCrf) -> DataFrame:
     return unpacked(packed(docs, result=result).select("row", "result.*"), "score", "line_scores")
 
 
+class Sweep:
+    """One direction along many whole chains at once, given each line's place from that end.
+
+    What a line passes on is a linear function of what it receives, and such functions compose. So
+    they are combined pairwise as in a parallel prefix sum, and a chain of any length takes only a
+    logarithmic number of array operations.
+    """
+
+    def __init__(self, places: np.ndarray, direction: int):
+        self.receivers = np.flatnonzero(places)
+        self.senders = self.receivers - direction
+        reaches = [1 << level for level in range(int(places.max(initial=0)).bit_length())]
+        spans = (places + 1) & ~places
+        rising = [(reach, spans > reach) for reach in reaches]
+        falling = [(reach, (spans == reach) & (places >= reach)) for reach in reversed(reaches)]
+        steps = ((reach, np.flatnonzero(chosen)) for reach, chosen in rising + falling)
+        self._steps = [(lines - direction * reach, lines) for reach, lines in steps]
+
+    def log_odds(self, own: np.ndarray, coupling: float) -> np.ndarray:
+        """Each line's log-odds given the lines up to it."""
+        change, stay = _chances(np.array(coupling))
+        transition = np.array([[stay, change], [change, stay]])
+        maps = _chances(own)[:, None] * transition[:, :, None]
+        for earlier, lines in self._steps:
+            composed = np.einsum("ijn,jkn->ikn", maps.take(lines, 2), maps.take(earlier, 2))
+            maps[:, :, lines] = composed / composed.sum(axis=(0, 1))
+        bad, good = transition @ maps.sum(axis=1).take(self.senders, 1)
+        odds = own.copy()
+        odds[self.receivers] += np.log(good / bad)
+        return odds
+
+    def carry(self, values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """Each line's value, plus its factor times the result of the line before it."""
+        values, factors = values.copy(), factors.copy()
+        for earlier, lines in self._steps:
+            values[lines] += factors[lines] * values[earlier]
+            factors[lines] *= factors[earlier]
+        return values
+
+
 class Chains:
     """The lines of many documents in one array, so that all take each step of a sweep at once."""
 
-    def __init__(self, counts: np.ndarray, longest: int | None = None):
+    def __init__(self, counts: np.ndarray):
         self.owners = owners_of(counts)
         places = ranges(np.zeros(len(counts), np.int64), counts)
         self.later = np.flatnonzero(places)
-        places = places % longest if longest else places
-        order = np.argsort(places, kind="stable")
-        self.steps = np.split(order, np.cumsum(np.bincount(places))[:-1])[1:]
+        self.onward, self.back = Sweep(places, 1), Sweep(counts[self.owners] - 1 - places, -1)
 
     def log_odds(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
         own, as_previous, as_next = (features @ weights).T.copy()
@@ -130,16 +166,7 @@ class Chains:
 
     def sweeps(self, own: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
         """Each line's log-odds given the lines up to it, and given the lines from it on."""
-
-        def message(odds: np.ndarray) -> np.ndarray:
-            return np.logaddexp(odds + coupling, 0) - np.logaddexp(odds, coupling)
-
-        forward, backward = own.copy(), own.copy()
-        for lines in self.steps:
-            forward[lines] += message(forward[lines - 1])
-        for lines in reversed(self.steps):
-            backward[lines - 1] += message(backward[lines])
-        return forward, backward
+        return self.onward.log_odds(own, coupling), self.back.log_odds(own, coupling)
 
     def marginals(self, own: np.ndarray, coupling: float) -> np.ndarray:
         """The probability that each line is good, given its whole document."""
@@ -151,7 +178,7 @@ class TrainingLoss:
 
     def __init__(self, features, shares, counts, labels, penalty: float):
         self.features, self.shares, self.labels, self.penalty = features, shares, labels, penalty
-        self.chains = Chains(counts, _TRAINING_CHAIN)
+        self.chains = Chains(counts)
 
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         chains, labels, coupling = self.chains, self.labels, parameters[-1]
@@ -164,10 +191,9 @@ class TrainingLoss:
 
         by_score = 0.998 * (scores - labels) / (scores * (1 - scores))
         by_odds = by_score[chains.owners] * self.shares * good * (1 - good)
-        onward = [(lines - 1, lines) for lines in chains.steps]
-        back = [(lines, lines - 1) for lines in reversed(chains.steps)]
-        by_forward, forward_pull = _unsweep(by_odds, forward, onward, coupling)
-        by_backward, backward_pull = _unsweep(by_odds, backward, back, coupling)
+        directions = chains.onward, chains.back
+        by_forward, forward_pull = _unsweep(by_odds, forward, coupling, *directions)
+        by_backward, backward_pull = _unsweep(by_odds, backward, coupling, *reversed(directions))
         by_role = np.zeros((len(own), 3))
         by_role[:, 0] = by_forward + by_backward - by_odds
         by_role[chains.later - 1, 1] = by_role[chains.later, 0]
@@ -178,15 +204,18 @@ class TrainingLoss:
 
 
 def _unsweep(
-    by_odds: np.ndarray, odds: np.ndarray, steps: list, coupling: float
+    by_odds: np.ndarray, odds: np.ndarray, coupling: float, sweep: Sweep, opposite: Sweep
 ) -> tuple[np.ndarray, float]:
     """Carry a gradient back through one sweep: to the lines' own log-odds and to the coupling."""
-    by_own, by_coupling = by_odds.copy(), 0.0
-    for senders, receivers in reversed(steps):
-        if_good, if_bad = sigmoid(odds[senders] + coupling), sigmoid(odds[senders] - coupling)
-        by_own[senders] += by_own[receivers] * (if_good - if_bad)
-        by_coupling += by_own[receivers] @ (if_good + if_bad - 1)
-    return by_own, by_coupling
+    if_good, if_bad = sigmoid(odds + coupling), sigmoid(odds - coupling)
+    by_own = opposite.carry(by_odds, if_good - if_bad)
+    return by_own, by_own[sweep.receivers] @ (if_good + if_bad - 1)[sweep.senders]
+
+
+def _chances(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities of no and of yes, neither of which rounds to 0."""
+    against = np.exp(-log_odds.clip(-100, 100))
+    return np.stack([against, np.ones_like(against)]) / (1 + against)
 
 
 def _line_table(texts: pa.Array) -> pa.ListArray:

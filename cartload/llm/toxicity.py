@@ -12,13 +12,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.llm.batches import as_lists, blocks, code_points, fold_in, map_texts, owners_of
 from cartload.llm.documents import packed, unpacked, whole_text
-from cartload.llm.training import labelled_sample, minimise, sigmoid
-from cartload.session import materialized
+from cartload.llm.training import labelled_sample, sigmoid
+from cartload.session import materialized, scratch_folder
 
 NGRAM_SIZES = range(3, 10)
 HASH_BITS = 22
@@ -31,7 +34,6 @@ USUAL_LENGTH = 2_000
 FULL_USES = 3
 # Characters are hashed this many at a time, which keeps the work within the processor's cache.
 _STRIDE = 1 << 15
-_FEATURE_LIST = "array<struct<feature: int, value: float>>"
 
 
 @dataclass(frozen=True)
@@ -52,46 +54,44 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 15_000,
-    max_features: int = 4096,
     min_evidence: float = 14.0,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit the model on a `labelled_sample` of at most `max_documents` whole texts.
 
-    Spark counts the n-grams of either class. The regression gets the `max_features` that point to
-    toxic texts most clearly, if their G-test statistic reaches `min_evidence`. So chance n-grams do
-    not add up in a long clean text. With labels of one class or none, all texts score the same.
+    The regression gets every n-gram whose G-test statistic reaches `min_evidence`, whichever class
+    it points to. So chance n-grams do not add up in a long text. The counts and the regression's
+    gradients are both summed in tasks, and only a weight per n-gram hash is collected. With labels
+    of one class or none, all texts score the same.
     """
     with materialized(docs.sparkSession, labelled_sample(docs, labels, max_documents)) as sample:
         totals = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
         toxic, clean = (total or 0.0 for total in totals)
-        prior = float(np.log((toxic + 1) / (clean + 1)))
-        if not (toxic and clean):
-            return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), prior)
-
-        def rate(texts_with_it: str, texts: float) -> Column:
-            return F.col(texts_with_it) / texts + 1 / (toxic + clean)
-
-        chosen = (
-            sample.mapInArrow(_count_grams, "gram int, toxic float, clean float")
-            .groupBy("gram")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .select(
-                "gram",
-                F.ln(rate("toxic", toxic) / rate("clean", clean)).alias("ratio"),
-                _evidence(toxic, clean).alias("evidence"),
-            )
-            .where((F.col("evidence") >= min_evidence) & (F.col("ratio") > 0))
-            .orderBy(F.desc("evidence"), "gram")
-            .limit(max_features)
-            .toArrow()
-            .sort_by("gram")
+        if toxic and clean:
+            telling = log_count_ratios(sample, toxic, clean).where(f"evidence >= {min_evidence}")
+            chosen = telling.select("gram", "ratio").toArrow().sort_by("gram")
+            if len(chosen):
+                grams, ratios = (column.to_numpy() for column in chosen.columns)
+                return _regress(sample, grams, ratios, penalty / (toxic + clean))
+    return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), np.log((toxic + 1) / (clean + 1)))
+
+
+def log_count_ratios(sample: DataFrame, toxic: float, clean: float) -> DataFrame:
+    """Each `gram` hash of a sample with that many texts per class: its `ratio` and `evidence`."""
+
+    def rate(texts_with_it: str, texts: float) -> Column:
+        return F.col(texts_with_it) / texts + 1 / (toxic + clean)
+
+    return (
+        sample.mapInArrow(_count_grams, "gram int, toxic float, clean float")
+        .groupBy("gram")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .select(
+            "gram",
+            F.ln(rate("toxic", toxic) / rate("clean", clean)).alias("ratio"),
+            _evidence(toxic, clean).alias("evidence"),
         )
-        grams, ratios = chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
-        present = map_texts(partial(_feature_lists, grams), _FEATURE_LIST, F.col("text"))
-        examples = sample.select("draw", "label", present.alias("features")).toArrow()
-    *weights, bias = _regress(examples.sort_by("draw"), ratios, penalty)
-    return ToxicityModel(grams, ratios * weights, float(bias))
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -171,34 +171,25 @@ def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, ...]:
     return owners, np.searchsorted(grams, found), PRESENCE + (1 - PRESENCE) * density
 
 
-def _feature_lists(grams: np.ndarray, texts: pa.Array) -> pa.ListArray:
+def _scaled_features(grams: np.ndarray, ratios: np.ndarray, texts: pa.Array) -> pa.StructArray:
     owners, features, values = _features(texts, grams)
-    entries = pa.StructArray.from_arrays(
-        [features.astype(np.int32), values.astype(np.float32)], ["feature", "value"]
-    )
-    return as_lists(entries, np.bincount(owners, minlength=len(texts)))
+    counts = np.bincount(owners, minlength=len(texts))
+    lists = as_lists(features.astype(np.int32), counts), as_lists(ratios[features] * values, counts)
+    return pa.StructArray.from_arrays(lists, ["indices", "values"])
 
 
-def _regress(examples: pa.Table, ratios: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights of the scaled features, followed by the bias."""
-    chunks = [
-        (
-            chunk["label"].to_numpy(),
-            owners_of(chunk["features"].value_lengths().to_numpy()),
-            *(field.to_numpy() for field in chunk["features"].flatten().flatten()),
-        )
-        for chunk in examples.to_batches(1000)
-    ]
-
-    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = parameters[:-1], parameters[-1]
-        value, gradient = penalty * (weights @ weights) / 2, np.append(penalty * weights, 0.0)
-        for labels, owners, features, values in chunks:
-            odds = bias + np.bincount(owners, (ratios * weights)[features] * values, len(labels))
-            errors = sigmoid(odds) - labels
-            value += np.logaddexp(0, odds).sum() - labels @ odds
-            gradient[:-1] += ratios * np.bincount(features, errors[owners] * values, len(ratios))
-            gradient[-1] += errors.sum()
-        return value, gradient
-
-    return minimise(loss, np.zeros(len(ratios) + 1))
+def _regress(
+    sample: DataFrame, grams: np.ndarray, ratios: np.ndarray, shrinkage: float
+) -> ToxicityModel:
+    spark, fields = sample.sparkSession, "indices array<int>, values array<double>"
+    scaled = map_texts(partial(_scaled_features, grams, ratios), fields, F.col("text"))
+    # Stored in the layout of MLlib's sparse vectors, the features can be read back as such.
+    vector = f"struct(0Y AS type, {len(grams)} AS size, scaled.indices, scaled.values) AS features"
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    regression = LogisticRegression(regParam=shrinkage, standardization=False, weightCol="weight")
+    with scratch_folder(spark) as folder:
+        sample.withColumn("scaled", scaled).selectExpr("label", vector).write.parquet(folder)
+        both_ways = "stack(2, 1D, label, 0D, 1 - label) AS (label, weight)"
+        examples = spark.read.schema(schema).parquet(folder).selectExpr("features", both_ways)
+        fitted = regression.fit(examples.where("weight > 0"))
+    return ToxicityModel(grams, ratios * fitted.coefficients.toArray(), fitted.intercept)

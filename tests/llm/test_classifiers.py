@@ -1,12 +1,18 @@
 """The quality and toxicity models, on made-up texts with invented insults."""
 
-from itertools import product
+import math
+import re
+import statistics
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cartload.llm import quality_crf, toxicity
 from cartload.llm.quality_crf import Chains, TrainingLoss, score_quality, train_line_crf
-from cartload.llm.toxicity import score_toxicity, train_toxicity
+from cartload.llm.toxicity import log_count_ratios, score_toxicity, train_toxicity
 from cartload.llm.training import labelled_sample, minimise
 from tests.llm.corpus import corpus, junk, labels, prose, records
 from tests.support import rows_of
@@ -27,6 +33,50 @@ def test_marginals_equal_summing_over_all_labellings():
     assert Chains(counts).marginals(own, coupling) == pytest.approx(expected)
 
 
+def test_long_chains_are_swept_and_fitted_whole():
+    own, coupling = np.random.default_rng(2).normal(scale=0.1, size=1_003), 4.0
+
+    def line_by_line(odds: np.ndarray) -> np.ndarray:
+        found = [odds[0]]
+        for next_odds in odds[1:]:
+            message = np.logaddexp(found[-1] + coupling, 0) - np.logaddexp(found[-1], coupling)
+            found.append(next_odds + message)
+        return np.array(found)
+
+    good = 1 / (1 + np.exp(own - line_by_line(own) - line_by_line(own[::-1])[::-1]))
+    counts, shares = np.array([len(own)]), np.full(len(own), 1 / len(own))
+    assert Chains(counts).marginals(own, coupling) == pytest.approx(good)
+    loss = TrainingLoss(own[:, None], shares, counts, np.ones(1), penalty=0)
+    expected = -np.log(0.001 + 0.998 * good.mean())
+    assert loss(np.array([1, 0, 0, coupling]))[0] == pytest.approx(expected)
+
+
+def test_line_features_equal_plain_counting():
+    def kind(character: str) -> str:
+        tests = {"A": str.isupper, "a": str.isalpha, "1": str.isdigit, " ": str.isspace}
+        named = [name for name, test in tests.items() if test(character)]
+        return named[0] if named else "." if character in ".,?-" else "#"
+
+    def features_of(text: str) -> list[list]:
+        lines, words = [line.strip() for line in text.split("\n")], text.split()
+        runs = list(zip(words, words[1:], words[2:]))
+        repeats, table = [runs.count(run) > 1 for run in runs], []
+        for line in lines:
+            kinds, own = "".join(map(kind, line)), line.split()
+            doubled = sum(a == b and kind(a) == "#" for a, b in pairwise(line))
+            roots = [(n / max(len(line), 1)) ** 0.5 for n in (*map(kinds.count, "A1 .#"), doubled)]
+            marks = [len(w) <= 3 for w in own], [len(w) > 25 for w in own], repeats[: len(own)]
+            layout = min(math.log1p(len(line)) / 6, 1), bool(line) and lines.count(line) > 1
+            shares = [sum(marked) / max(len(own), 1) for marked in marks]
+            table.append([1, *layout, *roots, kinds[:1] == "A", kinds[-1:] == ".", *shares])
+            repeats = repeats[len(own) :]
+        return table
+
+    texts = [*map(junk, range(3)), prose(1, 200, "bb"), "", " \n\n", "Ab 12, c\n" * 3, "x" * 500]
+    found, _, _ = quality_crf._describe_lines(pa.array(texts))
+    assert found == pytest.approx(np.array([row for text in texts for row in features_of(text)]))
+
+
 def test_neighbours_count_only_within_a_document():
     odds = Chains(np.array([2, 1])).log_odds(np.array([[1.0], [2], [3]]), np.array([[1, 10, 100]]))
     assert odds.tolist() == [201, 12, 3]
@@ -89,6 +139,49 @@ def test_insults_are_found_wherever_they_stand(spark):
     assert len(found) == len(cases)
 
 
+def grams_of(text: str) -> Counter:
+    """The uses of the hash of each 3 to 9 characters of a word and the spaces around it."""
+    found = Counter()
+    for word in re.findall(r"(?=( \S+ ))", f" {' '.join(text.lower().split())} "):
+        for size, start in product(range(3, 10), range(len(word))):
+            state = 0
+            for character in word[start : start + size]:
+                state = (state + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+                state ^= state >> 29
+            found[state >> 64 - toxicity.HASH_BITS] += start + size <= len(word)
+    return +found
+
+
+def test_ratios_weights_and_scores_equal_a_plain_fit(spark):
+    marks = [int(n % 3 == 0) for n in range(60)]
+    texts = [prose(n, 8) + 3 * (" Zorkface" if marks[n] else " kindly") for n in range(60)]
+    docs, known = corpus(spark, enumerate(texts)), labels(spark, enumerate(marks))
+    counted, rates = list(map(grams_of, texts)), defaultdict(lambda: [1 / 60, 1 / 60])
+    for grams, mark in zip(counted, marks):
+        for gram, uses in grams.items():
+            vote = min(uses / statistics.median(grams.values()) / toxicity.FULL_USES, 1)
+            rates[gram][mark] += vote / marks.count(mark)
+    ratios = {gram: math.log(toxic / clean) for gram, (clean, toxic) in rates.items()}
+    found = log_count_ratios(labelled_sample(docs, known, 60), 20, 40)
+    assert dict(rows_of(found, "gram", "ratio")) == pytest.approx(ratios, abs=1e-5)
+
+    def value(uses: int, text: str) -> float:
+        density = uses / (uses + 0.5 + len(text) / toxicity.USUAL_LENGTH)
+        return uses and toxicity.PRESENCE + (1 - toxicity.PRESENCE) * density
+
+    model = train_toxicity(docs, known)
+    assert min(model.weights) < 0 < max(model.weights)
+    scaled = [[ratios[g] * value(n[g], t) for g in model.grams] for n, t in zip(counted, texts)]
+    table = np.column_stack([scaled, np.ones(60)])
+    weights, penalty = np.zeros(table.shape[1]), np.diag([*np.ones(len(model.grams)), 0])
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-table @ weights))
+        curvature = table.T * (scores * (1 - scores)) @ table + penalty
+        weights -= np.linalg.solve(curvature, table.T @ (scores - marks) + penalty @ weights)
+    scored = [score for _, score in rows_of(score_toxicity(docs, model), "doc_id", "score")]
+    assert np.array(scored) - marks == pytest.approx(scores - marks, rel=0.02)
+
+
 @pytest.mark.parametrize(
     "train, score", [(train_line_crf, score_quality), (train_toxicity, score_toxicity)]
 )
