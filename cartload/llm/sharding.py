@@ -4,9 +4,9 @@ After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massiv
 Only linked documents take part in the passes. The others then fill the room that is left.
 """
 
-from itertools import accumulate
+from itertools import accumulate, count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartload.llm.documents import document_key, fetch, unpacked, whole_text
@@ -22,20 +22,25 @@ _LOT = ["shard", "target", "gain_class", "lot"]
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
-    """A link from each `doc_id` to the `first_id` that has the same text."""
+    """A link from each `doc_id` to the `first_id` that has the same text.
+
+    A null text is empty, and long texts are compared whole. A null id gets no link, a repeated row
+    repeats its link, no rows give no rows, and other columns are ignored.
+    """
     digests = materialize(docs.select("doc_id", F.unhex(F.sha2(whole_text(), 256)).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     return lookup(digests, firsts, ["digest"]).where("doc_id != first_id").drop("digest")
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int = 8, slack: float = 0.01, passes: int = 12
+    docs: DataFrame, links: DataFrame, shards: int = 8, slack: float = 0.01
 ) -> DataFrame:
     """Place every row in one of `shards` shards of about equal bytes, cutting few `links`.
 
     `links` has two columns of ids. In each pass, documents move to the shard that holds most of
-    their neighbours, as long as it stays within `slack` of an even share. A group that no shard
-    can hold is therefore split. No shard exceeds that capacity by more than one document.
+    their neighbours, as long as it stays within `slack` of an even share. Every move cuts fewer
+    links, and the passes go on until none can be made. A group that no shard can hold is split. No
+    shard exceeds its capacity by more than one document.
 
     Gives one row per row of `docs`: `key`, `doc_id`, `size` (the text's UTF-8 bytes plus 1),
     `shard`, and a `slot` that numbers the shard's rows from 0 in hash-random order. Rows that share
@@ -58,13 +63,12 @@ def assign_shards(
         .distinct()
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
+    anchors = edges.groupBy("doc_id").agg(F.least("doc_id", F.min("neighbour")).alias("anchor"))
     nodes = materialize(
-        rows.groupBy("doc_id")
-        .agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
-        .join(edges.select("doc_id").distinct(), "doc_id")
+        rows.groupBy("doc_id").agg(F.sum("size").alias("size")).join(anchors, "doc_id")
     )
-    start = _pour(nodes, ["draw", "doc_id"], [1.0] * shards).select("doc_id", "size", "shard")
-    labels = _propagate(materialize(start), edges, shards, total / shards * (1 + slack), passes)
+    start = materialize(_first_labels(nodes, shards))
+    labels = _propagate(start, edges, shards, total / shards * (1 + slack))
 
     order = ["draw", "key", "copy"]
     known = materialize(rows.join(labels.drop("size"), "doc_id", "left"))
@@ -76,18 +80,33 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
-    """Write the documents as Parquet, a folder per shard, with each file a run of its slots."""
+    """Write the documents as Parquet, a folder per shard, with each file a run of its slots.
+
+    The repeats of a document each fill their slot, all with the other columns of one of them. No
+    rows give a folder without shards, and columns named `shard` or `slot` are replaced.
+    """
     rows = unpacked(fetch(docs, placement), "shard", "slot")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _propagate(
-    labels: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int
-) -> DataFrame:
+def _first_labels(nodes: DataFrame, shards: int) -> DataFrame:
+    """Even shards in which documents lie beside their `anchor`, the least id that they touch.
+
+    The groups are dealt to one stretch per shard, with the large ones in its middle. So the cuts
+    fall among small groups, which the slack lets the passes reunite.
+    """
+    groups = nodes.groupBy("anchor").agg(F.sum("size").alias("group_size"))
+    draw = F.xxhash64("anchor")
+    order = [F.pmod(draw, F.lit(shards)), F.signum(draw) / F.col("group_size"), "anchor", "doc_id"]
+    poured = _pour(lookup(nodes, groups, ["anchor"]), order, [1.0] * shards)
+    return poured.select("doc_id", "size", "shard")
+
+
+def _propagate(labels: DataFrame, edges: DataFrame, shards: int, capacity: float) -> DataFrame:
     spark = labels.sparkSession
     idle_passes = 0
-    for number in range(passes):
+    for number in count():
         lot = F.pmod(F.hash("doc_id", F.lit(number)), F.lit(max(1, LOTS // shards**2)))
         gain_class = F.least(F.log2("gain").cast("int"), F.lit(GAIN_CLASSES - 1))
         wishes = materialize(_wishes(labels, edges))
@@ -169,11 +188,11 @@ def _loads(labels: DataFrame, shards: int) -> list[int]:
 def _rooms(loads: list[int], total: int) -> list[float]:
     """What each shard must receive for all to hold `total` as evenly as they still can."""
     free = total - sum(loads)
-    level = min((free + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
+    level = min((free + held) / n for n, held in enumerate(accumulate(sorted(loads)), 1))
     return [max(level - load, 0.0) for load in loads]
 
 
-def _pour(rows: DataFrame, order: list[str], rooms: list[float]) -> DataFrame:
+def _pour(rows: DataFrame, order: list[Column | str], rooms: list[float]) -> DataFrame:
     """Lay the rows end to end and cut them into a `shard` per room, in the rooms' proportions."""
     ends = F.lit([end / (sum(rooms) or 1) for end in accumulate(rooms)])
     middle = F.expr("(preceding + size / 2) / total")

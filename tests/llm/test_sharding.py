@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Row
@@ -40,13 +41,39 @@ def test_equal_texts_meet_unless_no_shard_can_hold_them(spark, tmp_path):
     assert 150 < max(homes[hot].values()) < 300
 
 
+def test_no_small_group_is_split_although_every_document_has_a_copy(spark):
+    dice = random.Random(6)
+    groups = [dice.randint(2, 8) * [prose(seed, dice.randint(5, 60))] for seed in range(1_500)]
+    texts = [text for group in groups for text in group]
+    dice.shuffle(texts)
+    docs = corpus(spark, enumerate(texts))
+    placement = assign_shards(docs, equal_text_links(docs)).toArrow().to_pylist()
+    placed = [{**row, "text": texts[row["doc_id"]]} for row in placement]
+    assert_even_and_gapless(placed, shards=8, slack=0.01)
+    assert len({(row["text"], row["shard"]) for row in placed}) == len(groups)
+
+
+def test_moves_reach_the_least_cut_of_all_placements(spark):
+    # Two cliques, and a bridge that starts document 11 beside the wrong one.
+    cliques = [(a, b) for a, b in product(range(12), repeat=2) if a < b and a // 6 == b // 6]
+    links = [*cliques, (0, 11)]
+
+    def cut(shard_of) -> int:
+        return sum(shard_of[a] != shard_of[b] for a, b in links)
+
+    docs = corpus(spark, [(node, "text") for node in range(12)])
+    placed = assign_shards(docs, spark.createDataFrame(links, "a long, b long"), 2, slack=0.2)
+    allowed = [shards for shards in product((0, 1), repeat=12) if 5 <= sum(shards) <= 7]
+    assert cut(dict(rows_of(placed, "doc_id", "shard"))) == min(map(cut, allowed))
+
+
 def test_communities_gather_although_every_shard_starts_full(spark):
     dice = random.Random(4)
     links = [(node, node // 20 * 20 + dice.randrange(20)) for node in range(400) for _ in range(4)]
     odd_links = [(0, 0), (0, None), (0, 9_999), links[0]]
     frame = spark.createDataFrame(pa.table(list(map(list, zip(*links, *odd_links))), ["a", "b"]))
     docs = corpus(spark, [(node, "text") for node in range(400)])
-    placement = assign_shards(docs, frame, shards=4, slack=0.05, passes=8).toArrow().to_pylist()
+    placement = assign_shards(docs, frame, shards=4, slack=0.05).toArrow().to_pylist()
 
     assert_even_and_gapless([{**row, "text": "text"} for row in placement], shards=4, slack=0.05)
     shard_of = {row["doc_id"]: row["shard"] for row in placement}
