@@ -5,11 +5,16 @@ with the members that it is not connected to yet, and a bucket is settled as soo
 waiting are all connected. A group of near copies thus costs about one comparison per member, and
 no link that would join two groups is left untested.
 
+Texts from one template fill buckets that their first pivot does not settle. From then on, members
+carry a bitmap of their set, which rules most pairs out where they meet. Of those that remain, only
+the closest ones that would connect something new are tried on the full sets at first.
+
 `sets` has a `node` and its `shingles`. `members` has a `bucket`, a `node`, the `size` of its set,
 and `room`: the most shingles that it can share with a set that it must meet in this bucket.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -17,12 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartload.llm.batches import as_lists, even_runs, offsets_of, owners_of, ranges
 from cartload.operators.graphs import connected_components
-from cartload.operators.joins import lookup, tiled_join
-from cartload.session import materialize
+from cartload.operators.joins import TILE, in_tiles, lookup
+from cartload.session import materialize, shuffle_partitions
 
 WAVE_GROWTH = 16
 LINKS_PER_TASK = 1_000_000
+# A large bucket, or the many partners of one pivot, are dealt to tasks in lots of this many.
+TILE_MEMBERS = 256
+# The size of a set's bitmap in 64-bit words. It tells little of sets beyond some 4,000 shingles.
+BITMAP_WORDS = 32
+_PAIRS_AT_ONCE = 1 << 14
 
 
 def rarest_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
@@ -45,15 +56,23 @@ def similar_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     """Each `node` that is linked to another, with its `component`: the least node it reaches."""
     labels = members.selectExpr("node", "node AS component").limit(0)
     waiting = materialize(_in_waves(members, percent))
-    for wave in count():
-        if waiting.isEmpty():
-            return labels
-        if wave:
-            sets = materialize(sets.join(waiting.select("node").distinct(), "node"))
-        links = materialize(_confirmed(_candidates(waiting, wave, percent), sets, percent))
+    trials = _leader_pairs(waiting, percent)
+    reserve = trials.limit(0)
+    for wave in count(1):
+        links = materialize(_confirmed(materialize(trials), sets, percent))
         if not links.isEmpty():
             labels = connected_components(_contracted(labels.union(links)))
-        waiting = materialize(_unsettled(waiting.where(F.col("wave") > wave), labels))
+        waiting = materialize(_unsettled(waiting.where(F.col("wave") >= wave), labels))
+        overdue = materialize(_unconnected(reserve, labels))
+        needed = waiting.select("node").union(overdue.selectExpr("explode(array(member, pivot))"))
+        if needed.isEmpty():
+            return labels
+        sets = sets.join(needed.distinct(), "node")
+        sets = materialize(sets.select("node", "shingles", _bitmaps("shingles").alias("bitmap")))
+        likely = _candidates(waiting.join(sets.drop("shingles"), "node"), wave, percent)
+        ranked = materialize(_with_forest(likely))
+        trials = overdue.union(ranked.where("in_forest").drop("in_forest"))
+        reserve = ranked.where("NOT in_forest").drop("in_forest")
 
 
 def _could_link(overlap: str, sizes: str, percent: int) -> Column:
@@ -66,7 +85,7 @@ def _in_waves(members: DataFrame, percent: int) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
-        F.expr("max_by(node, room / size) AS leader"),
+        F.expr("max_by(struct(node, size, room), struct(room / size, node)) AS leader"),
     )
     # A node draws the same turn in all its buckets, so their candidates largely coincide.
     turn = F.col("members") * F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40)
@@ -76,59 +95,166 @@ def _in_waves(members: DataFrame, percent: int) -> DataFrame:
         .where(_could_link("room", "size + smallest", percent))
         .select(
             *members.columns,
-            F.when(F.expr("node = leader"), 0).otherwise(wave).alias("wave"),
-            F.col("node").alias("component"),
-            F.expr("node = leader AS in_largest"),
+            F.when(F.expr("node = leader.node"), 0).otherwise(wave).alias("wave"),
+            "leader",
         )
     )
 
 
+def _leader_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each `member` with the first `pivot` of each of its buckets."""
+    return (
+        members.where("node != leader.node")
+        .where(_could_link("least(room, leader.room)", "size + leader.size", percent))
+        .selectExpr("node AS member", "leader.node AS pivot")
+        .distinct()
+    )
+
+
 def _unsettled(waiting: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, and if they are `in_largest` of them."""
+    """The members of buckets that span several components, and if they are `in_largest` of them.
+
+    Buckets that are left with the same members become one.
+    """
     labelled = (
-        waiting.drop("component", "in_largest")
+        waiting.select("bucket", "node", "size", "room", "wave")
         .join(labels, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     divided = (
         labelled.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("name"))
         .groupBy("bucket")
         .agg(
             F.expr("max_by(component, struct(count, component)) AS largest"),
             F.count("*").alias("components"),
+            F.bit_xor("name").alias("name"),
         )
         .where("components > 1")
     )
-    return lookup(labelled, divided, ["bucket"]).selectExpr(
-        *labelled.columns, "component = largest AS in_largest"
+    return (
+        lookup(labelled, divided, ["bucket"])
+        .withColumns({"bucket": F.col("name"), "in_largest": F.expr("component = largest")})
+        .groupBy("bucket", "node", "size", "component", "in_largest")
+        .agg(F.max("room").alias("room"), F.min("wave").alias("wave"))
     )
 
 
+def _unconnected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    return (
+        pairs.join(labels.toDF("member", "own"), "member", "left")
+        .join(labels.toDF("pivot", "theirs"), "pivot", "left")
+        .where("coalesce(own, member) != coalesce(theirs, pivot)")
+        .select("member", "pivot")
+    )
+
+
+def _bitmaps(shingles: str) -> Column:
+    """Each shingle flips one bit, so two sets differ in at least as many as their bitmaps do.
+
+    This is the bitmap filter of Sandes, Teodoro and Melo (2017). It never rules out a similar pair.
+    """
+
+    @F.arrow_udf("array<long>")
+    def flipped(sets: pa.Array) -> pa.Array:
+        bits = sets.flatten().to_numpy() % (64 * BITMAP_WORDS)
+        owners = owners_of(sets.value_lengths().to_numpy())
+        words = np.zeros(len(sets) * BITMAP_WORDS, np.int64)
+        np.bitwise_xor.at(words, owners * BITMAP_WORDS + bits // 64, 1 << bits % 64)
+        return as_lists(words, np.full(len(sets), BITMAP_WORDS))
+
+    return flipped(shingles)
+
+
 def _candidates(waiting: DataFrame, wave: int, percent: int) -> DataFrame:
-    """The wave's pivots with the members that could link them to another component."""
+    """The wave's pivots with the members that could link them to another component.
+
+    `flips` is the distance of their bitmaps, and `own` and `theirs` are their components.
+    """
     # Pivots of a bucket's largest component meet only the outsiders, so it never meets itself.
-    member = F.struct("node", "size", "room", "wave", "component")
+    member = F.struct("node", "size", "room", "wave", "component", "bitmap")
     pivots = waiting.where(F.col("wave") == wave).select(
         "bucket", F.col("in_largest").alias("outsiders_only"), member.alias("a")
     )
     meetings = F.expr("explode(if(in_largest, array(false), array(false, true))) AS outsiders_only")
     others = waiting.select("bucket", meetings, member.alias("b"))
-    return (
-        tiled_join(pivots, others, ["bucket", "outsiders_only"])
-        .where("a.component != b.component AND (a.wave < b.wave OR a.node < b.node)")
-        .where(_could_link("least(a.room, b.room)", "a.size + b.size", percent))
-        .selectExpr("b.node AS member", "a.node AS pivot")
-        .distinct()
+    keys = ["bucket", "outsiders_only"]
+    pivots, others = in_tiles(pivots, others, keys, TILE_MEMBERS)
+    tiles = (
+        pivots.unionByName(others, allowMissingColumns=True)
+        .repartition(shuffle_partitions(waiting.sparkSession), *keys, *TILE)
+        .groupBy(*keys, *TILE)
+        .agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+        .where("size(a) > 0 AND size(b) > 0")
+        .select("a", "b")
     )
+    schema = "member long, pivot long, own long, theirs long, flips long"
+    return tiles.mapInArrow(partial(_likely_pairs, percent), schema).distinct()
+
+
+def _likely_pairs(percent: int, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each tile's pivots `a` and members `b` that could overlap enough."""
+    for batch in tiles:
+        a, b = (_as_arrays(side.flatten()) for side in batch.columns)
+        heights, widths = (side.value_lengths().to_numpy() for side in batch.columns)
+        firsts, partners = np.repeat(offsets_of(widths)[:-1], heights), np.repeat(widths, heights)
+        for start, stop in even_runs(partners, _PAIRS_AT_ONCE):
+            i = start + owners_of(partners[start:stop])
+            j = ranges(firsts[start:stop], partners[start:stop])
+            flips = np.bitwise_count(a["bitmap"][i] ^ b["bitmap"][j]).sum(axis=1, dtype=np.int64)
+            sizes = a["size"][i] + b["size"][j]
+            overlap = np.minimum.reduce([a["room"][i], b["room"][j], (sizes - flips) // 2])
+            is_due = (a["wave"][i] < b["wave"][j]) | (a["node"][i] < b["node"][j])
+            is_open = a["component"][i] != b["component"][j]
+            kept = is_due & is_open & ((100 + percent) * overlap >= percent * sizes)
+            i, j = i[kept], j[kept]
+            ends = {"member": b["node"][j], "pivot": a["node"][i]}
+            components = {"own": b["component"][j], "theirs": a["component"][i]}
+            yield pa.record_batch({**ends, **components, "flips": flips[kept]})
+
+
+def _as_arrays(members: pa.StructArray) -> dict[str, np.ndarray]:
+    *numbers, bitmaps = members.flatten()
+    # Of a signed number, numpy would count the bits of its absolute value.
+    words = bitmaps.flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+    return dict(zip(members.type.names, [*map(np.asarray, numbers), words]))
+
+
+def _with_forest(candidates: DataFrame) -> DataFrame:
+    """Mark the pairs that are `in_forest`: those whose ends no closer pairs would connect."""
+    ordered = candidates.repartition("member").sortWithinPartitions("flips", "member", "pivot")
+    return ordered.mapInArrow(_forest, "member long, pivot long, in_forest boolean")
+
+
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = node = parents.get(parent, parent)
+        return node
+
+    def connects(own: int, theirs: int) -> bool:
+        first, second = root(own), root(theirs)
+        parents[first] = second
+        return first != second
+
+    for batch in batches:
+        marks = pa.array(map(connects, batch["own"].tolist(), batch["theirs"].tolist()), pa.bool_())
+        yield batch.select(["member", "pivot"]).append_column("in_forest", marks)
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar. A pivot's set is copied for each lot of partners."""
+    lots = candidates.groupBy("pivot").agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("lots"))
+    dealt = lookup(candidates, lots, ["pivot"]).withColumn("lot", F.pmod(F.hash("member"), "lots"))
+    # Both joins rename both columns, which makes their plans equal, so they share one shuffle.
+    members = dealt.join(sets.selectExpr("node AS member", "shingles AS own"), "member")
+    pivots = lots.join(sets.selectExpr("node AS pivot", "shingles AS theirs"), "pivot")
+    copies = pivots.selectExpr("pivot", "theirs", "explode(sequence(0, lots - 1)) AS lot")
     shared = "size(array_intersect(own, theirs))"
-    # Both joins rename both columns, which makes their plans equal, so the sets are shuffled once.
     return (
-        candidates.join(sets.selectExpr("node AS member", "shingles AS own"), "member")
-        .join(sets.selectExpr("node AS pivot", "shingles AS theirs"), "pivot")
+        members.join(copies, ["pivot", "lot"])
         .where(_could_link(shared, "size(own) + size(theirs)", percent))
         .select("member", "pivot")
     )

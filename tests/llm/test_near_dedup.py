@@ -47,7 +47,39 @@ def numbered(prefix: str, stop: int, start: int = 0) -> str:
     return " ".join(f"{prefix}{number}" for number in range(start, stop))
 
 
-def test_groups_equal_those_of_all_pairs_with_few_comparisons(spark, monkeypatch):
+def from_template(seed: int) -> str:
+    """400 words, of which every sixteenth is one of two."""
+    dice = random.Random(seed)
+    return " ".join(f"w{place}{dice.choice('ab') * (place % 16 == 8)}" for place in range(400))
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of full sets each round of comparisons has had."""
+    counts, confirm = [], buckets._confirmed
+
+    def counting(candidates, *arguments):
+        counts.append(candidates.count())
+        return confirm(candidates, *arguments)
+
+    monkeypatch.setattr(buckets, "_confirmed", counting)
+    return counts
+
+
+def assert_equals_all_pairs(spark, rows: list[tuple]) -> None:
+    found = records(mark_near_copies(corpus(spark, rows), Similarity(percent=85)))
+    columns = ("doc_id", "n_shingles", "component_id", "kept")
+    assert Counter(tuple(map(row.get, columns)) for row in found) == by_all_pairs(rows, 85)
+
+
+def test_comparisons_of_templated_texts_grow_with_the_texts_and_not_their_pairs(spark, compared):
+    for count in (300, 600):
+        compared.clear()
+        assert_equals_all_pairs(spark, [(seed, from_template(seed)) for seed in range(count)])
+        assert sum(compared) < 12 * count
+
+
+def test_groups_equal_those_of_all_pairs_with_few_comparisons(spark, compared):
     dice = random.Random(2)
     texts = [
         # A cloud around a text that is itself missing, with similarities on both sides of 85.
@@ -63,17 +95,7 @@ def test_groups_equal_those_of_all_pairs_with_few_comparisons(spark, monkeypatch
     ]
     dice.shuffle(texts)
     rows = [*enumerate(texts), (None, prose(300)), (None, "alone"), *2 * [(-1, "again")]]
-
-    compared, confirm = [], buckets._confirmed
-
-    def counting(candidates, *arguments):
-        compared.append(candidates.count())
-        return confirm(candidates, *arguments)
-
-    monkeypatch.setattr(buckets, "_confirmed", counting)
-    found = records(mark_near_copies(corpus(spark, rows), Similarity(percent=85)))
-    columns = ("doc_id", "n_shingles", "component_id", "kept")
-    assert Counter(tuple(map(row.get, columns)) for row in found) == by_all_pairs(rows, 85)
+    assert_equals_all_pairs(spark, rows)
     assert sum(compared) < 25 * len(rows)
 
 
