@@ -15,9 +15,9 @@ from cartload.llm.documents import packed, unpacked
 from cartload.llm.line_dedup import drop_common_lines
 from cartload.llm.mixing import cycled_weights, plan_mix, take_mix
 from cartload.llm.near_dedup import drop_near_copies
-from cartload.llm.quality_rules import apply_quality_rules, learn_profiles
+from cartload.llm.quality_rules import judge_corpus
 from cartload.llm.reports import SOURCE_WEIGHTS, read_documents
-from cartload.session import materialize
+from cartload.session import materialize_only
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
@@ -25,9 +25,8 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> Dat
 
     A null or blank text is too short. The repeats of a row all get the same verdict.
     """
-    rows = packed(docs, text=F.col("text"), lang=F.col("lang"))
-    judged = apply_quality_rules(rows, learn_profiles(docs))
-    # A filter would be pushed below the shared measures, and compute them once for each use.
+    judged = judge_corpus(packed(docs, text=F.col("text"), lang=F.col("lang")))
+    # A filter would be pushed below the distances, and compute them once for each use.
     return unpacked(judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")))
 
 
@@ -84,11 +83,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Apply all stages to the documents of `input_dir`."""
-    docs = read_documents(spark, input_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, input_dir))
-    return docs
+    """Apply all stages to the documents of `input_dir`.
+
+    Once a stage's result is written, its input and the steps that it stored are removed.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, input_dir)
+        *earlier, (_, stage) = stages
+        return materialize_only(lambda: stage(spark, after(earlier), input_dir))
+
+    return after(STAGES)
 
 
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
