@@ -137,7 +137,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`: the tokens of `token_ids` joined by spaces, word-end suffixes included.
 
-    A null list is empty, and null or unknown ids are left out.
+    A null list is empty, and null or unknown ids are left out. Lists may have any length, repeated
+    rows all stay, no rows give no rows, and other columns stay unless they are named `decoded`.
     """
 
     @F.arrow_udf("string")

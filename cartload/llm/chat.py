@@ -89,7 +89,7 @@ def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """Each row's `conv_id`, `turn`, `role` and `text`, and the turn `rendered` by the template.
 
     Nothing is shuffled or gathered, so this suits conversations too long for one row. A null role
-    or text is empty.
+    or text is empty, repeated rows all stay, no rows give no rows, and other columns are ignored.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     known = turns.select("conv_id", "turn", role.alias("role"), whole_text().alias("text"))

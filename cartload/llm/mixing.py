@@ -53,7 +53,9 @@ def plan_mix(
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents that a `plan_mix` takes: one row for each `epoch`, counted from 0.
 
-    In the last epoch, the one text per source in which the budget ends is cut after that word.
+    In the last epoch, the one text per source in which the budget ends is cut after that word. The
+    repeats of a document within a source are each taken, all with the other columns of one of them.
+    A null or empty text is never taken, no rows give no rows, and a column `epoch` is replaced.
     """
     epoch = F.expr("explode(sequence(0, int((taken - 1) DIV size)))")
     rows = fetch(docs, plan.where("taken > 0"), "source").withColumn("epoch", epoch)

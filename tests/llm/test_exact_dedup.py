@@ -43,7 +43,7 @@ def test_blocks_with_the_same_hash_keep_their_own_names(spark):
 def test_one_row_of_each_group_stays_even_of_long_texts(spark):
     long = "word " * 500_000
     rows = [(3, long), (2, long), (2, long), (1, long + "!"), (5, None), (4, "")]
-    kept = records(drop_exact_copies(corpus(spark, rows), block_bytes=1 << 20))
+    kept = records(drop_exact_copies(corpus(spark, rows)))
     assert sorted(row["doc_id"] for row in kept) == [1, 2, 4]
 
 

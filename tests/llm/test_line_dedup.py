@@ -1,5 +1,6 @@
-"""Common lines, on made-up texts with results worked out by hand."""
+"""Common lines, on made-up texts against results worked out by hand and by plain counting."""
 
+import random
 from collections import Counter
 
 from cartload.llm.line_dedup import drop_common_lines
@@ -28,6 +29,23 @@ def test_lines_go_once_enough_documents_share_them(spark):
     )
 
 
+def test_random_lines_equal_plain_counting(spark):
+    dice = random.Random(3)
+    texts = ["".join(dice.choices("aAbéÉ \t\r\n\n", k=dice.randrange(40))) for _ in range(300)]
+
+    def key(line: str) -> bytes:
+        return line.encode().strip().lower()
+
+    documents = Counter(own for text in texts for own in set(map(key, text.split("\n"))) if own)
+    found = records(drop_common_lines(corpus(spark, enumerate(texts))))
+    assert len(found) == len(texts) and {9, 10} <= set(documents.values())
+    for row in found:
+        lines = texts[row["doc_id"]].split("\n")
+        kept = [line for line in lines if documents[key(line)] < 10]
+        expected = "\n".join(kept), len(lines), len(lines) - len(kept)
+        assert (row["text"], row["n_lines"], row["n_dropped"]) == expected
+
+
 def test_short_lines_can_be_spared(spark):
     docs = corpus(spark, [(1, "éé\nabc"), (2, "abc\néé")])
     assert {row["text"] for row in records(drop_common_lines(docs, 2, min_length=3))} == {"éé"}

@@ -56,6 +56,17 @@ def test_every_source_gets_its_target_to_the_word(plan):
         assert sum(epoch % 1 > 0 for epoch in epochs) <= 1
 
 
+def test_documents_are_taken_as_by_reading_each_source_in_hash_order(plan):
+    drawn = rows_of(plan, "xxhash64(0, key)", "-taken", "source", "size", "taken")
+    for source in SIZES:
+        own = [row[3:] for row in drawn if row[2] == source]
+        left, expected = round(TARGETS.get(source, 0)), [0] * len(own)
+        for place, (size, _) in 3 * list(enumerate(own)):
+            expected[place] += min(size, left)
+            left -= min(size, left)
+        assert [taken for _, taken in own] == expected
+
+
 def test_the_mix_holds_exactly_the_planned_words(spark, plan):
     mixed, words = records(take_mix(corpus(spark, ROWS), plan)), Counter()
     texts = {doc_id: text for doc_id, text, *_ in ROWS}

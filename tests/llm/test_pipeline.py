@@ -1,11 +1,13 @@
 """The whole pipeline on a made-up corpus with planted faults and odd rows."""
 
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cartload.session import materialize
+from cartload.session import materialize, shared_folder
 from tests.llm.corpus import corpus, junk, prose, records, words_of
 
 BANNER = "Ka lo banner mi nu."
@@ -47,6 +49,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(row["n_tokens"] == len(row["token_ids"]) > 0 for row in encoded)
 
 
-def test_no_documents(spark, tmp_path):
+@pytest.mark.parametrize(
+    "stage, column, expected",
+    [
+        ("quality_rules", "text", []),
+        ("line_dedup", "text", ["", "", " \n", "a", "a"]),
+        ("near_dedup", "text", [None, "", " \n", "a"]),
+        ("source_mixing", "text", ["a", "a"]),
+        ("bpe_encoding", "n_tokens", [0, 0, 0, 1, 1]),
+    ],
+)
+def test_each_stage_takes_null_blank_and_repeated_texts(spark, stage, column, expected):
+    docs = corpus(spark, [(1, None), (2, ""), (None, " \n"), (3, "a"), (3, "a")])
+    found = records(dict(corpus_pipeline.STAGES)[stage](spark, docs, ""))
+    assert Counter(row[column] for row in found) == Counter(expected)
+
+
+def test_no_documents_give_no_rows_and_only_the_result_stays_stored(spark, tmp_path):
     corpus(spark, [], clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(Path(shared_folder(spark)).glob("*/step-*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(set(Path(shared_folder(spark)).glob("*/step-*")) - before) == 1
