@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 
 from cartload.files import Files
 from cartload.functions.documents import with_object
-from cartload.operators.joins import lookup
 from cartload.operators.ordering import with_positions
 from cartload.operators.versions import latest
 from cartload.schemas import struct_of
@@ -34,7 +33,7 @@ from cartload.sources.schemas import FAULTY_PAGES, PAGED_FEEDS, RAW_SCHEMAS, TEX
 
 FETCHED_FEEDS = (*PAGED_FEEDS, *TEXT_FEEDS)
 
-# The list of a table's files is broadcast in parts of at most this many, with three numbers each.
+# A list of files is broadcast in parts of at most this many, with three or four numbers each.
 FILES_PER_PART = 250_000
 
 
@@ -136,17 +135,11 @@ class RawFiles:
 
     def _listed(self, entries: DataFrame) -> Iterator[tuple[str, DataFrame]]:
         """The files of some entries of the listing, by feed and by range of ids."""
-        summary = F.count("*"), F.min("file_id"), F.max("file_id"), F.collect_set("feed")
-        count, first, last, feeds = entries.agg(*summary).first()
-        if count > FILES_PER_PART:
-            is_early = F.col("file_id") <= (first + last) // 2
-            yield from self._listed(entries.where(is_early))
-            yield from self._listed(entries.where(~is_early))
-            return
-        for feed in feeds:
-            own = (F.col("feed") == feed) & F.col("file_id").between(first, last)
-            part = F.broadcast(entries.where(own).drop("feed"))
-            yield feed, self._files.where(own).join(part, ["file_id", "copy"])
+        for first, last, feeds in _parts(entries, "file_id", F.collect_set("feed")):
+            for feed in feeds:
+                own = (F.col("feed") == feed) & F.col("file_id").between(first, last)
+                part = F.broadcast(entries.where(own).drop("feed"))
+                yield feed, self._files.where(own).join(part, ["file_id", "copy"])
 
 
 @dataclass(frozen=True)
@@ -204,7 +197,8 @@ class RunFolder:
 
     def deliveries(self, runs: Collection[int]) -> list[tuple[str, DataFrame]]:
         feeds = self._among(FETCHED_FEEDS) if self.batch_id in runs else []
-        return list(zip(feeds, in_parallel(self.spark, self._numbered_rows, feeds)))
+        numbered = in_parallel(self.spark, self._numbered_rows, feeds)
+        return [(feed, part) for feed, parts in zip(feeds, numbered) for part in parts]
 
     @cached_property
     def _subfolders(self) -> list[str]:
@@ -213,16 +207,27 @@ class RunFolder:
     def _among(self, feeds: Collection[str]) -> list[str]:
         return [feed for feed in self._subfolders if feed in set(feeds) - set(self.skipped_feeds)]
 
-    def _numbered_rows(self, feed: str) -> DataFrame:
-        """A task reads each piece of a file in order, so only the pieces' sizes are sorted."""
+    def _numbered_rows(self, feed: str) -> list[DataFrame]:
+        """A task reads each piece of a file in order, so only the pieces' sizes are sorted.
+
+        Where each piece starts is then broadcast to its rows, part by part, and none is shuffled.
+        """
         if feed in PAGED_FEEDS:
             rows = page_records(self._pages(feed).where("page IS NOT NULL").drop("page"), feed)
         else:
             rows = self._texts(feed).withColumnRenamed("value", TEXT_FEEDS[feed].column)
         rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         pieces = rows.groupBy("piece").agg(F.min("_row").alias("_first"), F.count("*").alias("n"))
-        placed = lookup(rows, with_positions(pieces, [], ["piece"], "n"), ["piece"])
-        return placed.withColumn("position", F.expr("preceding + _row - _first + 1"))
+        placed = with_positions(pieces, [], ["piece"], "n")
+        spans = "xxhash64(piece) AS _piece", "_first", "_first + n - 1 AS _last", "preceding"
+        starts = materialize(placed.selectExpr(*spans))
+        is_in_piece = F.expr("xxhash64(piece) = _piece AND _row BETWEEN _first AND _last")
+        return [
+            rows.where(F.col("_row").between(first, last))
+            .join(F.broadcast(starts.where(F.col("_first").between(first, last))), is_in_piece)
+            .withColumn("position", F.expr("preceding + _row - _first + 1"))
+            for first, _, last in _parts(starts, "_first", F.max("_last"))
+        ]
 
     def _pages(self, feed: str) -> DataFrame:
         return with_object(self._texts(feed), "value", StructType(), "page")
@@ -251,6 +256,18 @@ class RunFolder:
         return reduce(DataFrame.union, parts)
 
 
+def _parts(entries: DataFrame, number: str, summary: Column) -> Iterator[tuple]:
+    """Ranges of a unique `number` with at most `FILES_PER_PART` entries: first, last, `summary`."""
+    extent = F.count("*"), F.min(number), F.max(number)
+    count, first, last, own = entries.agg(*extent, summary).first()
+    if count > FILES_PER_PART:
+        is_early = F.col(number) <= (first + last) // 2
+        yield from _parts(entries.where(is_early), number, summary)
+        yield from _parts(entries.where(~is_early), number, summary)
+    elif count:
+        yield first, last, own
+
+
 def _is_bulk(feed: str) -> bool:
     return feed in TEXT_FEEDS and TEXT_FEEDS[feed].array is None
 
