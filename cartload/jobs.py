@@ -58,8 +58,9 @@ def stream_job(
         read_feed_stream(feeds.spark, feeds.path(feed), feed, files_per_increment)
         for feed in STREAM_FEEDS[build]
     )
-    lookups = {"feeds": feeds} if takes(build, "feeds") else {}
-    return build(*streams, output_dir, **lookups)
+    offered = {"feeds": feeds, "settings": feeds.settings}
+    wanted = {parameter: value for parameter, value in offered.items() if takes(build, parameter)}
+    return build(*streams, output_dir, **wanted)
 
 
 def takes(job: Callable, parameter: str) -> bool:

@@ -44,7 +44,7 @@ _PRODUCT_VERSION = ["updated_at", "seq", "position"]
 
 def merge_orders(feeds: Feeds, path: str) -> KeyedTable:
     """Upsert the deliveries' order versions; a version never replaces a newer one."""
-    return _merge_versions(order_versions(feeds), path, "order_id", ORDER_VERSION)
+    return _merge_versions(order_versions(feeds), feeds, path, "order_id", ORDER_VERSION)
 
 
 def merge_line_items(feeds: Feeds, path: str) -> KeyedTable:
@@ -73,7 +73,7 @@ def merge_products(feeds: Feeds, path: str) -> KeyedTable:
     """Upsert the deliveries' product versions, inside their run's window or not."""
     records = products.product_records(feeds.spread("product_pages"), *products.HEADER_FIELDS)
     versions = products.products(records).dropna(subset="product_id")
-    return _merge_versions(versions, path, "product_id", _PRODUCT_VERSION)
+    return _merge_versions(versions, feeds, path, "product_id", _PRODUCT_VERSION)
 
 
 def merge_variants(feeds: Feeds, path: str) -> KeyedTable:
@@ -87,7 +87,9 @@ def merge_variants(feeds: Feeds, path: str) -> KeyedTable:
         current = lookup(listed, winners.select("seq", "position"), ["seq", "position"])
         return latest(current, key, ["variant_position"])
 
-    return _merge_children(versions, path, "product_id", _PRODUCT_VERSION, "variants", variants_of)
+    return _merge_children(
+        versions, feeds, path, "product_id", _PRODUCT_VERSION, "variants", variants_of
+    )
 
 
 def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
@@ -100,7 +102,7 @@ def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
         .selectExpr("*", "batch_id AS first_batch_id", "batch_id AS last_batch_id")
         .drop("batch_id")
     )
-    table = _table_by_id(feeds.spark, path, copies.schema, key)
+    table = _table_by_id(feeds, path, copies.schema, key)
     values = [name for name in copies.columns if name != key and not name.endswith("_batch_id")]
 
     def combined(rows: DataFrame) -> DataFrame:
@@ -196,12 +198,14 @@ def transactions_current_merge(
     return catch_up(Feeds(spark, input_dir), "current_transactions", output_dir)
 
 
-def _table_by_id(spark: SparkSession, path: str, schema: StructType, key: str) -> KeyedTable:
-    return KeyedTable(spark, path, schema, [key], id_range(key))
+def _table_by_id(feeds: Feeds, path: str, schema: StructType, key: str) -> KeyedTable:
+    return KeyedTable(feeds.spark, path, schema, [key], id_range(key, feeds.settings))
 
 
-def _merge_versions(versions: DataFrame, path: str, key: str, order: Sequence[str]) -> KeyedTable:
-    table = _table_by_id(versions.sparkSession, path, versions.schema, key)
+def _merge_versions(
+    versions: DataFrame, feeds: Feeds, path: str, key: str, order: Sequence[str]
+) -> KeyedTable:
+    table = _table_by_id(feeds, path, versions.schema, key)
     with cached(latest(versions, [key], order)) as incoming:
         table.put(newer_than(incoming, table.matching(incoming), [key], order))
     return table
@@ -209,6 +213,7 @@ def _merge_versions(versions: DataFrame, path: str, key: str, order: Sequence[st
 
 def _merge_children(
     versions: DataFrame,
+    feeds: Feeds,
     path: str,
     key: str,
     order: Sequence[str],
@@ -220,9 +225,9 @@ def _merge_children(
     A parent may have no children, so the merged versions are kept in a table of their own. It is
     written last: a merge that breaks off is then simply done again.
     """
-    spark = versions.sparkSession
-    merged = _table_by_id(spark, f"{path}_versions", versions.schema, key)
-    table = _table_by_id(spark, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), key)
+    spark = feeds.spark
+    merged = _table_by_id(feeds, f"{path}_versions", versions.schema, key)
+    table = _table_by_id(feeds, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), key)
     with (
         cached(latest(versions, [key], order)) as incoming,
         materialized(spark, newer_than(incoming, merged.matching(incoming), [key], order)) as newer,
@@ -240,4 +245,4 @@ def _merge_order_children(
     children_of: Callable[[DataFrame, Feeds], DataFrame],
 ) -> KeyedTable:
     children = partial(children_of, feeds=feeds)
-    return _merge_children(versions, path, "order_id", ORDER_VERSION, name, children)
+    return _merge_children(versions, feeds, path, "order_id", ORDER_VERSION, name, children)

@@ -1,10 +1,11 @@
-"""What differs from store to store: the daily window, the write modes and the attribution keys.
+"""What differs from store to store: daily window, write modes, partitions and attribution keys.
 
 A store keeps them in `settings.toml` beside its feeds, so that loads, audits, reports and streams
 all go by the same ones. The file, and everything in it, is optional:
 
     lookback_hours = 72
     abandoned_runs = [40]
+    ids_per_partition = 5_000_000
 
     [replaced_tables]
     backfill = ["orders", "line_items", "discounts", "refunds", "transactions", "discount_catalog",
@@ -39,6 +40,10 @@ LOOKBACK_HOURS = 48
 # up to 92 million, so a date like 20250131 will do.
 MAX_DELIVERY_ROWS = 10**11
 
+# The width of a partition of the tables that merges and streams keep by id, and by time.
+IDS_PER_PARTITION = 100_000_000
+DAYS_PER_PARTITION = 91
+
 # The tables that a run replaces. It appends to all others.
 REPLACED_TABLES = {
     BACKFILL: ("orders", "line_items", "discounts", "refunds", "transactions", "discount_catalog"),
@@ -86,7 +91,8 @@ class Settings:
     """One store's settings. They are checked here, so that a typing error stops a job at once.
 
     `abandoned_runs` have failed and will not be repaired, so loads stop trying them.
-    `max_delivery_rows` must not change once a run has been ingested.
+    `max_delivery_rows` must not change once a run has been ingested. The widths of partitions may:
+    a stored table is then rewritten once, by the next job that changes it.
     """
 
     lookback_hours: int = LOOKBACK_HOURS
@@ -94,12 +100,13 @@ class Settings:
     attribute_layout: Layout = field(default_factory=ATTRIBUTE_LAYOUT.copy)
     abandoned_runs: Collection[int] = ()
     max_delivery_rows: int = MAX_DELIVERY_ROWS
+    ids_per_partition: int = IDS_PER_PARTITION
+    days_per_partition: int = DAYS_PER_PARTITION
 
     def __post_init__(self) -> None:
-        if not isinstance(self.lookback_hours, int) or self.lookback_hours <= 0:
-            raise ValueError(f"Not a positive number of hours: {self.lookback_hours!r}")
-        if not isinstance(self.max_delivery_rows, int) or self.max_delivery_rows <= 0:
-            raise ValueError(f"Not a positive number of rows: {self.max_delivery_rows!r}")
+        for name in (setting.name for setting in fields(self) if setting.type is int):
+            if type(value := getattr(self, name)) is not int or value <= 0:
+                raise ValueError(f"{name} is not a positive whole number: {value!r}")
         if not all(isinstance(run, int) for run in self.abandoned_runs):
             raise ValueError(f"Not a list of batch ids: {self.abandoned_runs!r}")
         refuse_unknown("modes", self.replaced_tables, MODES)

@@ -21,7 +21,8 @@ class KeyedTable:
     Changes are appended under a rising number, and a read keeps each key's newest change. Files
     are arranged by `partition`, SQL for an integer that follows from the key, so that looking up
     some keys reads only their partitions. The table is rewritten, with every row as change 0, only
-    once the appended changes outgrow the rest. Null is a key like any other.
+    once the appended changes outgrow the rest, or if it was stored by another `partition`. Null is
+    a key like any other.
     """
 
     def __init__(
@@ -35,8 +36,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.columns = schema.names
         self._partition = f"int(pmod(coalesce({partition}, 0), {MAX_PARTITIONS}))"
-        layout = {"keys": self.keys, "partition": partition}
-        change = StructField("_change", LongType(), metadata=layout)
+        self._layout = {"keys": self.keys, "partition": partition}
+        change = StructField("_change", LongType(), metadata=self._layout)
         logged = StructType([*schema.fields, change, StructField("_cleared", BooleanType())])
         self._log = Table(spark, path, logged, partitioning=Partitioning("_part", self._partition))
 
@@ -58,13 +59,18 @@ class KeyedTable:
             return self.read()
         keys = wanted.select(*(on or self.keys))
         touched = [part for (part,) in keys.selectExpr(self._partition).distinct().collect()]
-        nearby = self.read(F.col("_part").isin(touched))
-        return lookup(nearby, keys.distinct(), keys.columns, "left_semi")
+        return lookup(self.within(touched), keys.distinct(), keys.columns, "left_semi")
+
+    def within(self, partitions: Sequence[int]) -> DataFrame:
+        """The current rows of some values of `partition`, and those that share their folders."""
+        self._arrange()
+        return self.read(F.col("_part").isin({part % MAX_PARTITIONS for part in partitions}))
 
     def put(
         self, rows: DataFrame, cleared: DataFrame | None = None, progress: Mapping | None = None
     ) -> None:
         """Replace the stored rows of every key in `rows` or `cleared` by those in `rows`."""
+        self._arrange()
         commit = self.last_commit()
         change = _as_change(rows, commit.version if commit.writes else 0)
         if commit.writes and cleared is not None:
@@ -75,12 +81,19 @@ class KeyedTable:
 
     def record(self, progress: Mapping) -> None:
         """Save the writer's progress without changing any row."""
+        self._arrange()
         self._log.commit([], progress)
 
     def compact(self) -> None:
         """Rewrite the table without superseded rows, so that reads are plain scans again."""
         self._log.commit(self._write(_as_change(self.read(), 0)), replace=True)
 
+    def _arrange(self) -> None:
+        """Files of another layout would be looked for in the wrong folders, so they go first."""
+        commit = self.last_commit()
+        if commit.writes and StructType.fromJson(commit.schema)["_change"].metadata != self._layout:
+            self.compact()
+
     def _newest(self, log: DataFrame) -> DataFrame:
         if len(self.last_commit().writes) <= 1:
             return log

@@ -3,16 +3,22 @@
 Ids and times rise as a store grows, so a day's changes fall into a few recent ranges of them.
 """
 
+from cartload.settings import Settings
+
 # A keyed table has at most this many partitions; ranges beyond them start over at the first.
 MAX_PARTITIONS = 1_024
-IDS_PER_PARTITION = 100_000_000
 
 
-def id_range(id_sql: str) -> str:
+def id_range(id_sql: str, settings: Settings) -> str:
     """Ranges of numeric ids, as numbers or text. All other ids share one."""
-    return f"try_cast({id_sql} AS BIGINT) DIV {IDS_PER_PARTITION}"
+    return f"try_cast({id_sql} AS BIGINT) DIV {settings.ids_per_partition}"
+
+
+def delivered_id_range(id_sql: str, settings: Settings) -> str:
+    """Ranges of ids within each run, for rows that only ever meet those of their own run."""
+    return f"31 * batch_id + nvl({id_range(id_sql, settings)}, 0)"
 
 
-def day_range(days_sql: str) -> str:
-    """Ranges of about a quarter of a year, given the days since 1970."""
-    return f"({days_sql}) DIV 91"
+def day_range(days_sql: str, settings: Settings) -> str:
+    """Ranges of days, given the days since 1970."""
+    return f"({days_sql}) DIV {settings.days_per_partition}"

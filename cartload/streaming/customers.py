@@ -48,8 +48,9 @@ def campaign_orders(export: DataFrame, output_dir: str, feeds: Feeds) -> StreamJ
         filled("visitor_id").alias("visitor_id"),
     )
     spark, path = export.sparkSession, f"{output_dir}/campaign_orders"
-    group, by_day = ["day", "source", "campaign"], day_range("unix_date(day)")
-    facts = KeyedTable(spark, f"{path}_facts", versions.schema, ["order_id"], id_range("order_id"))
+    group, by_day = ["day", "source", "campaign"], day_range("unix_date(day)", feeds.settings)
+    by_order = id_range("order_id", feeds.settings)
+    facts = KeyedTable(spark, f"{path}_facts", versions.schema, ["order_id"], by_order)
     per_visitor = struct_of(f"{_CAMPAIGN_DAY}, visitor_id STRING")
     visitors = Totals(spark, f"{path}_visitors", per_visitor, [*group, "visitor_id"], by_day)
     totals = Totals(spark, path, struct_of(f"{_CAMPAIGN_DAY}, visitors BIGINT"), group, by_day)

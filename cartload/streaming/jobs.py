@@ -1,7 +1,7 @@
 """What all streaming jobs share: their source, their progress and exactly-once delivery.
 
 Deliveries can be late by any amount, and no job may drop a row for that, so none sets a watermark.
-Jobs with streaming state keep it for good, which is why `build_session` keeps state in RocksDB.
+Streaming state could then never be freed, so jobs look up what they have seen in stored tables.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartload.operators.joins import lookup
 from cartload.schemas import struct_of
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.table import Table
@@ -57,16 +58,9 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the increment that first brings it.
-
-    A streaming `dropDuplicates` sends all copies of a row to one task. This is an aggregation,
-    which merges copies before the shuffle. `current_timestamp` is constant within an increment
-    and the same when that is repeated, so a row is new if it was only ever seen at one time.
-    """
-    stamped = stream.withColumn("_increment", F.current_timestamp())
-    is_new = F.min("_increment") == F.max("_increment")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+def unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that equal no stored one, with null equal to null."""
+    return lookup(arrived, stored, arrived.columns, "left_anti")
 
 
 def is_applied(table: Table | KeyedTable, epoch: int) -> bool:
@@ -75,11 +69,6 @@ def is_applied(table: Table | KeyedTable, epoch: int) -> bool:
 
 
 def append_once(table: Table, rows: DataFrame, epoch: int) -> None:
-    """Append an increment's rows unless an earlier attempt did.
-
-    They are computed in either case, because that is what saves the stream's state.
-    """
-    if is_applied(table, epoch):
-        rows.write.format("noop").mode("append").save()
-    else:
+    """Append an increment's rows unless an earlier attempt did."""
+    if not is_applied(table, epoch):
         table.append(rows, {"epoch": epoch})

@@ -12,15 +12,15 @@ from cartload.operators.timelines import periods
 from cartload.operators.versions import latest
 from cartload.schemas import struct_of
 from cartload.session import cached, in_parallel, materialized
-from cartload.settings import INCREMENTAL
+from cartload.settings import INCREMENTAL, Settings
 from cartload.sinks.keyed import KeyedTable
-from cartload.sinks.partitions import day_range, id_range
+from cartload.sinks.partitions import day_range, delivered_id_range, id_range
 from cartload.sinks.table import Table
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, parse_texts
 from cartload.sources.runs import read_runs
 from cartload.streaming.holding import of_recorded_runs
-from cartload.streaming.jobs import StreamJob, append_once, first_seen, is_applied
+from cartload.streaming.jobs import StreamJob, is_applied, unseen
 from cartload.streaming.rollups import Totals, replacing_facts, signed
 from cartload.tables.bulk_orders import IS_DISCOUNT, IS_LINE_ITEM, IS_ORDER
 from cartload.tables.current import RECORD_VERSION, is_sale, record_versions
@@ -88,8 +88,14 @@ def rows_per_order(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def new_refund_lines(records: DataFrame, output_dir: str) -> StreamJob:
-    """Append each refund line once, although every later delivery of its order repeats it."""
+def new_refund_lines(
+    records: DataFrame, output_dir: str, settings: Settings = Settings()
+) -> StreamJob:
+    """Append each refund line once, although every later delivery of its order repeats it.
+
+    The table is its own record of what has passed, so the stream keeps no state. An increment
+    opens only the ranges of orders that it names, and adds nothing when it is repeated.
+    """
     lines = (
         records.select("id", F.explode("refunds").alias("refund"))
         .withColumn("line", F.explode("refund.refund_line_items"))
@@ -102,15 +108,17 @@ def new_refund_lines(records: DataFrame, output_dir: str) -> StreamJob:
             cents("line.subtotal").alias("subtotal"),
         )
     )
-    table = Table(records.sparkSession, f"{output_dir}/refund_lines", lines.schema)
+    spark, path = records.sparkSession, f"{output_dir}/refund_lines"
+    table = KeyedTable(spark, path, lines.schema, lines.columns, id_range("order_id", settings))
 
-    def apply(increment: DataFrame, epoch: int) -> None:
-        append_once(table, increment, epoch)
+    def apply(increment: DataFrame, _epoch: int) -> None:
+        with materialized(spark, increment.distinct()) as arrived:
+            table.put(unseen(arrived, table.matching(arrived)))
 
-    return StreamJob(first_seen(lines), apply, table.read, f"{table.path}_checkpoint")
+    return StreamJob(lines, apply, table.read, f"{path}_checkpoint")
 
 
-def hourly_sales(records: DataFrame, output_dir: str) -> StreamJob:
+def hourly_sales(records: DataFrame, output_dir: str, settings: Settings = Settings()) -> StreamJob:
     """Live orders and revenue per hour and sales channel, corrected for edits and cancellations."""
     versions = record_versions(
         records,
@@ -121,8 +129,9 @@ def hourly_sales(records: DataFrame, output_dir: str) -> StreamJob:
         amount=cents("current_total_price"),
     )
     spark, path = records.sparkSession, f"{output_dir}/hourly_sales"
-    facts = KeyedTable(spark, f"{path}_facts", versions.schema, ["order_id"], id_range("order_id"))
-    by_day = day_range(f"unix_seconds(hour_start) DIV {DAY_SECONDS}")
+    by_order = id_range("order_id", settings)
+    facts = KeyedTable(spark, f"{path}_facts", versions.schema, ["order_id"], by_order)
+    by_day = day_range(f"unix_seconds(hour_start) DIV {DAY_SECONDS}", settings)
     totals = Totals(spark, path, struct_of(_HOURLY_SALES), ["hour_start", "source_name"], by_day)
 
     def apply(increment: DataFrame, epoch: int) -> None:
@@ -137,7 +146,9 @@ def hourly_sales(records: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(versions, apply, totals.read, f"{path}_checkpoint")
 
 
-def order_status_changes(records: DataFrame, output_dir: str) -> StreamJob:
+def order_status_changes(
+    records: DataFrame, output_dir: str, settings: Settings = Settings()
+) -> StreamJob:
     """A log of each order's payment and fulfilment status changes, and how long each status held.
 
     A late version takes its place in time and corrects the entries after it.
@@ -155,7 +166,7 @@ def order_status_changes(records: DataFrame, output_dir: str) -> StreamJob:
         )
 
     spark, path = records.sparkSession, f"{output_dir}/order_status_changes"
-    key, by_order = ["order_id", "updated_at"], id_range("order_id")
+    key, by_order = ["order_id", "updated_at"], id_range("order_id", settings)
     facts = KeyedTable(spark, f"{path}_facts", versions.schema, key, by_order)
     table = KeyedTable(spark, path, log(facts.read()).schema, ["order_id"], by_order)
 
@@ -167,7 +178,9 @@ def order_status_changes(records: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(versions.dropna(subset="updated_at"), apply, table.read, f"{path}_checkpoint")
 
 
-def reassemble_bulk_orders(export: DataFrame, output_dir: str) -> StreamJob:
+def reassemble_bulk_orders(
+    export: DataFrame, output_dir: str, settings: Settings = Settings()
+) -> StreamJob:
     """Each exported order's name and child counts, while the export is still arriving.
 
     Children count towards their parent's id at once, and show when the order itself has come.
@@ -189,7 +202,7 @@ def reassemble_bulk_orders(export: DataFrame, output_dir: str) -> StreamJob:
         .dropna(subset="order_gid")
     )
     spark, path = export.sparkSession, f"{output_dir}/reassembled_orders"
-    by_order = f"31 * batch_id + nvl({id_range(id_tail('order_gid'))}, 0)"
+    by_order = delivered_id_range(id_tail("order_gid"), settings)
     table = KeyedTable(spark, path, lines.drop("seq").schema, key, by_order)
     line_key = [*key, "seq"]
     seen = KeyedTable(spark, f"{path}_lines", lines.select(*line_key).schema, line_key, by_order)

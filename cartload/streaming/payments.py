@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.text import filled
+from cartload.functions.times import DAY_SECONDS
 from cartload.functions.values import cents, instant
 from cartload.operators.joins import lookup, tiled_join
 from cartload.operators.versions import latest
 from cartload.schemas import struct_of
 from cartload.session import materialized
+from cartload.settings import Settings
 from cartload.sinks.keyed import KeyedTable
-from cartload.sinks.partitions import id_range
+from cartload.sinks.partitions import MAX_PARTITIONS, delivered_id_range, id_range
 from cartload.sinks.table import Table
-from cartload.sources.feeds import batch_ids_of, in_batches
-from cartload.streaming.jobs import StreamJob, append_once, first_seen
+from cartload.streaming.jobs import StreamJob, append_once, unseen
 from cartload.tables.current import RECORD_VERSION, record_versions
 from cartload.tables.transactions import IS_FAILURE, transaction_records
 
@@ -24,12 +25,13 @@ _LOCATED_FAILURE = "order_id BIGINT, transaction_id BIGINT, failed_at TIMESTAMP,
 
 
 def pair_orders_with_payments(
-    records: DataFrame, responses: DataFrame, output_dir: str
+    records: DataFrame, responses: DataFrame, output_dir: str, settings: Settings = Settings()
 ) -> StreamJob:
     """Append each distinct pair of an order record and a transaction fetched for it in its run.
 
     Either side may come first, by any amount of time. Both wait in a table rather than in a
-    streaming join's state, where all rows of a busy order would meet in one task.
+    streaming join's state, which could never be freed and where all rows of a busy order would
+    meet in one task. An increment opens only the part of it that holds its own runs and orders.
     """
     key = ["batch_id", "order_id"]
     orders = records.selectExpr(
@@ -47,24 +49,31 @@ def pair_orders_with_payments(
         return tiled_join(listed, paid, key).select(*key, "listed.*", "paid.*")
 
     spark, path = records.sparkSession, f"{output_dir}/order_payments"
-    waiting = Table(spark, f"{path}_sides", sides.schema)
+    by_order = delivered_id_range("order_id", settings)
+    waiting = KeyedTable(spark, f"{path}_sides", sides.schema, sides.columns, by_order)
     pairs = Table(spark, path, paired(waiting.read(), waiting.read()).schema)
 
     def apply(increment: DataFrame, epoch: int) -> None:
-        with materialized(spark, increment) as new:
-            earlier = waiting.read().where(in_batches(batch_ids_of(new)))
+        with (
+            materialized(spark, increment.distinct()) as arrived,
+            materialized(spark, waiting.matching(arrived, key)) as earlier,
+            materialized(spark, unseen(arrived, earlier)) as new,
+        ):
             append_once(pairs, paired(new, earlier.union(new)).union(paired(earlier, new)), epoch)
-            append_once(waiting, new, epoch)
+            waiting.put(new)
 
-    return StreamJob(first_seen(sides), apply, pairs.read, f"{path}_checkpoint")
+    return StreamJob(sides, apply, pairs.read, f"{path}_checkpoint")
 
 
-def failed_payment_bursts(responses: DataFrame, records: DataFrame, output_dir: str) -> StreamJob:
+def failed_payment_bursts(
+    responses: DataFrame, records: DataFrame, output_dir: str, settings: Settings = Settings()
+) -> StreamJob:
     """Bursts of failed payments from one network address, the sign of card testing.
 
     A failure's address is that of its order's latest record, so the job follows both feeds. A late
     failure can join two bursts, and a new version of an order takes its failures to another
-    address. Only the addresses and the time that an increment touches are worked out anew.
+    address. Only the addresses and the time that an increment touches are worked out anew, and
+    bursts are stored by ranges of days, of which it opens none before its earliest failure.
     """
     failures = (
         transaction_records(responses, "status", "created_at")
@@ -78,11 +87,13 @@ def failed_payment_bursts(responses: DataFrame, records: DataFrame, output_dir:
     )
     versions = record_versions(records, "order_id", client_ip=filled("browser_ip"))
     spark, path = responses.sparkSession, f"{output_dir}/failed_payment_bursts"
-    order, by_order = ["order_id"], id_range("order_id")
+    order, by_order = ["order_id"], id_range("order_id", settings)
     addresses = KeyedTable(spark, f"{path}_addresses", versions.schema, order, by_order)
     located = struct_of(_LOCATED_FAILURE)
     log = KeyedTable(spark, f"{path}_failures", located, failures.columns, by_order)
-    table = KeyedTable(spark, path, bursts(log.read()).schema, ["client_ip", "ended_at"])
+    period = settings.days_per_partition * DAY_SECONDS
+    by_day = f"floor(unix_seconds(ended_at) / {period})"
+    table = KeyedTable(spark, path, bursts(log.read()).schema, ["client_ip", "ended_at"], by_day)
 
     def misplaced(arrived: DataFrame, current: DataFrame) -> DataFrame:
         """The failures that are not logged yet, or under a `former_ip` that no longer holds."""
@@ -102,7 +113,7 @@ def failed_payment_bursts(responses: DataFrame, records: DataFrame, output_dir:
             current = latest(addresses.matching(arrived).union(delivered), order, RECORD_VERSION)
             # The log goes after the bursts, so a repeated increment mends them in the same way.
             with materialized(spark, misplaced(arrived, current)) as moved:
-                _mend_bursts(table, log, moved)
+                _mend_bursts(table, log, moved, period)
                 log.put(moved)
             addresses.put(current)
 
@@ -110,24 +121,30 @@ def failed_payment_bursts(responses: DataFrame, records: DataFrame, output_dir:
     return StreamJob(changes, apply, table.read, f"{path}_checkpoint")
 
 
-def _mend_bursts(table: KeyedTable, log: KeyedTable, moved: DataFrame) -> None:
+def _mend_bursts(table: KeyedTable, log: KeyedTable, moved: DataFrame, period: int) -> None:
     """Work out the bursts anew that the `moved` failures leave or join.
 
     Those end at most one gap before the first such failure. They begin where a stored burst does,
-    or else with too few failures to have been stored, which cannot reach far back.
+    or else with too few failures to have been stored, which cannot reach far back. No burst ends
+    after the last failure ever seen, so only the partitions of `period` seconds up to it are read.
     """
-    (first,) = moved.agg(F.min(F.unix_seconds("failed_at"))).first()
+    second = F.unix_seconds("failed_at")
+    first, last = moved.agg(F.min(second), F.max(second)).first()
     if first is None:
         return
+    noted = table.last_commit().progress.get("last_failure")
+    last = max(last, noted or log.read().agg(F.coalesce(F.max(second), F.lit(last))).first()[0])
+    periods = range((first - BURST_GAP_SECONDS) // period, last // period + 1)[:MAX_PARTITIONS]
     touched = moved.selectExpr("stack(2, client_ip, former_ip) AS client_ip").dropna().distinct()
     is_open = F.col("ended_at") >= F.timestamp_seconds(F.lit(first - BURST_GAP_SECONDS))
-    outdated = lookup(table.read(is_open), touched, ["client_ip"])
+    outdated = lookup(table.within(periods).where(is_open), touched, ["client_ip"])
     unstored_reach = F.lit(first - MIN_BURST_FAILURES * BURST_GAP_SECONDS)
     (since,) = outdated.agg(F.least(F.min(F.unix_seconds("started_at")), unstored_reach)).first()
 
     recent = log.read(F.col("failed_at") >= F.timestamp_seconds(F.lit(since)))
     placed = lookup(recent, moved, log.keys, "left_anti").unionByName(moved.drop("former_ip"))
-    table.put(bursts(lookup(placed, touched, ["client_ip"])).where(is_open), cleared=outdated)
+    mended = bursts(lookup(placed, touched, ["client_ip"])).where(is_open)
+    table.put(mended, cleared=outdated, progress={"last_failure": last})
 
 
 def bursts(failures: DataFrame) -> DataFrame:

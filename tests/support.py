@@ -3,6 +3,8 @@
 import gzip
 import json
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -54,6 +56,18 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt some files on purpose for the length of a block, so that opening one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"corrupted")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def feed_table(feed: str, rows: list[dict], first_seq: int = 1) -> pa.Table:
     """The rows in the feed's schema; they are numbered in order and belong to run 1 unless told."""
     complete = [{"seq": seq, "batch_id": 1, **row} for seq, row in enumerate(rows, first_seq)]

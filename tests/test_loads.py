@@ -10,8 +10,7 @@ import pytest
 from cartload.plans import loads, merges, upkeep
 from cartload.plans.store import ALL_MODES, run_store, warehouse_summary
 from cartload.schemas import TABLES, table_schema
-from cartload.settings import Settings
-from cartload.sinks.partitions import IDS_PER_PARTITION
+from cartload.settings import IDS_PER_PARTITION, Settings
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources import feeds as feeds_module
 from cartload.sources.feeds import Feeds
@@ -269,6 +268,24 @@ def test_a_small_merge_opens_only_the_partition_it_touches(spark, make_store, tm
     assert rows_of(table.read().groupBy("batch_id").count()) == [(1, 1_999), (2, 1)]
 
 
+@pytest.mark.parametrize("merge", [merges.merge_orders, merges.merge_line_items])
+def test_no_old_version_wins_after_the_partitions_got_narrower(spark, make_store, tmp_path, merge):
+    def order(batch_id: int, order_id: int, hour: int) -> dict:
+        version = {"updated_at": f"2024-03-01T0{hour}:00:00Z", "line_items": [{"id": 1}]}
+        return {"batch_id": batch_id, "id": order_id, **version}
+
+    folder = make_store(
+        load_runs=[run(n, "incremental", f"2024-03-0{n}T06:00") for n in (1, 2)],
+        paged_orders=[*(order(1, n, 3) for n in (5, 15, 25)), order(2, 15, 2), order(2, 25, 4)],
+    )
+    path = str(tmp_path / "merged")
+    merge(Feeds(spark, folder, (1,)), path)
+    merged = merge(Feeds(spark, folder, (2,), Settings(ids_per_partition=10)), path).read()
+    assert rows_of(merged, "order_id", "batch_id") == [("15", 1), ("25", 2), ("5", 1)]
+    folders = {Path(file).parent.name for file in merged.inputFiles()}
+    assert folders == {"_part=0", "_part=1", "_part=2"}
+
+
 def test_a_store_run_reads_each_export_once_or_twice(spark, stores, monkeypatch):
     scans, parse = Counter(), feeds_module.with_object
 

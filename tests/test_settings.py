@@ -39,6 +39,9 @@ def test_a_file_changes_only_what_it_names():
         "lookback_days = 2",
         "lookback_hours = 0",
         "lookback_hours = '48'",
+        "ids_per_partition = 0",
+        "ids_per_partition = true",
+        "days_per_partition = 1.5",
         "replaced_tables.weekly = []",
         "replaced_tables.backfill = ['order']",
         "attribute_layout.visitor = { key = 'v' }",

@@ -89,6 +89,25 @@ def test_many_small_changes_are_folded_without_rewriting_the_table(spark, tmp_pa
     assert table.read().count() == 19_998
 
 
+@pytest.mark.parametrize("first_use", ["matching", "put", "record"])
+def test_a_keyed_table_is_rearranged_once_even_across_a_crash(
+    spark, tmp_path, crash_once, first_use
+):
+    rows, path = spark.range(30), str(tmp_path / "keyed")
+    KeyedTable(spark, path, rows.schema, ["id"], "id DIV 100").put(rows, progress={"epoch": 4})
+    table = KeyedTable(spark, path, rows.schema, ["id"], "id DIV 10")
+    use, argument = getattr(table, first_use), {} if first_use == "record" else spark.range(1)
+    crash_once("keyed")
+    with pytest.raises(ConnectionError):
+        use(argument)
+    assert rows_of(read_table(spark, path)) == rows_of(table.read()) == rows_of(rows)
+
+    use(argument)
+    arranged = table.last_commit()
+    assert rows_of(table.matching(spark.range(19, 21))) == [(19,), (20,)]
+    assert table.last_commit() == arranged and arranged.progress == {"epoch": 4}
+
+
 def test_two_hundred_increments_leave_few_live_folders(spark, table):
     for number in range(200):
         table.append(spark.range(number, number + number % 2, 1, 1), {"epoch": number})

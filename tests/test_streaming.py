@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartload.jobs import STREAM_FEEDS, STREAM_JOBS, stream_job
+from cartload.settings import Settings
 from cartload.sources.feeds import Feeds
 from cartload.sources.schemas import FEED_SCHEMAS
-from tests.support import at, feed_table, rows_of, run, texts
+from tests.support import at, feed_table, rows_of, run, texts, unreadable
 
 ORDER = "gid://shop/Order/1"
 
@@ -19,22 +20,25 @@ ORDER = "gid://shop/Order/1"
 class Inbox:
     """Feed folders that a job follows."""
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark, folder, **settings):
         self._folder, self._files = folder, count(1)
-        self._feeds = Feeds(spark, str(folder))
+        self._feeds = Feeds(spark, str(folder), settings=Settings(**settings))
         for feed in FEED_SCHEMAS:
             (folder / f"{feed}.parquet").mkdir(parents=True)
 
     def add(self, feed: str, table) -> None:
         pq.write_table(table, self._folder / f"{feed}.parquet" / f"{next(self._files)}.parquet")
 
-    def result(self, name: str, *columns: str, **arrivals: list[dict]) -> list[tuple]:
-        """Let rows arrive, start the job anew, and return its table once it has caught up."""
+    def caught_up(self, name: str, **arrivals: list[dict]):
+        """Let rows arrive, start the job anew, and return it once it has caught up."""
         for feed, rows in arrivals.items():
             self.add(feed, feed_table(feed, rows, first_seq=100 * next(self._files)))
         job = stream_job(name, self._feeds, str(self._folder / "output"))
         job.catch_up()
-        return rows_of(job.read(), *columns)
+        return job
+
+    def result(self, name: str, *columns: str, **arrivals: list[dict]) -> list[tuple]:
+        return rows_of(self.caught_up(name, **arrivals).read(), *columns)
 
 
 @pytest.fixture
@@ -103,6 +107,18 @@ def test_refund_lines_pass_once(inbox):
     assert deliver({}, {"subtotal": "2.50"}, {"subtotal": "3"}) == [*first, (3,)]
 
 
+def test_refund_lines_are_recognised_from_their_own_range_of_orders_alone(spark, tmp_path):
+    def refunded(*order_ids: int) -> list[dict]:
+        return [{"id": n, "refunds": [{"refund_line_items": [{"id": 1}]}]} for n in order_ids]
+
+    inbox, name = Inbox(spark, tmp_path, ids_per_partition=10), "new_refund_lines"
+    inbox.caught_up(name, paged_orders=refunded(1, 11, 21))
+    with unreadable(tmp_path.rglob("_part=[02]/*.parquet")):
+        job = inbox.caught_up(name, paged_orders=refunded(11, 12, 12))
+    assert rows_of(job.read(), "order_id") == [(1,), (11,), (12,), (21,)]
+    assert not list(tmp_path.rglob("state"))
+
+
 def test_hourly_sales_follow_edits_and_cancellations(inbox):
     def deliver(updated: str, created: str, **fields) -> list[tuple]:
         record = {"id": 1, "updated_at": time(updated), "created_at": time(created), **fields}
@@ -167,6 +183,37 @@ def test_orders_and_payments_pair_whichever_comes_first(inbox):
     assert deliver(3, 1, 3) == [(1, 7), (2, 7), (3, 7)]
 
 
+def test_payments_are_paired_from_the_waiting_rows_of_their_own_run_alone(inbox, tmp_path):
+    name, listed = "pair_orders_with_payments", [{"batch_id": n, "id": 1} for n in (1, 2)]
+    inbox.caught_up(name, paged_orders=listed)
+    paid = texts(2, {"transactions": [{"id": 7}, {}, {}]}, request_order_id=1)
+    with unreadable(tmp_path.rglob("_part=31/*.parquet")):
+        for _ in range(2):
+            job = inbox.caught_up(name, paged_orders=listed[1:], order_transactions=paid)
+    assert rows_of(job.read(), "batch_id", "transaction_id") == [(2, None), (2, 7)]
+    assert not list(tmp_path.rglob("state"))
+
+
+def test_bursts_of_earlier_days_stay_closed_and_those_of_later_days_are_found(spark, tmp_path):
+    def deliver(*moments: str):
+        listed = [{"status": "error", "created_at": f"2024-03-{when}:00Z"} for when in moments]
+        return inbox.caught_up(
+            "failed_payment_bursts",
+            paged_orders=[{"id": 1, "browser_ip": "192.0.2.1"}],
+            order_transactions=texts(1, {"transactions": listed}, request_order_id=1),
+        )
+
+    inbox = Inbox(spark, tmp_path, days_per_partition=1)
+    deliver("01T10:00", "01T10:01", "01T10:02")
+    with unreadable((tmp_path / "output" / "failed_payment_bursts").rglob("*.parquet")):
+        deliver("03T00:01", "03T00:02", "03T00:03")
+        job = deliver("02T23:55")
+    assert rows_of(job.read(), "started_at", "ended_at", "failures") == [
+        (at("2024-03-01T10:00"), at("2024-03-01T10:02"), 3),
+        (at("2024-03-02T23:55"), at("2024-03-03T00:03"), 4),
+    ]
+
+
 def test_failures_wait_for_their_order_and_a_late_one_joins_two_bursts(inbox):
     def deliver(*clocks: str, **arrivals) -> list[tuple]:
         failures = [{"id": 1, "status": "failure", "created_at": time(clock)} for clock in clocks]
@@ -209,6 +256,8 @@ def test_an_order_takes_its_failures_to_its_new_address(inbox):
         ("upsert_customers", "current_customers"),
         ("campaign_orders", "campaign_orders"),
         ("pair_orders_with_payments", "order_payments"),
+        ("pair_orders_with_payments", "order_payments_sides"),
+        ("failed_payment_bursts", "failed_payment_bursts"),
         ("failed_payment_bursts", "failed_payment_bursts_failures"),
     ],
 )
