@@ -17,15 +17,17 @@ No task gets a whole conversation's turns. They are cut into segments, and each
 for every state in which it could begin. The same search then runs over the segments' outcomes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import product
+from hashlib import sha256
+from itertools import chain, groupby, islice, product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from cartload.llm.documents import SPACES, whole_text
 from cartload.llm.edit_paths import Move, cheapest_paths
@@ -74,6 +76,15 @@ class Repair:
             "conv_id", "new_turn AS turn", "new_role AS role", "coalesce(text, '') AS text"
         )
 
+    def digests(self) -> DataFrame:
+        """The SHA-256 `digest` of each repaired conversation's `role:text` lines, in hex.
+
+        It tells which repairs have ended alike. A conversation that has no turns left has no row.
+        """
+        in_order = self.turns().repartition("conv_id").sortWithinPartitions("conv_id", "turn")
+        lines = in_order.selectExpr("conv_id", "binary(concat(role, ':', text)) AS line")
+        return lines.mapInArrow(_digests, StructType([lines.schema[0]]).add("digest", "string"))
+
 
 def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> Repair:
     """Audit and repair rows of `conv_id`, `turn`, `role` and `text`.
@@ -211,6 +222,25 @@ def _letters_of_choice(choice: Column, row: Column) -> Column:
     return F.transform(F.regexp_extract_all(choice, F.lit("."), 0), letter)
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 is sequential, so each conversation's lines stream by in order and none is held."""
+    if (first := next(batches, None)) is None:
+        return
+    schema = pa.schema([first.schema[0], pa.field("digest", pa.string())])
+    rows = (row for batch in chain([first], batches) for row in zip(*batch.to_pydict().values()))
+
+    def per_conversation() -> Iterator[dict]:
+        for conv_id, own in groupby(rows, key=lambda row: row[0]):
+            digest = sha256()
+            for number, (_, line) in enumerate(own):
+                digest.update(b"\n" + line if number else line)
+            yield {"conv_id": conv_id, "digest": digest.hexdigest()}
+
+    results = per_conversation()
+    while batch := list(islice(results, 10_000)):
+        yield pa.RecordBatch.from_pylist(batch, schema)
+
+
 def _mapped(function: Callable[[list], list], result: pa.DataType, values: Column) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def per_batch(batch: pa.Array) -> pa.Array:

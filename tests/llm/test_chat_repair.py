@@ -4,6 +4,7 @@ import heapq
 import random
 import re
 from collections import defaultdict
+from hashlib import sha256
 from itertools import pairwise, product
 
 import pyarrow as pa
@@ -111,6 +112,18 @@ def test_the_edits_tell_what_became_of_each_turn(spark):
     ]
 
 
+@pytest.mark.parametrize("id_type, read", [("int", int), ("string", str)])
+def test_digests_run_across_batches_for_any_type_of_id(scattered, id_type, read):
+    scattered.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [*random_rows(3, {None: 9, 1: 60, 2: 4}), (3, 0, "user", " "), (4, 0, "user", "Été?")]
+    turns = turns_of(scattered, rows).withColumn("conv_id", F.col("conv_id").cast(id_type))
+    assert dict(rows_of(repair_conversations(turns).digests())) == {
+        conv_id and read(conv_id): sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
+        for conv_id, (_, repaired) in expected_repairs(rows).items()
+        if repaired
+    }
+
+
 def test_one_long_conversation_is_spread_over_the_tasks(scattered):
     turns = scattered.range(40_001).selectExpr(
         "1 AS conv_id", "id AS turn", "'user' AS role", "concat(id, '.') AS text"
@@ -124,6 +137,7 @@ def test_one_long_conversation_is_spread_over_the_tasks(scattered):
 def test_no_rows_give_no_rows(spark):
     repair = repair_conversations(turns_of(spark, []))
     assert rows_of(repair.conversations) == rows_of(repair.turns()) == []
+    assert rows_of(repair.digests()) == []
 
 
 @pytest.mark.parametrize("modulus", [1, 3, edit_paths.MODULUS])
