@@ -53,6 +53,8 @@ _CLOSINGS = {_NOTHING: "", _SYSTEM: "II", _USER: "I", _ASSISTANT: ""}
 
 _OUTCOMES = pa.list_(pa.struct({**dict.fromkeys(Move._fields, pa.int64()), "audit": pa.string()}))
 _SEGMENT = ["conv_id", "segment"]
+# Each task's values of `monotonically_increasing_id` start at a multiple of this.
+_PLACES_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -108,12 +110,15 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     rows = F.sort_array(F.collect_list(F.struct("place", initial, fault.alias("fault"))))
     # A shape has two characters per turn: the initials of its role and of its fault.
     shape = "array_join(transform(rows, row -> row.initial || left(nvl(row.fault, '-'), 1)), '')"
+    # A conversation is cut only where a task begins and at multiples of `segment_turns`, so a
+    # segment that starts at any other place is its first.
+    opens = f"segment % {segment_turns} > 0 AND segment % {_PLACES_PER_TASK} > 0 AS opens"
     segments = materialize(
         marked.groupBy(*_SEGMENT)
         .agg(rows.alias("rows"))
         .withColumn("shape", F.expr(shape))
-        .withColumn("outcomes", _mapped(_outcomes, _OUTCOMES, F.col("shape")))
         .withColumn("segment", F.col("rows")[0]["place"])
+        .withColumn("outcomes", _mapped(_outcomes, _OUTCOMES, F.struct("shape", F.expr(opens))))
     )
     solved = materialize(_with_best_outcome(segments))
     return Repair(_summaries(solved, ordered), _edits(solved, ordered))
@@ -249,21 +254,24 @@ def _mapped(function: Callable[[list], list], result: pa.DataType, values: Colum
     return per_batch(values)
 
 
-def _outcomes(shapes: list[str]) -> list[list[tuple]]:
-    """For each segment, its best audit between any two states, labelled by its rank among them."""
+def _outcomes(segments: list[dict]) -> list[list[tuple]]:
+    """For each segment, its best audit between any two states, labelled by its rank among them.
+
+    One that `opens` its conversation, as nearly all do, can only begin in the first state.
+    """
     moves_of = cache(_moves)
 
     @cache
-    def solve(shape: str) -> list[tuple]:
+    def solve(shape: str, opens: bool) -> list[tuple]:
         steps = list(map(moves_of, shape[::2], shape[1::2]))
         ways = sorted(
             ("".join(_CHOICES[move.label] for move in path.moves()), origin, target, path.cost)
-            for origin in _GRAMMAR
+            for origin in ([_NOTHING] if opens else _GRAMMAR)
             for target, path in cheapest_paths(steps, origin).items()
         )
         return [(*move, rank, audit) for rank, (audit, *move) in enumerate(ways)]
 
-    return list(map(solve, shapes))
+    return [solve(**segment) for segment in segments]
 
 
 def _picks(conversations: list[list[list[list[int]]]]) -> list[list[int]]:
