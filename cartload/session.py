@@ -16,10 +16,7 @@ from cartload.files import Files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# No result depends on these settings. They make the jobs faster, and keep the state of streams,
-# which grows with the store, out of the executors' memory.
+# No result depends on these settings. They only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -29,8 +26,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.maxConcurrentOutputFileWriters": "5",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cartload.functions.text import filled, label
 from cartload.functions.times import utc_day
 from cartload.functions.values import instant
-from cartload.operators.versions import latest
+from cartload.operators.versions import latest, newer_than
 from cartload.schemas import struct_of
 from cartload.session import materialized
+from cartload.settings import Settings
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.partitions import day_range, id_range
 from cartload.sources.feeds import Feeds, parse_texts
@@ -21,16 +22,23 @@ from cartload.tables.customers import customers
 _CAMPAIGN_DAY = "day DATE, source STRING, campaign STRING, orders BIGINT"
 
 
-def upsert_customers(records: DataFrame, output_dir: str) -> StreamJob:
-    """One current row per customer. A late, older version never replaces a newer one."""
-    current = latest(customers(records), ["customer_id"], RECORD_VERSION).drop("seq")
-    path = f"{output_dir}/current_customers"
-    table = KeyedTable(records.sparkSession, path, current.schema, ["customer_id"])
+def upsert_customers(
+    records: DataFrame, output_dir: str, settings: Settings = Settings()
+) -> StreamJob:
+    """One current row per customer. A late, older version never replaces a newer one.
+
+    Versions are compared with the table itself, so no personal data lies in the checkpoint, where
+    an erasure would not find it.
+    """
+    spark, path = records.sparkSession, f"{output_dir}/current_customers"
+    versions, key = customers(records), ["customer_id"]
+    table = KeyedTable(spark, path, versions.schema, key, id_range("customer_id", settings))
 
     def apply(increment: DataFrame, _epoch: int) -> None:
-        table.put(increment)
+        with materialized(spark, latest(increment, key, RECORD_VERSION)) as arrived:
+            table.put(newer_than(arrived, table.matching(arrived), key, RECORD_VERSION))
 
-    return StreamJob(current, apply, table.read, f"{path}_checkpoint")
+    return StreamJob(versions, apply, lambda: table.read().drop("seq"), f"{path}_checkpoint")
 
 
 def campaign_orders(export: DataFrame, output_dir: str, feeds: Feeds) -> StreamJob:

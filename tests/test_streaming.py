@@ -116,7 +116,6 @@ def test_refund_lines_are_recognised_from_their_own_range_of_orders_alone(spark,
     with unreadable(tmp_path.rglob("_part=[02]/*.parquet")):
         job = inbox.caught_up(name, paged_orders=refunded(11, 12, 12))
     assert rows_of(job.read(), "order_id") == [(1,), (11,), (12,), (21,)]
-    assert not list(tmp_path.rglob("state"))
 
 
 def test_hourly_sales_follow_edits_and_cancellations(inbox):
@@ -191,7 +190,6 @@ def test_payments_are_paired_from_the_waiting_rows_of_their_own_run_alone(inbox,
         for _ in range(2):
             job = inbox.caught_up(name, paged_orders=listed[1:], order_transactions=paid)
     assert rows_of(job.read(), "batch_id", "transaction_id") == [(2, None), (2, 7)]
-    assert not list(tmp_path.rglob("state"))
 
 
 def test_bursts_of_earlier_days_stay_closed_and_those_of_later_days_are_found(spark, tmp_path):
@@ -278,3 +276,5 @@ def test_an_increment_that_is_repeated_after_a_crash_counts_once(
     with pytest.raises(StreamingQueryException):
         broken.result(name)
     assert broken.result(name) == unbroken.result(name) != []
+    saved = {folder.name for folder in tmp_path.glob("*/output/*_checkpoint/*")}
+    assert "offsets" in saved and "state" not in saved
