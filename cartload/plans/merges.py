@@ -3,12 +3,16 @@
 Tables are partitioned by ranges of ids. A merge reads only the ranges that its deliveries touch,
 and writes only what changed. Deliveries may be merged in any order and any number of times; the
 `*_current_merge` jobs merge those that their table has not had yet, and return the table.
+
+A delivery that is fetched again, because it was cut off, is merged again. Its records then replace
+their equally new versions from the first fetch, whose children may have been lost, but none from a
+later run.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -114,7 +118,7 @@ def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
         return merged.select(key, "last_copy.*", "first_batch_id", "last_batch_id")
 
     with materialized(feeds.spark, combined(copies)) as changes:
-        table.put(combined(changes.unionByName(table.matching(changes))))
+        table.put(combined(changes.unionByName(_rivals(table, changes, feeds))))
     return table
 
 
@@ -123,7 +127,7 @@ CURRENT_TABLES = {
     "current_orders": (merge_orders, _ORDER_FEEDS),
     "current_line_items": (merge_line_items, _ORDER_FEEDS),
     "current_discounts": (merge_discounts, _ORDER_FEEDS),
-    "current_refunds": (merge_refunds, _ORDER_FEEDS),
+    "current_refunds": (merge_refunds, [*_ORDER_FEEDS, "bulk_refunds"]),
     "current_products": (merge_products, ["product_pages"]),
     "current_variants": (merge_variants, ["product_pages"]),
     "current_transactions": (merge_transactions, ["order_transactions"]),
@@ -134,7 +138,10 @@ def catch_up(feeds: Feeds, table: str, output_dir: str | None = None) -> DataFra
     """Merge the deliveries that one of the `CURRENT_TABLES` has not had yet, and return it."""
     (merge, sources), path = CURRENT_TABLES[table], table_path(feeds.spark, output_dir, table)
     before = last_commit(feeds.spark, path)
-    merged = before.progress.get("merged", [])
+    known = set(before.progress.get("late", ()))
+    marks = feeds.late_deliveries().items()
+    late = {mark: run for mark, (run, feed) in marks if feed in sources and mark not in known}
+    merged = sorted(set(before.progress.get("merged", ())) - set(late.values()))
     delivered = reduce(DataFrame.union, (feeds.read(feed).select("batch_id") for feed in sources))
     due = batch_ids_of(delivered.where(~in_batches(merged)))
     if not before.version and not due:
@@ -145,7 +152,7 @@ def catch_up(feeds: Feeds, table: str, output_dir: str | None = None) -> DataFra
     for first in range(0, len(due), DELIVERIES_PER_MERGE):
         step = due[first : first + DELIVERIES_PER_MERGE]
         merged = merged + [run for run in step if run in final]
-        merge(feeds.only(step), path).record({"merged": merged})
+        merge(feeds.only(step), path).record({"merged": merged, "late": sorted({*known, *late})})
     return read_table(feeds.spark, path).drop(*VERSION_COLUMNS)
 
 
@@ -202,12 +209,29 @@ def _table_by_id(feeds: Feeds, path: str, schema: StructType, key: str) -> Keyed
     return KeyedTable(feeds.spark, path, schema, [key], id_range(key, feeds.settings))
 
 
+def _rivals(table: KeyedTable, incoming: DataFrame, feeds: Feeds) -> DataFrame:
+    """The stored rows with the incoming keys.
+
+    Positions in two fetches of a delivery cannot be compared, so a row of a run that was fetched
+    again gets the `seq` before the run's first.
+    """
+    stored, room = table.matching(incoming), feeds.settings.max_delivery_rows
+    starts = {run * room for run, _ in feeds.late_deliveries().values()}
+
+    def lowered(seq: Column) -> Column:
+        start = seq - 1 - F.pmod(seq - 1, F.lit(room))
+        return F.when(start.isin(starts), start).otherwise(seq)
+
+    numbers = {"seq", "paged_seq"}.intersection(stored.columns if starts else ())
+    return stored.withColumns({name: lowered(F.col(name)) for name in numbers})
+
+
 def _merge_versions(
     versions: DataFrame, feeds: Feeds, path: str, key: str, order: Sequence[str]
 ) -> KeyedTable:
     table = _table_by_id(feeds, path, versions.schema, key)
     with cached(latest(versions, [key], order)) as incoming:
-        table.put(newer_than(incoming, table.matching(incoming), [key], order))
+        table.put(newer_than(incoming, _rivals(table, incoming, feeds), [key], order))
     return table
 
 
@@ -228,12 +252,11 @@ def _merge_children(
     spark = feeds.spark
     merged = _table_by_id(feeds, f"{path}_versions", versions.schema, key)
     table = _table_by_id(feeds, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), key)
-    with (
-        cached(latest(versions, [key], order)) as incoming,
-        materialized(spark, newer_than(incoming, merged.matching(incoming), [key], order)) as newer,
-    ):
-        table.put(children_of(newer), cleared=newer)
-        merged.put(newer)
+    with cached(latest(versions, [key], order)) as incoming:
+        winners = newer_than(incoming, _rivals(merged, incoming, feeds), [key], order)
+        with materialized(spark, winners) as newer:
+            table.put(children_of(newer), cleared=newer)
+            merged.put(newer)
     return table
 
 

@@ -1,5 +1,7 @@
 """The store's feeds: one Parquet table each, holding every delivery as it arrived."""
 
+import re
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
@@ -21,6 +23,7 @@ MAX_RUNS = 100_000
 Delivery = tuple[int, str]
 
 _KIND = "line_kind"
+_LATE_MARK = re.compile(r"(-?\d+)-(\w+)-\w+")
 _FIRST_LOOK_EXPORTS = 3
 _ROW_GROUP_BYTES = 128 * 2**20
 _TINY_BYTES = 200 * 2**10
@@ -59,6 +62,18 @@ class Feeds:
         names = Files(self.spark, self.folder).names(self.path(feed))
         return {int(name.partition("=")[2]) for name in names if name.startswith("batch_id=")}
 
+    def mark_late(self, run: int, feed: str) -> None:
+        """Tell jobs that have read the run already that it is about to get another delivery."""
+        mark = f"{self.folder}/_late/{run}-{feed}-{uuid.uuid4().hex}"
+        Files(self.spark, self.folder).publish_text(mark, "")
+
+    def late_deliveries(self) -> dict[str, Delivery]:
+        """The deliveries that came after their run was recorded, by a name for each such time."""
+        names = Files(self.spark, self.folder).names(f"{self.folder}/_late")
+        marks = filter(None, map(_LATE_MARK.fullmatch, names))
+        own = (mark for mark in marks if self.batch_ids is None or int(mark[1]) in self.batch_ids)
+        return {mark[0]: (int(mark[1]), mark[2]) for mark in own}
+
     def faulty_pages(self) -> DataFrame:
         """The pages that salvaged runs were ingested without."""
         found = [self.path("faulty_pages")] if self.ingested("faulty_pages") else []

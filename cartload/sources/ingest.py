@@ -1,7 +1,8 @@
 """Adding fetched runs to the feeds, each whole or not at all.
 
 All deliveries are written aside first and then moved into place, the records of the runs last, so
-no load sees a run before it is complete. Ingesting a run again only adds what is still missing.
+no load sees a run before it is complete. Ingesting a run again only adds what is still missing,
+and marks that as late beforehand, so that merges take the run up once more.
 
 A row's `seq` follows from its run and its position in the delivery, and from nothing that is stored
 already. So runs give the same feeds in any order, and one that comes late never beats a newer one.
@@ -61,22 +62,24 @@ def _seq(runs: Collection[int], room: int) -> Column:
 def _store(feeds: Feeds, parts: Iterable[tuple[str, DataFrame]]) -> None:
     """Write the parts of some feeds, then move the new deliveries into place in the same order."""
     files = Files(feeds.spark, feeds.folder)
-    drafts = new_folder(feeds.spark, "_drafts", feeds.folder)
+    aside = new_folder(feeds.spark, "_drafts", feeds.folder)
+    drafts = Feeds(feeds.spark, aside, settings=feeds.settings)
     by_feed: dict[str, list[DataFrame]] = {}
     for feed, rows in parts:
         by_feed.setdefault(feed, []).append(rows)
 
     def write_draft(feed: str) -> None:
         for rows in by_feed[feed]:
-            rows.write.mode("append").partitionBy("batch_id").parquet(f"{drafts}/{feed}")
+            rows.write.mode("append").partitionBy("batch_id").parquet(drafts.path(feed))
 
     try:
         in_parallel(feeds.spark, write_draft, by_feed)
+        recorded = feeds.ingested("load_runs")
         for feed in by_feed:
-            present = set(files.names(feeds.path(feed)))
-            for name in files.names(f"{drafts}/{feed}"):
-                if name.startswith("batch_id=") and name not in present:
-                    files.make_folder(feeds.path(feed))
-                    files.move(f"{drafts}/{feed}/{name}", f"{feeds.path(feed)}/{name}")
+            for run in sorted(drafts.ingested(feed) - feeds.ingested(feed)):
+                if run in recorded:
+                    feeds.mark_late(run, feed)
+                files.make_folder(feeds.path(feed))
+                files.move(*(f"{place.path(feed)}/batch_id={run}" for place in (drafts, feeds)))
     finally:
-        files.remove(drafts)
+        files.remove(aside)

@@ -10,6 +10,7 @@ from cartload.cli import main
 from cartload.plans.sync import store_end_to_end_run
 from cartload.schemas import TABLES, table_schema
 from cartload.sinks.publishing import PublishedFolder
+from tests.records import exported
 from tests.replay import Replay
 from tests.support import page, rows_of, write_files
 
@@ -126,3 +127,30 @@ def test_a_refused_run_is_salvaged_and_published_behind_a_newer_one(cartload, st
     finished = files_under(store)
     assert cartload("repair", 1, refused) == cartload("sync", 1, refused) == 0
     assert files_under(store) == finished
+
+
+def test_a_delivery_that_is_fetched_again_reaches_the_current_tables(cartload, store, crash_once):
+    def export(*lines: dict) -> str:
+        return "".join(json.dumps(line) + "\n" for line in lines)
+
+    def item(item_id: int, order_id: int) -> dict:
+        parent = exported(order_id)["id"]
+        return {"id": f"Item/{item_id}", "__parentId": parent, "title": "Cup", "quantity": 1}
+
+    options = ("--mode=backfill", "--current", "current_orders", "current_line_items")
+    start = export(exported(1, note="older"), item(11, 1), exported(5, note="five"), item(51, 5))
+    assert cartload("sync", 1, {"bulk_orders/1.jsonl": start + CUT_OFF}, *options) == 1
+    assert cartload("sync", 2, {"paged_orders/1.json": order_page("newer")}, *options[1:]) == 0
+
+    (store / "feeds/bulk_orders.parquet/batch_id=1").rename(store / "cut-off-export")
+    whole = {"bulk_orders/1.jsonl": start + export(item(52, 5), exported(6, note="six"))}
+    crash_once("current_line_items_versions", after_commit=True)
+    with pytest.raises(ConnectionError):
+        cartload("sync", 1, whole, *options)
+    assert cartload("sync", 1, whole, *options) == 0
+    assert published(store, "current_orders", "note") == ["five", "newer", "six"]
+    assert published(store, "current_line_items", "line_item_id") == ["2", "51", "52"]
+
+    finished = files_under(store)
+    assert cartload("sync", 1, whole, *options) == 0
+    assert files_under(store) == finished
