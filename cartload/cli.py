@@ -9,7 +9,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from cartload.jobs import STREAM_JOBS, batch_jobs, stream_job, takes
-from cartload.plans.erasure import PERSONAL_TABLES, IncompleteErasure, erase_customers
+from cartload.plans.erasure import IncompleteErasure, erase_from_warehouse
 from cartload.plans.merges import CURRENT_TABLES
 from cartload.plans.publication import table_status
 from cartload.plans.repair import repair_runs
@@ -55,12 +55,11 @@ def _repair(options: argparse.Namespace) -> int:
 
 
 def _erase(options: argparse.Namespace) -> int:
-    """Erase some customers' personal data, and list the folders that still hold any of it."""
+    """Erase some customers' personal data for good, and list the folders that still hold any."""
     warehouse = Warehouse(build_session(), options.warehouse.rstrip("/"))
-    tables = {name: warehouse.table(name) for name in PERSONAL_TABLES}
     customers = warehouse.spark.read.parquet(options.customers)
     try:
-        erase_customers(tables, customers, [warehouse.folder, *options.published])
+        erase_from_warehouse(warehouse, customers, options.published)
     except IncompleteErasure as incomplete:
         print(incomplete)
         return 1

@@ -1,7 +1,7 @@
 """Erasing customers' personal data from every stored version, without changing sales figures."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,25 +9,17 @@ from pyspark.sql import functions as F
 
 from cartload.audits.deletions import deleted_records
 from cartload.files import Files
-from cartload.operators.joins import lookup
 from cartload.plans import loads, merges
-from cartload.schemas import struct_of
+from cartload.plans.store import ALL_MODES, load_runs
+from cartload.plans.sync import publish_if_changed
 from cartload.session import in_parallel, materialize, scratch_folder, table_path
-from cartload.sinks.publishing import EDITION_FOLDERS
-from cartload.sinks.table import Table
+from cartload.sinks.keyed import KeyedTable, open_table
+from cartload.sinks.publishing import EDITION_FOLDERS, PublishedFolder
+from cartload.sinks.suppression import PERSONAL_TABLES, Suppression
+from cartload.sinks.table import Table, last_commit
+from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds
-
-# The columns of an order that tell who placed it, besides all of its addresses but the countries.
-PERSONAL_ORDER_COLUMNS = (
-    "customer_id",
-    "customer_email",
-    "contact_email",
-    "client_ip",
-    "note",
-    "cart_token",
-    "landing_site",
-    "referring_site",
-)
+from cartload.tables.order_versions import order_buyers
 
 _BUILDERS = {
     "customers": loads.customers_load,
@@ -35,7 +27,9 @@ _BUILDERS = {
     "order_attributes": loads.order_attributes_load,
     "transactions": merges.transactions_current_merge,
 }
-PERSONAL_TABLES = tuple(_BUILDERS)
+
+# A stored table, and which of the `PERSONAL_TABLES` its rows belong to.
+_Holder = tuple[str, Table | KeyedTable]
 
 
 class IncompleteErasure(RuntimeError):
@@ -51,40 +45,45 @@ def erase_customers(
 ) -> None:
     """Rewrite `customers`, `orders`, `order_attributes` and `transactions` without some people.
 
-    `customers` has their `customer_id`. Their orders are noted in `<orders>_erased` first, since
-    nothing links those to them afterwards, so a job that is stopped can simply be started again.
+    `customers` has their `customer_id`. They and their orders go on the `Suppression` list beside
+    the tables first, since nothing links the two afterwards. So a job that is stopped can simply be
+    started again, and no later load brings the data back.
 
     Superseded folders that the given `Table` objects wrote are removed, and no others. So the older
     ones are then searched for erased values, as are the Parquet copies of the four tables in the
     folders `copies_in`: `current_*` tables, and published and replaced editions. If any still has
     one, `IncompleteErasure` names them all. A call that returns has found none.
     """
-    orders, roots = tables["orders"], list(copies_in)
-    people = materialize(customers.selectExpr("string(customer_id)").dropna().distinct())
-    noted = Table(orders.spark, f"{orders.path}_erased", struct_of("order_id STRING"))
-    placed = lookup(orders.read(), people, ["customer_id"]).select("order_id").dropna()
-    if not placed.isEmpty():
-        noted.append(placed)
-    theirs = materialize(noted.read().selectExpr("order_id", "true AS _erased").distinct())
-
-    def erase(name: str) -> list[str]:
-        table = tables[name]
-        if not _exposed(name, table.read(), people, theirs).isEmpty():
-            table.replace(_erased(name, table.read(), people, theirs))
-        table.remove_own_obsolete_folders()
-        reader = table.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-
-        def may_expose(folder: str) -> bool:
-            """What a write that was killed has left in `_temporary` cannot be searched."""
-            rows = reader.parquet(folder, pathGlobFilter="*.parquet")
-            broke_off = Files(table.spark, folder).exists(f"{folder}/_temporary")
-            return broke_off or not _exposed(name, rows, people, theirs).isEmpty()
-
-        copies = set(_copies(table.spark, roots, name)) - {table.path}
-        return list(filter(may_expose, [*table.obsolete_folders(), *copies]))
-
-    if remaining := sorted(sum(in_parallel(orders.spark, erase, _BUILDERS), [])):
-        raise IncompleteErasure(remaining)
+    erased = Suppression.beside(tables["orders"].spark, tables["orders"].path)
+    holders = [(name, tables[name]) for name in PERSONAL_TABLES]
+    _rewrite(erased, holders, customers)
+    _confirm(erased, holders, list(copies_in))
+
+
+def erase_from_warehouse(
+    warehouse: Warehouse, customers: DataFrame, published_dirs: Collection[str] = ()
+) -> None:
+    """`erase_customers` from all that is in use: loaded tables, current ones and published copies.
+
+    Copies that `sync` has put into the `published_dirs` are renewed. `IncompleteErasure` then names
+    only what is left: superseded folders, exports, and the copy of a table that has become empty.
+    """
+    spark = warehouse.spark
+    holders = {name: (name, warehouse.table(name)) for name in PERSONAL_TABLES}
+    for name in PERSONAL_TABLES:
+        if last_commit(spark, path := f"{warehouse.folder}/current_{name}").version:
+            holders[f"current_{name}"] = name, open_table(spark, path)
+    _rewrite(warehouse.erased, holders.values(), customers)
+
+    def renew(table: str) -> None:
+        for folder in published_dirs:
+            copy = PublishedFolder(spark, f"{folder}/{table}")
+            copy.recover()
+            if copy.edition():
+                publish_if_changed(warehouse, table, folder)
+
+    in_parallel(spark, renew, holders)
+    _confirm(warehouse.erased, holders.values(), [warehouse.folder, *published_dirs])
 
 
 def customer_data_erasure(
@@ -107,32 +106,92 @@ def customer_data_erasure(
 
     tables = dict(zip(_BUILDERS, in_parallel(spark, store, _BUILDERS)))
     before = materialize(_filled_values(tables, "values_before"))
-    deleted = deleted_records(Feeds(spark, input_dir), ["paged_customers"])
     copies_in = [output_dir, f"{output_dir}/published"] if output_dir else []
-    erase_customers(tables, deleted.selectExpr("record_id AS customer_id"), copies_in)
+    erase_customers(tables, _deleted_customers(Feeds(spark, input_dir)), copies_in)
     return before.join(_filled_values(tables, "values_after"), ["table_name", "column_name"])
 
 
-def _erased(name: str, rows: DataFrame, people: DataFrame, theirs: DataFrame) -> DataFrame:
-    if name == "customers":
-        return rows.join(people, "customer_id", "left_anti")
-    if name == "order_attributes":
-        return rows.join(theirs, "order_id", "left_anti")
-    blanked = {own: F.when(F.isnull("_erased"), F.col(own)) for own in _personal(name, rows)}
-    return rows.join(theirs, "order_id", "left").withColumns(blanked)
+def rebuild_after_erasure(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load and merge four tables anew in `<output>/rebuilt`, never writing deleted people's data.
+
+    The feeds still hold the customers whom the source has deleted. They and their orders are listed
+    as erased first, and the ordinary loads and merges do the rest. Returns each table's rows by
+    run, and the `personal_rows` among them: those with a customer, attributes or a card number.
+    """
+    feeds = Feeds(spark, input_dir)
+    warehouse = Warehouse(spark, table_path(spark, output_dir, "rebuilt"))
+    warehouse.erased.add_customers(_deleted_customers(feeds))
+    warehouse.erased.add_orders(order_buyers(feeds))
+    counted = {
+        "customers": ("batch_id", "customer_id"),
+        "order_attributes": ("batch_id", "raw_attributes"),
+        "current_orders": ("batch_id", "customer_id"),
+        "current_transactions": ("last_batch_id", "card_last4"),
+    }
+
+    def rebuilt(table: str) -> DataFrame:
+        if table in merges.CURRENT_TABLES:
+            rows = merges.catch_up(feeds, table, warehouse.folder)
+        else:
+            load_runs(feeds, warehouse, ALL_MODES, tables=[table])
+            rows = warehouse.read(table)
+        return rows.select(F.lit(table), *counted[table]).toDF("table_name", "batch_id", "personal")
+
+    stored = reduce(DataFrame.union, map(rebuilt, counted))
+    return stored.groupBy("table_name", "batch_id").agg(
+        F.count("*").alias("rows_total"), F.count("personal").alias("personal_rows")
+    )
+
+
+def _deleted_customers(feeds: Feeds) -> DataFrame:
+    return deleted_records(feeds, ["paged_customers"]).selectExpr("record_id AS customer_id")
+
+
+def _rewrite(erased: Suppression, holders: Collection[_Holder], customers: DataFrame) -> None:
+    """List the customers and their orders, and rewrite each table whose files in use expose any."""
+    erased.add_customers(customers)
+    for name, table in holders:
+        if name == "orders":
+            erased.add_orders(_files_of(table).read())
+
+    def rewrite(holder: _Holder) -> None:
+        name, table = holder
+        if not erased.exposed(name, _files_of(table).read()).isEmpty():
+            table.replace(erased.applied(name, table.read()))
+        _files_of(table).remove_own_obsolete_folders()
+
+    in_parallel(customers.sparkSession, rewrite, holders)
+
+
+def _confirm(erased: Suppression, holders: Collection[_Holder], roots: Collection[str]) -> None:
+    """Raise if a superseded folder of the tables, or a copy in the `roots`, has an erased value."""
+    tables = [(name, _files_of(table)) for name, table in holders]
+    spark, rewritten = tables[0][1].spark, {table.path for _, table in tables}
+    suspects = {
+        folder: (name, table.schema)
+        for name, table in reversed(tables)
+        for folder in {*table.obsolete_folders(), *_copies(spark, roots, name)} - rewritten
+    }
+
+    def may_expose(folder: str) -> bool:
+        """What a write that was killed has left in `_temporary` cannot be searched."""
+        name, schema = suspects[folder]
+        if Files(spark, folder).exists(f"{folder}/_temporary"):
+            return True
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(folder, pathGlobFilter="*.parquet")
+        return not erased.exposed(name, rows).isEmpty()
+
+    verdicts = zip(suspects, in_parallel(spark, may_expose, suspects))
+    if remaining := sorted(folder for folder, exposes in verdicts if exposes):
+        raise IncompleteErasure(remaining)
 
 
-def _exposed(name: str, rows: DataFrame, people: DataFrame, theirs: DataFrame) -> DataFrame:
-    """The rows with something to erase. An old copy may have orders that the table has lost."""
-    if name == "customers":
-        return rows.join(people, "customer_id", "left_semi")
-    found = rows.join(theirs, "order_id", "left_semi")
-    if name == "order_attributes":
-        return found
-    if name == "orders":
-        placed = rows.join(people, "customer_id", "left_semi").dropna(subset="order_id")
-        found = found.unionByName(placed)
-    return found.dropna(how="all", subset=_personal(name, rows))
+def _files_of(table: Table | KeyedTable) -> Table:
+    """A keyed table's files also hold the versions that it no longer shows."""
+    return table.log if isinstance(table, KeyedTable) else table
 
 
 def _copies(spark: SparkSession, roots: Iterable[str], name: str) -> Iterator[str]:
@@ -144,15 +203,6 @@ def _copies(spark: SparkSession, roots: Iterable[str], name: str) -> Iterator[st
                     yield f"{parent}/{entry}"
 
 
-def _personal(name: str, rows: DataFrame) -> list[str]:
-    return list(filter(_is_personal, rows.columns)) if name == "orders" else ["card_last4"]
-
-
-def _is_personal(column: str) -> bool:
-    is_address = column.startswith(("billing_", "shipping_")) and "country" not in column
-    return is_address or column in PERSONAL_ORDER_COLUMNS
-
-
 def _filled_values(tables: Mapping[str, Table], count: str) -> DataFrame:
     def counts(name: str, table: Table) -> DataFrame:
         entries = ", ".join(f"'{column}', count({column})" for column in table.schema.names)

@@ -23,6 +23,7 @@ from cartload.schemas import TABLE_COLUMNS, struct_of, table_schema
 from cartload.session import cached, materialized, table_path
 from cartload.sinks.keyed import KeyedTable, read_table
 from cartload.sinks.partitions import id_range
+from cartload.sinks.suppression import Suppression
 from cartload.sinks.table import last_commit
 from cartload.sources.feeds import Feeds, batch_ids_of, in_batches
 from cartload.tables import products
@@ -30,6 +31,7 @@ from cartload.tables.order_versions import (
     ORDER_VERSION,
     discounts_of,
     line_items_of,
+    order_buyers,
     order_versions,
     refunds_of,
     versions_with_refunds,
@@ -48,7 +50,8 @@ _PRODUCT_VERSION = ["updated_at", "seq", "position"]
 
 def merge_orders(feeds: Feeds, path: str) -> KeyedTable:
     """Upsert the deliveries' order versions; a version never replaces a newer one."""
-    return _merge_versions(order_versions(feeds), feeds, path, "order_id", ORDER_VERSION)
+    versions = _without_erased("orders", order_versions(feeds), feeds, path)
+    return _merge_versions(versions, feeds, path, "order_id", ORDER_VERSION)
 
 
 def merge_line_items(feeds: Feeds, path: str) -> KeyedTable:
@@ -117,7 +120,8 @@ def merge_transactions(feeds: Feeds, path: str) -> KeyedTable:
         )
         return merged.select(key, "last_copy.*", "first_batch_id", "last_batch_id")
 
-    with materialized(feeds.spark, combined(copies)) as changes:
+    incoming = _without_erased("transactions", combined(copies), feeds, path)
+    with materialized(feeds.spark, incoming) as changes:
         table.put(combined(changes.unionByName(_rivals(table, changes, feeds))))
     return table
 
@@ -209,6 +213,12 @@ def _table_by_id(feeds: Feeds, path: str, schema: StructType, key: str) -> Keyed
     return KeyedTable(feeds.spark, path, schema, [key], id_range(key, feeds.settings))
 
 
+def _without_erased(name: str, rows: DataFrame, feeds: Feeds, path: str) -> DataFrame:
+    if erased := Suppression.beside(feeds.spark, path):
+        erased.add_orders(order_buyers(feeds))
+    return erased.applied(name, rows)
+
+
 def _rivals(table: KeyedTable, incoming: DataFrame, feeds: Feeds) -> DataFrame:
     """The stored rows with the incoming keys.
 

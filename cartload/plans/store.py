@@ -38,6 +38,7 @@ from cartload.sources.feeds import (
 )
 from cartload.sources.runs import read_runs
 from cartload.sources.schemas import TEXT_FEEDS
+from cartload.tables.order_versions import order_buyers
 
 logger = logging.getLogger(__name__)
 
@@ -98,6 +99,9 @@ class StoreLoad:
             for stage in self.stages
         ]
         incomplete = warehouse.incomplete_deliveries() | self.feeds.incomplete_deliveries()
+        # Payments and attributes name only their order, so whose that is must be known first.
+        if {"orders", "transactions", "order_attributes"}.intersection(due) and warehouse.erased:
+            warehouse.erased.add_orders(order_buyers(self.feeds.only(runs)))
         with ExitStack() as scratch:
             decoded: dict[str, DataFrame] = {}
 

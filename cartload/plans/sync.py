@@ -93,15 +93,20 @@ class Store:
         in_parallel(self.feeds.spark, merge, set(self.current))
 
     def _publish_if_changed(self, table: str) -> bool:
-        spark, path = self.feeds.spark, f"{self.warehouse.folder}/{table}"
-        copy = self.copy_of(table)
-        copy.recover()
-        writes = last_commit(spark, path).writes
-        edition = sha256(" ".join(writes).encode()).hexdigest()
-        if not writes or copy.edition() == edition:
-            return False
-        rows = read_table(spark, path).drop(*VERSION_COLUMNS)
-        return publish(rows, f"{self.published_dir}/{table}", replace=True, edition=edition)
+        return publish_if_changed(self.warehouse, table, self.published_dir)
+
+
+def publish_if_changed(warehouse: Warehouse, table: str, published_dir: str) -> bool:
+    """Replace a table's copy, unless it shows the table's present state or there are no rows."""
+    spark, path, folder = warehouse.spark, f"{warehouse.folder}/{table}", f"{published_dir}/{table}"
+    copy = PublishedFolder(spark, folder)
+    copy.recover()
+    writes = last_commit(spark, path).writes
+    edition = sha256(" ".join(writes).encode()).hexdigest()
+    if not writes or copy.edition() == edition:
+        return False
+    rows = read_table(spark, path).drop(*VERSION_COLUMNS)
+    return publish(rows, folder, replace=True, edition=edition)
 
 
 def store_end_to_end_run(

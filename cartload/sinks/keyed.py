@@ -22,7 +22,7 @@ class KeyedTable:
     are arranged by `partition`, SQL for an integer that follows from the key, so that looking up
     some keys reads only their partitions. The table is rewritten, with every row as change 0, only
     once the appended changes outgrow the rest, or if it was stored by another `partition`. Null is
-    a key like any other.
+    a key like any other. The `log` is the plain table of all changes, superseded ones included.
     """
 
     def __init__(
@@ -39,14 +39,14 @@ class KeyedTable:
         self._layout = {"keys": self.keys, "partition": partition}
         change = StructField("_change", LongType(), metadata=self._layout)
         logged = StructType([*schema.fields, change, StructField("_cleared", BooleanType())])
-        self._log = Table(spark, path, logged, partitioning=Partitioning("_part", self._partition))
+        self.log = Table(spark, path, logged, partitioning=Partitioning("_part", self._partition))
 
     def last_commit(self) -> Commit:
-        return self._log.last_commit()
+        return self.log.last_commit()
 
     def read(self, of_keys: Column | None = None) -> DataFrame:
         """The current rows. A condition on the key columns is pushed into all scans."""
-        log = self._log.read_partitioned()
+        log = self.log.read_partitioned()
         newest = self._newest(log if of_keys is None else log.where(of_keys))
         return newest.where("NOT _cleared").selectExpr(*self.columns)
 
@@ -76,17 +76,21 @@ class KeyedTable:
         if commit.writes and cleared is not None:
             markers = _as_change(cleared.select(*self.keys), commit.version, cleared=True)
             change = change.unionByName(markers, allowMissingColumns=True)
-        self._log.commit(self._write(change), progress)
+        self.log.commit(self._write(change), progress)
         self._fold_changes()
 
     def record(self, progress: Mapping) -> None:
         """Save the writer's progress without changing any row."""
         self._arrange()
-        self._log.commit([], progress)
+        self.log.commit([], progress)
 
     def compact(self) -> None:
         """Rewrite the table without superseded rows, so that reads are plain scans again."""
-        self._log.commit(self._write(_as_change(self.read(), 0)), replace=True)
+        self.replace(self.read())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, which may be read from this table, its whole content."""
+        self.log.commit(self._write(_as_change(rows, 0)), replace=True)
 
     def _arrange(self) -> None:
         """Files of another layout would be looked for in the wrong folders, so they go first."""
@@ -103,31 +107,36 @@ class KeyedTable:
 
     def _write(self, log: DataFrame) -> list[str]:
         """The write's name, unless it has no rows and therefore no files."""
-        write = self._log.write(log, partitioned=True)
-        return [write] if self._log.bytes_of(write) else []
+        write = self.log.write(log, partitioned=True)
+        return [write] if self.log.bytes_of(write) else []
 
     def _fold_changes(self) -> None:
         writes = self.last_commit().writes
         if len(writes) <= MIN_CHANGES:
             return
-        settled, *changes = map(self._log.bytes_of, writes)
+        settled, *changes = map(self.log.bytes_of, writes)
         if sum(changes) > settled:
             self.compact()
         elif len(changes) >= MAX_CHANGES:
-            folded = self._write(self._newest(self._log.read(writes[1:])))
-            self._log.commit([writes[0], *folded], replace=True)
+            folded = self._write(self._newest(self.log.read(writes[1:])))
+            self.log.commit([writes[0], *folded], replace=True)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has stored, keyed or not."""
+    return open_table(spark, path).read()
+
+
+def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
+    """A stored table, with the schema and layout that its last commit names."""
     stored = last_commit(spark, path).schema
     if stored is None:
         raise FileNotFoundError(f"No table at {path}")
     schema = StructType.fromJson(stored)
     if "_change" not in schema.names:
-        return Table(spark, path, schema).read()
+        return Table(spark, path, schema)
     *columns, change, _ = schema.fields
-    return KeyedTable(spark, path, StructType(columns), **change.metadata).read()
+    return KeyedTable(spark, path, StructType(columns), **change.metadata)
 
 
 def _as_change(rows: DataFrame, number: int, cleared: bool = False) -> DataFrame:

@@ -4,6 +4,8 @@ Batch loads and the order stream follow the same record, which is part of every
 reads a run's whole delivery and marks the run as *finished*. The stream cannot know when it has
 seen all of a delivery, so it only marks the run as *streamed*. The stream leaves finished runs
 alone, and a batch load takes a streamed run over by putting its own rows in place of the stream's.
+
+Neither writes the personal data of the customers who have been `erased`.
 """
 
 from collections.abc import Collection, Iterable, Mapping
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from cartload.schemas import struct_of, table_schema
 from cartload.session import new_folder
+from cartload.sinks.suppression import Suppression
 from cartload.sinks.table import Commit, Partitioning, Table
 from cartload.sources.feeds import Delivery, collect_by_run, deliveries_of, in_batches
 
@@ -49,6 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, "warehouse")
+        self.erased = Suppression(spark, self.folder)
         self._tables: dict[str, Table] = {}
         self._runs = Table(spark, f"{self.folder}/runs", StructType())
         self._aside = Table(spark, f"{self.folder}/set_aside", struct_of(_SET_ASIDE), sparse=True)
@@ -122,7 +126,7 @@ class Warehouse:
         after a repair: they never displace a newer run's rows. However many loads there have been,
         few folders stay live.
         """
-        table = self.table(name)
+        table, rows = self.table(name), self.erased.applied(name, rows)
         before = table.last_commit()
         finished, streamed = _finished(before), self.streamed_runs(name)
         runs = set(runs) - finished.keys()
@@ -151,7 +155,7 @@ class Warehouse:
 
         If a batch load commits in the meantime, this fails and the increment is left to a restart.
         """
-        table = self.table(name)
+        table, rows = self.table(name), self.erased.applied(name, rows)
         before = table.last_commit()
         if before.progress.get("epoch", -1) >= epoch:
             return

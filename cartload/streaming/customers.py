@@ -12,6 +12,7 @@ from cartload.session import materialized
 from cartload.settings import Settings
 from cartload.sinks.keyed import KeyedTable
 from cartload.sinks.partitions import day_range, id_range
+from cartload.sinks.suppression import Suppression
 from cartload.sources.feeds import Feeds, parse_texts
 from cartload.streaming.jobs import StreamJob
 from cartload.streaming.rollups import Totals, replacing_facts, signed
@@ -28,14 +29,16 @@ def upsert_customers(
     """One current row per customer. A late, older version never replaces a newer one.
 
     Versions are compared with the table itself, so no personal data lies in the checkpoint, where
-    an erasure would not find it.
+    an erasure would not find it. Customers who were erased from `output_dir` stay out.
     """
     spark, path = records.sparkSession, f"{output_dir}/current_customers"
     versions, key = customers(records), ["customer_id"]
     table = KeyedTable(spark, path, versions.schema, key, id_range("customer_id", settings))
+    erased = Suppression(spark, output_dir)
 
     def apply(increment: DataFrame, _epoch: int) -> None:
-        with materialized(spark, latest(increment, key, RECORD_VERSION)) as arrived:
+        newest = erased.applied("customers", latest(increment, key, RECORD_VERSION))
+        with materialized(spark, newest) as arrived:
             table.put(newer_than(arrived, table.matching(arrived), key, RECORD_VERSION))
 
     return StreamJob(versions, apply, lambda: table.read().drop("seq"), f"{path}_checkpoint")

@@ -56,6 +56,8 @@ def append_orders(
             runs = read_runs(feeds)
             ready = of_recorded_runs(arrived, epoch, runs, held)
             changed = selected_orders(ready, runs.where(F.col("run_mode") == INCREMENTAL))
+            if warehouse.erased:
+                warehouse.erased.add_orders(BUILDERS["orders"](changed))
 
             def append(table: str) -> None:
                 warehouse.append_increment(table, BUILDERS[table](changed), epoch)

@@ -32,6 +32,14 @@ def order_versions(feeds: Feeds, columns: Sequence[str] | None = None) -> DataFr
     return _both_dialects(bulk, paged).where("order_id IS NOT NULL")
 
 
+def order_buyers(feeds: Feeds) -> DataFrame:
+    """The `order_id` and `customer_id` in every delivered order, even one that no load takes."""
+    columns = ["order_id", "customer_id"]
+    bulk = bulk_orders.orders(feeds.spread("bulk_orders"), columns)
+    paged = paged_orders.orders(feeds.read("paged_orders"), columns)
+    return bulk.select(*columns).union(paged.select(*columns))
+
+
 def current_sales(feeds: Feeds, *columns: str) -> DataFrame:
     """The current version of each order, with the given columns, unless test or cancelled."""
     versions = order_versions(feeds, ["test", "cancelled_at", *columns])

@@ -179,9 +179,12 @@ def test_an_erasure_names_every_copy_that_still_has_the_data(spark, make_store,
         customer_data_erasure(spark, folder, str(output))
     assert set(incomplete.value.folders) == {*copies, f"{output}/orders"}
 
-    (superseded,) = {Path(file).parent.name for file in warehouse.read("orders").inputFiles()}
+    superseded = {*output.glob("orders/data/*"), *output.glob("current_orders/data/*")}
+    superseded = {old for old in superseded if pq.read_table(old).num_rows}
     spark.range(7, 8).toDF("customer_id").write.parquet(people)
     assert main(["erase", str(output), "--customers", people, f"--published={output}/published"])
-    named = set(capsys.readouterr().out.splitlines()[1:])
-    assert named == {*copies, f"{output}/orders/data/{superseded}"}
+    named = set(map(Path, capsys.readouterr().out.splitlines()[1:]))
+    assert named == {*superseded, *output.glob("published/_replaced/*")} and len(named) == 4
     assert rows_of(warehouse.read("orders"), "order_id", "note") == [("1", None)]
+    for copy in ("orders", "current_orders"):
+        assert pq.read_table(output / "published" / copy)["note"].to_pylist() == [None]
