@@ -17,7 +17,7 @@ No task gets a whole conversation's turns. They are cut into segments, and each
 for every state in which it could begin. The same search then runs over the segments' outcomes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
@@ -63,14 +63,26 @@ class Repair:
 
     `conversations` has a row per `conv_id`: the `gaps` in its turn numbers, its turns with each of
     the `FAULTS`, the `illegal` successions of roles, the repair's `cost` and its `audit`.
-
-    `edits` has a row per letter of an audit: the `conv_id`, the `step` from 0 and the `edit`; the
-    `turn`, `role`, `text` and `fault` that it was made to, if any; and the `new_turn` from 0 and
-    `new_role` that it gives, unless it deletes.
     """
 
     conversations: DataFrame
-    edits: DataFrame
+    _steps: DataFrame
+    _ordered: DataFrame
+
+    @property
+    def edits(self) -> DataFrame:
+        """A row per letter of an audit.
+
+        It has the `conv_id`, the `step` from 0 and the `edit`; the `turn`, `role`, `text` and
+        `fault` that it was made to, if any; and the `new_turn` from 0 and `new_role` that it gives,
+        unless it deletes.
+        """
+        given = self._steps.join(self._ordered.select("place", "turn", "role", "text"), "place")
+        inserted = self._steps.where("edit = 'I'")
+        return given.unionByName(inserted, allowMissingColumns=True).selectExpr(
+            *("conv_id", "step", "edit", "turn", "role", "text", "fault", "new_turn"),
+            "CASE WHEN edit = 'K' THEN role WHEN edit != 'D' THEN due END AS new_role",
+        )
 
     def turns(self) -> DataFrame:
         """The repaired conversations, in the columns of the input."""
@@ -82,10 +94,21 @@ class Repair:
         """The SHA-256 `digest` of each repaired conversation's `role:text` lines, in hex.
 
         It tells which repairs have ended alike. A conversation that has no turns left has no row.
+
+        The texts are not joined to their edits. The few edits that change anything are sorted in
+        before their turns instead, so the texts are shuffled only once for this.
         """
-        in_order = self.turns().repartition("conv_id").sortWithinPartitions("conv_id", "turn")
-        lines = in_order.selectExpr("conv_id", "binary(concat(role, ':', text)) AS line")
-        return lines.mapInArrow(_digests, StructType([lines.schema[0]]).add("digest", "string"))
+        given = self._ordered.selectExpr("conv_id", "place AS next_place", "role", "text")
+        changes = self._steps.where("edit != 'K'").selectExpr(
+            "conv_id", "next_place", "due AS role", "'' AS text", "step", "edit"
+        )
+        rows = (
+            given.unionByName(changes, allowMissingColumns=True)
+            .repartition("conv_id")
+            .sortWithinPartitions("conv_id", *map(F.asc_nulls_last, ("next_place", "step")))
+            .selectExpr("conv_id", "edit", "binary(role) AS role", "binary(text) AS text")
+        )
+        return rows.mapInArrow(_digests, StructType([rows.schema[0]]).add("digest", "string"))
 
 
 def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> Repair:
@@ -121,7 +144,7 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
         .withColumn("outcomes", _mapped(_outcomes, _OUTCOMES, F.struct("shape", F.expr(opens))))
     )
     solved = materialize(_with_best_outcome(segments))
-    return Repair(_summaries(solved, ordered), _edits(solved, ordered))
+    return Repair(_summaries(solved, ordered), _steps(solved), ordered)
 
 
 def _in_order(turns: DataFrame, segment_turns: int) -> DataFrame:
@@ -185,7 +208,9 @@ def _summaries(solved: DataFrame, ordered: DataFrame) -> DataFrame:
     )
 
 
-def _edits(solved: DataFrame, ordered: DataFrame) -> DataFrame:
+def _steps(solved: DataFrame) -> DataFrame:
+    """The edits without their texts. An insertion has no `place`, but comes before `next_place`."""
+
     def before(count: Column, window: Window) -> Column:
         return F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, 0)) - count
 
@@ -205,24 +230,19 @@ def _edits(solved: DataFrame, ordered: DataFrame) -> DataFrame:
     stays = (F.col("edit") != "D").cast("int")
     talks = stays - F.expr("edit = 'K' AND initial = 's'").cast("int")
     asked = before(talks, of_segment) + (F.col("origin") == _USER).cast("int")
-    numbered = steps.drop("audit", "rows").select("*", "letter.*").select(
+    return steps.drop("audit", "rows").select("*", "letter.*").select(
         "conv_id",
         (F.col("steps_before") + F.col("index")).alias("step"),
-        *("edit", "place", "fault"),
+        *("edit", "place", "next_place", "fault"),
         F.when(stays == 1, F.col("turns_before") + before(stays, of_segment)).alias("new_turn"),
         F.when(asked % 2 == 0, "user").otherwise("assistant").alias("due"),
     )
-    given = numbered.join(ordered.select("place", "turn", "role", "text"), "place")
-    return given.unionByName(numbered.where("edit = 'I'"), allowMissingColumns=True).selectExpr(
-        *("conv_id", "step", "edit", "turn", "role", "text", "fault", "new_turn"),
-        "CASE WHEN edit = 'K' THEN role WHEN edit != 'D' THEN due END AS new_role",
-    )
 
 
 def _letters_of_choice(choice: Column, row: Column) -> Column:
     def letter(edit: Column) -> Column:
         own = (F.when(edit != "I", row[name]).alias(name) for name in ("place", "initial", "fault"))
-        return F.struct(edit.alias("edit"), *own)
+        return F.struct(edit.alias("edit"), row["place"].alias("next_place"), *own)
 
     return F.transform(F.regexp_extract_all(choice, F.lit("."), 0), letter)
 
@@ -236,16 +256,27 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def per_conversation() -> Iterator[dict]:
         for conv_id, own in groupby(rows, key=lambda row: row[0]):
-            digest = sha256()
-            for number, (_, line) in enumerate(own):
-                digest.update(b"\n" + line if number else line)
-            yield {"conv_id": conv_id, "digest": digest.hexdigest()}
+            lines = _repaired_lines(own)
+            if opening := next(lines, None):
+                digest = sha256(opening)
+                for line in lines:
+                    digest.update(b"\n" + line)
+                yield {"conv_id": conv_id, "digest": digest.hexdigest()}
 
     results = per_conversation()
     while batch := list(islice(results, 10_000)):
         yield pa.RecordBatch.from_pylist(batch, schema)
 
 
+def _repaired_lines(rows: Iterable[tuple]) -> Iterator[bytes]:
+    """The lines of given and inserted turns. A deletion or a new role holds for the next row."""
+    pending, new_role = None, None
+    for _, edit, role, text in rows:
+        if edit not in ("D", "R") and pending != "D":
+            yield b"%b:%b" % (new_role if pending == "R" else role, text)
+        pending, new_role = edit, role
+
+
 def _mapped(function: Callable[[list], list], result: pa.DataType, values: Column) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def per_batch(batch: pa.Array) -> pa.Array:

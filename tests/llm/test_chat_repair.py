@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartload.llm import edit_paths
 from cartload.llm.chat_repair import repair_conversations
 from cartload.llm.edit_paths import Move, cheapest_paths
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 SCHEMA = pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"})
 
@@ -124,6 +124,17 @@ def test_digests_run_across_batches_for_any_type_of_id(scattered, id_type, read)
     }
 
 
+def test_digests_follow_edits_across_segments_and_shuffle_the_texts_once(scattered):
+    rows = random_rows(4, {n: 1 + n % 30 for n in range(200)})
+    digests = repair_conversations(turns_of(scattered, rows), segment_turns=3).digests()
+    assert dict(rows_of(digests)) == {
+        conv_id: sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
+        for conv_id, (_, repaired) in expected_repairs(rows).items()
+        if repaired
+    }
+    assert "Join" not in executed_plan(digests)
+
+
 def test_one_long_conversation_is_spread_over_the_tasks(scattered):
     turns = scattered.range(40_001).selectExpr(
         "1 AS conv_id", "id AS turn", "'user' AS role", "concat(id, '.') AS text"
