@@ -13,7 +13,6 @@ JOBS = batch_jobs()
 TABLE_REPORTS = {
     "warehouse_status": "rows_total",
     "warehouse_publish": "rows_total",
-    "customer_data_erasure": "values_before",
 }
 
 
