@@ -18,6 +18,7 @@ from cartload.plans.sync import COMPLETE, Store
 from cartload.schemas import TABLES
 from cartload.session import build_session
 from cartload.settings import INCREMENTAL, MODES, read_settings
+from cartload.sinks.catalog import published_copy
 from cartload.sinks.keyed import read_table
 from cartload.sinks.publishing import publish
 from cartload.sinks.table import store, tables_in
@@ -56,16 +57,29 @@ def _repair(options: argparse.Namespace) -> int:
 
 def _erase(options: argparse.Namespace) -> int:
     """Erase some customers' personal data for good, and list the folders that still hold any."""
+    if options.database and not options.published:
+        raise SystemExit("The editions of a --database are searched in its --published folder.")
     warehouse = Warehouse(build_session(), options.warehouse.rstrip("/"))
     customers = warehouse.spark.read.parquet(options.customers)
     try:
-        erase_from_warehouse(warehouse, customers, options.published)
+        erase_from_warehouse(warehouse, customers, options.published, options.database)
     except IncompleteErasure as incomplete:
         print(incomplete)
         return 1
     return 0
 
 
+def _take_back(options: argparse.Namespace) -> int:
+    """Let a table that was published to a database show its previous edition again."""
+    copy = published_copy(build_session(), options.publish, options.table, options.database)
+    try:
+        copy.take_back()
+    except FileNotFoundError as missing:
+        print(missing)
+        return 1
+    return 0
+
+
 def _ingest(options: argparse.Namespace) -> int:
     """Add the raw files of one run to the feeds."""
     return 1 if ingest(Feeds(build_session(), options.input), _fetched(options)) else 0
@@ -89,7 +103,8 @@ def _fetched(options: argparse.Namespace) -> RunFolder:
 
 def _store(options: argparse.Namespace) -> Store:
     feeds = Feeds(build_session(), options.input)
-    return Store(feeds, Warehouse(feeds.spark, options.output), options.publish, options.current)
+    warehouse = Warehouse(feeds.spark, options.output)
+    return Store(feeds, warehouse, options.publish, options.current, options.database)
 
 
 def _show_loads(report: LoadReport, tables: Sequence[str]) -> int:
@@ -165,7 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True)
 
     def add(command: Callable[[argparse.Namespace], int | None]) -> argparse.ArgumentParser:
-        subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
+        name = command.__name__.lstrip("_").replace("_", "-")
+        subparser = subparsers.add_parser(name, help=command.__doc__)
         subparser.set_defaults(command=command)
         if command in (_sync, _repair, _ingest, _load, _run, _stream):
             subparser.add_argument("--input", required=True, help="folder of the feeds")
@@ -182,11 +198,18 @@ def _parser() -> argparse.ArgumentParser:
         if command is not _ingest:
             option("--publish", required=needed, help="folder of the copies for other tools")
             option("--current", choices=CURRENT_TABLES, nargs="+", default=["current_orders"])
+            option("--database", help="publish as tables of this database in Spark's catalog")
 
     erase = add(_erase)
     erase.add_argument("warehouse", help="folder of the warehouse")
     erase.add_argument("--customers", required=True, help="Parquet table with a customer_id")
     erase.add_argument("--published", nargs="+", default=[], help="folders of published copies")
+    erase.add_argument("--database", help="the database that they were published to")
+
+    take_back = add(_take_back)
+    take_back.add_argument("table", help="name of the table")
+    take_back.add_argument("--database", required=True)
+    take_back.add_argument("--publish", required=True, help="folder of its editions")
 
     load = add(_load)
     load.add_argument("--mode", choices=(*MODES, ALL_MODES), default=INCREMENTAL)

@@ -23,6 +23,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, which means the same to any other application."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder in name order; none if it is missing."""
         if not self.exists(folder):

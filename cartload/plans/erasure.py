@@ -13,8 +13,9 @@ from cartload.plans import loads, merges
 from cartload.plans.store import ALL_MODES, load_runs
 from cartload.plans.sync import publish_if_changed
 from cartload.session import in_parallel, materialize, scratch_folder, table_path
+from cartload.sinks.catalog import published_copy
 from cartload.sinks.keyed import KeyedTable, open_table
-from cartload.sinks.publishing import EDITION_FOLDERS, PublishedFolder
+from cartload.sinks.publishing import EDITION_FOLDERS
 from cartload.sinks.suppression import PERSONAL_TABLES, Suppression
 from cartload.sinks.table import Table, last_commit
 from cartload.sinks.warehouse import Warehouse
@@ -61,12 +62,16 @@ def erase_customers(
 
 
 def erase_from_warehouse(
-    warehouse: Warehouse, customers: DataFrame, published_dirs: Collection[str] = ()
+    warehouse: Warehouse,
+    customers: DataFrame,
+    published_dirs: Collection[str] = (),
+    database: str | None = None,
 ) -> None:
     """`erase_customers` from all that is in use: loaded tables, current ones and published copies.
 
-    Copies that `sync` has put into the `published_dirs` are renewed. `IncompleteErasure` then names
-    only what is left: superseded folders, exports, and the copy of a table that has become empty.
+    Copies that `sync` has put into the `published_dirs`, as folders or as tables of a `database`,
+    are renewed, even if that leaves them empty. `IncompleteErasure` then names only what is left:
+    superseded folders and exports.
     """
     spark = warehouse.spark
     holders = {name: (name, warehouse.table(name)) for name in PERSONAL_TABLES}
@@ -77,10 +82,10 @@ def erase_from_warehouse(
 
     def renew(table: str) -> None:
         for folder in published_dirs:
-            copy = PublishedFolder(spark, f"{folder}/{table}")
+            copy = published_copy(spark, folder, table, database)
             copy.recover()
             if copy.edition():
-                publish_if_changed(warehouse, table, folder)
+                publish_if_changed(warehouse, table, copy, even_if_empty=True)
 
     in_parallel(spark, renew, holders)
     _confirm(warehouse.erased, holders.values(), [warehouse.folder, *published_dirs])

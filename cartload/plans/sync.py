@@ -18,8 +18,8 @@ from cartload.plans.store import ALL_MODES, FAILED, load_runs, run_modes_of
 from cartload.schemas import ID_COLUMNS, TABLES
 from cartload.session import in_parallel, materialize
 from cartload.settings import MODES, refuse_unknown
+from cartload.sinks.catalog import PublishedCopy, published_copy
 from cartload.sinks.keyed import read_table
-from cartload.sinks.publishing import PublishedFolder, publish
 from cartload.sinks.table import last_commit
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, batch_ids_of
@@ -46,12 +46,16 @@ class SyncReport:
 
 @dataclass(frozen=True)
 class Store:
-    """A store's feeds and warehouse, the `current` tables that it keeps, and where it publishes."""
+    """A store's feeds and warehouse, the `current` tables that it keeps, and where it publishes.
+
+    With a `database`, the copies are tables of Spark's catalog, whose files lie in `published_dir`.
+    """
 
     feeds: Feeds
     warehouse: Warehouse
     published_dir: str
     current: Sequence[str] = ("current_orders",)
+    database: str | None = None
 
     def __post_init__(self) -> None:
         refuse_unknown("current tables", self.current, CURRENT_TABLES)
@@ -83,8 +87,8 @@ class Store:
         replaced = in_parallel(self.feeds.spark, self._publish_if_changed, self.tables)
         return [table for table, is_new in zip(self.tables, replaced) if is_new]
 
-    def copy_of(self, table: str) -> PublishedFolder:
-        return PublishedFolder(self.feeds.spark, f"{self.published_dir}/{table}")
+    def copy_of(self, table: str) -> PublishedCopy:
+        return published_copy(self.feeds.spark, self.published_dir, table, self.database)
 
     def _merge(self, deliveries: Feeds) -> None:
         def merge(table: str) -> None:
@@ -93,20 +97,20 @@ class Store:
         in_parallel(self.feeds.spark, merge, set(self.current))
 
     def _publish_if_changed(self, table: str) -> bool:
-        return publish_if_changed(self.warehouse, table, self.published_dir)
+        return publish_if_changed(self.warehouse, table, self.copy_of(table))
 
 
-def publish_if_changed(warehouse: Warehouse, table: str, published_dir: str) -> bool:
+def publish_if_changed(
+    warehouse: Warehouse, table: str, copy: PublishedCopy, even_if_empty: bool = False
+) -> bool:
     """Replace a table's copy, unless it shows the table's present state or there are no rows."""
-    spark, path, folder = warehouse.spark, f"{warehouse.folder}/{table}", f"{published_dir}/{table}"
-    copy = PublishedFolder(spark, folder)
+    spark, path = warehouse.spark, f"{warehouse.folder}/{table}"
     copy.recover()
     writes = last_commit(spark, path).writes
     edition = sha256(" ".join(writes).encode()).hexdigest()
-    if not writes or copy.edition() == edition:
+    if not (writes or even_if_empty) or copy.edition() == edition:
         return False
-    rows = read_table(spark, path).drop(*VERSION_COLUMNS)
-    return publish(rows, folder, replace=True, edition=edition)
+    return copy.replace(read_table(spark, path).drop(*VERSION_COLUMNS), edition, even_if_empty)
 
 
 def store_end_to_end_run(

@@ -5,7 +5,8 @@ A new copy is written in `_drafts` beside its folder, and the one that it replac
 `_swapping` under fixed names, from which a swap that broke off at any step is finished or undone.
 
 Where the file system can exchange two folders in one step, as Linux's own can, a copy is at the
-published path at every moment. Elsewhere the path is empty between two renames.
+published path at every moment. Elsewhere the path is empty between two renames, which publishing
+through a `catalog` avoids.
 """
 
 from collections.abc import Mapping
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cartload.files import Files
 from cartload.session import new_folder
 
-EDITION_FOLDERS = _DRAFTS, _SWAPPING, _REPLACED = "_drafts", "_swapping", "_replaced"
+# Where copies lie beside the published folders. `EDITIONS` has those that a catalog points at.
+EDITION_FOLDERS = "_drafts", "_swapping", "_replaced", "_editions"
+_DRAFTS, _SWAPPING, _REPLACED, EDITIONS = EDITION_FOLDERS
 
 # Readers of a folder skip the files whose names begin with an underscore.
-_EDITION_FILE = "_edition"
+EDITION_FILE = "_edition"
 
 
 def publish(
@@ -28,10 +31,11 @@ def publish(
     data_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     edition: str | None = None,
+    even_if_empty: bool = False,
 ) -> bool:
-    """Make `rows` the whole content of `folder`, and tell whether there were any.
+    """Make `rows` the whole content of `folder`, and tell whether that was done.
 
-    Without rows nothing changes, and an earlier copy is replaced only if asked. After a failure
+    Unless asked, nothing changes without rows, and no earlier copy is replaced. After a failure
     the folder holds the earlier copy or the new one, whole. An `edition` is a name for this copy.
     """
     spark, files = rows.sparkSession, Files(rows.sparkSession, folder)
@@ -39,13 +43,13 @@ def publish(
     target.recover()
     if files.exists(folder) and not replace:
         raise FileExistsError(f"{folder} is published already, and may not be replaced.")
-    if rows.isEmpty():
+    if not even_if_empty and rows.isEmpty():
         return False
     draft = target.new_path_in(_DRAFTS)
     try:
         rows.write.format(data_format).options(**(options or {})).save(draft)
         if edition:
-            files.publish_text(f"{draft}/{_EDITION_FILE}", edition)
+            files.publish_text(f"{draft}/{EDITION_FILE}", edition)
         target.swap_in(draft)
     finally:
         files.remove(draft)
@@ -64,7 +68,7 @@ class PublishedFolder:
 
     def edition(self) -> str | None:
         """The name that the present copy was published under, if any."""
-        path = f"{self._folder}/{_EDITION_FILE}"
+        path = f"{self._folder}/{EDITION_FILE}"
         return self._files.read_text(path) if self._files.exists(path) else None
 
     def read(self, columns: str) -> DataFrame:
@@ -72,6 +76,10 @@ class PublishedFolder:
         found = [self._folder] if self._files.exists(self._folder) else []
         return self._spark.read.schema(columns).parquet(*found)
 
+    def replace(self, rows: DataFrame, edition: str, even_if_empty: bool = False) -> bool:
+        """`publish` the rows here as Parquet, in place of any earlier copy."""
+        return publish(rows, self._folder, True, edition=edition, even_if_empty=even_if_empty)
+
     def swap_in(self, draft: str) -> None:
         """Put a finished folder in the place of the present copy."""
         files = self._files

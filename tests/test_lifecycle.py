@@ -179,8 +179,11 @@ def test_an_erasure_names_every_copy_that_still_has_the_data(spark, make_store,
         customer_data_erasure(spark, folder, str(output))
     assert set(incomplete.value.folders) == {*copies, f"{output}/orders"}
 
-    superseded = {*output.glob("orders/data/*"), *output.glob("current_orders/data/*")}
-    superseded = {old for old in superseded if pq.read_table(old).num_rows}
+    superseded = {
+        write
+        for write in output.glob("*orders/data/*")
+        if any(pq.read_metadata(file).num_rows for file in write.rglob("*.parquet"))
+    }
     spark.range(7, 8).toDF("customer_id").write.parquet(people)
     assert main(["erase", str(output), "--customers", people, f"--published={output}/published"])
     named = set(map(Path, capsys.readouterr().out.splitlines()[1:]))
