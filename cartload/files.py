@@ -74,6 +74,24 @@ class Files:
         one, other = (os.fsencode(uri.getPath()) for uri in uris)
         return bool(rename) and rename(_AT_FDCWD, one, _AT_FDCWD, other, _RENAME_EXCHANGE) == 0
 
+    def link_data(self, source: str, target: str) -> bool:
+        """Give the data files of `source` a second name in `target`, without copying a byte.
+
+        False if the file system has no hard links, or refuses one; others may be made by then.
+        """
+        uris = [self._system.makeQualified(self._path(path)).toUri() for path in (source, target)]
+        if uris[0].getScheme() != "file":
+            return False
+        self.make_folder(target)
+        old, new = (uri.getPath() for uri in uris)
+        try:
+            for name in os.listdir(old):
+                if not name.startswith(("_", "._")):
+                    os.link(f"{old}/{name}", f"{new}/{name}")
+        except OSError:
+            return False
+        return True
+
     def remove(self, own_folder: str) -> None:
         """Remove a folder that this application created."""
         self._system.delete(self._path(own_folder), True)

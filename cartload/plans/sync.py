@@ -19,8 +19,9 @@ from cartload.schemas import ID_COLUMNS, TABLES
 from cartload.session import in_parallel, materialize
 from cartload.settings import MODES, refuse_unknown
 from cartload.sinks.catalog import PublishedCopy, published_copy
-from cartload.sinks.keyed import read_table
-from cartload.sinks.table import last_commit
+from cartload.sinks.keyed import open_table
+from cartload.sinks.publishing import PublishedFolder
+from cartload.sinks.table import Table, last_commit
 from cartload.sinks.warehouse import Warehouse
 from cartload.sources.feeds import Feeds, batch_ids_of
 from cartload.sources.fetched import FetchedRuns, RawFiles
@@ -103,14 +104,21 @@ class Store:
 def publish_if_changed(
     warehouse: Warehouse, table: str, copy: PublishedCopy, even_if_empty: bool = False
 ) -> bool:
-    """Replace a table's copy, unless it shows the table's present state or there are no rows."""
+    """Replace a table's copy, unless it shows the table's present state or there are no rows.
+
+    If the table was only appended to since, a folder that can keep its files gets just the rest.
+    """
     spark, path = warehouse.spark, f"{warehouse.folder}/{table}"
     copy.recover()
     writes = last_commit(spark, path).writes
-    edition = sha256(" ".join(writes).encode()).hexdigest()
-    if not (writes or even_if_empty) or copy.edition() == edition:
+    edition = _edition_of(writes)
+    if not (writes or even_if_empty) or (shown := copy.edition()) == edition:
         return False
-    return copy.replace(read_table(spark, path).drop(*VERSION_COLUMNS), edition, even_if_empty)
+    stored, added = open_table(spark, path), _appended_since(shown, writes)
+    can_extend = added and isinstance(stored, Table) and isinstance(copy, PublishedFolder)
+    if can_extend and copy.extend(stored.read(added).drop(*VERSION_COLUMNS), edition):
+        return True
+    return copy.replace(stored.read().drop(*VERSION_COLUMNS), edition, even_if_empty)
 
 
 def store_end_to_end_run(
@@ -146,6 +154,16 @@ def own_feeds(given: Feeds, warehouse: Warehouse) -> Feeds:
     return Feeds(given.spark, f"{warehouse.folder}/feeds", settings=given.settings)
 
 
+def _edition_of(writes: Sequence[str]) -> str:
+    return sha256(" ".join(writes).encode()).hexdigest()
+
+
+def _appended_since(edition: str | None, writes: Sequence[str]) -> Sequence[str]:
+    """The writes that followed those of an edition; none if the table has lost any of these."""
+    starts = range(1, len(writes))
+    return next((writes[at:] for at in starts if _edition_of(writes[:at]) == edition), [])
+
+
 def _published_figures(store: Store, run: int, outcome: str) -> DataFrame:
     def found(table: str) -> DataFrame:
         id_column = ID_COLUMNS[table.removeprefix("current_")]

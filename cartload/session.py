@@ -127,6 +127,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, but for those that the user has chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to spread work over when it grows much larger than its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -80,6 +80,25 @@ class PublishedFolder:
         """`publish` the rows here as Parquet, in place of any earlier copy."""
         return publish(rows, self._folder, True, edition=edition, even_if_empty=even_if_empty)
 
+    def extend(self, added: DataFrame, edition: str) -> bool:
+        """Replace a Parquet copy by one that also holds the `added` rows, writing only those.
+
+        The new copy shares the earlier one's files, and either is whole without the other. False,
+        and no change, if the file system cannot share files or the copy has other columns.
+        """
+        draft = self.new_path_in(_DRAFTS)
+        try:
+            if not self._files.link_data(self._folder, draft):
+                return False
+            if self._spark.read.parquet(self._folder).dtypes != added.dtypes:
+                return False
+            added.write.mode("append").parquet(draft)
+            self._files.publish_text(f"{draft}/{EDITION_FILE}", edition)
+            self.swap_in(draft)
+        finally:
+            self._files.remove(draft)
+        return True
+
     def swap_in(self, draft: str) -> None:
         """Put a finished folder in the place of the present copy."""
         files = self._files

@@ -87,11 +87,12 @@ class Feeds:
         """Like `read`, for work that costs far more than the scan: parsing, or writing wide rows.
 
         A Parquet row group is read by one task. A feed with too few of them to occupy half of
-        the cores is dealt out to all cores first; a larger one is never shuffled for this.
+        the cores is dealt out to all cores first; a larger one is never shuffled for this. Where
+        deliveries have folders of their own, only those that are read count.
         """
         cores = self.spark.sparkContext.defaultParallelism
         rows = self.read(feed)
-        files, size = Files(self.spark, self.folder).extent(self.path(feed))
+        files, size = self._extent(feed)
         row_groups = max(files, size // _ROW_GROUP_BYTES)
         return rows.repartition(cores) if size > _TINY_BYTES and 2 * row_groups < cores else rows
 
@@ -125,6 +126,14 @@ class Feeds:
         sorted_out = self.parsed(feed).selectExpr("*", f"CASE {cases} ELSE 'other' END AS {_KIND}")
         return materialized(self.spark, sorted_out, _KIND)
 
+    def _extent(self, feed: str) -> tuple[int, int]:
+        """The number and the bytes of the files that `read` opens."""
+        paths = [self.path(feed)]
+        if self.batch_ids is not None and (runs := self.ingested(feed)):
+            paths = [f"{paths[0]}/batch_id={run}" for run in runs.intersection(self.batch_ids)]
+        extents = list(map(Files(self.spark, self.folder).extent, paths))
+        return sum(files for files, _ in extents), sum(size for _, size in extents)
+
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows if self.batch_ids is None else rows.where(in_batches(self.batch_ids))
 

@@ -36,6 +36,9 @@ FETCHED_FEEDS = (*PAGED_FEEDS, *TEXT_FEEDS)
 # A list of files is broadcast in parts of at most this many, with three or four numbers each.
 FILES_PER_PART = 250_000
 
+# A feed's files are worth dealing out to all cores if that gives each more than this many.
+_FILES_PER_CORE = 4
+
 
 class FetchedRuns(Protocol):
     """Some runs, named by their `batch_ids`, and the files that they have fetched."""
@@ -66,8 +69,9 @@ class RawFiles:
 
     Copies of a file count once. Empty files, and those of unknown runs or feeds, do not count.
 
-    No file's content is ever shuffled. A first scan lists the files with their numbers of rows.
-    That list alone is freed of copies, sorted and added up, and then broadcast to a second scan.
+    A first scan lists the files with their numbers of rows. That list alone is freed of copies,
+    sorted and added up, and then broadcast to a second scan. Content is shuffled only where many
+    files lie in so few row groups that most cores would stand idle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, batch_ids: Iterable[int] | None = None):
@@ -80,7 +84,8 @@ class RawFiles:
         self.batch_ids = batch_ids_of(self._runs)
         wanted = in_batches(self.batch_ids) & F.col("feed").isin(*FETCHED_FEEDS)
         copy = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("copy")
-        self._files = files.select("*", copy).where(wanted & (F.col("content") != ""))
+        self._wanted = files.select("*", copy).where(wanted)
+        self._files = self._wanted.where(F.col("content") != "")
 
     def only(self, batch_ids: Iterable[int]) -> "RawFiles":
         chosen = set(batch_ids).intersection(self.batch_ids)
@@ -118,12 +123,31 @@ class RawFiles:
             return self._runs.where(accepted)
         return _rows_of_files(self._files.where(accepted & (F.col("feed") == feed)), feed)
 
+    @cached_property
+    def _crowded_feeds(self) -> set[str]:
+        """The exports and listings of many files that would occupy less than half of the cores."""
+        cores = self._spark.sparkContext.defaultParallelism
+        crowded = (
+            self._wanted.where(F.col("feed").isin(*PAGED_FEEDS, *filter(_is_bulk, TEXT_FEEDS)))
+            .select("feed", F.spark_partition_id().alias("task"))
+            .groupBy("feed")
+            .agg(F.count("*").alias("files"), F.count_distinct("task").alias("tasks"))
+            .where(f"files > {_FILES_PER_CORE * cores} AND 2 * tasks < {cores}")
+        )
+        return {feed for feed, *_ in crowded.collect()}
+
+    def _spread(self, files: DataFrame, feeds: Iterable[str]) -> DataFrame:
+        if self._crowded_feeds.isdisjoint(feeds):
+            return files
+        return files.repartition(self._spark.sparkContext.defaultParallelism, "copy")
+
     @cached_property
     def _listing(self) -> DataFrame:
         """One `copy` of each file, and the `rows` that it gives; null if it is faulty."""
         keys = {feed: key for feed, (key, _) in PAGED_FEEDS.items()}
         arrays = struct_of(", ".join(f"{key} ARRAY<STRING>" for key in keys.values()))
-        pages = self._files.withColumn("text", F.when(F.col("feed").isin(*keys), F.col("content")))
+        files = self._spread(self._files, FETCHED_FEEDS)
+        pages = files.withColumn("text", F.when(F.col("feed").isin(*keys), F.col("content")))
         rows = F.when(F.col("feed").isin(*filter(_is_bulk, TEXT_FEEDS)), F.size(_lines()))
         for feed, key in keys.items():
             records = F.expr(f"nvl2(page, coalesce(array_size(page.{key}), 0), NULL)")
@@ -139,7 +163,8 @@ class RawFiles:
             for feed in feeds:
                 own = (F.col("feed") == feed) & F.col("file_id").between(first, last)
                 part = F.broadcast(entries.where(own).drop("feed"))
-                yield feed, self._files.where(own).join(part, ["file_id", "copy"])
+                files = self._files.where(own).join(part, ["file_id", "copy"])
+                yield feed, self._spread(files, [feed])
 
 
 @dataclass(frozen=True)
@@ -273,7 +298,8 @@ def _is_bulk(feed: str) -> bool:
 
 
 def _lines() -> Column:
-    return F.array_remove(F.split("content", r"[\r\n]"), "")
+    # A split at one plain character runs without the regular expression engine.
+    return F.array_remove(F.split(F.replace("content", F.lit("\r"), F.lit("\n")), "\n"), "")
 
 
 def _order_named(file_name: Column) -> Column:

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from cartload.files import Files
 from cartload.schemas import struct_of
-from cartload.session import in_parallel, new_folder
+from cartload.session import configured, in_parallel, new_folder
 from cartload.sources.feeds import Feeds, in_batches
 from cartload.sources.fetched import FetchedRuns
 from cartload.sources.schemas import FEED_SCHEMAS
 
 logger = logging.getLogger(__name__)
 
+# A row may hold a whole file, so Spark's usual 4,096 rows at a time would be gigabytes per task.
+_FEW_ROWS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
+
 
 def ingest(feeds: Feeds, fetched: FetchedRuns, salvage: bool = False) -> dict[int, str]:
     """Add what `feeds` lack of the fetched runs. Returns each refused run's file at fault.
@@ -31,6 +34,11 @@ def ingest(feeds: Feeds, fetched: FetchedRuns, salvage: bool = False) -> dict[in
     pass for a complete one; the other runs go ahead. To `salvage` such a run is to add its other
     files, and to keep the page in `faulty_pages` beside the feeds, which tells jobs of the hole.
     """
+    with configured(feeds.spark, _FEW_ROWS_AT_A_TIME):
+        return _ingest(feeds, fetched, salvage)
+
+
+def _ingest(feeds: Feeds, fetched: FetchedRuns, salvage: bool) -> dict[int, str]:
     files = Files(feeds.spark, feeds.folder)
     for feed in FEED_SCHEMAS:
         files.make_folder(feeds.path(feed))

@@ -5,6 +5,7 @@ from threading import Event, Thread
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from cartload.files import Files
 from cartload.sinks.publishing import PublishedFolder, publish
@@ -70,6 +71,20 @@ def test_an_empty_offer_brings_back_a_copy_that_a_kill_left_aside(spark, tmp_pat
     assert not publish(spark.range(0), str(folder), replace=True) and ids_in(folder) == OLD
 
 
+def test_a_copy_is_extended_whole_or_not_at_all(spark, tmp_path):
+    folder = tmp_path / "copy"
+    publish(spark.range(3), str(folder), edition="old")
+    copy = PublishedFolder(spark, folder.as_uri())
+    assert not copy.extend(spark.range(7, 9).selectExpr("id", "id AS other"), "new")
+    with pytest.raises(PySparkException):
+        copy.extend(spark.range(7, 9).selectExpr("if(id = 8, raise_error('no'), id) AS id"), "new")
+    assert (copy.edition(), ids_in(folder)) == ("old", OLD)
+
+    assert copy.extend(spark.range(7, 9), "new")
+    assert (copy.edition(), ids_in(folder)) == ("new", OLD + NEW)
+    assert not [*tmp_path.glob("_drafts/*"), *tmp_path.glob("_swapping/*")]
+
+
 def test_the_folder_is_never_missing_where_folders_can_be_exchanged(spark, tmp_path, exchanges):
     if not exchanges:
         pytest.skip("This file system cannot exchange folders.")

@@ -1,6 +1,7 @@
 """From raw files to published tables in one call. The small stores are made up."""
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -92,6 +93,30 @@ def test_only_changed_tables_are_published_and_faults_are_reported(cartload, sto
     assert published(store, "current_orders", "note") == ["third"]
 
 
+@pytest.mark.parametrize("can_link", [True, False])
+def test_a_daily_run_writes_only_its_own_rows_into_the_copy(cartload, store, monkeypatch, can_link):
+    def refuse(*_) -> None:
+        raise PermissionError("Links are refused for the test.")
+
+    def data_files() -> set[int]:
+        return {path.stat().st_ino for path in store.glob("published/orders/*.parquet")}
+
+    if not can_link:
+        monkeypatch.setattr(os, "link", refuse)
+    assert cartload("sync", 1, {"paged_orders/1.json": order_page("first")}) == 0
+    before = data_files()
+    assert cartload("sync", 2, {"paged_orders/1.json": order_page("second")}) == 0
+    assert before & data_files() == (before if can_link else set())
+    assert published(store, "orders", "note") == ["first", "second"]
+    assert published(store, "current_orders", "note") == ["second"]
+    (replaced,) = store.glob("published/_replaced/orders-*")
+    assert pq.read_table(replaced)["note"].to_pylist() == ["first"]
+
+    export = {"bulk_orders/1.jsonl": json.dumps(exported(1, note="anew"))}
+    assert cartload("sync", 3, export, "--mode=backfill") == 0
+    assert published(store, "orders", "note") == ["anew"]
+
+
 def test_a_call_that_is_stopped_at_each_step_can_be_made_again(
     cartload, store, crash_once, monkeypatch
 ):
