@@ -29,8 +29,19 @@ def newer_than(
     If columns are named in `replaced`, a struct of that name has their values in the stored row.
     Neither side of the join repeats a key, so it reuses the shuffle that picked the latest rows.
     """
+    return beating(latest(incoming, keys, version), stored, keys, version, replaced)
+
+
+def beating(
+    incoming: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    replaced: Sequence[str] = (),
+) -> DataFrame:
+    """`newer_than` for `incoming` rows that are the `latest` of their keys already."""
     stamp = f"struct({', '.join(version)})"
     former = [f"struct({', '.join(replaced)}) AS replaced"] if replaced else []
     held = stored.selectExpr(*keys, f"{stamp} AS _held", *former)
-    compared = latest(incoming, keys, version).join(held, list(keys), "left")
+    compared = incoming.join(held, list(keys), "left")
     return compared.where(f"_held IS NULL OR {stamp} > _held").drop("_held")

@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from cartload.operators.conform import conform
 from cartload.operators.joins import lookup
-from cartload.operators.versions import latest, newer_than
+from cartload.operators.versions import beating, latest
 from cartload.schemas import TABLE_COLUMNS, struct_of, table_schema
-from cartload.session import cached, materialized, table_path
+from cartload.session import LOAD_SETTINGS, cached, configured, materialized, table_path
 from cartload.sinks.keyed import KeyedTable, read_table
 from cartload.sinks.partitions import id_range
 from cartload.sinks.suppression import Suppression
@@ -240,8 +240,9 @@ def _merge_versions(
     versions: DataFrame, feeds: Feeds, path: str, key: str, order: Sequence[str]
 ) -> KeyedTable:
     table = _table_by_id(feeds, path, versions.schema, key)
-    with cached(latest(versions, [key], order)) as incoming:
-        table.put(newer_than(incoming, _rivals(table, incoming, feeds), [key], order))
+    newest = latest(versions, [key], order)
+    with configured(feeds.spark, LOAD_SETTINGS), cached(newest) as incoming:
+        table.put(beating(incoming, _rivals(table, incoming, feeds), [key], order))
     return table
 
 
@@ -263,7 +264,7 @@ def _merge_children(
     merged = _table_by_id(feeds, f"{path}_versions", versions.schema, key)
     table = _table_by_id(feeds, path, struct_of(f"{TABLE_COLUMNS[name]}, batch_id BIGINT"), key)
     with cached(latest(versions, [key], order)) as incoming:
-        winners = newer_than(incoming, _rivals(merged, incoming, feeds), [key], order)
+        winners = beating(incoming, _rivals(merged, incoming, feeds), [key], order)
         with materialized(spark, winners) as newer:
             table.put(children_of(newer), cleared=newer)
             merged.put(newer)

@@ -1,6 +1,7 @@
 """Jobs that show the warehouse to others: as plain folders, and as a status report."""
 
 from functools import reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from cartload.functions.times import utc_text
 from cartload.plans.merges import merge_orders
 from cartload.plans.store import ALL_MODES, run_modes_of, run_store
 from cartload.schemas import TABLES
-from cartload.session import in_parallel, materialize
+from cartload.session import LOAD_SETTINGS, configured, in_parallel, materialize
 from cartload.settings import BACKFILL
 from cartload.sinks.publishing import PublishedFolder, publish
 from cartload.sinks.warehouse import Warehouse
@@ -64,8 +65,13 @@ def warehouse_publish(
     earlier = {run for run in modes if backfills and run < backfills[-1]}
 
     def load(runs: set[int]) -> dict[str, DataFrame]:
-        run_store(spark, input_dir, warehouse.folder, ALL_MODES, runs)
-        current = merge_orders(feeds.only(runs), f"{warehouse.folder}/current_orders").read()
+        # The merge reads the feeds and not the loaded tables, so neither waits for the other.
+        steps = (
+            lambda: run_store(spark, input_dir, warehouse.folder, ALL_MODES, runs),
+            lambda: merge_orders(feeds.only(runs), f"{warehouse.folder}/current_orders").read(),
+        )
+        with configured(spark, LOAD_SETTINGS):
+            _, current = in_parallel(spark, call, steps)
         tables = {table: warehouse.read(table) for table in TABLES}
         return {**tables, "current_orders": current.drop("seq", "paged_seq")}
 
@@ -103,4 +109,6 @@ def publish_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
             )
         )
 
-    return materialize(reduce(DataFrame.union, in_parallel(spark, publish_table, tables)))
+    with configured(spark, LOAD_SETTINGS):
+        outcomes = in_parallel(spark, publish_table, tables)
+    return materialize(reduce(DataFrame.union, outcomes))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cartload.plans.stages import STAGES, Stage, StageInput
 from cartload.schemas import ID_COLUMNS, TABLES, table_schema
-from cartload.session import in_parallel
+from cartload.session import LOAD_SETTINGS, configured, in_parallel
 from cartload.settings import BACKFILL, INCREMENTAL, MODES, Settings, refuse_unknown
 from cartload.sinks.warehouse import Load, Warehouse
 from cartload.sources.feeds import (
@@ -239,7 +239,8 @@ def load_runs(
     job = StoreLoad(feeds, run_modes_of(feeds, mode, runs), tables)
     starts = feeds.only(job.run_modes).read("load_runs").select("batch_id", F.unix_seconds("as_of"))
     warehouse.record_runs(collect_by_run(starts))
-    return job.run(warehouse)
+    with configured(feeds.spark, LOAD_SETTINGS):
+        return job.run(warehouse)
 
 
 def store_backfill_run(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartload.plans.merges import CURRENT_TABLES, VERSION_COLUMNS, catch_up
 from cartload.plans.store import ALL_MODES, FAILED, load_runs, run_modes_of
 from cartload.schemas import ID_COLUMNS, TABLES
-from cartload.session import in_parallel, materialize
+from cartload.session import LOAD_SETTINGS, configured, in_parallel, materialize
 from cartload.settings import MODES, refuse_unknown
 from cartload.sinks.catalog import PublishedCopy, published_copy
 from cartload.sinks.keyed import open_table
@@ -85,7 +85,8 @@ class Store:
 
     def publish(self) -> list[str]:
         """Replace the copy of each table that has changed since it was published, and name them."""
-        replaced = in_parallel(self.feeds.spark, self._publish_if_changed, self.tables)
+        with configured(self.feeds.spark, LOAD_SETTINGS):
+            replaced = in_parallel(self.feeds.spark, self._publish_if_changed, self.tables)
         return [table for table, is_new in zip(self.tables, replaced) if is_new]
 
     def copy_of(self, table: str) -> PublishedCopy:

@@ -29,6 +29,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For jobs that decode whole deliveries into wide tables. The feeds' JSON is about ten times its
+# stored size, so splits of the usual size would leave one run's rows to a few long tasks. Building
+# Parquet dictionaries of so much text costs more than the rest of a write; zstd makes up for them.
+LOAD_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 # The steps stored so far on the way to the result that `materialize_only` is working out.
 _STEPS: ContextVar[list[str]] = ContextVar("steps")
 
@@ -130,7 +141,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, but for those that the user has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    hadoop = spark._jsc.hadoopConfiguration()
+    unset = [key for key in settings if not (spark.conf.get(key, None) or hadoop.get(key))]
     try:
         for key in unset:
             spark.conf.set(key, settings[key])
